@@ -1,0 +1,71 @@
+"""The few file system calls that Spark's readers and writers do not cover. Nothing here deletes."""
+
+from __future__ import annotations
+
+import uuid
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder, reached through the session's Hadoop configuration."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @cached_property
+    def _hadoop_path(self):
+        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _file_system(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def uri(self) -> str:
+        """The absolute address with its scheme, as libraries other than Hadoop need it."""
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
+    def exists(self) -> bool:
+        return self._file_system.exists(self._hadoop_path)
+
+    def is_file(self) -> bool:
+        return self._file_system.isFile(self._hadoop_path)
+
+    def size(self) -> int:
+        """Bytes in this file, or in all files below this folder."""
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
+    def names(self) -> list[str]:
+        """The entries of this folder in name order; none if it does not exist."""
+        if not self.exists():
+            return []
+        return sorted(entry.getPath().getName() for entry in self._file_system.listStatus(self._hadoop_path))
+
+    def read_text(self) -> str:
+        stream = self._file_system.open(self._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Write a new small file that readers see either whole or not at all."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.draft")
+        stream = self._file_system.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.publish(draft)
+
+    def publish(self, draft: Location) -> None:
+        """Give a finished draft this name, which must be free."""
+        self._file_system.mkdirs(self._hadoop_path.getParent())
+        if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
+            raise FileExistsError(self.path)

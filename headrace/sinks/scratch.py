@@ -1,0 +1,42 @@
+"""Scratch space that every executor can reach and that outlives any of them."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from headrace.functions.sql import ident
+from headrace.sinks.folders import Location
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def fresh_folder(spark: SparkSession, label: str) -> Location:
+    """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
+
+    Only a local session may leave that setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="headrace-"))
+        shared = context.getCheckpointDir()
+    return Location(spark, shared) / f"{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write a DataFrame to scratch space and read it back, which fixes its rows and cuts its lineage."""
+    spark = df.sparkSession
+    path = fresh_folder(spark, "step").path
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def observed(df: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
+    """Have the next action on a DataFrame also compute some aggregates, at no extra pass."""
+    observation = Observation()
+    metrics = [F.expr(f"{expression} AS {ident(name)}") for name, expression in aggregates.items()]
+    return df.observe(observation, *metrics), observation
