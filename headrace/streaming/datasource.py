@@ -1,0 +1,103 @@
+"""The Spark data source behind :func:`headrace.streaming.ranges.read_ranges`.
+
+An offset stands for all rows fetched up to ``until`` whose landing number is at most ``through``. A batch is
+the difference between two offsets. It is therefore the same when it is replayed after more has landed, and a
+row that lands late for a range already read comes with the next batch.
+"""
+
+import json
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.dataset as ds
+from pyarrow import fs
+from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from headrace.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+PART_BYTES = 128 << 20
+
+
+class FetchRangeSource(DataSource):
+    @classmethod
+    def name(cls) -> str:
+        return "headrace_fetch_ranges"
+
+    def streamReader(self, schema: StructType) -> DataSourceStreamReader:
+        return FetchRangeReader(to_arrow_schema(schema), **json.loads(self.options["settings"]))
+
+
+@dataclass
+class FileShare(InputPartition):
+    """The rows of one batch within one of a file's equal shares."""
+
+    path: str
+    share: int
+    shares: int
+    start: dict
+    end: dict
+
+
+@dataclass
+class FetchRangeReader(DataSourceStreamReader):
+    schema: pa.Schema
+    table_uri: str
+    offsets_uri: str
+    range_ends: list[int]
+    landed_through: int | None
+    min_parts: int
+
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        """One range further on each call, until none is left.
+
+        Spark does not tell a restarted reader where it stood, so each offset is noted before it is handed out.
+        """
+        if not self.range_ends:
+            return self.initialOffset()
+        file_system, folder = fs.FileSystem.from_uri(self.offsets_uri)
+        file_system.create_dir(folder)
+        noted = max((int(file.base_name) for file in file_system.get_file_info(fs.FileSelector(folder))), default=None)
+        until = next((end for end in self.range_ends if noted is None or end > noted), noted)
+        if until != noted:
+            file_system.open_output_stream(f"{folder}/{until}").close()
+        return {"until": until, "through": self.landed_through}
+
+    def partitions(self, start: dict, end: dict) -> Sequence[FileShare]:
+        if start == end:
+            return []
+        file_system, root = fs.FileSystem.from_uri(self.table_uri)
+        files = file_system.get_file_info(ds.dataset(root, self.schema, filesystem=file_system).files)
+        parts = []
+        for file in files:
+            shares = max(math.ceil(file.size / PART_BYTES), math.ceil(self.min_parts / len(files)))
+            parts += [FileShare(file.path, share, shares, start, end) for share in range(shares)]
+        return parts
+
+    def read(self, partition: FileShare | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:
+            return
+        wanted = self._between(partition.start, partition.end)
+        file_system, _ = fs.FileSystem.from_uri(self.table_uri)
+        parquet = ds.ParquetFileFormat(coerce_int96_timestamp_unit="us")
+        file = parquet.make_fragment(partition.path, file_system)
+        for row_group in file.split_by_row_group(wanted, self.schema)[partition.share :: partition.shares]:
+            yield from row_group.to_batches(self.schema, filter=wanted, use_threads=False)
+
+    def _between(self, start: dict, end: dict) -> pc.Expression:
+        number, fetched = pc.field(self.schema.names[0]), pc.field("fetched_at")
+
+        def until(offset: dict) -> pa.Scalar:
+            return pa.scalar(offset["until"], self.schema.field("fetched_at").type)
+
+        reached = (fetched <= until(end)) & (number <= end["through"])
+        return reached & ((fetched > until(start)) | (number > start["through"])) if start else reached
