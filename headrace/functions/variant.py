@@ -7,14 +7,16 @@ from dataclasses import dataclass, replace
 
 from headrace.functions.sql import literal
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# The first alternative is a shortcut for strings without escaped quotes, which Java scans much faster.
+_STRING = r'(?>"(?>[^"]*)(?<!\\)"|"(?:[^"\\]++|\\.)*+")'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?\d++)?+"
 
 # A variant keeps a number's value, not its spelling: 1.50 comes back as 1.5 and 1e3 as 1000.0. Where the
 # spelling matters, such numbers are parsed as strings that start with a Unicode noncharacter.
 _MARK = "\ufdd0"
 _STABLE_NUMBER = r"(?!-0(?![.\d]))-?\d{1,18}+(?:\.\d{1,18}+(?<!0))?+(?![\d.eE])"
-_NEXT_UNSTABLE_NUMBER = rf'\G((?:[^"\d-]++|{_STRING}|{_STABLE_NUMBER})*+)({_NUMBER})'
+_LOOKS_UNSTABLE = rf"[:,\[]\s*+(?={_NUMBER}\s*+[,}}\]])(?!{_STABLE_NUMBER})"
+_NEXT_UNSTABLE_NUMBER = rf'\G((?:{_STRING}|[^"\d-]|{_STABLE_NUMBER})*+)({_NUMBER})'
 _MARKED_NUMBER = f'"{_MARK}([^"]*)"'
 
 _NEXT_SCALAR = rf"\G((?:{_STRING}\s*+:|[\s,\[\]{{}}])*+)(?:{_STRING}|[^\s,\[\]{{}}]++)"
@@ -53,14 +55,12 @@ class Json:
 
     def parse(self, text: str, pick: Callable[[Json], str] = lambda document: document.value) -> str:
         """Parse JSON text once and return what ``pick`` reads from it; null unless the text is valid."""
-        if self.spelled:
-            marked = literal(f'$1"{_MARK}$2"')
-            text = f"regexp_replace({text}, {literal(_NEXT_UNSTABLE_NUMBER)}, {marked})"
         # Spark ignores whatever follows the first value. Inside a list, the value has to end at the sentinel.
-        wrapped = f"try_parse_json(concat('[', {text}, ',\"end\"]'))"
+        wrapped = f"concat('[', {text}, ',\"end\"]')"
+        parsed = f"try_parse_json({_mark(wrapped) if self.spelled else wrapped})"
         pair = self._variable()
         whole = f"IF({pair[1].cast('string')} = 'end', {pick(pair[0])}, NULL)"
-        return f"transform(array({wrapped}), {pair.root} -> {whole})[0]"
+        return f"transform(array({parsed}), {pair.root} -> {whole})[0]"
 
     def cast(self, ddl: str) -> str:
         return f"try_variant_get({self.root}, {literal(self.path)}, {literal(ddl)})"
@@ -184,5 +184,12 @@ def nesting_depth(json_text: str) -> str:
     )
 
 
+def _mark(json_text: str) -> str:
+    """Telling numbers from the insides of strings is slow, so a rough look decides whether it is needed."""
+    quoted = literal(f'$1"{_MARK}$2"')
+    marked = f"regexp_replace({json_text}, {literal(_NEXT_UNSTABLE_NUMBER)}, {quoted})"
+    return f"IF({json_text} RLIKE {literal(_LOOKS_UNSTABLE)}, {marked}, {json_text})"
+
+
 def _unmark(json_text: str) -> str:
     return f"regexp_replace({json_text}, {literal(_MARKED_NUMBER)}, '$1')"

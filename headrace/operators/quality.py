@@ -51,41 +51,16 @@ def _fits(value: Json, data_type: T.DataType, dialect: Dialect) -> str:
     return f"({typed(value, data_type, dialect)} IS NOT NULL)"
 
 
-def observed_paths(rows: DataFrame, json_column: str) -> DataFrame:
-    """Every dotted ``field_path`` in a column of JSON objects, with its ``record_count`` and ``parents``.
-
-    Lists add nothing to a path. Records are reduced to their shapes and counted before the shuffle, so
-    each distinct shape is taken apart only once.
-    """
-    text = ident(json_column)
-    objects = rows.where(RECORD.parse(text, lambda document: document.is_object))
-    shapes = materialize(aggregate(project(objects, _shape=skeleton(text)), ["_shape"], _records="count(*)"))
-    parsed = project(shapes, "_records", _shape_id="unhex(sha2(_shape, 256))", record="parse_json(_shape)")
-    leaves = explode_leaves(parsed, deepest_nesting(shapes, "_shape"))
-    ancestors = """inline(transform(_keys, (key, at) -> struct(
-        array_join(slice(_keys, 1, at + 1), '.') AS field_path,
-        IF(at > 0, array_join(slice(_keys, 1, at), '.'), NULL) AS _parent)))"""
-    paths = extend(leaves, _keys="array_compact(path.key)").selectExpr("_shape_id", "_records", ancestors)
-    # A key may hold dots itself, so one spelling of a path can have more than one parent.
-    per_shape = aggregate(paths, ["field_path", "_shape_id", "_records"], parents="collect_set(_parent)")
-    return aggregate(
-        per_shape,
-        ["field_path"],
-        record_count="sum(_records)",
-        parents="array_distinct(flatten(collect_set(parents)))",
-    )
-
-
 def schema_drift(rows: DataFrame, json_column: str, declared: DataFrame) -> DataFrame:
-    """Compare the paths in all records with the ``declared`` ones (``field_path``, ``declared_type``).
+    """Compare the dotted paths in all JSON objects with the ``declared`` ones (``field_path``, ``declared_type``).
 
+    Lists add nothing to a path. ``record_count`` counts the records that hold the path.
     ``status`` is ``matching``, ``never_seen``, ``covered`` (a key of a declared ``map``) or ``undeclared``.
     """
     maps = project(declared.where("declared_type = 'map'"), _parent="field_path")
-    seen = extend(observed_paths(rows, json_column), _parent="explode_outer(parents)")
-    seen = aggregate(
-        flag_matches(seen, maps, ["_parent"], "_covered"), ["field_path", "record_count"], _covered="any(_covered)"
-    )
+    paths = flag_matches(_paths_by_shape(rows, json_column), maps, ["_parent"], "_covered")
+    once_per_shape = aggregate(paths, ["_shape_id", "_records", "field_path"], _covered="any(_covered)")
+    seen = aggregate(once_per_shape, ["field_path"], record_count="sum(_records)", _covered="any(_covered)")
     status = case(
         {"record_count IS NULL": "'never_seen'", "_declared": "'matching'", "_covered": "'covered'"}, "'undeclared'"
     )
@@ -96,3 +71,21 @@ def schema_drift(rows: DataFrame, json_column: str, declared: DataFrame) -> Data
         declared_type="declared_type",
         record_count="coalesce(record_count, 0)",
     )
+
+
+def _paths_by_shape(rows: DataFrame, json_column: str) -> DataFrame:
+    """Each ``field_path``, with its parent, in each distinct shape of record, with the records of that shape.
+
+    Records are reduced to their shapes and counted before the shuffle, so a shape is taken apart only once.
+    """
+    text = ident(json_column)
+    shape = RECORD.parse(text, lambda document: f"IF({document.is_object}, {skeleton(document.json)}, NULL)")
+    shapes = materialize(aggregate(project(rows, _shape=shape), ["_shape"], _records="count(*)"))
+    identified = extend(shapes.where("_shape IS NOT NULL"), _shape_id="unhex(sha2(_shape, 256))")
+    spread = identified.repartition(rows.sparkSession.sparkContext.defaultParallelism, "_shape_id")
+    parsed = project(spread, "_shape_id", "_records", record="parse_json(_shape)")
+    leaves = explode_leaves(parsed, deepest_nesting(shapes, "_shape"))
+    ancestors = """inline(transform(_keys, (key, at) -> struct(
+        array_join(slice(_keys, 1, at + 1), '.') AS field_path,
+        IF(at > 0, array_join(slice(_keys, 1, at), '.'), NULL) AS _parent)))"""
+    return extend(leaves, _keys="array_compact(path.key)").selectExpr("_shape_id", "_records", ancestors)

@@ -6,7 +6,7 @@ import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -69,3 +69,8 @@ class Location:
         self._file_system.mkdirs(self._hadoop_path.getParent())
         if self.exists() or not self._file_system.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(self.path)
+
+
+def file_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a plain file scan, which Spark has already listed."""
+    return int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())

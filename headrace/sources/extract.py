@@ -61,6 +61,6 @@ def land_pages(pages: DataFrame, landing_dir: str) -> None:
     """
     spark = pages.sparkSession
     location = API_PAGES.location(spark, landing_dir)
-    highest = API_PAGES.read(spark, landing_dir).selectExpr("max(page_no)").first()[0] if location.exists() else 0
+    highest = API_PAGES.scan(spark, landing_dir).selectExpr("max(page_no)").first()[0] if location.exists() else 0
     numbered = pages.selectExpr(f"{highest or 0} + 1 + monotonically_increasing_id() AS page_no", "*")
     numbered.write.mode("append").parquet(location.path)

@@ -8,13 +8,18 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.sinks.folders import Location
+from headrace.sinks.folders import Location, file_bytes
+
+_SMALLEST_SHARE_BYTES = 128 << 10
+_FULL_SPLIT_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
 class LandedTable:
     name: str
     schema: str
+    is_unparsed: bool = False
+    """Whether rows hold whole responses or files, which cost far more to parse than to move."""
 
     @property
     def number(self) -> str:
@@ -25,23 +30,44 @@ class LandedTable:
         return Location(spark, str(landing_dir)) / f"{self.name}.parquet"
 
     def read(self, spark: SparkSession, landing_dir: str) -> DataFrame:
+        """The rows, ready to be decoded."""
+        rows = self.scan(spark, landing_dir)
+        return self.spread(rows, file_bytes(rows))
+
+    def scan(self, spark: SparkSession, landing_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.location(spark, landing_dir).path)
 
+    def spread(self, rows: DataFrame, stored_bytes: int) -> DataFrame:
+        """Deal unparsed rows out to all cores if their files are too small to give each core a split.
+
+        Compressed JSON is so dense that one row group can hold minutes of parsing. Large inputs are not shuffled.
+        """
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = min(cores, stored_bytes // _SMALLEST_SHARE_BYTES)
+        if self.is_unparsed and tasks > 1 and stored_bytes < cores * _FULL_SPLIT_BYTES:
+            return rows.repartition(tasks, self.number)
+        return rows
+
 
 API_PAGES = LandedTable(
     "api_pages",
     "page_no bigint, fetched_at timestamp, feed string, scope_id string, http_status int, body string",
+    is_unparsed=True,
 )
 API_RECORDS = LandedTable(
-    "api_records", "record_no bigint, fetched_at timestamp, feed string, scope_id string, payload string"
+    "api_records",
+    "record_no bigint, fetched_at timestamp, feed string, scope_id string, payload string",
+    is_unparsed=True,
 )
 EXPORT_FILES = LandedTable(
     "export_files",
     "file_no bigint, fetched_at timestamp, feed string, scope_id string, file_path string, content binary",
+    is_unparsed=True,
 )
 CLINICAL_BUNDLES = LandedTable(
     "clinical_bundles",
     "bundle_no bigint, fetched_at timestamp, resource_type string, since timestamp, body string",
+    is_unparsed=True,
 )
 FIELD_DESCRIPTORS = LandedTable(
     "field_descriptors",

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import as_utc, is_in
+from headrace.sinks.folders import file_bytes
 from headrace.sinks.tables import Table
 from headrace.sources.landing import LANDED_TABLES, LandedTable
 
@@ -39,10 +40,9 @@ class Reader:
         return self.whole(table, *feeds).where(self.is_new(table))
 
     def whole(self, table: LandedTable, *feeds: str) -> DataFrame:
-        """All rows. A table's files are listed once, so that all parts of a run see the same ones."""
-        if table not in self._opened:
-            self._opened[table] = table.read(self.spark, self.landing_dir)
-        return of_feeds(self._opened[table], feeds)
+        """All rows, old and new."""
+        rows = self._scan(table)
+        return table.spread(of_feeds(rows, feeds), file_bytes(rows))
 
     def is_new(self, table: LandedTable, number: str | None = None) -> str:
         """The condition that a landing number, by default the row's own, lies past the read position."""
@@ -50,13 +50,13 @@ class Reader:
         return "TRUE" if position is None else f"{number or table.number} > {position}"
 
     def has_new_rows(self) -> bool:
-        return self.is_first_run or any(not self.new(LANDED_TABLES[name]).isEmpty() for name in self.positions)
+        return self.is_first_run or any(not self._unread(LANDED_TABLES[name]).isEmpty() for name in self.positions)
 
     def reached(self) -> dict[str, int | None]:
         """The read positions to save once everything this reader handed out has been stored."""
         positions = dict(self.positions)
         for table in list(self._opened):
-            highest = self.new(table).selectExpr(f"max({table.number})").first()[0]
+            highest = self._unread(table).selectExpr(f"max({table.number})").first()[0]
             positions[table.name] = positions.get(table.name) if highest is None else highest
         return positions
 
@@ -69,6 +69,15 @@ class Reader:
     def time(self, option: str) -> datetime | None:
         return iso_time(self.options.get(option))
 
+    def _scan(self, table: LandedTable) -> DataFrame:
+        """A table's files are listed once, so that all parts of a run see the same ones."""
+        if table not in self._opened:
+            self._opened[table] = table.scan(self.spark, self.landing_dir)
+        return self._opened[table]
+
+    def _unread(self, table: LandedTable) -> DataFrame:
+        return self._scan(table).where(self.is_new(table))
+
 
 def of_feeds(rows: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
     return rows.where(is_in("feed", feeds)) if feeds else rows

@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +14,13 @@ from headrace.sources.landing import LandedTable
 from headrace.sources.reader import Reader, of_feeds
 
 MAX_BATCH_BYTES = 1 << 40
+_SMALLEST_PIECE_ROWS = 10_000
+
+
+class _Files(NamedTuple):
+    path: str
+    size: int
+    batch_limit: dict[str, int]
 
 
 class LandedStreams:
@@ -25,10 +33,11 @@ class LandedStreams:
     def __init__(self, landing_dir: str, inbox: Location, batches: int):
         if batches < 1:
             raise ValueError("A stream needs at least one batch")
+        self._spark = inbox.spark
         self._landing_dir = landing_dir
         self._inbox = inbox
         self._batches = batches
-        self._sources: dict[LandedTable, tuple[str, int]] = {}
+        self._sources: dict[LandedTable, _Files] = {}
         self._lock = Lock()
 
     def open(self, table: LandedTable) -> DataFrame:
@@ -36,29 +45,37 @@ class LandedStreams:
         with self._lock:
             if table not in self._sources:
                 self._sources[table] = self._locate(table)
-        path, size = self._sources[table]
-        batch_bytes = min(max(size // self._batches, 1), MAX_BATCH_BYTES)
-        reader = self._inbox.spark.readStream.schema(table.schema)
-        return reader.option("maxBytesPerTrigger", batch_bytes).parquet(path)
+        path, size, batch_limit = self._sources[table]
+        stream = self._spark.readStream.schema(table.schema).options(**batch_limit).parquet(path)
+        return table.spread(stream, size // self._batches)
 
-    def _locate(self, table: LandedTable) -> tuple[str, int]:
-        landed = table.location(self._inbox.spark, self._landing_dir)
+    def _locate(self, table: LandedTable) -> _Files:
+        landed = table.location(self._spark, self._landing_dir)
+        size = landed.size()
         if not landed.is_file():
-            return landed.path, landed.size()
+            batch_bytes = min(size // self._batches + 1, MAX_BATCH_BYTES)
+            return _Files(landed.path, size, {"maxBytesPerTrigger": batch_bytes})
         pieces = self._inbox / table.name
-        self._cut_new_rows(table, pieces)
-        return (pieces / "*").path, pieces.size() if pieces.exists() else 0
+        batch_files = max(math.ceil(self._cut_new_rows(table, pieces) / self._batches), 1)
+        return _Files((pieces / "*").path, size, {"maxFilesPerTrigger": batch_files})
+
+    def _cut_new_rows(self, table: LandedTable, pieces: Location) -> int:
+        """Add a folder, named for its highest landing number, with the rows that no earlier folder has.
 
-    def _cut_new_rows(self, table: LandedTable, pieces: Location) -> None:
-        """Add a folder, named for its highest landing number, with the rows that no earlier folder has."""
-        rows = table.read(pieces.spark, self._landing_dir)
+        Returns the number of files in it. A large batch gets a file for each core.
+        """
+        rows = table.scan(self._spark, self._landing_dir)
         if cut_through := [int(name) for name in pieces.names()]:
             rows = rows.where(f"{table.number} > {max(cut_through)}")
         count, highest = rows.selectExpr("count(*)", f"max({table.number})").first()
-        if count:
-            draft = self._inbox / f"draft-{uuid.uuid4().hex}"
-            rows.write.option("maxRecordsPerFile", math.ceil(count / self._batches)).parquet(draft.path)
-            (pieces / str(highest)).publish(draft)
+        if not count:
+            return 0
+        cores = self._spark.sparkContext.defaultParallelism
+        files = self._batches * min(cores, math.ceil(count / self._batches / _SMALLEST_PIECE_ROWS))
+        draft, folder = self._inbox / f"draft-{uuid.uuid4().hex}", pieces / str(highest)
+        rows.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(draft.path)
+        folder.publish(draft)
+        return sum(name.endswith(".parquet") for name in folder.names())
 
 
 @dataclass(kw_only=True)

@@ -31,7 +31,7 @@ def read_ranges(
         raise ValueError(f"{table} is not a landed table with fetch times")
     landed = LANDED_TABLES[table]
     range_end = f"unix_micros(fetched_at) + pmod({micros(origin)} - unix_micros(fetched_at), {micros(width)})"
-    extent = landed.read(spark, landing_dir).selectExpr(f"collect_set({range_end})", f"max({landed.number})")
+    extent = landed.scan(spark, landing_dir).selectExpr(f"collect_set({range_end})", f"max({landed.number})")
     range_ends, highest = extent.first()
 
     spark.dataSource.register(FetchRangeSource)
