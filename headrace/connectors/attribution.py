@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from headrace.connectors.decoders import listing
 from headrace.functions.scalars import piece, to_double, to_flag
 from headrace.functions.sql import extend, if_matches, is_in
 from headrace.functions.times import iso_instant
@@ -10,6 +11,9 @@ from headrace.plans.spec import SourceTable
 from headrace.sources.files import csv_rows
 from headrace.sources.landing import EXPORT_FILES
 from headrace.sources.reader import Reader
+from headrace.sources.records import envelope
+
+APP = "id string, attributes struct<name: string, platform: string, currency: string, time_zone: string>"
 
 # The report's columns by their cleaned header, each with how its text is read.
 COLUMNS = {
@@ -37,6 +41,7 @@ def report_rows(reader: Reader) -> DataFrame:
 
 
 TABLES = {
+    "apps": listing("attribution_apps", envelope("data", ""), APP),
     "reports": SourceTable(
         report_rows,
         keys=("app_id", "report", "tracker_id", "event_time", "event_key"),

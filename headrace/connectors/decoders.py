@@ -1,11 +1,11 @@
 """Decoders for the common case: the JSON records of one feed, typed against a declared schema."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from headrace.functions.casts import ISO, Dialect, Schema
 from headrace.functions.variant import RECORD, Json
 from headrace.operators.reshape import conform
-from headrace.plans.spec import Decode
+from headrace.plans.spec import Decode, Mode, SourceTable
 from headrace.sources.landing import API_PAGES, API_RECORDS
 from headrace.sources.records import Envelope, page_records, payload_records
 
@@ -49,3 +49,21 @@ def from_payloads(
         paths=paths,
         stamps=stamps,
     )
+
+
+def listing(
+    feed: str,
+    records_in: Envelope,
+    schema: str,
+    dialect: Dialect = ISO,
+    *,
+    keys: Sequence[str] | None = None,
+    cursor: str | None = None,
+    stamps: Mapping[str, str] | None = None,
+) -> SourceTable:
+    """A plain list of entities: typed columns for its main fields, and the whole record in ``raw_json``.
+
+    The key is the first field unless given. With a cursor it is merged; without, it is a snapshot.
+    """
+    decode = from_pages(feed, records_in, f"{schema}, raw_json string", dialect, paths={"raw_json": ""}, stamps=stamps)
+    return SourceTable(decode, keys or schema.split()[:1], cursor, Mode.CDC if cursor else Mode.SNAPSHOT)

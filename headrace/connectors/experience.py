@@ -1,20 +1,21 @@
 """An experience platform: zipped response exports per survey, and contacts with keys in mixed styles."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
-from headrace.connectors.decoders import from_pages
-from headrace.functions.casts import Schema
+from headrace.connectors.decoders import listing
 from headrace.functions.names import snake_case
 from headrace.functions.scalars import to_double, to_truncated
 from headrace.functions.sql import case, first_of, is_in, struct_of
 from headrace.functions.times import iso_instant
 from headrace.functions.variant import SPELLED_RECORD, Json
 from headrace.operators.reshape import shape, snake_case_columns
-from headrace.plans.spec import Decode, Mode, SourceTable
+from headrace.plans.spec import Mode, SourceTable
 from headrace.sources.files import zipped_records
 from headrace.sources.landing import EXPORT_FILES
 from headrace.sources.reader import Reader
-from headrace.sources.records import envelope
+from headrace.sources.records import Envelope, envelope
 
 ENVELOPE = envelope("result.elements")
 FREE_MAP_KEY = "embeddedData"
@@ -24,6 +25,9 @@ CONTACT = f"""
     creationDate bigint, listUnsubscribed boolean, SurveyID string, lastHTTPStatus int, address2Line string,
     mailStats struct<sentCount: bigint, SMTPCode: string>,
     inviteHistory array<struct<distributionID: string, Opened_At: date>>, {FREE_MAP_KEY} map<string,string>"""
+SURVEY = "id string, name string, ownerId string, isActive boolean, creationDate timestamp, lastModified timestamp"
+DEFINITION = "SurveyID string, SurveyName string, LastModified timestamp, Questions map<string,string>, Blocks string"
+DISTRIBUTION = "id string, requestType string, sendDate timestamp, modifiedDate timestamp, stats map<string,bigint>"
 
 
 def _finished(text: str) -> str:
@@ -79,9 +83,11 @@ def _answer(value: Json) -> str:
     return struct_of({**choice, "text_entry": _entered_text(value)})
 
 
-def _snake_cased(feed: str, schema: Schema, **stamps: str) -> Decode:
-    decode = from_pages(feed, ENVELOPE, schema, stamps=stamps)
-    return lambda reader: snake_case_columns(decode(reader))
+def _snake_cased(feed: str, schema: str, cursor: str | None = None, records_in: Envelope = ENVELOPE) -> SourceTable:
+    """A listing that is declared in the source's spelling and stored in snake case."""
+    table = listing(feed, records_in, schema, cursor=cursor, stamps={"parent_id": "scope_id"})
+    keys = [snake_case(key) for key in table.keys]
+    return replace(table, decode=lambda reader: snake_case_columns(table.decode(reader)), keys=keys)
 
 
 TABLES = {
@@ -93,7 +99,14 @@ TABLES = {
         cursor_scope=("survey_id",),
         options={"survey_ids": None},
     ),
-    "mailing_list_contacts": SourceTable(
-        _snake_cased("survey_contacts", CONTACT, mailingListId="scope_id"), ("contact_id",), mode=Mode.SNAPSHOT
+    "surveys": _snake_cased("experience_surveys", SURVEY, "last_modified"),
+    "survey_definitions": _snake_cased(
+        "experience_definitions", DEFINITION, "last_modified", lambda body: f"array({body['result'].value})"
     ),
+    "distributions": _snake_cased("experience_distributions", DISTRIBUTION, "modified_date"),
+    "mailing_lists": _snake_cased("experience_mailing_lists", "mailingListId string, name string, contactCount bigint"),
+    "mailing_list_contacts": _snake_cased("survey_contacts", CONTACT),
+    "directories": _snake_cased("experience_directories", "directoryId string, name string, isDefault boolean"),
+    "directory_contacts": _snake_cased("experience_directory_contacts", CONTACT),
+    "users": _snake_cased("experience_users", "id string, username string, email string, accountStatus string"),
 }

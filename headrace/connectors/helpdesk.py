@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from headrace.connectors.decoders import from_pages
+from headrace.connectors.decoders import from_pages, listing
 from headrace.functions.casts import typed_fields
 from headrace.functions.sql import struct_of
 from headrace.functions.variant import RECORD
@@ -17,6 +17,17 @@ TICKET = """
     priority string, requester_id bigint, assignee_id bigint, organization_id bigint, group_id bigint,
     via struct<channel: string>, tags array<string>"""
 
+# The other exports, each with the fields that it has besides an id and its times.
+_EXPORTS = {
+    "organizations": "name string, domain_names array<string>, tags array<string>",
+    "users": "name string, email string, role string, active boolean, organization_id bigint",
+    "articles": "title string, body string, author_id bigint, section_id bigint, draft boolean",
+    "brands": "name string, subdomain string, active boolean",
+    "groups": "name string, description string, deleted boolean",
+    "topics": "name string, description string, follower_count bigint",
+}
+_TIMES = "created_at timestamp, updated_at timestamp"
+
 _FROM_EVENT = "id bigint, ticket_id bigint, created_at timestamp"
 _COMMENT = "author_id bigint, public boolean, body string"
 
@@ -40,4 +51,8 @@ TABLES = {
     "tickets": SourceTable(from_pages("helpdesk_tickets", envelope("tickets"), TICKET), ("id",), "updated_at"),
     # A redacted comment keeps its time, so the last delivery decides.
     "ticket_comments": SourceTable(comments, keys=("id",), cursor="page_no"),
+    **{
+        name: listing(f"helpdesk_{name}", envelope(name), f"id bigint, {fields}, {_TIMES}", cursor="updated_at")
+        for name, fields in _EXPORTS.items()
+    },
 }

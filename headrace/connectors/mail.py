@@ -32,6 +32,17 @@ MESSAGE = """
         body: struct<size: bigint, data: string, attachment_id: string>, parts: string>"""
 LABEL = "id string, name string, type string, messages_total bigint, messages_unread bigint"
 
+# A mailbox's drafts and settings. The first field of each tells its entries apart.
+_SETTINGS = {
+    "drafts": f"id string, message struct<id string, {MESSAGE}>",
+    "filters": "id string, criteria map<string,string>, action map<string,array<string>>",
+    "profile": "email_address string, messages_total bigint, threads_total bigint, history_id bigint",
+    "settings": "email_address string, auto_forwarding string, imap string, pop string, vacation string",
+    "forwarding_addresses": "forwarding_email string, verification_status string",
+    "send_as": "send_as_email string, display_name string, is_default boolean, verification_status string",
+    "delegates": "delegate_email string, verification_status string",
+}
+
 _MAILBOX = {"mailbox": "scope_id"}
 _MESSAGE_KEYS = ("mailbox", "id")
 _THREAD_KEYS = ("mailbox", "thread_id")
@@ -167,8 +178,14 @@ def _from_history(keys: tuple[str, ...], changes: Prepare) -> SourceTable:
     )
 
 
+def _setting(name: str, schema: str) -> SourceTable:
+    decode = from_payloads(f"mail_{name}", schema, DIALECT, stamps=_MAILBOX)
+    return SourceTable(decode, keys=("mailbox", schema.split()[0]), mode=Mode.SNAPSHOT)
+
+
 TABLES = {
     "messages": _from_history(_MESSAGE_KEYS, message_changes),
     "threads": _from_history(_THREAD_KEYS, thread_changes),
     "labels": SourceTable(_label_records, _MESSAGE_KEYS, mode=Mode.SNAPSHOT, prepare=_detailed_labels),
+    **{name: _setting(name, schema) for name, schema in _SETTINGS.items()},
 }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from headrace.connectors.decoders import from_pages
+from headrace.connectors.decoders import from_pages, listing
 from headrace.functions.casts import Schema
 from headrace.functions.sql import extend, literal, project
 from headrace.functions.variant import RECORD, SPELLED_RECORD
@@ -20,6 +20,7 @@ LEAD = f"""
     id string, Last_Name string, Email string, Lead_Status string, Annual_Revenue double,
     No_of_Employees bigint, Converted boolean, Owner {LOOKUP}, Interests array<string>, Grade string,
     Modified_Time timestamp"""
+_USER = f"id string, full_name string, email string, status string, role {LOOKUP}, {CURSOR} timestamp"
 _PERSON = "id string, First_Name string, Last_Name string, Email string, Phone string"
 
 
@@ -62,4 +63,7 @@ TABLES = {
     "deal_contacts": junction_table(
         "Deals", "sales_deal_contacts", "id string, name string, Email string, Contact_Role string"
     ),
+    "users": listing("sales_users", envelope("users", "data"), _USER, cursor=CURSOR),
+    "roles": listing("sales_roles", envelope("roles", "data"), f"id string, name string, reporting_to {LOOKUP}"),
+    "profiles": listing("sales_profiles", envelope("profiles", "data"), "id string, name string, description string"),
 }

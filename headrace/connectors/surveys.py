@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL, PROBLEM
-from headrace.connectors.decoders import from_payloads
+from headrace.connectors.decoders import from_payloads, listing
 from headrace.functions.casts import Dialect
 from headrace.operators.changes import latest
 from headrace.plans.spec import Batch, Mode, Prepare, SourceTable
 from headrace.sources.reader import Reader
+from headrace.sources.records import envelope
 
 DIALECT = Dialect(is_placeholder=lambda value: f"{value.member_count} = 0")
 
@@ -23,6 +24,24 @@ RESPONSE = """
     pages array<struct<id: string, questions: array<struct<
         id: string, answers: array<struct<choice_id: string, row_id: string, text: string>>>>>>"""
 
+_DATES = "date_created timestamp, date_modified timestamp"
+_NAMED = "id string, name string"
+_LISTINGS = {
+    "contact_lists": _NAMED,
+    "contacts": "id string, email string, first_name string, last_name string, custom_fields map<string,string>",
+    "users": "id string, username string, email string, account_type string",
+    "groups": f"{_NAMED}, member_count bigint",
+    "group_members": "id string, username string, email string, type string, status string",
+    "workgroups": f"{_NAMED}, description string, members_count bigint",
+    "survey_folders": "id string, title string, num_surveys bigint",
+    "survey_categories": _NAMED,
+    "survey_templates": f"{_NAMED}, title string, category string, num_questions bigint",
+    "survey_languages": f"{_NAMED}, native_name string",
+    "survey_rollups": "id string, family string, subtype string, summary array<string>",
+    "webhooks": f"{_NAMED}, event_type string, object_ids array<string>, subscription_url string",
+    "benchmark_bundles": "id string, title string, description string",
+}
+
 _definitions = from_payloads("survey_details", DEFINITION, DIALECT)
 _responses = from_payloads("survey_responses", RESPONSE, DIALECT, stamps={"survey_id": "scope_id"})
 _RESPONSE_NEEDS = ("id", "date_modified", "survey_id")
@@ -55,10 +74,18 @@ def _from_definitions(keys: tuple[str, ...], derive: Prepare) -> SourceTable:
     return SourceTable(_definitions, keys, mode=Mode.SNAPSHOT, required=("id",), prepare=derive)
 
 
+def _listing(name: str, schema: str, cursor: str | None = None) -> SourceTable:
+    feed = f"survey_{name.removeprefix('survey_')}"
+    return listing(feed, envelope("data"), schema, DIALECT, cursor=cursor, stamps={"parent_id": "scope_id"})
+
+
 TABLES = {
+    "surveys": _listing("surveys", f"id string, title string, response_count bigint, {_DATES}", "date_modified"),
+    "collectors": _listing("collectors", f"{_NAMED}, type string, status string, {_DATES}", "date_modified"),
     "survey_pages": _from_definitions(("survey_id", "page_index"), _pages),
     "survey_questions": _from_definitions(("survey_id", "page_index", "question_index"), _questions),
     "survey_responses": SourceTable(
         _responses, ("id",), "date_modified", required=_RESPONSE_NEEDS, cursor_scope=("survey_id",)
     ),
+    **{name: _listing(name, schema) for name, schema in _LISTINGS.items()},
 }

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL
 from headrace.functions.casts import map_of
-from headrace.functions.names import snake_case
+from headrace.functions.names import camel_case
 from headrace.functions.scalars import to_double, to_whole
 from headrace.functions.sql import aggregate, extend, is_in, literal, project, struct_of
 from headrace.functions.times import compact_date
 from headrace.functions.variant import RECORD
 from headrace.operators.reshape import shape
 from headrace.plans.spec import Mode, SourceTable
-from headrace.reports.web import EVENT_DIMENSIONS
+from headrace.reports.web import EVENT_DIMENSIONS, PRESETS
 from headrace.sources.landing import API_PAGES, WEB_EVENTS
 from headrace.sources.reader import Reader
 from headrace.sources.records import child_records, page_bodies
@@ -22,6 +22,16 @@ from headrace.streaming.aggregates import restating
 # Header types of metrics that hold whole numbers.
 WHOLE_METRIC_TYPES = ("TYPE_INTEGER", "TYPE_MILLISECONDS")
 
+# The header names of dimensions, where they are not the column name in camel case.
+_HEADERS = {
+    "report_date": "date",
+    "traffic_source": "sessionSource",
+    "traffic_medium": "sessionMedium",
+    "channel_group": "defaultChannelGroup",
+    "user_language": "language",
+    "promotion_name": "itemPromotionName",
+}
+
 
 def decode_report_pages(pages: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """One row per report row, with its values paired with its own page's headers.
@@ -46,24 +56,25 @@ def decode_report_pages(pages: DataFrame, dimensions: Sequence[str]) -> DataFram
         _labels=texts("dimensionValues", "value"),
         _figures=texts("metricValues", "value"),
     )
-    labels = {name: f"get(_labels, int(array_position(_dimensions, {literal(name)})) - 1)" for name in dimensions}
-    columns = {_column(name): compact_date(label) if name == "date" else label for name, label in labels.items()}
+    columns = {name: _dimension(name) for name in dimensions}
     figure = "get(_figures, at)"
     number = f"IF({is_in('get(_types, at)', WHOLE_METRIC_TYPES)}, {to_whole(figure)}, {to_double(figure)})"
     metric = struct_of({"key": "name", "value": struct_of({"whole": to_whole(figure), "number": number})})
     return shape(rows, "property_id", **columns, metrics=map_of(f"transform(_metrics, (name, at) -> {metric})"))
 
 
-def _column(dimension: str) -> str:
-    return "report_date" if dimension == "date" else snake_case(dimension)
+def _dimension(name: str) -> str:
+    header = literal(_HEADERS.get(name, camel_case(name)))
+    label = f"get(_labels, int(array_position(_dimensions, {header})) - 1)"
+    return compact_date(label) if name == "report_date" else label
 
 
 def report_table(feed: str, dimensions: Sequence[str]) -> SourceTable:
     """A report of all properties. With a date it is upserted as days are restated; without, replaced."""
-    daily = "date" in dimensions
+    daily = "report_date" in dimensions
     return SourceTable(
         lambda reader: decode_report_pages(reader.new(API_PAGES, feed), dimensions),
-        keys=("property_id", *map(_column, dimensions)),
+        keys=("property_id", *dimensions),
         cursor="report_date" if daily else None,
         mode=Mode.CDC if daily else Mode.SNAPSHOT,
         cursor_scope=("property_id",),
@@ -86,12 +97,13 @@ def _summarise_events(events: DataFrame) -> DataFrame:
 
 TABLES = {
     "events": SourceTable(lambda reader: extend(reader.new(WEB_EVENTS), **_EVENT_ARRIVAL), mode=Mode.APPEND),
-    "events_summary": SourceTable(
+    "daily_events": SourceTable(
         _dated_events,
         keys=_SUMMARY_KEYS,
         cursor="report_date",
         tie_break=(),
         prepare=restating(_SUMMARY_KEYS, "report_date", _summarise_events),
     ),
-    "daily_report": report_table("web_report", ("date", "country")),
+    "daily_report": report_table("web_report", ("report_date", "country")),
+    **{name: report_table(f"web_report_{name}", report.dimensions) for name, report in PRESETS.items()},
 }

@@ -18,9 +18,13 @@ def snake_case_sql(text: str) -> str:
     return f"lower(regexp_replace({text}, {literal(_WORD_START)}, '_'))"
 
 
+def pascal_case(name: str) -> str:
+    return "".join(word.capitalize() for word in name.split("_"))
+
+
 def camel_case(name: str) -> str:
-    first, *rest = name.split("_")
-    return first + "".join(word.capitalize() for word in rest)
+    first, _, rest = name.partition("_")
+    return first + pascal_case(rest)
 
 
 def header_name_sql(cell: str, index: str) -> str:

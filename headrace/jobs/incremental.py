@@ -9,7 +9,6 @@ from headrace.connectors import chat, crm
 from headrace.functions.sql import aggregate, case, literal, over, project
 from headrace.jobs.common import PERIOD_END, PERIOD_START
 from headrace.operators import incremental
-from headrace.operators.changes import latest
 from headrace.operators.joins import flag_matches, lookup
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import CHAT_MESSAGES, CRM_CHANGES, DIRECTORY_SNAPSHOTS, SENSOR_READINGS
@@ -33,16 +32,19 @@ def incremental_slice(
     """Read what changed in each CRM table between its cursor and the start of the run, and move the cursor.
 
     ``starting_cursors`` apply while the warehouse has none. A table without a cursor begins at ``start``.
+    The slice is stored before the cursors move, so a stop in between loses nothing.
     """
-    saved = Warehouse(spark, warehouse_dir).cursors("crm_slices")
+    name = "crm_slice"
+    warehouse = Warehouse(spark, warehouse_dir)
+    table, saved = warehouse.table(name), warehouse.cursors(name)
     cursors = saved.stored()
     if cursors is None:
         pairs = ", ".join(f"{literal(name)}, {literal(time)}" for name, time in starting_cursors.items())
         cursors = spark.sql(f"SELECT explode(CAST(map({pairs}) AS MAP<STRING, TIMESTAMP>)) AS (object_type, cursor)")
     changes = _upserts(spark, landing_dir).select("change_no", *crm.KEYS, "updated_at", "properties")
-    rows = incremental.incremental_slice(changes, cursors, _TABLE, "updated_at", start, run_start)
-    saved.replace(incremental.advance_cursors(cursors, rows, _TABLE, "updated_at"))
-    return lookup(rows.distinct(), project(saved.read(), *_TABLE, next_cursor="cursor"), _TABLE)
+    table.replace(incremental.incremental_slice(changes, cursors, _TABLE, "updated_at", start, run_start).distinct())
+    saved.replace(incremental.advance_cursors(cursors, table.read(), _TABLE, "updated_at"))
+    return lookup(table.read(), project(saved.read(), *_TABLE, next_cursor="cursor"), _TABLE)
 
 
 def bounded_batch(
@@ -76,16 +78,13 @@ def lookback_refresh(
     table, cursors = warehouse.table(name), warehouse.cursors(name)
     changes = _upserts(spark, landing_dir).where("record_id IS NOT NULL AND updated_at IS NOT NULL")
     columns = (*crm.KEYS, "change_no", "updated_at", "properties")
-
-    def newest(rows: DataFrame) -> DataFrame:
-        return latest(rows, crm.KEYS, ["updated_at", "change_no"])
-
+    order = ("updated_at", "change_no")
     if cursors.last_batch() is None:
         loaded = changes.where(f"fetched_at <= {literal(first_run)}").select(*columns)
-        table.replace(newest(loaded), 0)
+        table.upsert(loaded, crm.KEYS, order, batch=0)
         cursors.replace(incremental.advance_cursors(None, table.read(), _TABLE, "updated_at", cap=first_run))
     overlap = incremental.lookback_slice(changes.select(*columns), cursors.read(), _TABLE, "updated_at", lookback)
-    table.merge(overlap, crm.KEYS, newest, 1)
+    table.upsert(overlap, crm.KEYS, order, batch=1)
 
     before = project(table.stored(before=1), *crm.KEYS, _before="change_no")
     action = case({"_before IS NULL": "'inserted'", "_before != change_no": "'updated'"}, otherwise="'kept'")

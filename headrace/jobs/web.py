@@ -39,7 +39,7 @@ def web_report_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str
 
 def web_events_summary_stream(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep exact daily counts of events and users per event name. A late event restates its own day."""
-    [summary] = load(spark, landing_dir, warehouse_dir, web.TABLES, "events_summary", micro_batches=MICRO_BATCHES)
+    [summary] = load(spark, landing_dir, warehouse_dir, web.TABLES, "daily_events", micro_batches=MICRO_BATCHES)
     return summary
 
 

@@ -24,11 +24,7 @@ def advance_cursors(
     """
     reached = ident(cursor) if cap is None else capped(ident(cursor), cap)
     seen = project(rows, *scope, cursor=reached)
-    return newest_cursors(seen if cursors is None else stack([seen, cursors]), scope)
-
-
-def newest_cursors(cursors: DataFrame, scope: Sequence[str]) -> DataFrame:
-    return aggregate(cursors, scope, cursor="max(cursor)")
+    return aggregate(seen if cursors is None else stack([seen, cursors]), scope, cursor="max(cursor)")
 
 
 def capped(cursor: str, cap: datetime) -> str:
@@ -44,7 +40,7 @@ def incremental_slice(
     # The lowest bound of any scope reaches the scan, which a bound that comes out of a join cannot.
     lowest = cursors.selectExpr(f"least(min(cursor), {literal(start)})").scalar()
     candidates = rows.where(F.expr(position) > lowest).where(f"{position} <= {literal(until)}")
-    bounded = _with_saved(candidates, cursors, scope)
+    bounded = with_saved_cursor(candidates, cursors, scope)
     return bounded.where(f"{position} > coalesce(_saved, {literal(start)})").drop("_saved")
 
 
@@ -53,10 +49,11 @@ def lookback_slice(
 ) -> DataFrame:
     """All rows but those more than ``lookback`` behind their scope's cursor. Undated rows pass."""
     behind = f"unix_micros(_saved) - unix_micros({ident(cursor)}) > {micros(lookback)}"
-    return _with_saved(rows, cursors, scope).where(f"({behind}) IS NOT TRUE").drop("_saved")
+    return with_saved_cursor(rows, cursors, scope).where(f"({behind}) IS NOT TRUE").drop("_saved")
 
 
-def _with_saved(rows: DataFrame, cursors: DataFrame, scope: Sequence[str]) -> DataFrame:
+def with_saved_cursor(rows: DataFrame, cursors: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """Add each row's scope's cursor as ``_saved``."""
     if not scope:
         return rows.withColumn("_saved", cursors.selectExpr("max(cursor)").scalar())
     return lookup(rows, project(cursors, *scope, _saved="cursor"), scope)

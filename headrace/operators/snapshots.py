@@ -43,8 +43,8 @@ def snapshot_history(
     """One row per run of consecutive snapshots in which a key is present with equal values.
 
     ``numbers`` lists the snapshots in rising order, empty ones too. ``history`` is an earlier result, which
-    they extend. A version carries its first row and is valid over the snapshots ``[valid_from, valid_to)``.
-    The window over a key holds one row per snapshot at most.
+    they extend; whatever it says from their first on is replaced. A version carries its first row and is valid
+    over the snapshots ``[valid_from, valid_to)``. The window over a key holds one row per snapshot at most.
     """
     columns = [name for name in snapshots.columns if name != number_column]
     compared = value_columns(snapshots, [*keys, number_column]) if compared is None else compared
@@ -52,8 +52,8 @@ def snapshot_history(
     following = case({f"{number} = {this}": str(after) for this, after in pairwise(numbers)}, "int(NULL)")
     spans = project(snapshots, *columns, valid_from=number, _until=following)
     if history is not None:
-        still_open = history.where("is_current").drop("valid_to", "is_current")
-        spans = stack([spans, extend(still_open, _until=str(numbers[0]))])
+        open_before = history.where(f"valid_from < {numbers[0]} AND (is_current OR valid_to >= {numbers[0]})")
+        spans = stack([spans, extend(open_before.drop("valid_to", "is_current"), _until=str(numbers[0]))])
 
     in_order = over(keys, "valid_from")
     values = compared_values(spans, compared)
@@ -65,4 +65,4 @@ def snapshot_history(
     versions = project(
         spans.where("NOT _continues"), *columns, "valid_from", "valid_to", is_current="valid_to IS NULL"
     )
-    return versions if history is None else stack([versions, history.where("NOT is_current")])
+    return versions if history is None else stack([versions, history.where(f"valid_to < {numbers[0]}")])

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
 
 from headrace.columns import ARRIVAL, DELETED, HIDDEN, PROBLEM, SEQUENCE
-from headrace.functions.sql import case, extend, first_of, ident, idents, literal, project
+from headrace.functions.sql import aggregate, case, extend, first_of, ident, idents, literal, project
 from headrace.operators.changes import change_feed, distinct_records, latest, mark_versions, value_columns
-from headrace.operators.incremental import capped, newest_cursors
+from headrace.operators.incremental import capped
 from headrace.operators.reshape import json_text
 from headrace.operators.snapshots import snapshot_history
 from headrace.plans.spec import Batch, Mode, TablePlan
@@ -148,9 +148,12 @@ class TableLoad:
 
     def _write(self, destination: Table, rows: DataFrame, number: int) -> None:
         keys = self._table.keys
-        if self._plan.merges:
-            combine = self._as_history if self._plan.keeps_history else self._as_current_state
-            destination.merge(rows, keys, combine, number)
+        if self._plan.merges and self._plan.keeps_history:
+            versions = partial(mark_versions, keys=keys, tie_break=self._table.tie_break, tracked=self._tracked(rows))
+            destination.merge(rows, keys, versions, number)
+        elif self._plan.merges:
+            # Tombstones stay, hidden, or an older upsert that arrives late would bring its key back.
+            destination.upsert(extend(rows, **{HIDDEN: DELETED}), keys, [SEQUENCE, *self._table.tie_break], number)
         elif self._table.mode == Mode.APPEND:
             destination.append(visible(rows), number)
         elif self._plan.keeps_history:
@@ -161,24 +164,20 @@ class TableLoad:
         else:
             destination.replace(visible(rows), number)
 
-    def _as_current_state(self, changes: DataFrame) -> DataFrame:
-        """Tombstones stay, hidden, or an older upsert that arrives late would bring its key back."""
-        newest = latest(changes.drop(HIDDEN), self._table.keys, [SEQUENCE, *self._table.tie_break])
-        return extend(newest, **{HIDDEN: DELETED})
-
-    def _as_history(self, changes: DataFrame) -> DataFrame:
-        return mark_versions(changes, self._table.keys, self._table.tie_break, self._tracked(changes))
-
     def _tracked(self, rows: DataFrame) -> list[str]:
         return value_columns(rows, [*self._table.keys, self._table.cursor, *self._table.untracked])
 
     def _advance_cursors(self, accepted: DataFrame, number: int) -> None:
-        """Save how far the source's own cursor has come; the next extraction asks for changes since then."""
+        """Save per scope the last landing number read, and the source's own cursor for the next extraction."""
         scope, cursor = self._table.cursor_scope, ident(self._table.cursor)
         if accepted.schema[self._table.cursor].dataType == TimestampType():
             cursor = capped(cursor, datetime.now(UTC))
-        cursors = self._warehouse.cursors(self._plan.destination)
-        cursors.merge(project(accepted, *scope, cursor=cursor), scope, partial(newest_cursors, scope=scope), number)
+        self._warehouse.cursors(self._plan.destination).merge(
+            project(accepted, *scope, cursor=cursor, landed_through=f"{ARRIVAL}[0]"),
+            scope,
+            lambda seen: aggregate(seen, scope, cursor="max(cursor)", landed_through="max(landed_through)"),
+            number,
+        )
 
     @property
     def _layout(self) -> str:

@@ -1,22 +1,25 @@
-"""Load a source that has landed several numbered snapshots, each a full listing."""
+"""Load a source that has landed several numbered snapshots, each a full listing.
+
+A run starts from the earliest snapshot that has gained rows since the last run. That is usually a new one, but
+may be one that had only partly landed when it was first applied.
+"""
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from headrace.columns import CHANGE_TYPE, HIDDEN
-from headrace.functions.sql import aggregate, all_of, extend, ident, idents, project
+from headrace.functions.sql import aggregate, all_of, extend, ident, idents, project, stack
 from headrace.operators.snapshots import compare_snapshots, snapshot_history
-from headrace.sinks.scratch import observed
 from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-_BEFORE_ALL_SNAPSHOTS = -(2**31)
+# Stands in for the snapshot and arrival numbers while nothing has landed, so that empty tables get written.
+_NOTHING_YET = -(2**31)
 
 
 @dataclass(frozen=True)
@@ -31,67 +34,62 @@ class SnapshotSeries:
 
 
 def load_current(series: SnapshotSeries, warehouse: Warehouse, name: str) -> DataFrame:
-    """Bring a table in step with each snapshot it has not seen, in order.
+    """Bring a table in step with each pending snapshot in turn.
 
     Returns what every snapshot so far did to every key, as its number and a ``change_type``.
     """
     table = warehouse.table(name)
-    with _pending(series, warehouse, name) as (rows, numbers):
+
+    def apply(rows: DataFrame, numbers: Sequence[int]) -> None:
         for number in numbers:
             stored = table.stored(before=number)
             snapshot = rows.where(f"{ident(series.number)} = {number}").drop(series.number)
             previous = None if stored is None else visible(stored)
             changes = compare_snapshots(previous, snapshot, series.keys, series.compared, CHANGE_TYPE)
             table.replace(extend(changes, **{HIDDEN: f"{CHANGE_TYPE} = 'deleted'"}), number)
+
+    _apply_pending(series, warehouse.rejects(name), apply)
     log = extend(table.versions("_batch"), **{series.number: "int(_batch)"}, change_type=CHANGE_TYPE)
     return log.drop("_batch", CHANGE_TYPE, HIDDEN)
 
 
 def load_history(series: SnapshotSeries, warehouse: Warehouse, name: str) -> DataFrame:
-    """Extend a history table by all snapshots it has not seen, in one pass, and return it."""
+    """Extend a history table by all pending snapshots in one pass, and return it."""
     table = warehouse.table(name)
-    with _pending(series, warehouse, name) as (rows, numbers):
-        if numbers:
-            extended = snapshot_history(rows, series.keys, series.number, numbers, series.compared, table.stored())
-            table.replace(extended, numbers[-1])
+
+    def apply(rows: DataFrame, numbers: Sequence[int]) -> None:
+        extended = snapshot_history(rows, series.keys, series.number, numbers, series.compared, table.stored())
+        table.replace(extended, numbers[-1])
+
+    _apply_pending(series, warehouse.rejects(name), apply)
     return table.read()
 
 
-@contextmanager
-def _pending(series: SnapshotSeries, warehouse: Warehouse, name: str) -> Iterator[tuple[DataFrame, list[int]]]:
-    """The snapshots that a destination has not seen, with one row per key, and their numbers in order."""
-    applied = warehouse.table(name).last_batch()
+def _apply_pending(series: SnapshotSeries, report: Table, apply: Callable[[DataFrame, Sequence[int]], None]) -> None:
+    """Call ``apply`` with one row per pending snapshot and key, then report the null and repeated keys.
+
+    The report is written last and numbered by the highest arrival, so it is also the saved read position.
+    """
+    number, arrival = ident(series.number), ident(series.arrival)
+    pending, still_true = series.rows, []
+    if (position := report.last_batch()) is not None:
+        restart = series.rows.where(f"{arrival} > {position}").selectExpr(f"min({number})").first()[0]
+        if restart is None:
+            return
+        pending, still_true = pending.where(f"{number} >= {restart}"), [report.read().where(f"{number} < {restart}")]
+
     group = [series.number, *series.keys]
-    values = [column for column in series.rows.columns if column not in group]
-    keyed = aggregate(
-        _after(series.rows, series.number, applied),
-        group,
-        _row=f"max_by(struct({idents(values)}), {ident(series.arrival)})",
-        copies="count(*)",
-    ).persist()
+    values = idents(column for column in pending.columns if column not in group)
+    has_key = all_of(f"{ident(key)} IS NOT NULL" for key in series.keys)
+    is_odd = f"copies > 1 OR NOT ({has_key})"
+    keyed = aggregate(pending, group, _row=f"max_by(struct({values}), {arrival})", copies="count(*)").persist()
     try:
-        has_key = all_of(f"{ident(key)} IS NOT NULL" for key in series.keys)
-        numbers = _report_keys(keyed, series, has_key, warehouse.rejects(name))
-        if applied is None and not numbers:
-            numbers = [_BEFORE_ALL_SNAPSHOTS]
-        yield keyed.where(has_key).selectExpr(*map(ident, group), "_row.*"), numbers
+        numbers, reached, odd_keys = keyed.selectExpr(
+            f"array_sort(collect_set({number}))", f"nvl(max(_row.{arrival}), {_NOTHING_YET})", f"count_if({is_odd})"
+        ).first()
+        apply(keyed.where(has_key).selectExpr(*map(ident, group), "_row.*"), numbers or [_NOTHING_YET])
+        problems = project(keyed.where(is_odd), *group, "copies", problem=f"IF({has_key}, 'repeated_key', 'null_key')")
+        report.replace(stack([problems, *still_true]), reached)
+        logger.info("Applied %d snapshots with %d null or repeated keys", len(numbers), odd_keys)
     finally:
         keyed.unpersist()
-
-
-def _report_keys(keyed: DataFrame, series: SnapshotSeries, has_key: str, report: Table) -> list[int]:
-    """Record null and repeated keys, once per snapshot, and return the snapshot numbers."""
-    numbers = sorted(keyed.selectExpr(f"collect_set({ident(series.number)})").first()[0])
-    reported = report.last_batch()
-    if numbers and (reported is None or numbers[-1] > reported):
-        odd = _after(keyed, series.number, reported).where(f"copies > 1 OR NOT ({has_key})")
-        problem = f"IF({has_key}, 'repeated_key', 'null_key')"
-        problems = project(odd, series.number, *series.keys, "copies", problem=problem)
-        counted, counts = observed(problems, keys="count(*)")
-        report.append(counted, numbers[-1])
-        logger.info("Snapshots up to %d: %d null or repeated keys", numbers[-1], counts.get["keys"])
-    return numbers
-
-
-def _after(rows: DataFrame, column: str, number: int | None) -> DataFrame:
-    return rows if number is None else rows.where(f"{ident(column)} > {number}")

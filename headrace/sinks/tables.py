@@ -11,13 +11,15 @@ import json
 import re
 from collections.abc import Callable, Iterator, Sequence
 from enum import StrEnum
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from headrace.columns import BOOKKEEPING, HIDDEN
-from headrace.functions.sql import aggregate, extend, project, stack
+from headrace.functions.sql import aggregate, extend, idents, project, stack
+from headrace.operators.changes import latest
 from headrace.operators.joins import lookup
 from headrace.sinks.folders import Location
 
@@ -25,6 +27,8 @@ REWRITE_BELOW_BYTES = 256 << 20
 MAX_PATCHES = 32
 MAX_PATCH_SHARE = 0.5
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 class Holds(StrEnum):
     FULL = "full"
@@ -49,7 +53,7 @@ _FOLDER = re.compile(r"batch_(-?\d+)_try_(\d+)_(full|added|patch)")
 
 
 class Table:
-    """A stored table. Batch numbers must rise; leave them out to write the next one."""
+    """A stored table. Its writes apply in the order of their batch numbers; leave one out to write the next."""
 
     def __init__(self, location: Location, rewrite_below_bytes: int = REWRITE_BELOW_BYTES):
         self.location = location
@@ -87,28 +91,28 @@ class Table:
         """Replace the rows and the schema."""
         self._write(rows, batch, Holds.FULL)
 
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Callable[[DataFrame], DataFrame],
-        batch: int | None = None,
-    ) -> None:
+    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Transform, batch: int | None = None) -> None:
         """Merge changes in: ``combine`` turns the stored and new rows of each key into its rows to store.
 
         A large table gets a patch with the changed keys only. It is rewritten once the patches have
         grown to a share of its size, so the bytes written follow the changes and not the table.
         Keys must not be null.
         """
-        stored = self.stored(before=batch)
-        if stored is None:
-            self.replace(combine(changes), batch)
-        elif keys and self._worth_patching(batch):
-            self._record_keys(keys)
-            touched = lookup(stored, project(changes, *keys).distinct(), keys, "left_semi")
-            self._write(combine(stack([changes, touched])), batch, Holds.PATCH)
-        else:
-            self.replace(combine(stack([changes, stored])), batch)
+        self._merge(changes, keys, combine, lambda touched: combine(stack([changes, touched])), batch)
+
+    def upsert(self, changes: DataFrame, keys: Sequence[str], order: Sequence[str], batch: int | None = None) -> None:
+        """A merge that keeps each key's last row by the ``order`` columns.
+
+        To make a patch it reads only the key and order columns of the table.
+        """
+        rank = f"struct({idents(order)})"
+        newest = partial(latest, keys=keys, order=[rank])
+
+        def winners(touched: DataFrame) -> DataFrame:
+            compared = lookup(newest(changes), project(touched, *keys, _stored=rank), keys)
+            return compared.where(f"_stored IS NULL OR {rank} > _stored").drop("_stored")
+
+        self._merge(changes, keys, newest, winners, batch)
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a retry of the last batch need; for a retention job to remove."""
@@ -118,6 +122,19 @@ class Table:
         needed = {*self._in_effect(), *self._in_effect(before=last)}
         return [self._path(write) for write in self._begun() if write.batch < last and write not in needed]
 
+    def _merge(
+        self, changes: DataFrame, keys: Sequence[str], combine: Transform, patch_for: Transform, batch: int | None
+    ) -> None:
+        stored = self.stored(before=batch)
+        if stored is None:
+            self.replace(combine(changes), batch)
+        elif keys and self._worth_patching(batch):
+            self._record_keys(keys)
+            touched = lookup(stored, project(changes, *keys).distinct(), keys, "left_semi")
+            self._write(patch_for(touched), batch, Holds.PATCH)
+        else:
+            self.replace(combine(stack([changes, stored])), batch)
+
     def _begun(self) -> list[Write]:
         names = filter(None, map(_FOLDER.fullmatch, self.location.names()))
         return sorted(Write(int(name[1]), int(name[2]), Holds(name[3])) for name in names)

@@ -4,7 +4,8 @@ The work is a DataFrame with a row per independent run of pages: a ``feed``, opt
 ``scope_id``, and whatever else the ``fetch`` function needs.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from headrace.functions.sql import extend, ident, project
+from headrace.functions.times import micros
+from headrace.operators.incremental import with_saved_cursor
 from headrace.operators.ranking import number_rows
 from headrace.operators.timeseries import Grid
 from headrace.sources.landing import API_PAGES
@@ -29,6 +32,15 @@ def time_slices(work: DataFrame, slices: Grid) -> DataFrame:
     )
 
 
+def since_cursors(work: DataFrame, cursors: DataFrame, scope: Sequence[str], lookback: timedelta) -> DataFrame:
+    """Add ``since``, the time to ask for changes from: a load's saved cursor less ``lookback``, or null if none.
+
+    The overlap catches what the source publishes late, and the merge absorbs what it delivers twice.
+    """
+    since = f"timestamp_micros(unix_micros(_saved) - {micros(lookback)})"
+    return project(with_saved_cursor(work, cursors, scope), *work.columns, since=since)
+
+
 def fetch_pages(
     work: DataFrame,
     fetch: Fetch,
