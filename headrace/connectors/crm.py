@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL, DELETED, SEQUENCE
 from headrace.functions.casts import Dialect, Schema, typed_fields
-from headrace.functions.sql import extend, first_of, literal, project
+from headrace.functions.sql import extend, first_of, literal, project, struct_of
 from headrace.functions.variant import Json
 from headrace.operators.changes import latest
 from headrace.operators.joins import flag_matches
@@ -61,7 +61,7 @@ def object_table(object_type: str | None, mode: Mode = Mode.CDC) -> SourceTable:
 
 
 def typed_table(object_type: str, properties: Schema, associations: Mapping[str, str]) -> SourceTable:
-    """The objects of one type with a column per property, and per association a column with its ids."""
+    """The objects of one type with their properties as a typed struct, and per association a column with its ids."""
 
     def decode(reader: Reader) -> DataFrame:
         rows = with_object(upserts(reader, object_type), "properties", PROPERTIES)
@@ -71,7 +71,7 @@ def typed_table(object_type: str, properties: Schema, associations: Mapping[str,
             "change_no",
             "created_at",
             "updated_at",
-            **typed_fields(PROPERTIES, properties, DIALECT),
+            properties=struct_of(typed_fields(PROPERTIES, properties, DIALECT)),
             **{column: association_ids(_ASSOCIATIONS[target]) for column, target in associations.items()},
         )
 
@@ -99,13 +99,16 @@ def sequenced(changes: DataFrame, *columns: str) -> DataFrame:
     return feed.where(f"record_id IS NOT NULL AND {SEQUENCE} IS NOT NULL")
 
 
+def _live(changes: DataFrame, *columns: str) -> DataFrame:
+    return latest(sequenced(changes, *columns), KEYS, CHANGE_ORDER).where(f"NOT {DELETED}")
+
+
 def association_links(changes: DataFrame) -> DataFrame:
     """One row per live object and distinct object that it points to, telling whether that one is live too."""
-    live = latest(sequenced(changes, "associations"), KEYS, CHANGE_ORDER).where(f"NOT {DELETED}")
     targets = _ASSOCIATIONS.parse("associations", lambda links: links.map_members(association_ids))
-    by_type = live.selectExpr(*KEYS, f"explode({targets}) AS (target_type, _ids)")
+    by_type = _live(changes, "associations").selectExpr(*KEYS, f"explode({targets}) AS (target_type, _ids)")
     links = extend(by_type, target_id="explode(array_distinct(array_compact(_ids)))").drop("_ids")
-    known = project(live, target_type="object_type", target_id="record_id")
+    known = project(_live(changes), target_type="object_type", target_id="record_id")
     return flag_matches(links, known, ["target_type", "target_id"], "target_live")
 
 

@@ -12,6 +12,7 @@ from headrace.functions.sql import aggregate, case, extend, is_in, literal, proj
 from headrace.operators.changes import latest
 from headrace.operators.joins import lookup
 from headrace.plans.spec import Mode, SourceTable
+from headrace.sinks.scratch import cached
 
 MAX_DESCRIBED_FIELDS = 100_000
 
@@ -87,12 +88,10 @@ def schemas(fields: DataFrame) -> dict[tuple[str, str], StructType]:
 
 def discover(descriptors: DataFrame, pages: DataFrame) -> Mapping[str, SourceTable]:
     """A source with every described HR or sales table that has landed pages, as ``<source>.<table>``."""
-    landed = lookup(descriptors, project(pages, table_name="feed").distinct(), ["table_name"], "left_semi").persist()
-    try:
+    feeds = project(pages, table_name="feed").distinct()
+    with cached(lookup(descriptors, feeds, ["table_name"], "left_semi")) as landed:
         described = schemas(standing_fields(landed, *CURSOR_FIELDS))
-        entries = catalog(landed).collect()
-    finally:
-        landed.unpersist()
+        entries = catalog(landed).take(len(described))
     tables = {}
     for source, name, _, keys, cursor, mode in entries:
         records_in, dialect = _WIRE_FORMATS[source]

@@ -1,13 +1,11 @@
 """A drive of documents and spreadsheets."""
 
-from collections import Counter
-
 from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL
 from headrace.connectors.decoders import from_payloads
 from headrace.functions.casts import Dialect
-from headrace.functions.names import camel_case, header_name_sql
+from headrace.functions.names import camel_case, distinct_names, header_name_sql
 from headrace.functions.scalars import utf8_text
 from headrace.functions.sql import extend, literal, project
 from headrace.functions.variant import SPELLED_RECORD
@@ -60,18 +58,11 @@ def _sheet_rows(grids: DataFrame, batch: Batch) -> DataFrame:
 
 
 def sheet_as_table(sheet_values: DataFrame, sheet: str) -> DataFrame:
-    """One sheet of the ``sheet_values`` table with a real column per header cell.
-
-    Spark's column names must differ even ignoring case, so a repeated one gets its index appended.
-    """
+    """One sheet of the ``sheet_values`` table with a real column per header cell."""
     rows = sheet_values.where(f"sheet = {literal(sheet)}")
     header = rows.select("column_names").first()
-    names = (header and header.column_names) or []
-    uses = Counter(name.lower() for name in (*names, "row_index"))
-    columns = {
-        name if uses[name.lower()] == 1 else f"{name}__{index}": f"cells[{index}]" for index, name in enumerate(names)
-    }
-    return project(rows, "row_index", **columns)
+    _, *names = distinct_names(["row_index", *((header and header.column_names) or [])])
+    return project(rows, "row_index", **{name: f"cells[{index}]" for index, name in enumerate(names)})
 
 
 TABLES = {

@@ -7,6 +7,7 @@ from functools import cache
 from pyspark.sql import types as T
 
 from headrace.functions import scalars, times
+from headrace.functions.names import distinct_names
 from headrace.functions.sql import ident, struct_of
 from headrace.functions.variant import Json
 
@@ -53,13 +54,11 @@ def typed_fields(
     ``paths`` names the dotted path of fields that are lifted out of nested objects or renamed.
     """
     paths = paths or {}
+    fields = as_struct(schema)
+    values = (record.at(paths[name]) if name in paths else record[dialect.key(name)] for name in fields.names)
     return {
-        field.name: typed(
-            record.at(paths[field.name]) if field.name in paths else record[dialect.key(field.name)],
-            field.dataType,
-            dialect,
-        )
-        for field in as_struct(schema)
+        column: typed(value, field.dataType, dialect)
+        for column, value, field in zip(distinct_names(fields.names), values, fields, strict=True)
     }
 
 

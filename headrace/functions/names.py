@@ -1,6 +1,7 @@
 """Naming rules for columns: in Python for schemas, in SQL for names that are data."""
 
 import re
+from collections.abc import Iterable
 
 from headrace.functions.sql import literal
 
@@ -27,6 +28,18 @@ def camel_case(name: str) -> str:
     return first + pascal_case(rest)
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Number the names that repeat an earlier one, since Spark tells columns apart without regard to case."""
+    taken: dict[str, str] = {}
+    for name in names:
+        unique, copies = name, 1
+        while unique.lower() in taken:
+            copies += 1
+            unique = f"{name}_{copies}"
+        taken[unique.lower()] = unique
+    return list(taken.values())
+
+
 def header_name_sql(cell: str, index: str) -> str:
     """A header cell as a column name: runs of symbols become '_', and a blank is named by its index."""
     words = f"trim(BOTH '_' FROM regexp_replace({cell}, '[^A-Za-z0-9]+', '_'))"

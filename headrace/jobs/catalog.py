@@ -78,6 +78,13 @@ def catalog_organizations_enrich(spark: SparkSession, landing_dir: str, warehous
     return view
 
 
+def catalog_package_extras(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """List the free-form metadata of the current packages as key and value rows."""
+    packages = catalog.standing_packages(CATALOG_PACKAGES.read(spark, landing_dir), "state", "extras")
+    extras = packages.where(catalog.package_filter({})).selectExpr("package_id", "posexplode(extras)")
+    return project(extras, "package_id", position="pos", key="col.key", value="col.value").where("key IS NOT NULL")
+
+
 def catalog_facet_counts(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Count the current packages per organization, tag, group and file format."""
     packages = catalog.standing_packages(CATALOG_PACKAGES.read(spark, landing_dir), "state", **catalog.FACETS)

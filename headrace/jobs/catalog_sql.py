@@ -52,6 +52,12 @@ SELECT l.id, e.id IS NOT NULL AS matched, coalesce(j ->> 'name', e.name) AS name
        coalesce(e.state, j ->> 'state') AS state, try_cast(j ->> 'num_followers' AS BIGINT) AS num_followers
 FROM listed l LEFT JOIN embedded e ON e.id = l.id"""
 
+PACKAGE_EXTRAS = f"""
+WITH entries AS (
+    SELECT package_id, generate_subscripts(extras, 1)::INT - 1 AS position, unnest(extras, recursive := true)
+    FROM {_STANDING} WHERE is_live)
+SELECT * FROM entries WHERE key IS NOT NULL"""
+
 FACET_COUNTS = f"""
 WITH live AS (SELECT * FROM {_STANDING} WHERE is_live),
 held AS (

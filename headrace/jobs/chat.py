@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from headrace.connectors import chat
 from headrace.functions.sql import aggregate, extend, is_in, literal, project, stack
 from headrace.jobs.common import MICRO_BATCHES, load
+from headrace.operators.changes import history
 from headrace.operators.joins import lookup
 from headrace.operators.ranking import top_k
 from headrace.sources.landing import CHAT_MESSAGES, DIRECTORY_SNAPSHOTS
+from headrace.sources.reader import Reader
 
 
 def chat_messages_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -30,6 +32,16 @@ def chat_messages_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: s
     )
 
 
+def chat_message_history(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every wording that each message has had, and until when. A new reaction is no new wording."""
+    reader = Reader(spark, landing_dir)
+    posts = reader.new(CHAT_MESSAGES).where("removed IS NOT TRUE")
+    wordings = posts.select("message_id", "delivery_no", "modified_at", "subject", "body.content")
+    removals = chat.removals(reader).select("message_id", "modified_at")
+    versions = history(wordings, ["message_id"], "modified_at", deletes=removals, tie_break=["delivery_no"])
+    return versions.drop("modified_at")
+
+
 def chat_channel_activity(spark: SparkSession, landing_dir: str, *, top: int = 20) -> DataFrame:
     """Rank the busiest channels by their live messages. Channels of the same name and team name count as one."""
     messages = chat.live_messages(CHAT_MESSAGES.read(spark, landing_dir), "team_id", "channel_id", "created_at")

@@ -24,6 +24,19 @@ SELECT message_id, table_name, team_id, channel_id, parent_message_id, created_a
        to_json(reactions)::VARCHAR AS reactions_json
 FROM {LIVE_MESSAGES}"""
 
+MESSAGE_WORDINGS = """
+WITH changes AS (
+    SELECT message_id, delivery_no, subject, body.content AS content, removed IS TRUE AS is_delete,
+           if(removed, fetched_at, modified_at) AS valid_from
+    FROM chat_messages WHERE message_id IS NOT NULL AND valid_from IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY message_id, valid_from ORDER BY is_delete DESC, delivery_no DESC) = 1),
+edges AS (
+    SELECT * FROM changes WINDOW w AS (PARTITION BY message_id ORDER BY valid_from)
+    QUALIFY is_delete OR lag(is_delete, 1, true) OVER w
+        OR subject IS DISTINCT FROM lag(subject) OVER w OR content IS DISTINCT FROM lag(content) OVER w)
+SELECT * EXCLUDE (is_delete), lead(valid_from) OVER w AS valid_to, valid_to IS NULL AS is_current
+FROM edges WINDOW w AS (PARTITION BY message_id ORDER BY valid_from) QUALIFY NOT is_delete"""
+
 BUSIEST_CHANNELS = f"""
 WITH named AS (
     SELECT t.display_name AS team_name, c.display_name AS channel_name, count(*) AS message_count,
@@ -46,7 +59,8 @@ SELECT row_number() OVER (ORDER BY reply_count DESC, latest_reply DESC, message_
 FROM threads QUALIFY place <= 10"""
 
 NEWEST_ROWS = f"""
-SELECT table_name, row_number() OVER (PARTITION BY table_name ORDER BY sort_time DESC NULLS LAST, record_id)::INT AS place,
+SELECT table_name,
+       row_number() OVER (PARTITION BY table_name ORDER BY sort_time DESC NULLS LAST, record_id)::INT AS place,
        record_id, sort_time, preview
 FROM {_ALL_ROWS} QUALIFY place <= 10"""
 

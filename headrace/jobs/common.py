@@ -14,6 +14,7 @@ MICRO_BATCHES = 3
 
 # The month that jobs with a time range cover unless they are given another.
 PERIOD_START = datetime(2025, 3, 1, tzinfo=UTC)
+MID_PERIOD = datetime(2025, 3, 16, tzinfo=UTC)
 PERIOD_END = datetime(2025, 3, 31, tzinfo=UTC)
 
 

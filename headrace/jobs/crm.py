@@ -5,15 +5,16 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from headrace.columns import DELETED, SEQUENCE
+from headrace.columns import ARRIVAL, DELETED, SEQUENCE
 from headrace.connectors import crm, descriptors
 from headrace.functions.casts import typed_fields
-from headrace.functions.sql import aggregate, case, extend, literal, over, project, struct_of
+from headrace.functions.sql import aggregate, case, extend, literal, over, project, stack, struct_of
 from headrace.functions.times import utc_date
-from headrace.jobs.common import PERIOD_END, PERIOD_START, load
-from headrace.operators.changes import latest
+from headrace.jobs.common import MID_PERIOD, PERIOD_END, PERIOD_START, load
+from headrace.operators.changes import current_state, latest
 from headrace.operators.timeseries import Grid
 from headrace.sources.landing import CRM_CHANGES, FIELD_DESCRIPTORS
+from headrace.sources.reader import Reader
 from headrace.sources.records import with_object
 
 # Each type of property, with the column that holds its values in long form and that column's type.
@@ -27,14 +28,26 @@ _VALUE_COLUMNS = {
 def crm_deals_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the live deals with typed properties and the ids of their contacts, companies and tickets."""
     [deals] = load(spark, landing_dir, warehouse_dir, crm.TABLES, "typed_deals")
-    id_lists = {column: f"array_join({column}, ',', '')" for column in crm.DEAL_ASSOCIATIONS}
-    return extend(deals, **id_lists).drop("object_type", "change_no", "created_at")
+    id_lists = (f"array_join({column}, ',', '') AS {column}" for column in crm.DEAL_ASSOCIATIONS)
+    return deals.selectExpr("record_id", "updated_at", "properties.*", *id_lists)
+
+
+def crm_described_objects_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load every object type that the CRM describes, custom ones too, into its own table with typed properties.
+
+    The tables differ in their columns, so the result lists just the live objects that they hold.
+    """
+    source = {name: crm.typed_table(name, schema, {}) for name, schema in _described(spark, landing_dir).items()}
+    tables = load(spark, landing_dir, warehouse_dir, source, *source)
+    listings = [table.select(*crm.KEYS, "change_no", "updated_at") for table in tables]
+    columns = "object_type string, record_id string, change_no bigint, updated_at timestamp"
+    return stack(listings) if listings else spark.createDataFrame([], columns)
 
 
 def crm_typed_properties(spark: SparkSession, landing_dir: str) -> DataFrame:
     """One row per change and described property, typed by the schema that the CRM serves for its object type."""
-    schemas = descriptors.schemas(descriptors.standing_fields(FIELD_DESCRIPTORS.read(spark, landing_dir), "crm"))
-    rows_by_type = {f"object_type = {literal(name)}": _property_rows(schema) for (_, name), schema in schemas.items()}
+    schemas = _described(spark, landing_dir)
+    rows_by_type = {f"object_type = {literal(name)}": _property_rows(schema) for name, schema in schemas.items()}
     no_rows = f"array_repeat({_property_row('', 'string', 'NULL')}, 0)"
     changes = CRM_CHANGES.read(spark, landing_dir).where("archived IS NOT TRUE")
     bags = with_object(changes.select("change_no", *crm.KEYS, "properties").distinct(), "properties", crm.PROPERTIES)
@@ -42,9 +55,14 @@ def crm_typed_properties(spark: SparkSession, landing_dir: str) -> DataFrame:
     return rows.select("change_no", "field_name", *crm.KEYS, "value_type", "text_value", "number_value", "bool_value")
 
 
+def _described(spark: SparkSession, landing_dir: str) -> dict[str, StructType]:
+    fields = descriptors.standing_fields(FIELD_DESCRIPTORS.read(spark, landing_dir), "crm")
+    return {object_type: schema for (_, object_type), schema in descriptors.schemas(fields).items()}
+
+
 def _property_rows(schema: StructType) -> str:
-    values = typed_fields(crm.PROPERTIES, schema, crm.DIALECT)
-    rows = (_property_row(field.name, field.dataType.typeName(), values[field.name]) for field in schema)
+    values = typed_fields(crm.PROPERTIES, schema, crm.DIALECT).values()
+    rows = (_property_row(field.name, field.dataType.typeName(), value) for field, value in zip(schema, values))
     return f"array({', '.join(rows)})"
 
 
@@ -61,6 +79,13 @@ def crm_association_links(spark: SparkSession, landing_dir: str) -> DataFrame:
     return crm.association_links(CRM_CHANGES.read(spark, landing_dir))
 
 
+def crm_objects_as_of(spark: SparkSession, landing_dir: str, *, moment: datetime = MID_PERIOD) -> DataFrame:
+    """The CRM objects that were live just before a moment, straight from the two feeds, whenever those landed."""
+    reader = Reader(spark, landing_dir)
+    upserts, deletes = (feed(reader).where(f"updated_at < {literal(moment)}") for feed in (crm.upserts, crm.tombstones))
+    return current_state(upserts, crm.KEYS, "updated_at", deletes=deletes, tie_break=["change_no"]).drop(ARRIVAL)
+
+
 def crm_deal_stages_as_of(
     spark: SparkSession, landing_dir: str, *, start: datetime = PERIOD_START, end: datetime = PERIOD_END
 ) -> DataFrame:

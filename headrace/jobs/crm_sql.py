@@ -7,10 +7,18 @@ SEQUENCED_CHANGES = """(
         FROM crm_changes)
     WHERE record_id IS NOT NULL AND seq IS NOT NULL)"""
 
-LIVE_OBJECTS = f"""(
-    SELECT * FROM {SEQUENCED_CHANGES}
-    QUALIFY row_number() OVER (PARTITION BY object_type, record_id ORDER BY seq DESC, is_delete DESC, change_no DESC) = 1
-        AND NOT is_delete)"""
+_LAST_FIRST = "ORDER BY seq DESC, is_delete DESC, change_no DESC"
+_IS_LIVE = f"row_number() OVER (PARTITION BY object_type, record_id {_LAST_FIRST}) = 1 AND NOT is_delete"
+
+LIVE_OBJECTS = f"(SELECT * FROM {SEQUENCED_CHANGES} QUALIFY {_IS_LIVE})"
+
+OBJECTS_AT_MID_MONTH = f"""
+SELECT object_type, record_id, change_no, created_at, updated_at, properties, associations
+FROM {SEQUENCED_CHANGES} WHERE seq < TIMESTAMPTZ '2025-03-16 00:00:00+00' QUALIFY {_IS_LIVE}"""
+
+DESCRIBED_OBJECTS = f"""
+SELECT object_type, record_id, change_no, updated_at FROM {LIVE_OBJECTS}
+WHERE object_type IN (SELECT table_name FROM field_descriptors WHERE source_name = 'crm')"""
 
 
 def _property(name: str) -> str:
@@ -48,7 +56,8 @@ FROM {LIVE_OBJECTS} WHERE object_type = 'deals'"""
 TYPED_PROPERTIES = f"""
 WITH fields AS (
     SELECT table_name AS object_type, field_name,
-           CASE lower(field_type) WHEN 'number' THEN 'decimal' WHEN 'bool' THEN 'boolean' ELSE 'string' END AS value_type
+           CASE lower(field_type) WHEN 'number' THEN 'decimal' WHEN 'bool' THEN 'boolean' ELSE 'string' END
+               AS value_type
     FROM field_descriptors WHERE source_name = 'crm'
     QUALIFY row_number() OVER (PARTITION BY table_name, field_name ORDER BY descriptor_no DESC) = 1),
 cells AS (
@@ -73,7 +82,7 @@ WITH days AS (SELECT DATE '2025-03-01' + n::INT AS as_of_date FROM range(30) t(n
 states AS (
     SELECT * FROM days JOIN {SEQUENCED_CHANGES} ON (seq AT TIME ZONE 'UTC')::DATE <= as_of_date
     WHERE object_type = 'deals'
-    QUALIFY row_number() OVER (PARTITION BY as_of_date, record_id ORDER BY seq DESC, is_delete DESC, change_no DESC) = 1)
+    QUALIFY row_number() OVER (PARTITION BY as_of_date, record_id {_LAST_FIRST}) = 1)
 SELECT as_of_date, coalesce({_property("'dealstage'")}, '(none)') AS dealstage, count(*) AS deal_count,
        coalesce(sum({_cents(_property("'amount'"), 28)}), 0)::DECIMAL(28, 2) AS total_amount
 FROM states WHERE NOT is_delete GROUP BY ALL"""

@@ -7,13 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.connectors import chat, crm
 from headrace.functions.sql import aggregate, case, literal, over, project
-from headrace.jobs.common import PERIOD_END, PERIOD_START
+from headrace.jobs.common import MID_PERIOD, PERIOD_END, PERIOD_START
 from headrace.operators import incremental
 from headrace.operators.joins import flag_matches, lookup
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import CHAT_MESSAGES, CRM_CHANGES, DIRECTORY_SNAPSHOTS, SENSOR_READINGS
 
-FIRST_RUN = datetime(2025, 3, 16, tzinfo=UTC)
 STARTING_CURSORS = dict.fromkeys(("contacts", "deals"), datetime(2025, 3, 10, tzinfo=UTC))
 
 _TABLE = ("object_type",)
@@ -65,7 +64,7 @@ def lookback_refresh(
     landing_dir: str,
     warehouse_dir: str | None = None,
     *,
-    first_run: datetime = FIRST_RUN,
+    first_run: datetime = MID_PERIOD,
     lookback: timedelta = timedelta(hours=6),
 ) -> DataFrame:
     """Load the CRM as it had landed at ``first_run``, then refresh it from ``lookback`` behind its cursors.
@@ -104,7 +103,7 @@ def windowed_catch_up(
 
 
 def scoped_cursors(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, first_run: datetime = FIRST_RUN
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, first_run: datetime = MID_PERIOD
 ) -> DataFrame:
     """Move one cursor per chat channel on from where ``first_run`` left it.
 

@@ -8,7 +8,8 @@ SELECT DISTINCT change_no, object_type, record_id, updated_at, properties,
        max(updated_at) OVER (PARTITION BY object_type) AS next_cursor
 FROM crm_changes
 WHERE archived IS NOT TRUE AND updated_at <= {_RUN_START}
-  AND updated_at > if(object_type IN ('contacts', 'deals'), '2025-03-10 00:00:00+00', '2025-03-01 00:00:00+00')::TIMESTAMPTZ"""
+  AND updated_at > CASE WHEN object_type IN ('contacts', 'deals') THEN TIMESTAMPTZ '2025-03-10 00:00:00+00'
+                        ELSE TIMESTAMPTZ '2025-03-01 00:00:00+00' END"""
 
 OLDEST_PENDING_READINGS = """
 WITH pending AS (
@@ -32,7 +33,8 @@ QUALIFY row_number() OVER (PARTITION BY object_type, record_id ORDER BY updated_
 
 CATCH_UP_BATCHES = f"""
 WITH backlog AS (
-    SELECT DISTINCT change_no, object_type, record_id, updated_at, min(updated_at) OVER (PARTITION BY object_type) AS oldest
+    SELECT DISTINCT change_no, object_type, record_id, updated_at,
+           min(updated_at) OVER (PARTITION BY object_type) AS oldest
     FROM crm_changes WHERE archived IS NOT TRUE AND updated_at < {_RUN_START}),
 placed AS (
     SELECT *, oldest + to_hours((epoch_us(updated_at) - epoch_us(oldest)) // 3600000000) AS window_start FROM backlog)
@@ -51,7 +53,8 @@ WITH deliveries AS (
                  AND snapshot_no = (SELECT max(snapshot_no) FROM directory_snapshots)) AS listed
     FROM chat_messages),
 judged AS (
-    SELECT *, listed AND fetched_at > {_FIRST_RUN} AND (modified_at < old_cursor) IS NOT TRUE AS is_read FROM deliveries)
+    SELECT *, listed AND fetched_at > {_FIRST_RUN} AND (modified_at < old_cursor) IS NOT TRUE AS is_read
+    FROM deliveries)
 SELECT team_id, channel_id, old_cursor, greatest(old_cursor, max(modified_at) FILTER (is_read)) AS new_cursor,
        count(*) FILTER (is_read) AS row_count,
        CASE WHEN NOT listed THEN 'failed' WHEN new_cursor IS DISTINCT FROM old_cursor THEN 'advanced' ELSE 'idle' END

@@ -11,7 +11,8 @@ def _versions(changes: str) -> str:
     return f"""
     WITH counting AS (
         SELECT * FROM {changes}
-        QUALIFY row_number() OVER (PARTITION BY object_type, record_id, seq ORDER BY is_delete DESC, change_no DESC) = 1),
+        QUALIFY row_number() OVER (
+            PARTITION BY object_type, record_id, seq ORDER BY is_delete DESC, change_no DESC) = 1),
     edges AS (
         SELECT * FROM counting WINDOW w AS (PARTITION BY object_type, record_id ORDER BY seq)
         QUALIFY is_delete OR lag(is_delete, 1, true) OVER w

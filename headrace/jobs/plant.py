@@ -70,6 +70,14 @@ def sensor_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     return timeseries.summarize(_samples(spark, landing_dir), SERIES)
 
 
+def sensor_interval_statistics(
+    spark: SparkSession, landing_dir: str, *, interval: timedelta = timedelta(minutes=15)
+) -> DataFrame:
+    """Count, total, average and extremes of every tag's samples in each clock interval that has some."""
+    columns = {name.lower(): name for name in timeseries.EVENT_SUMMARIES}
+    return timeseries.summarize_intervals(_samples(spark, landing_dir), SERIES, interval, **columns)
+
+
 def sensor_hourly_time_weighted(spark: SparkSession, landing_dir: str, *, periods: Grid = HOURS) -> DataFrame:
     """Give time-weighted totals and averages per tag and period, splitting held values at the edges."""
     return timeseries.time_weighted(_samples(spark, landing_dir), SERIES, periods)

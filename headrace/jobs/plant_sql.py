@@ -47,6 +47,11 @@ MINUTE_AVERAGES = f"""
 SELECT tag_webid, date_trunc('minute', sample_time) AS minute_start, count(*) AS sample_count, avg(value) AS average
 FROM {SAMPLES} GROUP BY ALL"""
 
+QUARTER_HOUR_STATISTICS = f"""
+SELECT tag_webid, time_bucket(INTERVAL 15 MINUTES, sample_time) AS interval_start, sum(value) AS total,
+       avg(value) AS average, min(value) AS minimum, max(value) AS maximum, count(*) AS count
+FROM {SAMPLES} GROUP BY ALL"""
+
 INTERPOLATED_MINUTES = f"""
 WITH grid AS (
     SELECT tag_webid, unnest(generate_series({_START}, {_END}, INTERVAL 1 MINUTE)) AS grid_time

@@ -8,9 +8,10 @@ from headrace.functions.scalars import byte_encoding, known_flag, to_bytes
 from headrace.functions.sql import extend, literal, project, stack
 from headrace.functions.times import any_instant
 from headrace.functions.variant import RECORD, SPELLED_RECORD, Json
-from headrace.jobs.common import joined
+from headrace.jobs.common import joined, load
 from headrace.operators import quality
 from headrace.operators.reshape import conform
+from headrace.sinks.scratch import cached
 from headrace.sinks.tables import visible
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import API_RECORDS, FIELD_DESCRIPTORS
@@ -18,22 +19,21 @@ from headrace.sources.reader import Reader
 from headrace.sources.records import payload_records, readable
 
 
+def shop_orders_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the live orders from a feed of upserts and one of tombstones, whose times come in mixed encodings."""
+    [orders] = load(spark, landing_dir, warehouse_dir, shop.TABLES, "orders")
+    return _flattened(orders)
+
+
 def typed_orders(spark: SparkSession, landing_dir: str, schema: Schema = shop.ORDER) -> DataFrame:
     """Every landed order, repeats included, typed against a schema."""
     orders = _orders(spark, landing_dir, SPELLED_RECORD)
     return visible(conform(orders, schema, LENIENT, record=SPELLED_RECORD, stamps={"record_no": "record_no"}))
 
 
-def conform_records(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Type every order against the shop's schema of scalars, structs, lists and maps, and flatten the result."""
-    return project(
-        typed_orders(spark, landing_dir),
-        *("record_no", "order_id", "user_id", "quantity", "amount", "weight", "paid", "order_date", "updated_at"),
-        tags=joined("tags"),
-        shipping_city="shipping.city",
-        shipping_floor="shipping.floor",
-        handling_fee="fees['handling']",
-    )
+def conform_records(spark: SparkSession, landing_dir: str, *, schema: Schema = shop.ORDER) -> DataFrame:
+    """Type every order against a schema of scalars, structs, lists and maps, and show its main fields."""
+    return _flattened(typed_orders(spark, landing_dir, schema), "record_no")
 
 
 def validate_records(
@@ -46,14 +46,11 @@ def validate_records(
     warehouse = Warehouse(spark, warehouse_dir)
     valid, quarantine = warehouse.table("valid_orders"), warehouse.table("quarantined_orders")
     records = payload_records(Reader(spark, landing_dir).new(API_RECORDS, "shop_orders", "shop_order_deletes"))
-    checked = quality.validate(records, shop.ORDER_CHECKS, strict=strict)
-    checked = checked.select("record_no", "feed", "payload", "record", "problems").persist()
-    try:
+    verdicts = quality.validate(records, shop.ORDER_CHECKS, strict=strict)
+    with cached(verdicts.select("record_no", "feed", "payload", "record", "problems")) as checked:
         quarantine.replace(checked.where("array_size(problems) > 0").drop("record"))
         fields = typed_fields(RECORD, shop.ORDER, LENIENT)
         valid.replace(project(checked.where("array_size(problems) = 0"), "record_no", "feed", **fields))
-    finally:
-        checked.unpersist()
     return stack(
         [
             project(valid.read(), "record_no", "feed", is_valid="TRUE", problems="''"),
@@ -90,3 +87,9 @@ def schema_drift(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def _orders(spark: SparkSession, landing_dir: str, record: Json = RECORD) -> DataFrame:
     return readable(payload_records(Reader(spark, landing_dir).new(API_RECORDS, "shop_orders"), record))
+
+
+def _flattened(orders: DataFrame, *leading: str) -> DataFrame:
+    scalars = ("order_id", "user_id", "quantity", "amount", "weight", "paid", "order_date", "updated_at")
+    nested = {"shipping_city": "shipping.city", "shipping_floor": "shipping.floor", "handling_fee": "fees['handling']"}
+    return project(orders, *leading, *scalars, tags=joined("tags"), **nested)

@@ -12,7 +12,8 @@ _SESSIONS = f"""{_EVENTS},
 cut AS (
     SELECT *, (epoch_us(event_time) - epoch_us(lag(event_time) OVER w) <= 1800000000) IS NOT TRUE AS opens,
            report_date = min(report_date) OVER w AS is_new
-    FROM hits WHERE visitor_id IS NOT NULL WINDOW w AS (PARTITION BY property_id, visitor_id ORDER BY event_time, event_no)),
+    FROM hits WHERE visitor_id IS NOT NULL
+    WINDOW w AS (PARTITION BY property_id, visitor_id ORDER BY event_time, event_no)),
 numbered AS (
     SELECT *, sum(opens::INT) OVER (ORDER BY property_id, visitor_id, event_time, event_no) AS session_no FROM cut),
 totals AS (
@@ -99,12 +100,14 @@ FROM visits GROUP BY ALL"""
 
 AUDIENCES = f"""{_SESSIONS},
 members AS (
-    SELECT *, unnest(if(list_unique(audiences) > 0, list_distinct(audiences), ['(not set)'])) AS audience_name FROM visits)
+    SELECT *, unnest(if(list_unique(audiences) > 0, list_distinct(audiences), ['(not set)'])) AS audience_name
+    FROM visits)
 SELECT property_id, report_date, audience_name, {_TRAFFIC}, sum(keys)::BIGINT AS key_events FROM members GROUP BY ALL"""
 
 PAGE_PERFORMANCE = f"""{_SESSIONS},
 viewed AS (
-    SELECT session_no, page_path, page_title, count(*) AS times FROM numbered WHERE event_name = 'page_view' GROUP BY ALL)
+    SELECT session_no, page_path, page_title, count(*) AS times
+    FROM numbered WHERE event_name = 'page_view' GROUP BY ALL)
 SELECT property_id, report_date, p.page_path, p.page_title, sum(times)::BIGINT AS page_views,
        avg(seconds) AS average_session_duration, avg((NOT engaged)::INT) AS bounce_rate
 FROM viewed p JOIN visits USING (session_no) GROUP BY ALL"""

@@ -19,10 +19,10 @@ from headrace.operators.reshape import json_text
 from headrace.operators.snapshots import snapshot_history
 from headrace.plans.spec import Batch, Mode, TablePlan
 from headrace.session import run_together
-from headrace.sinks.scratch import observed
+from headrace.sinks.scratch import cached, observed
 from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
-from headrace.sources.reader import Options, Reader
+from headrace.sources.reader import Options, Positions, Reader
 from headrace.streaming.landed import LandedStreams, StreamReader, drain
 
 logger = logging.getLogger(__name__)
@@ -36,7 +36,7 @@ class Progress:
     accepted: int = 0
     """Rows taken so far; for a snapshot, in the newest one."""
     rejected: int = 0
-    positions: dict[str, int | None] = field(default_factory=dict)
+    positions: Positions = field(default_factory=dict)
     options: Options = field(default_factory=dict)
     layout: str | None = None
 
@@ -91,15 +91,27 @@ class TableLoad:
         if self._plan.merges:
             deletes = self._table.deletes(reader) if self._table.mode == Mode.CDC_WITH_DELETES else None
             rows = change_feed(rows, deletes, ident(self._table.cursor))
+        elif self._plan.only_copies and PROBLEM not in rows.columns:
+            return rows
         missing = {f"{ident(name)} IS NULL": literal(f"missing_{name}") for name in self._plan.required}
         found = [PROBLEM] if PROBLEM in rows.columns else []
         return extend(rows, **{PROBLEM: first_of(*found, case(missing, "string(NULL)"))})
 
-    def _store_batch(self, reader: Reader, rows: DataFrame, number: int) -> None:
+    def _store_batch(self, reader: Reader, decoded: DataFrame, number: int) -> None:
         if self._progress.batch is not None and number <= self._progress.batch:
             return
-        rows = rows.persist()
-        try:
+        store = self._store_checked if PROBLEM in decoded.columns else self._copy
+        tally, positions = store(reader, decoded, number)
+        self._save_progress(number, tally["accepted"], tally.get("rejected", 0), positions)
+
+    def _copy(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[dict, Positions]:
+        """With nothing to check or track, a batch is written in one pass and needs no cache."""
+        counted, tally = observed(decoded, accepted="count(*)")
+        self._write(self._warehouse.table(self._plan.destination), counted, number)
+        return tally.get, reader.reached()
+
+    def _store_checked(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[dict, Positions]:
+        with cached(decoded) as rows:
             tally = self._set_aside_rejects(rows, number)
             accepted = rows.where(f"{PROBLEM} IS NULL").drop(PROBLEM)
             changes = self._prepare(accepted, reader, number)
@@ -107,9 +119,7 @@ class TableLoad:
             if self._table.cursor:
                 writes.append(partial(self._advance_cursors, accepted, number))
             positions, *_ = run_together(self._spark, [reader.reached, *writes])
-        finally:
-            rows.unpersist()
-        self._save_progress(number, tally["accepted"], tally["rejected"], positions)
+        return tally, positions
 
     def _set_aside_rejects(self, rows: DataFrame, number: int) -> dict:
         """Write the rejects; the same pass counts the batch and finds the tables that it is split into."""
@@ -198,7 +208,7 @@ class TableLoad:
             )
         return saved
 
-    def _save_progress(self, number: int, accepted: int, rejected: int, positions: dict[str, int | None]) -> None:
+    def _save_progress(self, number: int, accepted: int, rejected: int, positions: Positions) -> None:
         logger.info("%s batch %d: %d rows accepted, %d rejected", self._plan.destination, number, accepted, rejected)
         before = Progress() if self._table.mode == Mode.SNAPSHOT else self._progress
         progress = Progress(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from headrace.columns import CHANGE_TYPE, HIDDEN
 from headrace.functions.sql import aggregate, all_of, extend, ident, idents, project, stack
 from headrace.operators.snapshots import compare_snapshots, snapshot_history
+from headrace.sinks.scratch import cached
 from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
 
@@ -82,8 +83,7 @@ def _apply_pending(series: SnapshotSeries, report: Table, apply: Callable[[DataF
     values = idents(column for column in pending.columns if column not in group)
     has_key = all_of(f"{ident(key)} IS NOT NULL" for key in series.keys)
     is_odd = f"copies > 1 OR NOT ({has_key})"
-    keyed = aggregate(pending, group, _row=f"max_by(struct({values}), {arrival})", copies="count(*)").persist()
-    try:
+    with cached(aggregate(pending, group, _row=f"max_by(struct({values}), {arrival})", copies="count(*)")) as keyed:
         numbers, reached, odd_keys = keyed.selectExpr(
             f"array_sort(collect_set({number}))", f"nvl(max(_row.{arrival}), {_NOTHING_YET})", f"count_if({is_odd})"
         ).first()
@@ -91,5 +91,3 @@ def _apply_pending(series: SnapshotSeries, report: Table, apply: Callable[[DataF
         problems = project(keyed.where(is_odd), *group, "copies", problem=f"IF({has_key}, 'repeated_key', 'null_key')")
         report.replace(stack([problems, *still_true]), reached)
         logger.info("Applied %d snapshots with %d null or repeated keys", len(numbers), odd_keys)
-    finally:
-        keyed.unpersist()

@@ -156,6 +156,11 @@ class TablePlan:
     def merges(self) -> bool:
         return self.table.mode in (Mode.CDC, Mode.CDC_WITH_DELETES)
 
+    @property
+    def only_copies(self) -> bool:
+        table = self.table
+        return table.mode == Mode.APPEND and not (table.required or table.cursor or table.prepare or table.split_by)
+
     @property
     def required(self) -> Sequence[str]:
         if self.table.required is not None:

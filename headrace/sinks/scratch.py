@@ -1,7 +1,9 @@
-"""Scratch space that every executor can reach and that outlives any of them."""
+"""Holding on to intermediate results, in ways that survive the loss of any executor."""
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +13,10 @@ from headrace.sinks.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_INPUT_BYTES_PER_CACHED_PART = 8 << 20
+_CACHED_PARTS_PER_CORE = 2
+_MOST_PARTS = 2**31 - 1
+
 
 def fresh_folder(spark: SparkSession, label: str) -> Location:
     """An unused path in the shared folder that ``spark.checkpoint.dir`` names.
@@ -35,6 +41,27 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Cache a DataFrame for the length of a block. Its lineage stays, so lost blocks are recomputed.
+
+    Spark does not merge the small shuffle partitions of a cached plan, so the input's size caps their number.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores * _CACHED_PARTS_PER_CORE, input_bytes(df) // _INPUT_BYTES_PER_CACHED_PART)
+    kept = df.coalesce(min(parts, _MOST_PARTS)).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
+def input_bytes(df: DataFrame) -> int:
+    """The size of what a DataFrame reads, which Spark knows from listing its files."""
+    sources = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
+
+
 def observed(df: DataFrame, /, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Have the next action on a DataFrame also compute some aggregates, at no extra pass."""
     observation = Observation()

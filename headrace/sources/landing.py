@@ -8,7 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.sinks.folders import Location, file_bytes
+from headrace.sinks.folders import Location
+from headrace.sinks.scratch import input_bytes
 
 _SMALLEST_SHARE_BYTES = 128 << 10
 _FULL_SPLIT_BYTES = 128 << 20
@@ -32,7 +33,7 @@ class LandedTable:
     def read(self, spark: SparkSession, landing_dir: str) -> DataFrame:
         """The rows, ready to be decoded."""
         rows = self.scan(spark, landing_dir)
-        return self.spread(rows, file_bytes(rows))
+        return self.spread(rows, input_bytes(rows))
 
     def scan(self, spark: SparkSession, landing_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.location(spark, landing_dir).path)

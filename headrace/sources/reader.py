@@ -7,11 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import as_utc, is_in
-from headrace.sinks.folders import file_bytes
+from headrace.sinks.scratch import input_bytes
 from headrace.sinks.tables import Table
 from headrace.sources.landing import LANDED_TABLES, LandedTable
 
 Options = Mapping[str, str | None]
+Positions = dict[str, int | None]
+"""Per landed table, the highest landing number that has been read."""
 
 
 @dataclass
@@ -25,8 +27,7 @@ class Reader:
     spark: SparkSession
     landing_dir: str
     options: Options = field(default_factory=dict)
-    positions: Mapping[str, int | None] = field(default_factory=dict)
-    """Per landed table, the highest landing number that earlier runs have read."""
+    positions: Positions = field(default_factory=dict)
     previous_options: Options = field(default_factory=dict)
     destination: Table | None = None
     _opened: dict[LandedTable, DataFrame] = field(default_factory=dict, init=False)
@@ -42,7 +43,7 @@ class Reader:
     def whole(self, table: LandedTable, *feeds: str) -> DataFrame:
         """All rows, old and new."""
         rows = self._scan(table)
-        return table.spread(of_feeds(rows, feeds), file_bytes(rows))
+        return table.spread(of_feeds(rows, feeds), input_bytes(rows))
 
     def is_new(self, table: LandedTable, number: str | None = None) -> str:
         """The condition that a landing number, by default the row's own, lies past the read position."""
@@ -52,7 +53,7 @@ class Reader:
     def has_new_rows(self) -> bool:
         return self.is_first_run or any(not self._unread(LANDED_TABLES[name]).isEmpty() for name in self.positions)
 
-    def reached(self) -> dict[str, int | None]:
+    def reached(self) -> Positions:
         """The read positions to save once everything this reader handed out has been stored."""
         positions = dict(self.positions)
         for table in list(self._opened):

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from headrace.sinks.folders import Location
 from headrace.sources.landing import LandedTable
-from headrace.sources.reader import Reader, of_feeds
+from headrace.sources.reader import Positions, Reader, of_feeds
 
 MAX_BATCH_BYTES = 1 << 40
 _SMALLEST_PIECE_ROWS = 10_000
@@ -87,7 +87,7 @@ class StreamReader(Reader):
     def new(self, table: LandedTable, *feeds: str) -> DataFrame:
         return of_feeds(self.streams.open(table), feeds)
 
-    def reached(self) -> dict[str, int | None]:
+    def reached(self) -> Positions:
         return {}
 
 

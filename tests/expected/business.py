@@ -82,5 +82,7 @@ def ticket_comments(landing):
             if at(child, "event_type") == "Comment":
                 both = event | child
                 own = long(child, "author_id"), flag(child, "public"), text(child, "body")
-                rows.append((long(both, "id"), long(event, "id"), long(both, "ticket_id"), instant(both, "created_at"), *own))
+                rows.append(
+                    (long(both, "id"), long(event, "id"), long(both, "ticket_id"), instant(both, "created_at"), *own)
+                )
     return standing(rows, lambda row: row[0]).values()

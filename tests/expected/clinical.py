@@ -197,7 +197,10 @@ def uk_patients(landing):
             yield (
                 *(key, text(r, "gender"), text(r, "birthDate")),
                 text(_first(entries(r, "identifier"), "system", "/Id/nhs-number"), "value"),
-                *(concept(_first(found, "url", f"UKCore-{n}")) for n in ("EthnicCategory", "BirthSex", "ResidentialStatus")),
+                *(
+                    concept(_first(found, "url", f"UKCore-{n}"))
+                    for n in ("EthnicCategory", "BirthSex", "ResidentialStatus")
+                ),
                 flag(_first(found, "url", "patient-interpreterRequired"), "valueBoolean"),
                 concept(next((entry for entry in inner if at(entry, "url") == "deathNotificationStatus"), None)),
             )

@@ -84,7 +84,9 @@ def mail_labels(landing):
     )
     for key in listing:
         _, r = details.get(key, listing[key])
-        yield *key, key in details, text(r, "name"), text(r, "type"), long(r, "messagesTotal"), long(r, "messagesUnread")
+        yield *key, key in details, text(r, "name"), text(r, "type"), long(r, "messagesTotal"), long(
+            r, "messagesUnread"
+        )
 
 
 def sheet_cells(landing):

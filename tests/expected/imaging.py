@@ -62,7 +62,9 @@ def instances(landing):
 
 
 def ct_images(landing):
-    for uid, r in standing([r for _, r in payloads(landing, "imaging_metadata")], lambda r: _text(r, "00080018")).items():
+    for uid, r in standing(
+        [r for _, r in payloads(landing, "imaging_metadata")], lambda r: _text(r, "00080018")
+    ).items():
         if _text(r, "00080060") == "CT":
             referenced = _text(at(_values(r, "00081140"), 0), "00081155")
             yield uid, "CT", long(_values(r, "00280010"), 0), double(_values(r, "00180050"), 0), referenced

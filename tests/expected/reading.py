@@ -24,7 +24,9 @@ def tombstones(landing):
         for row in landing.rows("crm_changes")
         if row["archived"]
     }
-    found |= {("chat_messages", r["message_id"], r["fetched_at"]) for r in landing.rows("chat_messages") if r["removed"]}
+    found |= {
+        ("chat_messages", r["message_id"], r["fetched_at"]) for r in landing.rows("chat_messages") if r["removed"]
+    }
     for _, _, r in listed(landing, "sales_deleted_leads", "data"):
         found.add(("sales_leads", text(r, "id"), instant(r, "deleted_time")))
     return [marker for marker in found if None not in marker]

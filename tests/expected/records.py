@@ -18,6 +18,7 @@ from tests.expected.values import (
     parse,
     payloads,
     since_epoch,
+    standing,
     text,
     wrapped_millis,
 )
@@ -42,6 +43,14 @@ def orders(landing):
         )
 
 
+def live_orders(landing):
+    deletes = [r for _, r in payloads(landing, "shop_order_deletes")]
+    deleted = standing(deletes, lambda r: text(r, "order_id"), lambda r: _updated_at(at(r, "updated_at")))
+    for key, row in standing(orders(landing), lambda row: row[1], lambda row: row[8]).items():
+        if key not in deleted or _updated_at(deleted[key]["updated_at"]) < row[8]:
+            yield row[1:]
+
+
 def _problems(r):
     if not isinstance(r, dict):
         return ["malformed"]

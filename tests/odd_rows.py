@@ -91,7 +91,7 @@ _DEEP = '{"aB":[' * 6 + "1.10" + "]}" * 6
 
 _ORDERS = (
     '{"order_id":1.50,"user_id":1e3,"quantity":9007199254740993.9,"amount":"-0.005","paid":0.0,"tags":[2.0,-0,null]}',
-    '{"order_id":"x","updated_at":1741349099.50,"amount":9999999999.995,"weight":"1e999","quantity":"1e2","paid":" no"}',
+    '{"order_id":1,"updated_at":1741349099.50,"amount":9999999999.995,"weight":"1e999","quantity":"1e2","paid":" no"}',
     '{"updated_at":"2025-03-01T10:00+01:00","order_date":"2025-03-01T23:30:00-08:00","amount":"1e-999","tags":false}',
     '{"updated_at":"2025-02-30T10:00:00Z","order_date":"02/30/2025","quantity":".5","weight":"NaN","shipping":[]}',
     '{"updated_at":"1741349099","seen_at":20251301,"receipt":"abcd","paid":[],"quantity":true,"amount":"1d"}',
@@ -156,8 +156,15 @@ ODD_ROWS = {
         _post(None, "05 10:00"),
     ],
     "catalog_packages": [
-        _package("odd-1", "31 05:59", name="set-7", notes="xCENSUSx", resources=[None, {"id": "r"}, {"id": "r", "size": 1}]),
-        _package("odd-2", "31 06:00", title="cenſus", tags=[None, {"id": "", "name": ""}, {"id": "t"}, {"id": "t", "name": "n"}]),
+        _package(
+            "odd-1", "31 05:59", name="set-7", notes="xCENSUSx", resources=[None, {"id": "r"}, {"id": "r", "size": 1}]
+        ),
+        _package(
+            "odd-2",
+            "31 06:00",
+            title="cenſus",
+            tags=[None, {"id": "", "name": ""}, {"id": "t"}, {"id": "t", "name": "n"}],
+        ),
         _package("odd-3", "01 00:00", organization={"id": "odd", "name": "central-office", "title": ""}),
         _package("odd-3", "02 00:00", state="deleted", organization={"id": "odd", "name": "central-office"}),
         _package(None, "02 00:00", resources=[{"id": "orphan", "package_id": ""}]),
@@ -174,7 +181,10 @@ ODD_ROWS = {
         reading("only at the end", "2025-03-31 00:00", "7"),
         reading("only afterwards", "2025-04-01 00:00", "7"),
         reading("only before", "2025-03-01 00:00", "7"),
-        *(reading("no numbers", f"2025-03-29 10:0{n}", text) for n, text in enumerate(("NaN", "1e999", "0x1", "1f", "\t1"))),
+        *(
+            reading("no numbers", f"2025-03-29 10:0{n}", text)
+            for n, text in enumerate(("NaN", "1e999", "0x1", "1f", "\t1"))
+        ),
         *(reading("tied", "2025-03-29 07:00", str(n)) for n in range(205)),
         reading("", "2025-03-29 10:00", "1"),
         reading(None, "2025-03-29 10:00", "1"),
@@ -187,9 +197,20 @@ ODD_ROWS = {
         _plant("element", "loop-2", "loop-1"),
         _plant("element", "under the loop", "loop-2"),
         _plant("element", "its own parent", "its own parent"),
-        _plant("point", "odd", "chain-39", units=" ", description="  Two  words", attributes='{"b":{"z":1.0,"a":"é"},"":null}'),
-        _plant("point", "only before", "loop-1", attributes="[1]", links=[None, {"rel": "a", "href": "1"}, {"rel": "a"}]),
-        _plant("point", "silent", "chain-39", links=[{"rel": "a", "href": "1"}, {"href": "2"}, {"rel": "a", "href": "3"}]),
+        _plant(
+            "point",
+            "odd",
+            "chain-39",
+            units=" ",
+            description="  Two  words",
+            attributes='{"b":{"z":1.0,"a":"é"},"":null}',
+        ),
+        _plant(
+            "point", "only before", "loop-1", attributes="[1]", links=[None, {"rel": "a", "href": "1"}, {"rel": "a"}]
+        ),
+        _plant(
+            "point", "silent", "chain-39", links=[{"rel": "a", "href": "1"}, {"href": "2"}, {"rel": "a", "href": "3"}]
+        ),
         _plant("event_frame", "open", "chain-39", "29 01:00", referenced_webids=["x", "x", None, "", "chain-39"]),
         _plant("event_frame", "instant", "chain-39", "29 01:00", "29 01:00:00.000001"),
         _plant("event_frame", "whole day", "chain-39", "29 00:00", "30 00:00"),
@@ -212,16 +233,33 @@ ODD_ROWS = {
         bundle(
             "Patient",
             {"id": 1, "meta": {"lastUpdated": _NOON}, "gender": "first"},
-            {"id": "1", "meta": {"lastUpdated": _NOON_ELSEWHERE}, "name": [{"given": ["A", None, "B"]}, None], "extension": []},
+            {
+                "id": "1",
+                "meta": {"lastUpdated": _NOON_ELSEWHERE},
+                "name": [{"given": ["A", None, "B"]}, None],
+                "extension": [],
+            },
             {"id": "1", "gender": "undated"},
-            {"id": "2", "deceasedDateTime": "2025-03", "identifier": [None, {"system": "x/Id/nhs-number"}], "extension": None},
+            {
+                "id": "2",
+                "deceasedDateTime": "2025-03",
+                "identifier": [None, {"system": "x/Id/nhs-number"}],
+                "extension": None,
+            },
             {"gender": "no id"},
             {},
             None,
             "text",
             since=utc("2025-03-05 12:00"),
         ),
-        bundle("Observation", {"id": "1", "code": {"coding": [{"code": "55284-4"}]}, "component": [None, {"valueQuantity": {"value": "80"}}]}),
+        bundle(
+            "Observation",
+            {
+                "id": "1",
+                "code": {"coding": [{"code": "55284-4"}]},
+                "component": [None, {"valueQuantity": {"value": "80"}}],
+            },
+        ),
         bundle("AllergyIntolerance", {"id": "1", "reaction": [None, {}], "onsetDateTime": "2025-03-05"}),
         bundle("../Odd Type", {"id": "1", "value": 1.0}),
         {"resource_type": "Patient", "body": '{"resourceType":"Bundle"}'},
@@ -245,19 +283,27 @@ ODD_ROWS = {
         record("mail_history", _log("30", messagesDeleted=["revived"]), "odd"),
         record("mail_labels", {"id": "odd", "name": "listed", "messagesTotal": 1}, "odd"),
         record("mail_label_details", {"id": "odd"}, "odd"),
-        record("product_profiles", '{"$distinct_id":7,"$properties":{"a":2.50,"a!":null,"B":[1.0,"é"],"$last_seen":"x"}}'),
+        record(
+            "product_profiles", '{"$distinct_id":7,"$properties":{"a":2.50,"a!":null,"B":[1.0,"é"],"$last_seen":"x"}}'
+        ),
         record("product_profiles", {"$distinct_id": "bare"}),
         record("product_cohorts", {"id": 0, "name": "zero"}),
         record("product_cohorts", {"id": 5}),
         *(record("product_cohort_members", {"$distinct_id": "d"}, scope) for scope in ("0", "5", "5", "05", None)),
-        record("survey_details", {"id": 1, "pages": [None, {"questions": [None, {"id": 2, "family": {}, "answers": {"choices": {}}}]}]}),
+        record(
+            "survey_details",
+            {"id": 1, "pages": [None, {"questions": [None, {"id": 2, "family": {}, "answers": {"choices": {}}}]}]},
+        ),
         _answers("r1", _NOON, {"choice_id": "dropped by the next version"}),
         _answers("r1", _NOON_ELSEWHERE, {"choice_id": "a"}, {"choice_id": "a", "text": " 2 "}, {"choice_id": "b"}, {}),
         _answers("r2", _NOON, {"choice_id": "", "text": 5}, {"text": "NaN"}, None),
         record("imaging_instances", dicom(t00080018="../i", t00200013="1.5"), "odd/.."),
         record("imaging_instances", dicom(t00080018="unlisted"), "odd/other"),
         record("imaging_series", dicom(t0020000e="..", t0020000D="", t00080020=[]), "odd"),
-        record("imaging_studies", dicom(t0020000d="odd", t00080020="20250102", t00100010={"Alphabetic": "", "Phonetic": "p"})),
+        record(
+            "imaging_studies",
+            dicom(t0020000d="odd", t00080020="20250102", t00100010={"Alphabetic": "", "Phonetic": "p"}),
+        ),
         record("imaging_studies", dicom(t0020000D="odd", t00080020="20250101")),
         record("imaging_metadata", dicom(t00080018="../i", t00080060="CT", t00280010="12", t00081140=[None]), "odd/.."),
     ],
@@ -272,14 +318,39 @@ ODD_ROWS = {
         page("helpdesk_tickets", {"tickets": [{"id": "1", "updated_at": _NOON, "tags": "single", "via": "web"}]}),
         page(
             "helpdesk_events",
-            {"ticket_events": [{"id": 1, "ticket_id": 2, "child_events": [None, {"event_type": "Comment", "ticket_id": None}, {"event_type": "Comment", "id": None}]}]},
+            {
+                "ticket_events": [
+                    {
+                        "id": 1,
+                        "ticket_id": 2,
+                        "child_events": [
+                            None,
+                            {"event_type": "Comment", "ticket_id": None},
+                            {"event_type": "Comment", "id": None},
+                        ],
+                    }
+                ]
+            },
+        ),
+        page(
+            "hr_ratings",
+            {"d": [{"feedbackId": "01", "validFrom": "/Date(-1)/"}, {"feedbackId": 1, "validFrom": "/Date(-2)/"}, {}]},
         ),
-        page("hr_ratings", {"d": [{"feedbackId": "01", "validFrom": "/Date(-1)/"}, {"feedbackId": 1, "validFrom": "/Date(-2)/"}, {}]}),
         page("sales_leads", '{"data":[{"id":1,"Modified_Time":"' + _NOON + '","Grade":4.50,"No_of_Employees":-3.9}]}'),
         page("sales_leads", {"data": [{"id": 2, "Modified_Time": _NOON}]}),
-        page("sales_deleted_leads", {"data": [{"id": "2", "deleted_time": _NOON_ELSEWHERE}, {"id": 1, "deleted_time": "soon"}]}),
-        page("survey_contacts", '{"result":{"elements":[null,{"aBCd":{"embeddedData":{"keepMe":{"AndMe":1}},"X":[[],{}]}},' + _DEEP + "]}}"),
-        page("sheet_values", '{"values":[[null,"a b","a-b",1.50,"_"],null,[],[1e2,false,null," x ","y","extra"]]}', "odd/1"),
+        page(
+            "sales_deleted_leads",
+            {"data": [{"id": "2", "deleted_time": _NOON_ELSEWHERE}, {"id": 1, "deleted_time": "soon"}]},
+        ),
+        page(
+            "survey_contacts",
+            '{"result":{"elements":[null,{"aBCd":{"embeddedData":{"keepMe":{"AndMe":1}},"X":[[],{}]}},' + _DEEP + "]}}",
+        ),
+        page(
+            "sheet_values",
+            '{"values":[[null,"a b","a-b",1.50,"_"],null,[],[1e2,false,null," x ","y","extra"]]}',
+            "odd/1",
+        ),
         page("sheet_values", '{"values":[["cut off"', "odd/1"),
         page("sheet_values", {"values": [["a"], ["b"]]}, "odd/2"),
         page("sheet_values", {"values": [["a"]]}, "odd/2"),
@@ -300,7 +371,7 @@ ODD_ROWS = {
     "export_files": [
         file(
             "attribution_reports",
-            '﻿"TRACKER ID",Campaign,Event Time,Event Name\r\n'
+            '\ufeff"TRACKER ID",Campaign,Event Time,Event Name\r\n'
             'a,"x,""y""\r\nz",2025-03-01 10:00:00,e\r\n\r\n'
             'b,5" disk,2025-03-01 10:00:00,e,extra\n'
             'c,"",2025-03-01 10:00:00\n'
@@ -308,16 +379,27 @@ ODD_ROWS = {
             'd,"""",2025-03-01 25:00:00,e',
             "odd/in_app_events",
         ),
-        file("attribution_reports", "﻿", "odd/installs"),
+        file("attribution_reports", "\ufeff", "odd/installs"),
         file("attribution_reports", None, "odd/installs"),
-        file("product_events", '\n \r\n{"properties":{"$insert_id":1,"time":"5.5","$screen_width":"9.9","x":1.0}}\r\n{"a":1}{"a":2}\n[]'),
-        file("survey_exports", zipped(notes_txt="x", a_json='{"responses":[null,{},{"responseId":"","values":{"_recordId":{"textEntry":"r"},"finished":"True","Q":1.50,"q":null}}]}'), "odd"),
+        file(
+            "product_events",
+            '\n \r\n{"properties":{"$insert_id":1,"time":"5.5","$screen_width":"9.9","x":1.0}}\r\n{"a":1}{"a":2}\n[]',
+        ),
+        file(
+            "survey_exports",
+            zipped(
+                notes_txt="x",
+                a_json='{"responses":[null,{},{"responseId":"","values":'
+                '{"_recordId":{"textEntry":"r"},"finished":"True","Q":1.50,"q":null}}]}',
+            ),
+            "odd",
+        ),
         file("survey_exports", zipped(notes_txt="no responses"), "odd"),
         file("survey_exports", zipped(a_json="{cut off"), "odd"),
         file("survey_exports", zipped(a_json="{}")[:20], "odd"),
         file("document_texts", "older", "odd-1"),
         file("document_texts", None, "odd-1"),
-        file("document_texts", "﻿kept\r\n", "odd-2"),
+        file("document_texts", "\ufeffkept\r\n", "odd-2"),
         file("imaging_files", b"", "../i"),
     ],
 }

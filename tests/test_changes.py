@@ -30,7 +30,9 @@ def feed():
 
 
 def _frames(spark, feed, sequence):
-    rows = spark.createDataFrame([(str(key), *rest) for key, *rest in feed], "key string, tick int, d boolean, n int, v string")
+    rows = spark.createDataFrame(
+        [(str(key), *rest) for key, *rest in feed], "key string, tick int, d boolean, n int, v string"
+    )
     rows = rows.selectExpr("*", f"{sequence} AS seq")
     return rows.where("NOT d").drop("d"), rows.where("d").select("key", "seq")
 
@@ -91,5 +93,8 @@ def test_comparing_snapshots_treats_null_as_a_value(spark):
 def test_an_empty_snapshot_closes_all_versions(spark):
     snapshots = spark.createDataFrame([("k", "v", 1), ("k", "v", 2), ("k", "v", 9)], "key string, v string, number int")
     assert_same_rows(
-        snapshot_history(snapshots, ["key"], "number", [1, 2, 5, 9]), [("k", "v", 1, 5, False), ("k", "v", 9, None, True)]
+        snapshot_history(snapshots, ["key"], "number", [1, 2, 5, 9]), [
+            ("k", "v", 1, 5, False),
+            ("k", "v", 9, None, True),
+        ]
     )

@@ -79,7 +79,9 @@ def test_mailbox_settings_are_kept_per_mailbox(landing, warehouse):
 
 def test_the_batch_reader_takes_options_and_counts_bad_pages(spark, landing):
     pages = [page("sales_leads", body, "s") for body in ({"data": [{"id": 1}]}, "{", None)]
-    landing.add("api_pages", [*pages, page("sales_leads", "{}", "s", 500), page("sales_leads", {"data": [{}]}, "other")])
+    landing.add(
+        "api_pages", [*pages, page("sales_leads", "{}", "s", 500), page("sales_leads", {"data": [{}]}, "other")]
+    )
     counts = Observation()
     assert read_records(spark, landing.path, "sales_leads", scope_ids=["s"], counts=counts).count() == 1
     assert counts.get == {"failed": 1, "unreadable": 2}
@@ -88,11 +90,13 @@ def test_the_batch_reader_takes_options_and_counts_bad_pages(spark, landing):
 
 
 def test_a_sheet_as_a_table_with_its_own_columns(landing, warehouse):
-    landing.add("api_pages", [page("sheet_values", {"values": [["Unit price (€)", "a", "A"], [1.5], [1, 2, 3, 4]]}, "s")])
+    landing.add(
+        "api_pages", [page("sheet_values", {"values": [["Unit price (€)", "a", "A"], [1.5], [1, 2, 3, 4]]}, "s")]
+    )
     headless = TableConfig("sheet_values", "headless", options={"use_first_row_as_header": False})
     ingest(drive.TABLES, ["sheet_values", headless], landing.path, warehouse)
     table = drive.sheet_as_table(warehouse.read("sheet_values"), "s")
-    assert table.columns == ["row_index", "Unit_price", "a__1", "A__2"]
+    assert table.columns == ["row_index", "Unit_price", "a", "A_2"]
     assert_same_rows(table, [(2, "1.5", "", ""), (3, "1", "2", "3")])
     assert drive.sheet_as_table(warehouse.read("headless"), "s").columns[1:] == ["_col0", "_col1", "_col2", "_col3"]
 
@@ -103,15 +107,23 @@ def test_images_are_stored_per_study_and_series(spark, landed, warehouse):
     folder = Path(warehouse.files("instances").path)
     instances = warehouse.read("instances")
     stored = rows_of(instances.where("file_size IS NOT NULL").select("stored_path", "instance_uid"))
-    assert {file: file.read_bytes() for file in folder.glob("*/*/*")} == {folder / p: downloads[uid] for p, uid in stored}
+    assert {
+        file: file.read_bytes() for file in folder.glob("*/*/*")
+    } == {folder / p: downloads[uid] for p, uid in stored}
     described = instances.where("metadata IS NOT NULL")
-    assert described.count() == described.where("variant_get(metadata, '$.00080018.Value[0]', 'string') = instance_uid").count()
+    assert described.count() == described.where(
+        "variant_get(metadata, '$.00080018.Value[0]', 'string') = instance_uid"
+    ).count()
 
 
 def test_a_later_backfill_picks_up_what_lay_beyond_the_last_one(spark, landing, warehouse):
-    landing.add("catalog_packages", [{"package_id": day, "metadata_modified": utc(f"2025-03-{day}")} for day in ("02", "20")])
+    landing.add(
+        "catalog_packages", [{"package_id": day, "metadata_modified": utc(f"2025-03-{day}")} for day in ("02", "20")]
+    )
     for run_start, count in ((utc("2025-03-20"), 1), (utc("2025-03-21"), 2)):
-        assert catalog.catalog_packages_ingest(spark, landing.path, warehouse.root.path, run_start=run_start).count() == count
+        assert catalog.catalog_packages_ingest(
+            spark, landing.path, warehouse.root.path, run_start=run_start
+        ).count() == count
 
 
 def test_enriched_organizations_are_published_as_a_view(spark, landed):
@@ -121,7 +133,9 @@ def test_enriched_organizations_are_published_as_a_view(spark, landed):
 
 def test_readings_can_be_limited_to_tags_and_a_range(spark, landing):
     landing.add("sensor_readings", [reading(tag, f"2025-03-0{day}", "1") for tag in "ab" for day in (1, 2, 3)])
-    found = plant.sensor_readings_ingest(spark, landing.path, tags=["a"], start=utc("2025-03-02"), end=utc("2025-03-03"))
+    found = plant.sensor_readings_ingest(
+        spark, landing.path, tags=["a"], start=utc("2025-03-02"), end=utc("2025-03-03")
+    )
     assert_same_rows(found.select("tag_webid", "sample_time"), [("a", utc("2025-03-02"))])
 
 
@@ -147,7 +161,9 @@ def test_repeating_a_refresh_changes_no_row(spark, landed, warehouse):
 
 
 def test_null_and_repeated_snapshot_keys_are_reported(spark, landing, warehouse):
-    landing.add("directory_snapshots", [{"snapshot_no": 1, "entity": "teams", "entity_id": key} for key in (*"aab", None)])
+    landing.add(
+        "directory_snapshots", [{"snapshot_no": 1, "entity": "teams", "entity_id": key} for key in (*"aab", None)]
+    )
     loading.ingest_snapshot_history(spark, landing.path, warehouse.root.path)
     wanted = [(1, "teams", "a", 2, "repeated_key"), (1, "teams", None, 1, "null_key")]
     assert_same_rows(warehouse.rejects("directory_history").read(), wanted)
@@ -192,7 +208,9 @@ def _assert_holds(stored, sent):
 
 def test_nested_clinical_tables_hold_what_was_sent(spark, landed):
     sent = {key: r for key, (_, r) in expected.clinical.current(landed).items() if key[0] in BASE.resources}
-    stored = {(table, key): row for table, key, _, row in rows_of(clinical.clinical_nested_tables_ingest(spark, landed.path))}
+    stored = {
+        (table, key): row for table, key, _, row in rows_of(clinical.clinical_nested_tables_ingest(spark, landed.path))
+    }
     assert stored.keys() == sent.keys()
     for key, resource in sent.items():
         _assert_holds(stored[key], resource)
@@ -201,7 +219,11 @@ def test_nested_clinical_tables_hold_what_was_sent(spark, landed):
 
 def test_a_custom_profile_builds_on_the_national_one(landing, warehouse):
     custom = Profile({"Patient": lambda patient: {"gender": f"upper({patient['gender'].text})"}}, base=UK_CORE)
-    patient = {"id": "1", "gender": "other", "identifier": [{"system": "https://x.example/Id/nhs-number", "value": "9"}]}
+    patient = {
+        "id": "1",
+        "gender": "other",
+        "identifier": [{"system": "https://x.example/Id/nhs-number", "value": "9"}],
+    }
     landing.add("clinical_bundles", [bundle("Patient", patient)])
     ingest(nested_tables(custom), ["Patient"], landing.path, warehouse)
     assert_same_rows(warehouse.read("Patient").select("gender", "nhs_number", "telecom"), [("OTHER", "9", [])])
@@ -209,7 +231,10 @@ def test_a_custom_profile_builds_on_the_national_one(landing, warehouse):
 
 def test_only_listed_resource_types_get_a_table(spark, landing, warehouse):
     dated = {"id": "1", "meta": {"lastUpdated": NOON}}
-    landing.add("clinical_bundles", [bundle("Patient", dated, {"id": "2"}), bundle("Goal", {"id": "1"}), bundle("Device", dated)])
+    landing.add(
+        "clinical_bundles",
+        [bundle("Patient", dated, {"id": "2"}), bundle("Goal", {"id": "1"}), bundle("Device", dated)],
+    )
     clinical.clinical_resources_ingest(spark, landing.path, warehouse.root.path, resource_types=["Patient", "Goal"])
     assert json.loads(warehouse.table("resources", "Goal").read().first().raw_json) == {"id": "1"}
     assert warehouse.table("resources", "Device").stored() is None

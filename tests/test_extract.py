@@ -83,7 +83,9 @@ def test_extract_land_and_load_then_continue_from_the_saved_cursor(spark, landin
     def run(work, tickets):
         def fetch(request):
             since = request.work.get("since")
-            changed = [{"id": key, "updated_at": at.isoformat()} for key, at in tickets.items() if not since or at > since]
+            changed = [
+                {"id": key, "updated_at": at.isoformat()} for key, at in tickets.items() if not since or at > since
+            ]
             return Response(200, json.dumps({"tickets": changed[request.params["offset"] :][:2]}))
 
         land_pages(fetch_pages(work, fetch, {"helpdesk_tickets": Offsets("tickets")}, tasks=1), landing.path)

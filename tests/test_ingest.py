@@ -106,7 +106,10 @@ def test_each_scope_has_a_cursor_that_never_moves_back_or_into_the_future(landin
     def post(channel, time):
         return {"team_id": "t", "channel_id": channel, "message_id": channel + time, "modified_at": utc(time)}
 
-    for rows in ([post("a", "2025-03-05"), post("b", "2025-03-06")], [post("a", "2025-03-01"), post("c", "2999-01-01")]):
+    for rows in (
+        [post("a", "2025-03-05"), post("b", "2025-03-06")],
+        [post("a", "2025-03-01"), post("c", "2999-01-01")],
+    ):
         landing.add("chat_messages", rows)
         ingest(chat.TABLES, ["messages"], landing.path, warehouse)
     first, second, third = rows_of(warehouse.cursors("messages").read())
@@ -160,7 +163,19 @@ def test_the_command_line(landing, warehouse, tmp_path, capsys, setting):
     landing.add("crm_changes", [change("a", "01 10:00"), change(None, "01 10:00")])
     config = tmp_path / "tables.json"
     config.write_text(json.dumps([{"source_table": "deals", "destination_table": "log", "scd_type": "append_only"}]))
-    main(["ingest", "crm", "deals", "--config", str(config), "--landing", landing.path, "--warehouse", warehouse.root.path])
+    main(
+        [
+            "ingest",
+            "crm",
+            "deals",
+            "--config",
+            str(config),
+            "--landing",
+            landing.path,
+            "--warehouse",
+            warehouse.root.path,
+        ]
+    )
     main(["tables", "shop"])
     assert [json.loads(line) for line in capsys.readouterr().out.splitlines()] == [
         {"table": "deals", "accepted": 1, "rejected": 1},

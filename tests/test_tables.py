@@ -51,7 +51,11 @@ def test_a_large_table_is_patched_until_a_rewrite_pays(spark, tmp_path):
     assert _folders(table) == ["batch_0_try_1_full", "batch_1_try_1_patch", "batch_2_try_1_patch"]
     assert_same_rows(Warehouse(spark, str(tmp_path)).read("t").where("key IN (1, 2, 3)"), wanted)
 
-    for changes in (everything.where("key NOT IN (1, 2)").selectExpr("key", "6 AS version"), _rows(spark), _rows(spark)):
+    for changes in (
+        everything.where("key NOT IN (1, 2)").selectExpr("key", "6 AS version"),
+        _rows(spark),
+        _rows(spark),
+    ):
         table.upsert(changes, ["key"], ["version"])
     assert _folders(table)[4:] == ["batch_4_try_1_full", "batch_5_try_1_patch"]
     assert_same_rows(table.read().where("key IN (1, 2, 3)"), wanted)
