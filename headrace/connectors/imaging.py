@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL, SEQUENCE
 from headrace.functions.scalars import piece, to_truncated, to_whole
-from headrace.functions.sql import aggregate, extend, first_of, project, stack
+from headrace.functions.sql import extend, first_of, project, stack
 from headrace.functions.variant import RECORD, Json
 from headrace.operators.changes import latest
 from headrace.operators.joins import enrich, lookup
@@ -104,25 +104,34 @@ def _listed_studies(reader: Reader) -> DataFrame:
     return project(latest(listed, ["study_uid"], [ARRIVAL]), "study_uid", "study_date", _study="study_uid")
 
 
-def _active_studies(reader: Reader) -> DataFrame:
-    """The studies that a record has landed for since the last run."""
-    of_children = project(reader.new(API_RECORDS, *_CHILD_FEEDS), _study=piece("scope_id", 0))
-    return stack([of_children, project(_studies(reader.new(API_RECORDS, "imaging_studies")), _study="study_uid")])
+def _active_studies(reader: Reader) -> DataFrame | None:
+    """The studies that anything has landed for since the last run; None if all have to be walked."""
+    if reader.is_first_run or reader.options != reader.previous_options:
+        return None
+    active = [
+        project(_studies(reader.new(API_RECORDS, "imaging_studies")), _study="study_uid"),
+        project(reader.new(API_RECORDS, *_CHILD_FEEDS), _study=piece("scope_id", 0)),
+    ]
+    if reader.flag("fetch_files"):
+        downloaded = project(reader.new(EXPORT_FILES, "imaging_files"), instance_uid="scope_id").distinct()
+        stored = lookup(reader.destination.read(), downloaded, ["instance_uid"], "left_semi")
+        active.append(project(stored, _study=piece("scope_id", 0)))
+    return stack(active).distinct()
 
 
 def _children(reader: Reader, feed: str, studies: DataFrame | None) -> DataFrame:
     rows = extend(reader.whole(API_RECORDS, feed), _study=piece("scope_id", 0))
-    return payload_records(rows if studies is None else lookup(rows, studies.distinct(), ["_study"], "left_semi"))
+    return payload_records(rows if studies is None else lookup(rows, studies, ["_study"], "left_semi"))
 
 
 def series(reader: Reader) -> DataFrame:
-    records = _children(reader, "imaging_series", None if reader.is_first_run else _active_studies(reader))
+    records = _children(reader, "imaging_series", _active_studies(reader))
     own = shape(records, **_columns(SERIES_TAGS), _study="scope_id")
     return _inherit(own, _listed_studies(reader), "_study").drop("_study")
 
 
 def instances(reader: Reader) -> DataFrame:
-    studies = None if reader.is_first_run else stack([_active_studies(reader), _studies_of_new_files(reader)])
+    studies = _active_studies(reader)
     listed_series = project(
         _children(reader, "imaging_series", studies), series_uid=_columns(SERIES_TAGS)["series_uid"], _study="scope_id"
     ).distinct()
@@ -136,7 +145,7 @@ def instances(reader: Reader) -> DataFrame:
     own = shape(_children(reader, "imaging_instances", studies), **_columns(INSTANCE_TAGS), scope_id="scope_id")
     rows = _inherit(own, parents, "scope_id")
     if not reader.flag("fetch_metadata"):
-        return extend(rows, metadata="CAST(NULL AS VARIANT)")
+        return rows
     keys = ["scope_id", "instance_uid"]
     return lookup(rows, newest_metadata(_children(reader, "imaging_metadata", studies), "scope_id"), keys)
 
@@ -152,36 +161,20 @@ def _inherit(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
     return reject_unless(enrich(children, parents, [key], "_listed"), "_listed", "unlisted_parent").drop("_listed")
 
 
-def _studies_of_new_files(reader: Reader) -> DataFrame:
-    downloaded = project(reader.new(EXPORT_FILES, "imaging_files"), instance_uid="scope_id").distinct()
-    stored = lookup(reader.destination.read(), downloaded, ["instance_uid"], "left_semi")
-    return project(stored, _study=piece("scope_id", 0))
-
-
 def attach_files(changes: DataFrame, batch: Batch) -> DataFrame:
     """Store each image's newest download under ``<study>/<series>/``. A failed one leaves its columns null."""
     # A row that is read again may have gained a file or metadata, so of two equal ones the later batch wins.
     rows = extend(changes, **{ARRIVAL: f"concat({ARRIVAL}, array({batch.number}L))"})
-    downloads = batch.reader.whole(EXPORT_FILES, "imaging_files").where(str(batch.reader.flag("fetch_files")))
-    newest = aggregate(
-        extend(downloads, instance_uid="scope_id"),
-        ["instance_uid"],
-        _file="max((file_no, file_path, bigint(length(content)) AS file_size))",
-    )
-    stored_path = ", '/', ".join(map(path_segment, ("study_uid", "series_uid", "instance_uid")))
-    attached = extend(
-        lookup(
-            latest(rows, ["instance_uid"], [SEQUENCE, ARRIVAL]),
-            newest.select("instance_uid", "_file.*").where("file_size IS NOT NULL"),
-            ["instance_uid"],
-        ),
-        stored_path=f"IF(file_no IS NULL, NULL, concat({stored_path}, '.dcm'))",
-    )
-    if batch.reader.flag("fetch_files"):
-        attached = materialize(attached)
-        targets = project(attached, "file_no", path="stored_path")
-        write_files(lookup(downloads, targets, ["file_no"], "inner"), batch.files)
-    return attached.drop("file_no")
+    if not batch.reader.flag("fetch_files"):
+        return rows
+    downloads = batch.reader.whole(EXPORT_FILES, "imaging_files")
+    sizes = project(downloads, "file_no", "file_path", instance_uid="scope_id", file_size="bigint(length(content))")
+    newest = latest(sizes, ["instance_uid"], ["file_no"]).where("file_size IS NOT NULL")
+    images = lookup(latest(rows, ["instance_uid"], [SEQUENCE, ARRIVAL]), newest, ["instance_uid"])
+    stem = " || '/' || ".join(map(path_segment, ("study_uid", "series_uid", "instance_uid")))
+    placed = materialize(extend(images, stored_path=f"{stem} || '-' || file_no || '.dcm'"))
+    write_files(lookup(downloads, project(placed, "file_no", path="stored_path"), ["file_no"], "inner"), batch.files)
+    return placed.drop("file_no")
 
 
 TABLES = {

@@ -152,12 +152,7 @@ def asset_subtree_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def point_type_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Count the measuring points by unit and by the first word of their description, most common first."""
-    points = project(
-        historian.standing_objects(PLANT_OBJECTS.read(spark, landing_dir), "point", "description", "units"),
-        point_type="coalesce(nullif(substring_index(trim(description), ' ', 1), ''), 'Unknown')",
-        engineering_units="coalesce(trim(units), '')",
-    )
-    counts = aggregate(points, points.columns, count_points="count(*)")
+    counts = historian.point_types(PLANT_OBJECTS.read(spark, landing_dir))
     return extend(number_rows(counts, "count_points DESC, point_type, engineering_units"), place="int(place)")
 
 

@@ -73,6 +73,7 @@ def history(
     An upsert that alters no ``tracked`` column (by default: none but its sequence and tie-break) opens no
     version. A delete closes the open version and leaves a gap until the key comes back.
     """
+    check_room_for_validity(upserts)
     if tracked is None:
         tracked = value_columns(upserts, [*keys, sequence_by, *tie_break])
     feed = _usable(change_feed(upserts, deletes, sequence_by), keys)
@@ -114,9 +115,14 @@ def mark_versions(
     )
 
 
+def check_room_for_validity(rows: DataFrame) -> None:
+    if taken := [name for name in rows.columns if name.lower() in VALIDITY]:
+        raise ValueError(f"A history needs these column names for itself; rename them first: {', '.join(taken)}")
+
+
 def value_columns(rows: DataFrame, besides: Sequence[str]) -> list[str]:
     """The columns that are neither bookkeeping nor named."""
-    return [name for name in rows.columns if name not in (*besides, *BOOKKEEPING, *VALIDITY)]
+    return [name for name in rows.columns if name not in (*besides, *BOOKKEEPING)]
 
 
 def compared_values(rows: DataFrame, columns: Sequence[str], qualifier: str = "") -> str:

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from headrace.functions.sql import BEFORE_HERE, UP_TO_HERE, aggregate, extend, ident, over, project
+from headrace.functions.sql import UP_TO_HERE, aggregate, extend, ident, over, project
 from headrace.operators.joins import lookup
 from headrace.sinks.scratch import materialize
 
@@ -31,14 +31,16 @@ def number_rows(rows: DataFrame, order: str, place: str = "place") -> DataFrame:
     """Number all rows from 1: a range-partitioned sort, then each part is offset by the parts before it.
 
     The sorted rows are written out first, because the part boundaries come from a sample and would differ
-    between the count and the numbering.
+    between the count and the numbering. Only one row per part is collected.
     """
     in_order = rows.sparkSession.sql("SELECT * FROM {rows} ORDER BY " + order, rows=rows)
     parts = materialize(extend(in_order, _part="spark_partition_id()", _id="monotonically_increasing_id()"))
-    sizes = aggregate(parts, ["_part"], _size="count(*)", _first_id="min(_id)")
-    earlier = f"coalesce(sum(_size) {over([], '_part', BEFORE_HERE)}, 0)"
-    shifts = project(sizes, "_part", _shift=f"{earlier} - _first_id + 1")
-    return project(lookup(parts, shifts, ["_part"], "inner"), *rows.columns, **{place: "_id + _shift"})
+    shifts, next_place = [], 1
+    for part, size, first_id in sorted(aggregate(parts, ["_part"], size="count(*)", first_id="min(_id)").collect()):
+        shifts += [0] * (part - len(shifts)) + [next_place - first_id]
+        next_place += size
+    shift = f"CAST(array({', '.join(map(str, shifts))}) AS ARRAY<BIGINT>)[_part]"
+    return project(parts, *rows.columns, **{place: f"_id + {shift}"})
 
 
 def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections import Counter
 from collections.abc import Iterable, Mapping
 
-from headrace.plans.load import Progress, TableLoad
+from headrace.plans.load import Run, TableLoad
+from headrace.plans.progress import Progress
 from headrace.plans.spec import Source, TableConfig, TablePlan
 from headrace.session import run_together
 from headrace.sinks.warehouse import Warehouse
@@ -26,5 +27,6 @@ def ingest(
     if repeated := [name for name, uses in Counter(plan.destination for plan in plans).items() if uses > 1]:
         raise ValueError(f"More than one table is configured for: {', '.join(repeated)}")
     streams = None if micro_batches is None else LandedStreams(landing_dir, warehouse.root / "inbox", micro_batches)
-    loads = {plan.destination: TableLoad(plan, landing_dir, warehouse, streams) for plan in plans}
+    run = Run(landing_dir, warehouse, streams)
+    loads = {plan.destination: TableLoad(plan, run) for plan in plans}
     return dict(zip(loads, run_together(warehouse.spark, (load.run for load in loads.values())), strict=True))

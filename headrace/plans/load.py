@@ -1,44 +1,57 @@
 """Keep one destination in step with its source table, exactly once across stops and restarts."""
 
-from __future__ import annotations
-
-import json
 import logging
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
 
 from headrace.columns import ARRIVAL, DELETED, HIDDEN, PROBLEM, SEQUENCE
-from headrace.functions.sql import aggregate, case, extend, first_of, ident, idents, literal, project
-from headrace.operators.changes import change_feed, distinct_records, latest, mark_versions, value_columns
+from headrace.functions.sql import aggregate, all_of, case, extend, first_of, ident, idents, literal, project
+from headrace.operators.changes import (
+    change_feed,
+    check_room_for_validity,
+    distinct_records,
+    latest,
+    mark_versions,
+    value_columns,
+)
 from headrace.operators.incremental import capped
+from headrace.operators.joins import lookup
 from headrace.operators.reshape import json_text
 from headrace.operators.snapshots import snapshot_history
+from headrace.plans.progress import Progress
 from headrace.plans.spec import Batch, Mode, TablePlan
 from headrace.session import run_together
 from headrace.sinks.scratch import cached, observed
 from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
-from headrace.sources.reader import Options, Positions, Reader
+from headrace.sources.landing import LandedTable
+from headrace.sources.reader import Positions, Reader
 from headrace.streaming.landed import LandedStreams, StreamReader, drain
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
-class Progress:
-    """Where a load stands. It is saved after everything else that a batch writes."""
+class Run:
+    """What the loads of one call to ``ingest`` share."""
+
+    landing_dir: str
+    warehouse: Warehouse
+    streams: LandedStreams | None
+    scans: dict[LandedTable, DataFrame] = field(default_factory=dict)
+
 
-    batch: int | None = None
-    accepted: int = 0
-    """Rows taken so far; for a snapshot, in the newest one."""
+class _Tally(NamedTuple):
+    accepted: int
     rejected: int = 0
-    positions: Positions = field(default_factory=dict)
-    options: Options = field(default_factory=dict)
-    layout: str | None = None
+    members: Sequence[str] = ()
+    """The values of the column that the destination is split by."""
 
 
 class TableLoad:
@@ -48,43 +61,53 @@ class TableLoad:
     builds on the batches before it and supersedes whatever the first attempt left behind.
     """
 
-    def __init__(self, plan: TablePlan, landing_dir: str, warehouse: Warehouse, streams: LandedStreams | None):
-        self._plan, self._table = plan, plan.table
-        self._landing_dir = landing_dir
-        self._warehouse = warehouse
-        self._spark = warehouse.spark
-        self._streams = streams if plan.table.streams and plan.table.mode != Mode.SNAPSHOT else None
-        self._folder = warehouse.load_folder(plan.destination)
-        self._progress = self._saved_progress()
+    def __init__(self, plan: TablePlan, run: Run):
+        self._plan, self._table, self._name = plan, plan.table, plan.destination
+        self._run, self._warehouse, self._spark = run, run.warehouse, run.warehouse.spark
+        self._is_snapshot = plan.table.mode == Mode.SNAPSHOT
+        self._is_stream = bool(run.streams) and plan.table.streams and not self._is_snapshot
+        self._folder = run.warehouse.load_folder(self._name)
+        self._progress = Progress.restore(self._folder / "progress", self._layout())
 
     def run(self) -> Progress:
         """Load all that has landed. Without new input nothing is written."""
-        if self._streams:
+        if self._is_stream:
             self._run_as_stream()
         else:
             self._run_from_position()
         return self._progress
 
-    def _run_from_position(self) -> None:
-        saved = self._progress
-        reader = self._reader(Reader, positions=saved.positions, previous_options=saved.options)
-        if saved.options == self._table.options and not reader.has_new_rows():
-            return
-        if self._table.mode == Mode.SNAPSHOT:
-            reader = self._reader(Reader)
-        self._store_batch(reader, self._decode(reader), 0 if saved.batch is None else saved.batch + 1)
+    def _layout(self) -> str:
+        table = self._table
+        reading = f"stream {dict(table.options)}" if self._is_stream else "batch"
+        keeping = "history" if self._plan.keeps_history else "current"
+        return f"{reading} {table.mode} {keeping} keys={','.join(table.keys)} sequence={table.cursor}"
 
     def _run_as_stream(self) -> None:
-        reader = self._reader(StreamReader, streams=self._streams)
+        reader = self._reader(StreamReader, streams=self._run.streams)
         stream = self._decode(reader)
         drain(stream, self._folder / "checkpoint", partial(self._store_batch, reader))
         if self._progress.batch is None:
             # Nothing has landed yet, but readers should find an empty table with the right columns.
             self._store_batch(reader, self._spark.createDataFrame([], stream.schema), -1)
 
+    def _run_from_position(self) -> None:
+        saved = self._progress
+        reader = self._reader(Reader, positions=saved.positions, previous_options=saved.options)
+        reconfigured = not reader.is_first_run and saved.options != self._table.options
+        if not (reconfigured or reader.has_new_rows()):
+            return
+        # Other options can bring in scopes whose earlier rows were passed over, so each starts where it stood.
+        per_scope = reconfigured and self._table.cursor_scope and not self._is_snapshot
+        if self._is_snapshot or per_scope:
+            reader = self._reader(Reader)
+        rows = self._decode(reader)
+        number = 0 if saved.batch is None else saved.batch + 1
+        self._store_batch(reader, self._unread_in_scope(rows) if per_scope else rows, number)
+
     def _reader(self, kind: type[Reader], **settings: object) -> Reader:
-        destination = self._warehouse.table(self._plan.destination)
-        return kind(self._spark, self._landing_dir, self._table.options, destination=destination, **settings)
+        shared = {"destination": self._warehouse.table(self._name), "scans": self._run.scans}
+        return kind(self._spark, self._run.landing_dir, self._table.options, **shared, **settings)
 
     def _decode(self, reader: Reader) -> DataFrame:
         rows = self._table.decode(reader)
@@ -97,31 +120,41 @@ class TableLoad:
         found = [PROBLEM] if PROBLEM in rows.columns else []
         return extend(rows, **{PROBLEM: first_of(*found, case(missing, "string(NULL)"))})
 
+    def _unread_in_scope(self, rows: DataFrame) -> DataFrame:
+        scope = self._table.cursor_scope
+        positions = project(self._warehouse.cursors(self._name).read(), *scope, _read="landed_through")
+        return lookup(rows, positions, scope).where(f"_read IS NULL OR {ARRIVAL}[0] > _read").drop("_read")
+
     def _store_batch(self, reader: Reader, decoded: DataFrame, number: int) -> None:
-        if self._progress.batch is not None and number <= self._progress.batch:
+        before = self._progress
+        if before.batch is not None and number <= before.batch:
             return
-        store = self._store_checked if PROBLEM in decoded.columns else self._copy
+        store = self._check_and_store if PROBLEM in decoded.columns else self._copy
         tally, positions = store(reader, decoded, number)
-        self._save_progress(number, tally["accepted"], tally.get("rejected", 0), positions)
-
-    def _copy(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[dict, Positions]:
+        logger.info("%s batch %d: %d rows accepted, %d rejected", self._name, number, tally.accepted, tally.rejected)
+        if self._is_snapshot:
+            before = Progress(before.layout)
+        totals = {"accepted": before.accepted + tally.accepted, "rejected": before.rejected + tally.rejected}
+        self._progress = replace(before, batch=number, positions=positions, options=self._table.options, **totals)
+        self._progress.save(self._folder / "progress")
+
+    def _copy(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[_Tally, Positions]:
         """With nothing to check or track, a batch is written in one pass and needs no cache."""
         counted, tally = observed(decoded, accepted="count(*)")
-        self._write(self._warehouse.table(self._plan.destination), counted, number)
-        return tally.get, reader.reached()
+        self._write(self._warehouse.table(self._name), counted, number)
+        return _Tally(**tally.get), reader.reached()
 
-    def _store_checked(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[dict, Positions]:
+    def _check_and_store(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[_Tally, Positions]:
         with cached(decoded) as rows:
             tally = self._set_aside_rejects(rows, number)
-            accepted = rows.where(f"{PROBLEM} IS NULL").drop(PROBLEM)
-            changes = self._prepare(accepted, reader, number)
-            writes = [partial(self._write, *part, number) for part in self._parts(changes, tally.get("members"))]
+            changes = self._prepare(rows.where(f"{PROBLEM} IS NULL").drop(PROBLEM), reader, number)
+            writes = [partial(self._write, *part, number) for part in self._parts(changes, tally.members)]
             if self._table.cursor:
-                writes.append(partial(self._advance_cursors, accepted, number))
+                writes.append(partial(self._advance_cursors, rows, number))
             positions, *_ = run_together(self._spark, [reader.reached, *writes])
         return tally, positions
 
-    def _set_aside_rejects(self, rows: DataFrame, number: int) -> dict:
+    def _set_aside_rejects(self, rows: DataFrame, number: int) -> _Tally:
         """Write the rejects; the same pass counts the batch and finds the tables that it is split into."""
         tallies = {"accepted": f"count_if({PROBLEM} IS NULL)", "rejected": f"count({PROBLEM})"}
         if self._table.split_by:
@@ -134,85 +167,58 @@ class TableLoad:
             place=f"slice({ARRIVAL}, 2, array_size({ARRIVAL}))",
             decoded=json_text(f"struct({idents(value_columns(rows, []))})"),
         )
-        table = self._warehouse.rejects(self._plan.destination)
-        (table.replace if self._table.mode == Mode.SNAPSHOT else table.append)(rejects, number)
-        return tally.get
+        table = self._warehouse.rejects(self._name)
+        (table.replace if self._is_snapshot else table.append)(rejects, number)
+        return _Tally(**tally.get)
 
     def _prepare(self, accepted: DataFrame, reader: Reader, number: int) -> DataFrame:
-        table, name = self._table, self._plan.destination
+        table, warehouse = self._table, self._warehouse
         if table.prepare:
-            batch = Batch(number, reader, partial(self._warehouse.load_table, name), self._warehouse.files(name))
+            batch = Batch(number, reader, partial(warehouse.load_table, self._name), warehouse.files(self._name))
             rows = table.prepare(accepted, batch)
             unsequenced = self._plan.merges and SEQUENCE not in rows.columns
             return change_feed(rows, None, f"{number}L") if unsequenced else rows
-        if table.mode == Mode.SNAPSHOT:
+        if self._is_snapshot:
             return latest(accepted, table.keys, [ARRIVAL]) if table.keys else distinct_records(visible(accepted))
         return accepted
 
-    def _parts(self, rows: DataFrame, members: list[str] | None) -> list[tuple[Table, DataFrame]]:
-        name = self._plan.destination
+    def _parts(self, rows: DataFrame, members: Sequence[str]) -> list[tuple[Table, DataFrame]]:
+        table = partial(self._warehouse.table, self._name)
         if not members:
-            return [(self._warehouse.table(name), rows)]
-        column = ident(self._table.split_by)
-        return [(self._warehouse.table(name, one), rows.where(f"{column} = {literal(one)}")) for one in members]
+            return [(table(), rows)]
+        return [(table(one), rows.where(f"{ident(self._table.split_by)} = {literal(one)}")) for one in members]
 
     def _write(self, destination: Table, rows: DataFrame, number: int) -> None:
-        keys = self._table.keys
-        if self._plan.merges and self._plan.keeps_history:
-            versions = partial(mark_versions, keys=keys, tie_break=self._table.tie_break, tracked=self._tracked(rows))
-            destination.merge(rows, keys, versions, number)
+        if self._plan.keeps_history:
+            self._write_history(destination, rows, number)
         elif self._plan.merges:
             # Tombstones stay, hidden, or an older upsert that arrives late would bring its key back.
-            destination.upsert(extend(rows, **{HIDDEN: DELETED}), keys, [SEQUENCE, *self._table.tie_break], number)
-        elif self._table.mode == Mode.APPEND:
-            destination.append(visible(rows), number)
-        elif self._plan.keeps_history:
-            snapshot = extend(visible(rows), _snapshot=str(number))
-            so_far = destination.stored(before=number)
-            extended = snapshot_history(snapshot, keys, "_snapshot", [number], self._tracked(rows), so_far)
-            destination.replace(extended, number)
-        else:
+            order = [SEQUENCE, *self._table.tie_break]
+            destination.upsert(extend(rows, **{HIDDEN: DELETED}), self._table.keys, order, number)
+        elif self._is_snapshot:
             destination.replace(visible(rows), number)
+        else:
+            destination.append(visible(rows), number)
 
-    def _tracked(self, rows: DataFrame) -> list[str]:
-        return value_columns(rows, [*self._table.keys, self._table.cursor, *self._table.untracked])
+    def _write_history(self, destination: Table, rows: DataFrame, number: int) -> None:
+        check_room_for_validity(rows)
+        keys, tie_break = self._table.keys, self._table.tie_break
+        tracked = value_columns(rows, [*keys, self._table.cursor, *self._table.untracked])
+        if self._plan.merges:
+            destination.merge(rows, keys, lambda changes: mark_versions(changes, keys, tie_break, tracked), number)
+        else:
+            snapshot, so_far = extend(visible(rows), _snapshot=str(number)), destination.stored(before=number)
+            destination.replace(snapshot_history(snapshot, keys, "_snapshot", [number], tracked, so_far), number)
 
-    def _advance_cursors(self, accepted: DataFrame, number: int) -> None:
+    def _advance_cursors(self, rows: DataFrame, number: int) -> None:
         """Save per scope the last landing number read, and the source's own cursor for the next extraction."""
-        scope, cursor = self._table.cursor_scope, ident(self._table.cursor)
-        if accepted.schema[self._table.cursor].dataType == TimestampType():
+        scope, cursor = self._table.cursor_scope, f"IF({PROBLEM} IS NULL, {ident(self._table.cursor)}, NULL)"
+        if rows.schema[self._table.cursor].dataType == TimestampType():
             cursor = capped(cursor, datetime.now(UTC))
-        self._warehouse.cursors(self._plan.destination).merge(
-            project(accepted, *scope, cursor=cursor, landed_through=f"{ARRIVAL}[0]"),
+        scoped = rows.where(all_of(f"{ident(column)} IS NOT NULL" for column in scope))
+        self._warehouse.cursors(self._name).merge(
+            project(scoped, *scope, cursor=cursor, landed_through=f"{ARRIVAL}[0]"),
             scope,
             lambda seen: aggregate(seen, scope, cursor="max(cursor)", landed_through="max(landed_through)"),
             number,
         )
-
-    @property
-    def _layout(self) -> str:
-        table = self._table
-        reading = "stream" if self._streams else "batch"
-        keeping = "history" if self._plan.keeps_history else "current"
-        return f"{reading} {table.mode} {keeping} keys={','.join(table.keys)} sequence={table.cursor}"
-
-    def _saved_progress(self) -> Progress:
-        folder = self._folder / "progress"
-        numbers = [int(name.removesuffix(".json")) for name in folder.names() if name.endswith(".json")]
-        if not numbers:
-            return Progress()
-        saved = Progress(**json.loads((folder / f"{max(numbers)}.json").read_text()))
-        if saved.layout != self._layout:
-            raise ValueError(
-                f"{self._plan.destination} was loaded as [{saved.layout}]; use a new destination for [{self._layout}]"
-            )
-        return saved
-
-    def _save_progress(self, number: int, accepted: int, rejected: int, positions: Positions) -> None:
-        logger.info("%s batch %d: %d rows accepted, %d rejected", self._plan.destination, number, accepted, rejected)
-        before = Progress() if self._table.mode == Mode.SNAPSHOT else self._progress
-        progress = Progress(
-            number, before.accepted + accepted, before.rejected + rejected, positions, self._table.options, self._layout
-        )
-        (self._folder / "progress" / f"{number}.json").create_text(json.dumps(asdict(progress)))
-        self._progress = progress

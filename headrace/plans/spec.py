@@ -170,6 +170,8 @@ class TablePlan:
         return self.table.keys if self.table.mode == Mode.SNAPSHOT else ()
 
     def _check(self) -> None:
+        if self.keeps_history and self.table.mode == Mode.APPEND:
+            raise ValueError(f"{self.destination} is appended to; set mode to cdc for a history")
         if (self.merges or self.keeps_history) and not self.table.keys:
             raise ValueError(f"{self.destination} needs primary_keys")
         if self.merges and not self.table.cursor:

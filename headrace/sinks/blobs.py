@@ -24,7 +24,10 @@ def path_segment(text: str) -> str:
 
 
 def write_files(files: DataFrame, folder: Location) -> None:
-    """Store each row's ``content`` at its relative ``path``, built from :func:`path_segment` pieces."""
+    """Store each row's ``content`` at its relative ``path``, built from :func:`path_segment` pieces.
+
+    A path has to identify its content, because a file that is already there is left as it is.
+    """
     written = files.select("path", "content").mapInArrow(partial(_write_batches, folder.uri()), "path string")
     written.write.format("noop").mode("append").save()
 
@@ -34,6 +37,8 @@ def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             target = posixpath.join(root, path)
+            if file_system.get_file_info(target).is_file:
+                continue
             file_system.create_dir(posixpath.dirname(target))
             # A task that is lost midway must not leave half a file under the final name.
             draft = posixpath.join(posixpath.dirname(target), f".{uuid.uuid4().hex}.draft")

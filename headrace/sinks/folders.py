@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from dataclasses import dataclass
 from functools import cached_property
@@ -28,8 +29,9 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
-        """The absolute address with its scheme, as libraries other than Hadoop need it."""
-        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        """The absolute address as PyArrow's file systems take it."""
+        qualified = self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+        return re.sub("^s3a:", "s3:", qualified)
 
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)

@@ -30,7 +30,9 @@ class Reader:
     positions: Positions = field(default_factory=dict)
     previous_options: Options = field(default_factory=dict)
     destination: Table | None = None
-    _opened: dict[LandedTable, DataFrame] = field(default_factory=dict, init=False)
+    scans: dict[LandedTable, DataFrame] = field(default_factory=dict)
+    """Each table's files are listed once, so that all readers that share this see the same ones."""
+    _opened: set[LandedTable] = field(default_factory=set, init=False)
 
     @property
     def is_first_run(self) -> bool:
@@ -71,10 +73,10 @@ class Reader:
         return iso_time(self.options.get(option))
 
     def _scan(self, table: LandedTable) -> DataFrame:
-        """A table's files are listed once, so that all parts of a run see the same ones."""
-        if table not in self._opened:
-            self._opened[table] = table.scan(self.spark, self.landing_dir)
-        return self._opened[table]
+        self._opened.add(table)
+        if table not in self.scans:
+            self.scans.setdefault(table, table.scan(self.spark, self.landing_dir))
+        return self.scans[table]
 
     def _unread(self, table: LandedTable) -> DataFrame:
         return self._scan(table).where(self.is_new(table))

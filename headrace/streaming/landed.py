@@ -34,6 +34,7 @@ class LandedStreams:
         if batches < 1:
             raise ValueError("A stream needs at least one batch")
         self._spark = inbox.spark
+        self._cores = inbox.spark.sparkContext.defaultParallelism
         self._landing_dir = landing_dir
         self._inbox = inbox
         self._batches = batches
@@ -56,7 +57,7 @@ class LandedStreams:
             batch_bytes = min(size // self._batches + 1, MAX_BATCH_BYTES)
             return _Files(landed.path, size, {"maxBytesPerTrigger": batch_bytes})
         pieces = self._inbox / table.name
-        batch_files = max(math.ceil(self._cut_new_rows(table, pieces) / self._batches), 1)
+        batch_files = math.ceil(self._cut_new_rows(table, pieces) / self._batches) or self._cores
         return _Files((pieces / "*").path, size, {"maxFilesPerTrigger": batch_files})
 
     def _cut_new_rows(self, table: LandedTable, pieces: Location) -> int:
@@ -70,8 +71,7 @@ class LandedStreams:
         count, highest = rows.selectExpr("count(*)", f"max({table.number})").first()
         if not count:
             return 0
-        cores = self._spark.sparkContext.defaultParallelism
-        files = self._batches * min(cores, math.ceil(count / self._batches / _SMALLEST_PIECE_ROWS))
+        files = self._batches * min(self._cores, math.ceil(count / self._batches / _SMALLEST_PIECE_ROWS))
         draft, folder = self._inbox / f"draft-{uuid.uuid4().hex}", pieces / str(highest)
         rows.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(draft.path)
         folder.publish(draft)

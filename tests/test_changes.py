@@ -81,6 +81,11 @@ def test_maps_and_variants_compare_by_content(spark):
     assert distinct_records(rows.drop("seq")).count() == 2
 
 
+def test_a_history_does_not_overwrite_a_source_column(spark):
+    with pytest.raises(ValueError, match="valid_from"):
+        history(spark.sql("SELECT 1 AS key, 1 AS seq, 1 AS valid_from"), ["key"], "seq")
+
+
 def test_comparing_snapshots_treats_null_as_a_value(spark):
     previous = spark.createDataFrame([(1, None), (2, None), (3, "gone")], "key int, v string")
     current = spark.createDataFrame([(1, None), (2, "set"), (4, None)], "key int, v string")

@@ -147,6 +147,17 @@ def test_computed_series_can_be_loaded_as_tables(landed, warehouse):
     assert_same_rows(warehouse.read("attributes"), expected.plant.attribute_rows(landed))
 
 
+def test_calculated_and_as_of_tables_take_options(landing, warehouse):
+    landing.add("sensor_readings", [reading("a", "2025-03-01 10:00", "1"), reading("a", "2025-03-01 10:40", "5")])
+    tables = [
+        TableConfig("calculated", options={"interval_seconds": 3600, "summary_type": "Total"}),
+        TableConfig("value_at_time", options={"time": "2025-03-01T10:10:00Z"}),
+    ]
+    ingest(historian.TABLES, tables, landing.path, warehouse)
+    assert_same_rows(warehouse.read("calculated"), [("a", utc("2025-03-01 10:00"), 6)])
+    assert_same_rows(warehouse.read("value_at_time").select("recorded_value", "interpolated_value"), [(1, 2)])
+
+
 def test_an_empty_read_keeps_the_cursor(spark, landing, warehouse):
     landing.add("crm_changes", [change("a", "09 00:00"), change("a", "12 00:00")])
     for count in (1, 0):

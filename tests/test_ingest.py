@@ -7,13 +7,13 @@ import pytest
 
 from headrace import Mode, TableConfig, Warehouse, ingest
 from headrace.__main__ import main
-from headrace.connectors import chat, crm, helpdesk, historian, hr, mail
+from headrace.connectors import chat, crm, experience, helpdesk, historian, hr, mail
 from headrace.jobs import loading_sql, plant_sql
 from headrace.plans.spec import TablePlan
 from tests import expected
 from tests.compare import assert_same_rows, rows_of
 from tests.landing import utc
-from tests.odd_rows import change, page
+from tests.odd_rows import change, file, page, zipped
 
 
 def _plan(**settings):
@@ -117,6 +117,18 @@ def test_each_scope_has_a_cursor_that_never_moves_back_or_into_the_future(landin
     assert third[2] <= datetime.now(UTC)
 
 
+def test_a_scope_that_is_added_later_starts_from_its_own_position(landing, warehouse):
+    def export(survey):
+        return file("survey_exports", zipped(a_json={"responses": [{"responseId": survey}]}), survey)
+
+    for surveys, loaded in (("a", "a"), ("b", "abb"), ("a,b", "aaabbb")):
+        landing.add("export_files", [export("a"), export("b"), file("survey_exports", "no archive", "a")])
+        config = TableConfig("survey_responses", options={"survey_ids": surveys})
+        [progress] = ingest(experience.TABLES, [config], landing.path, warehouse).values()
+        assert_same_rows(warehouse.read("survey_responses").select("survey_id"), [(survey,) for survey in loaded])
+    assert (progress.accepted, progress.rejected) == (6, 3)
+
+
 def test_a_snapshot_table_can_keep_history_from_run_to_run(landing, warehouse):
     for number, names in enumerate([{"a": "Ann", "b": "Bo"}, {"a": "Ann"}, {"a": "Anna", "b": "Bo"}]):
         rows = [{"entity": "members", "entity_id": key, "display_name": name} for key, name in names.items()]
