@@ -9,7 +9,8 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.connectors import historian
-from headrace.connectors.historian import SERIES
+from headrace.connectors.historian import assets
+from headrace.connectors.historian.series import SERIES, samples
 from headrace.functions.sql import aggregate, extend, project
 from headrace.jobs.common import MICRO_BATCHES, PERIOD_END, load
 from headrace.operators import intervals, timeseries
@@ -85,7 +86,7 @@ def sensor_hourly_time_weighted(spark: SparkSession, landing_dir: str, *, period
 
 def sensor_value_at_time(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Look up what each sensor of an asset showed at the moment that one of its events began."""
-    pairs = historian.frame_points(PLANT_OBJECTS.read(spark, landing_dir))
+    pairs = assets.frame_points(PLANT_OBJECTS.read(spark, landing_dir))
     probes = project(pairs, *SERIES, query_time="start_time").distinct()
     return timeseries.values_at(_samples(spark, landing_dir), probes, SERIES)
 
@@ -99,14 +100,14 @@ def event_frames_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: st
 def event_frames_in_ranges(spark: SparkSession, landing_dir: str, *, ranges: Grid = HOURS) -> DataFrame:
     """Find the event frames that overlap, start in or end in each of many time ranges."""
     shown = ("template_name", "start_time", "end_time")
-    frames = historian.standing_objects(PLANT_OBJECTS.read(spark, landing_dir), "event_frame", *shown)
+    frames = assets.standing_objects(PLANT_OBJECTS.read(spark, landing_dir), "event_frame", *shown)
     found = intervals.intervals_in_ranges(frames, ranges)
     return found.selectExpr("webid AS frame_webid", "range_start", "overlapped", "starts_inside", "ends_inside", *shown)
 
 
 def event_frame_sensor_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Summarise what each sensor of an asset measured during each of its batches, downtimes and other events."""
-    pairs = historian.frame_points(PLANT_OBJECTS.read(spark, landing_dir))
+    pairs = assets.frame_points(PLANT_OBJECTS.read(spark, landing_dir))
     return intervals.summarize_during(pairs, _samples(spark, landing_dir), SERIES).drop("start_time", "end_time")
 
 
@@ -131,7 +132,7 @@ def asset_subtree_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
         total="sum(value)",
     )
     points = project(
-        historian.standing_objects(objects, "point", "parent_webid", "units"),
+        assets.standing_objects(objects, "point", "parent_webid", "units"),
         tag_webid="webid",
         webid="parent_webid",
         units="coalesce(trim(units), '')",
@@ -145,21 +146,21 @@ def asset_subtree_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
         "total": "sum(total)",
     }
     own = aggregate(points.join(per_tag, list(SERIES), "left"), ["webid", "units"], **totals)
-    placed = lookup(own, historian.element_lineage(objects).select("webid", "lineage"), ["webid"], "inner")
+    placed = lookup(own, assets.element_lineage(objects).select("webid", "lineage"), ["webid"], "inner")
     subtrees = aggregate(extend(placed, element_webid="explode(lineage)"), ["element_webid", "units"], **totals)
     return extend(subtrees, average="try_divide(total, sample_count)").drop("total")
 
 
 def point_type_catalog(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Count the measuring points by unit and by the first word of their description, most common first."""
-    counts = historian.point_types(PLANT_OBJECTS.read(spark, landing_dir))
+    counts = assets.point_types(PLANT_OBJECTS.read(spark, landing_dir))
     return extend(number_rows(counts, "count_points DESC, point_type, engineering_units"), place="int(place)")
 
 
 def plant_attribute_rows(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Turn the attribute maps and link lists of all plant objects into name and value rows."""
-    return historian.attribute_rows(PLANT_OBJECTS.read(spark, landing_dir))
+    return assets.attribute_rows(PLANT_OBJECTS.read(spark, landing_dir))
 
 
 def _samples(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return historian.samples(SENSOR_READINGS.read(spark, landing_dir))
+    return samples(SENSOR_READINGS.read(spark, landing_dir))

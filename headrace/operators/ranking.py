@@ -55,7 +55,8 @@ def describe(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     bracket = "percentile_approx(_value, array(0.4999, 0.5001), 100000)"
     bracketed = lookup(values, aggregate(values, keys, **totals, _bracket=bracket), keys, "inner")
     clamped = extend(bracketed, _value="least(greatest(_value, _bracket[0]), _bracket[1])")
-    counted = aggregate(clamped, [*keys, *totals, "_value"], _copies="count(*)")
+    carried = {name: f"max({name})" for name in totals}
+    counted = aggregate(clamped, [*keys, "_value"], **carried, _copies="count(*)")
     ranked = extend(counted, _rank=f"sum(_copies) {over(keys, '_value', UP_TO_HERE)}")
     low, high = (f"min(IF(_rank >= (count + {extra}) DIV 2, _value, NULL))" for extra in (1, 2))
-    return aggregate(ranked, [*keys, *totals], median=f"({low} + {high}) / 2")
+    return aggregate(ranked, keys, **carried, median=f"({low} + {high}) / 2")

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -38,6 +39,18 @@ def landed(spark, request, tmp_path_factory):
     return landing
 
 
+@pytest.fixture(scope="module")
+def in_background(request):
+    """Starts a function for each ``job`` that the module's selected tests take, a few at a time.
+
+    Small Spark jobs mostly wait, so this takes a fraction of the time of running them in turn.
+    """
+    jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield lambda run: {job: pool.submit(run, job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def landing(spark, tmp_path):
     """An empty landing zone."""
