@@ -10,7 +10,7 @@ from headrace.connectors.decoders import from_pages
 from headrace.functions.casts import ISO, as_type
 from headrace.functions.sql import aggregate, case, extend, is_in, literal, project
 from headrace.operators.changes import latest
-from headrace.operators.joins import lookup
+from headrace.operators.joins import matching
 from headrace.plans.spec import Mode, SourceTable
 from headrace.sinks.scratch import cached
 
@@ -88,8 +88,7 @@ def schemas(fields: DataFrame) -> dict[tuple[str, str], StructType]:
 
 def discover(descriptors: DataFrame, pages: DataFrame) -> Mapping[str, SourceTable]:
     """A source with every described HR or sales table that has landed pages, as ``<source>.<table>``."""
-    feeds = project(pages, table_name="feed").distinct()
-    with cached(lookup(descriptors, feeds, ["table_name"], "left_semi")) as landed:
+    with cached(matching(descriptors, project(pages, table_name="feed"), ["table_name"])) as landed:
         described = schemas(standing_fields(landed, *CURSOR_FIELDS))
         entries = catalog(landed).take(len(described))
     tables = {}

@@ -11,7 +11,7 @@ from headrace.functions.scalars import piece, to_truncated, to_whole
 from headrace.functions.sql import extend, first_of, project, stack
 from headrace.functions.variant import RECORD, Json
 from headrace.operators.changes import latest
-from headrace.operators.joins import enrich, lookup
+from headrace.operators.joins import enrich, lookup, matching
 from headrace.operators.reshape import shape
 from headrace.plans.spec import Batch, SourceTable
 from headrace.sinks.blobs import path_segment, write_files
@@ -113,15 +113,15 @@ def _active_studies(reader: Reader) -> DataFrame | None:
         project(reader.new(API_RECORDS, *_CHILD_FEEDS), _study=piece("scope_id", 0)),
     ]
     if reader.flag("fetch_files"):
-        downloaded = project(reader.new(EXPORT_FILES, "imaging_files"), instance_uid="scope_id").distinct()
-        stored = lookup(reader.destination.read(), downloaded, ["instance_uid"], "left_semi")
+        downloaded = project(reader.new(EXPORT_FILES, "imaging_files"), instance_uid="scope_id")
+        stored = matching(reader.destination.read(), downloaded, ["instance_uid"])
         active.append(project(stored, _study=piece("scope_id", 0)))
-    return stack(active).distinct()
+    return stack(active)
 
 
 def _children(reader: Reader, feed: str, studies: DataFrame | None) -> DataFrame:
     rows = extend(reader.whole(API_RECORDS, feed), _study=piece("scope_id", 0))
-    return payload_records(rows if studies is None else lookup(rows, studies, ["_study"], "left_semi"))
+    return payload_records(rows if studies is None else matching(rows, studies, ["_study"]))
 
 
 def series(reader: Reader) -> DataFrame:

@@ -16,7 +16,7 @@ from headrace.functions.sql import aggregate, extend, project, stack, struct_of
 from headrace.functions.times import epoch_millis
 from headrace.functions.variant import RECORD
 from headrace.operators.changes import latest
-from headrace.operators.joins import hydrate, lookup
+from headrace.operators.joins import hydrate, lookup, matching
 from headrace.operators.reshape import shape
 from headrace.plans.spec import Batch, Mode, Prepare, SourceTable
 from headrace.sources.landing import API_RECORDS
@@ -81,17 +81,15 @@ def _log_entries(reader: Reader) -> DataFrame:
         ids = RECORD[key].map_entries(lambda entry: struct_of({"id": entry.at("message.id").text, "added": added}))
         return f"coalesce({ids}, array())"
 
-    # An entry that names no message still moves its mailbox's cursor.
-    named = f"explode_outer(concat({named_in('messagesAdded', 'TRUE')}, {named_in('messagesDeleted', 'FALSE')}))"
-    history_id = to_whole(RECORD["id"].text)
-    return shape(
-        extend(payload_records(reader.new(API_RECORDS, "mail_history")), _named=named),
+    entries = shape(
+        payload_records(reader.new(API_RECORDS, "mail_history")),
         **_MAILBOX,
-        id="_named.id",
-        history_id=history_id,
-        added="_named.added",
-        deleted_in=f"IF(_named.added, NULL, {history_id})",
+        history_id=to_whole(RECORD["id"].text),
+        _named=f"concat({named_in('messagesAdded', 'TRUE')}, {named_in('messagesDeleted', 'FALSE')})",
     )
+    # An entry that names no message still moves its mailbox's cursor.
+    named = entries.selectExpr("* EXCEPT (_named)", "inline_outer(_named)")
+    return extend(named, deleted_in="IF(added, NULL, history_id)")
 
 
 def _combine(facts: DataFrame) -> DataFrame:
@@ -113,14 +111,10 @@ def _learn(news: DataFrame, batch: Batch) -> tuple[DataFrame | None, DataFrame]:
     return before, known.stored()
 
 
-def _mentioned(known: DataFrame, news: DataFrame) -> DataFrame:
-    return lookup(known, project(news, *_MESSAGE_KEYS).distinct(), _MESSAGE_KEYS, "left_semi")
-
-
 def message_changes(news: DataFrame, batch: Batch) -> DataFrame:
     """The live copy of each message that the batch mentions, or a tombstone."""
     before, known = _learn(news, batch)
-    changed = project(known if before is None else _mentioned(known, news), *_MESSAGE_KEYS, _live=_LIVE)
+    changed = project(known if before is None else matching(known, news, _MESSAGE_KEYS), *_MESSAGE_KEYS, _live=_LIVE)
     return changed.selectExpr(*_MESSAGE_KEYS, "_live.*", f"_live IS NULL AS {DELETED}").drop("record_no")
 
 
@@ -129,8 +123,8 @@ def thread_changes(news: DataFrame, batch: Batch) -> DataFrame:
     before, known = _learn(news, batch)
     if before is None:
         return _threads(_live_messages(known))
-    touched = project(_live_messages(_mentioned(stack([before, known]), news)), *_THREAD_KEYS).distinct()
-    threads = _threads(lookup(_live_messages(known), touched, _THREAD_KEYS, "left_semi"))
+    touched = project(_live_messages(matching(stack([before, known]), news, _MESSAGE_KEYS)), *_THREAD_KEYS).distinct()
+    threads = _threads(matching(_live_messages(known), touched, _THREAD_KEYS))
     return extend(lookup(touched, threads, _THREAD_KEYS), **{DELETED: "message_count IS NULL"})
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from headrace.columns import ARRIVAL, PROBLEM
+from headrace.columns import ARRIVAL
 from headrace.connectors.decoders import from_payloads, listing
 from headrace.functions.casts import Dialect
 from headrace.operators.changes import latest
@@ -47,10 +47,14 @@ _responses = from_payloads("survey_responses", RESPONSE, DIALECT, stamps={"surve
 _RESPONSE_NEEDS = ("id", "date_modified", "survey_id")
 
 
-def current_responses(reader: Reader) -> DataFrame:
-    """The newest version of each response, straight from the landing zone."""
-    usable = _responses(reader).drop(PROBLEM).dropna(subset=_RESPONSE_NEEDS)
-    return latest(usable, ["id"], ["date_modified", ARRIVAL]).drop(ARRIVAL)
+def current_answers(reader: Reader) -> DataFrame:
+    """One row per answer in the newest version of each response, straight from the landing zone."""
+    usable = _responses(reader).select(*_RESPONSE_NEEDS, "pages", ARRIVAL).dropna(subset=_RESPONSE_NEEDS)
+    questions = latest(usable, ["id"], ["date_modified", ARRIVAL]).selectExpr(
+        "survey_id", "id AS response_id", "inline(flatten(array_compact(pages.questions)))"
+    )
+    identified = questions.where("id IS NOT NULL")
+    return identified.selectExpr("survey_id", "response_id", "id AS question_id", "inline(array_compact(answers))")
 
 
 def _numbered_pages(definitions: DataFrame) -> DataFrame:

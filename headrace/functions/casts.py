@@ -118,8 +118,11 @@ def _with_typed_keys(members: str, key_type: T.DataType, dialect: Dialect) -> st
 
 def map_of(pairs: str) -> str:
     """A map from an array of ``(key, value)`` structs. Null keys are skipped; of equal keys the last stands."""
-    is_last = "array_position(reverse(_pairs.key), _pair.key) = array_size(_pairs) - _index"
-    return f"transform(array({pairs}), _pairs -> map_from_entries(filter(_pairs, (_pair, _index) -> {is_last})))[0]"
+    return f"""transform(array({pairs}), _pairs -> transform(
+        array(array_sort(transform(_pairs, (_pair, _at) -> (_pair.key AS key, _at AS at)))),
+        _sorted -> map_from_entries(transform(
+            filter(_sorted, (_one, _at) -> _one.key IS NOT NULL AND NOT _one.key <=> get(_sorted, _at + 1).key),
+            _one -> _pairs[_one.at]))))[0][0]"""
 
 
 def comparable(expression: str, data_type: T.DataType, depth: int = 0) -> str:

@@ -58,9 +58,8 @@ def survey_responses_ingest(spark: SparkSession, landing_dir: str, warehouse_dir
 
 def survey_rollup(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Summarise each question: counts and shares per choice, and statistics of its numeric answers."""
-    # The rollup reads the responses four times; written out once, their JSON is decoded once.
-    responses = surveys.current_responses(Reader(spark, landing_dir))
-    return rollup(materialize(responses.select("survey_id", "pages")))
+    # The rollup reads its input several times; written out first, the JSON is decoded only once.
+    return rollup(materialize(surveys.current_answers(Reader(spark, landing_dir))))
 
 
 def snake_case_fields(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

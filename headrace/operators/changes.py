@@ -14,6 +14,7 @@ from headrace.columns import BOOKKEEPING, DELETED, HIDDEN, SEQUENCE
 from headrace.functions.casts import comparable
 from headrace.functions.sql import aggregate, all_of, extend, ident, idents, over, project, stack
 from headrace.functions.times import MICROS_PER_HOUR
+from headrace.operators.joins import lookup
 
 VALIDITY = ("valid_from", "valid_to", "is_current")
 
@@ -115,6 +116,19 @@ def mark_versions(
     )
 
 
+def affected_history(marked: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows from :func:`mark_versions` that have to be marked again together with new changes.
+
+    Per changed key they begin at the last version opened before its earliest change, so that a key with a long
+    history costs only its recent part.
+    """
+    touched = lookup(marked, aggregate(changes, keys, _earliest=f"min({SEQUENCE})"), keys, "inner")
+    anchors = aggregate(
+        touched, keys, _anchor=f"max({SEQUENCE}) FILTER (WHERE NOT {HIDDEN} AND {SEQUENCE} < _earliest)"
+    )
+    return lookup(marked, anchors, keys, "inner").where(f"_anchor IS NULL OR {SEQUENCE} >= _anchor").drop("_anchor")
+
+
 def check_room_for_validity(rows: DataFrame) -> None:
     if taken := [name for name in rows.columns if name.lower() in VALIDITY]:
         raise ValueError(f"A history needs these column names for itself; rename them first: {', '.join(taken)}")

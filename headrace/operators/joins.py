@@ -21,6 +21,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(keyed, F.expr(condition), how).drop(*aliases.values())
 
 
+def matching(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key the table holds, however many times."""
+    return lookup(rows, project(table, *keys).distinct(), keys, "left_semi")
+
+
 def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add a column telling whether the table holds the row's key, however many times."""
     known = extend(project(table, *keys).distinct(), **{flag: "TRUE"})

@@ -17,12 +17,18 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: str, k: int, place: str =
     Each task cuts its rows down to ``k`` per key before they meet. Spark plans that by itself for small
     ``k``; above its threshold the step is spelled out.
     """
-    if k >= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
+    if not keys:
+        rows = _sorted(rows, order).limit(k)
+    elif k >= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         parts = extend(rows, _part="spark_partition_id()")
         rows = _first_rows(parts, [*keys, "_part"], order, k, place).drop("_part", place)
     return _first_rows(rows, keys, order, k, place)
 
 
+def _sorted(rows: DataFrame, order: str) -> DataFrame:
+    return rows.sparkSession.sql("SELECT * FROM {rows} ORDER BY " + order, rows=rows)
+
+
 def _first_rows(rows: DataFrame, keys: Sequence[str], order: str, k: int, place: str) -> DataFrame:
     return extend(rows, **{place: f"row_number() {over(keys, order)}"}).where(f"{ident(place)} <= {k}")
 
@@ -33,8 +39,7 @@ def number_rows(rows: DataFrame, order: str, place: str = "place") -> DataFrame:
     The sorted rows are written out first, because the part boundaries come from a sample and would differ
     between the count and the numbering. Only one row per part is collected.
     """
-    in_order = rows.sparkSession.sql("SELECT * FROM {rows} ORDER BY " + order, rows=rows)
-    parts = materialize(extend(in_order, _part="spark_partition_id()", _id="monotonically_increasing_id()"))
+    parts = materialize(extend(_sorted(rows, order), _part="spark_partition_id()", _id="monotonically_increasing_id()"))
     shifts, next_place = [], 1
     for part, size, first_id in sorted(aggregate(parts, ["_part"], size="count(*)", first_id="min(_id)").collect()):
         shifts += [0] * (part - len(shifts)) + [next_place - first_id]

@@ -13,6 +13,7 @@ from pyspark.sql.types import TimestampType
 from headrace.columns import ARRIVAL, DELETED, HIDDEN, PROBLEM, SEQUENCE
 from headrace.functions.sql import aggregate, all_of, case, extend, first_of, ident, idents, literal, project
 from headrace.operators.changes import (
+    affected_history,
     change_feed,
     check_room_for_validity,
     distinct_records,
@@ -205,7 +206,10 @@ class TableLoad:
         keys, tie_break = self._table.keys, self._table.tie_break
         tracked = value_columns(rows, [*keys, self._table.cursor, *self._table.untracked])
         if self._plan.merges:
-            destination.merge(rows, keys, lambda changes: mark_versions(changes, keys, tie_break, tracked), number)
+            mark = partial(mark_versions, keys=keys, tie_break=tie_break, tracked=tracked)
+            destination.merge(
+                rows, [*keys, SEQUENCE], mark, number, lambda stored: affected_history(stored, rows, keys)
+            )
         else:
             snapshot, so_far = extend(visible(rows), _snapshot=str(number)), destination.stored(before=number)
             destination.replace(snapshot_history(snapshot, keys, "_snapshot", [number], tracked, so_far), number)

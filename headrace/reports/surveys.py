@@ -3,39 +3,29 @@
 from pyspark.sql import DataFrame
 
 from headrace.functions.scalars import to_double
-from headrace.functions.sql import aggregate, extend, project, stack
+from headrace.functions.sql import aggregate, extend, stack
 from headrace.operators.joins import lookup
 from headrace.operators.ranking import describe
 
 _QUESTION = ("survey_id", "question_id")
 
 
-def rollup(responses: DataFrame) -> DataFrame:
+def rollup(answers: DataFrame) -> DataFrame:
     """Per question a row for each choice made, and one with an empty ``choice_id`` for its numeric answers.
 
-    A choice's ``percentage`` is of the responses that made any choice, so several may add up to over 100.
+    ``answers`` has ``survey_id``, ``question_id``, ``response_id``, ``choice_id`` and ``text``. A choice's
+    ``percentage`` is of the responses that made any choice, so several may add up to over 100.
     """
-    answers = """flatten(transform(
-        filter(flatten(array_compact(pages.questions)), q -> q.id IS NOT NULL AND q.answers IS NOT NULL),
-        q -> transform(q.answers, a -> (q.id AS question_id, a.choice_id AS choice_id, a.text AS text))))"""
-    given = project(responses, "survey_id", answers=answers)
-    return stack([_choice_shares(given), _number_statistics(given)])
-
-
-def _choice_shares(given: DataFrame) -> DataFrame:
-    # Each response counts once for each of its choices, and once under the empty choice for having chosen.
-    chosen = extend(given, answers="filter(answers, a -> a.choice_id != '')")
-    tallies = """array_union(
-        transform(answers, a -> (a.question_id AS question_id, a.choice_id AS choice_id)),
-        transform(answers, a -> (a.question_id AS question_id, '' AS choice_id)))"""
-    counts = aggregate(
-        chosen.selectExpr("survey_id", f"inline({tallies})"), [*_QUESTION, "choice_id"], answer_count="count(*)"
-    )
-    choosers = project(counts.where("choice_id = ''"), *_QUESTION, _choosers="answer_count")
-    shares = lookup(counts.where("choice_id != ''"), choosers, _QUESTION, "inner")
+    return stack([_choice_shares(answers), _number_statistics(answers)])
+
+
+def _choice_shares(answers: DataFrame) -> DataFrame:
+    choices = answers.where("choice_id != ''")
+    counts = aggregate(choices, [*_QUESTION, "choice_id"], answer_count="count(DISTINCT response_id)")
+    shares = lookup(counts, aggregate(choices, _QUESTION, _choosers="count(DISTINCT response_id)"), _QUESTION)
     return extend(shares, percentage="100 * answer_count / _choosers").drop("_choosers")
 
 
-def _number_statistics(given: DataFrame) -> DataFrame:
-    numbers = extend(given.selectExpr("survey_id", "inline(answers)"), number=to_double("text"))
-    return extend(describe(numbers, _QUESTION, "number").withColumnRenamed("count", "answer_count"), choice_id="''")
+def _number_statistics(answers: DataFrame) -> DataFrame:
+    statistics = describe(extend(answers, number=to_double("text")), _QUESTION, "number")
+    return extend(statistics.withColumnRenamed("count", "answer_count"), choice_id="''")

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from headrace.columns import BOOKKEEPING, HIDDEN
 from headrace.functions.sql import aggregate, extend, idents, project, stack
 from headrace.operators.changes import latest
-from headrace.operators.joins import lookup
+from headrace.operators.joins import lookup, matching
 from headrace.sinks.folders import Location
 
 REWRITE_BELOW_BYTES = 256 << 20
@@ -91,14 +91,22 @@ class Table:
         """Replace the rows and the schema."""
         self._write(rows, batch, Holds.FULL)
 
-    def merge(self, changes: DataFrame, keys: Sequence[str], combine: Transform, batch: int | None = None) -> None:
-        """Merge changes in: ``combine`` turns the stored and new rows of each key into its rows to store.
+    def merge(
+        self,
+        changes: DataFrame,
+        keys: Sequence[str],
+        combine: Transform,
+        batch: int | None = None,
+        affected: Transform | None = None,
+    ) -> None:
+        """Merge changes in: ``combine`` turns stored and new rows into the rows to store. Keys must not be null.
 
-        A large table gets a patch with the changed keys only. It is rewritten once the patches have
-        grown to a share of its size, so the bytes written follow the changes and not the table.
-        Keys must not be null.
+        A large table gets a patch, made from the changes and just the stored rows that they affect: those with
+        the same keys, unless ``affected`` picks others. It is rewritten once the patches have grown to a share
+        of its size, so the bytes written follow the changes and not the table.
         """
-        self._merge(changes, keys, combine, lambda touched: combine(stack([changes, touched])), batch)
+        affected = affected or partial(matching, table=changes, keys=keys)
+        self._merge(changes, keys, combine, lambda stored: combine(stack([changes, affected(stored)])), batch)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], order: Sequence[str], batch: int | None = None) -> None:
         """A merge that keeps each key's last row by the ``order`` columns.
@@ -108,9 +116,9 @@ class Table:
         rank = f"struct({idents(order)})"
         newest = partial(latest, keys=keys, order=[rank])
 
-        def winners(touched: DataFrame) -> DataFrame:
-            compared = lookup(newest(changes), project(touched, *keys, _stored=rank), keys)
-            return compared.where(f"_stored IS NULL OR {rank} > _stored").drop("_stored")
+        def winners(stored: DataFrame) -> DataFrame:
+            ranks = project(matching(stored, changes, keys), *keys, _stored=rank)
+            return lookup(newest(changes), ranks, keys).where(f"_stored IS NULL OR {rank} > _stored").drop("_stored")
 
         self._merge(changes, keys, newest, winners, batch)
 
@@ -130,8 +138,7 @@ class Table:
             self.replace(combine(changes), batch)
         elif keys and self._worth_patching(batch):
             self._record_keys(keys)
-            touched = lookup(stored, project(changes, *keys).distinct(), keys, "left_semi")
-            self._write(patch_for(touched), batch, Holds.PATCH)
+            self._write(patch_for(stored), batch, Holds.PATCH)
         else:
             self.replace(combine(stack([changes, stored])), batch)
 

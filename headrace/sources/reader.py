@@ -1,6 +1,6 @@
 """One run's view of the landing zone."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -13,7 +13,7 @@ from headrace.sources.landing import LANDED_TABLES, LandedTable
 
 Options = Mapping[str, str | None]
 Positions = dict[str, int | None]
-"""Per landed table, the highest landing number that has been read."""
+"""Per landed ``table`` or ``table/feed``, the highest landing number that has been read."""
 
 
 @dataclass
@@ -32,7 +32,7 @@ class Reader:
     destination: Table | None = None
     scans: dict[LandedTable, DataFrame] = field(default_factory=dict)
     """Each table's files are listed once, so that all readers that share this see the same ones."""
-    _opened: set[LandedTable] = field(default_factory=set, init=False)
+    _opened: set[str] = field(default_factory=set, init=False)
 
     @property
     def is_first_run(self) -> bool:
@@ -44,23 +44,26 @@ class Reader:
 
     def whole(self, table: LandedTable, *feeds: str) -> DataFrame:
         """All rows, old and new."""
+        self._opened.update([f"{table.name}/{feed}" for feed in feeds] or [table.name])
         rows = self._scan(table)
         return table.spread(of_feeds(rows, feeds), input_bytes(rows))
 
     def is_new(self, table: LandedTable, number: str | None = None) -> str:
         """The condition that a landing number, by default the row's own, lies past the read position."""
-        position = self.positions.get(table.name)
+        position = self._position(table)
         return "TRUE" if position is None else f"{number or table.number} > {position}"
 
     def has_new_rows(self) -> bool:
-        return self.is_first_run or any(not self._unread(LANDED_TABLES[name]).isEmpty() for name in self.positions)
+        """Whether anything has landed in the feeds that earlier runs have read."""
+        unread = (self._unread(table, names) for table, names in _by_table(self.positions).items())
+        return self.is_first_run or not all(rows.isEmpty() for rows in unread)
 
     def reached(self) -> Positions:
         """The read positions to save once everything this reader handed out has been stored."""
-        positions = dict(self.positions)
-        for table in list(self._opened):
-            highest = self._unread(table).selectExpr(f"max({table.number})").first()[0]
-            positions[table.name] = positions.get(table.name) if highest is None else highest
+        positions = {}
+        for table, names in _by_table({*self.positions, *self._opened}).items():
+            highest = self._unread(table, names).selectExpr(f"max({table.number})").first()[0]
+            positions |= dict.fromkeys(names, self._position(table) if highest is None else highest)
         return positions
 
     def flag(self, option: str) -> bool:
@@ -73,16 +76,27 @@ class Reader:
         return iso_time(self.options.get(option))
 
     def _scan(self, table: LandedTable) -> DataFrame:
-        self._opened.add(table)
         if table not in self.scans:
             self.scans.setdefault(table, table.scan(self.spark, self.landing_dir))
         return self.scans[table]
 
-    def _unread(self, table: LandedTable) -> DataFrame:
-        return self._scan(table).where(self.is_new(table))
+    def _position(self, table: LandedTable) -> int | None:
+        """The feeds of one table are read from one listing of its files, so they share a position."""
+        return next((self.positions[name] for name in _by_table(self.positions).get(table, ())), None)
 
+    def _unread(self, table: LandedTable, names: Sequence[str]) -> DataFrame:
+        feeds = () if table.name in names else [name.partition("/")[2] for name in names]
+        return of_feeds(self._scan(table), feeds).where(self.is_new(table))
 
-def of_feeds(rows: DataFrame, feeds: tuple[str, ...]) -> DataFrame:
+
+def _by_table(names: Iterable[str]) -> dict[LandedTable, list[str]]:
+    grouped: dict[LandedTable, list[str]] = {}
+    for name in sorted(names):
+        grouped.setdefault(LANDED_TABLES[name.partition("/")[0]], []).append(name)
+    return grouped
+
+
+def of_feeds(rows: DataFrame, feeds: Sequence[str]) -> DataFrame:
     return rows.where(is_in("feed", feeds)) if feeds else rows
 
 

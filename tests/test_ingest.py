@@ -78,7 +78,7 @@ def test_rejects_are_set_aside_with_their_reasons_and_counted(landing, warehouse
     landing.add("api_pages", [page("helpdesk_tickets", {"tickets": tickets}, status=503)])
     progress = ingest(helpdesk.TABLES, ["tickets"], landing.path, warehouse)["tickets"]
 
-    assert (progress.accepted, progress.rejected, progress.positions) == (1, 4, {"api_pages": 3})
+    assert (progress.accepted, progress.rejected, progress.positions) == (1, 4, {"api_pages/helpdesk_tickets": 3})
     assert_same_rows(
         warehouse.rejects("tickets").read().selectExpr("* EXCEPT (decoded)", "get_json_object(decoded, '$.subject')"),
         [
@@ -90,6 +90,23 @@ def test_rejects_are_set_aside_with_their_reasons_and_counted(landing, warehouse
     )
 
 
+def test_pages_of_other_feeds_do_not_start_a_batch(landing, warehouse):
+    for feed, batch in (("code_issues", 0), ("code_issues", 0), ("hr_ratings", 1), ("code_issues", 1)):
+        landing.add("api_pages", [page(feed, {"d": [{"rating": 1}]})])
+        assert ingest(hr.TABLES, ["ratings"], landing.path, warehouse)["ratings"].batch == batch
+
+
+def test_a_patch_to_a_long_history_holds_only_its_tail(spark, landing, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), rewrite_below_bytes=0)
+    for times in ([f"{day:02} 10:00" for day in range(1, 21)], ["19 12:00"]):
+        landing.add("crm_changes", [change("a", time, {"at": time}) for time in times])
+        ingest(crm.TABLES, [TableConfig("deals", scd_type="scd_type_2")], landing.path, warehouse)
+    assert spark.read.parquet((warehouse.table("deals").location / "batch_1_try_1_patch").path).count() == 3
+    versions = rows_of(warehouse.read("deals").select("valid_from", "valid_to"))
+    assert [end for _, end in versions] == [start for start, _ in versions[1:]] + [None]
+    assert len(versions) == 21
+
+
 @pytest.mark.parametrize("micro_batches", [None, 1])
 def test_a_delete_is_remembered_when_an_older_upsert_comes_later(landing, warehouse, micro_batches):
     for row, live in (
