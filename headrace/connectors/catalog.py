@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL
 from headrace.connectors.decoders import from_payloads
+from headrace.functions.grid import Grid
 from headrace.functions.sql import all_of, extend, literal, project
 from headrace.operators.changes import earliest, latest
 from headrace.operators.reshape import explode_children, shape
-from headrace.operators.timeseries import Grid
 from headrace.plans.spec import Mode, SourceTable
 from headrace.sources.landing import CATALOG_PACKAGES
 from headrace.sources.reader import Options, Reader, comma_list, iso_time

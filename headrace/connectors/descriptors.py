@@ -12,7 +12,7 @@ from headrace.functions.sql import aggregate, case, extend, is_in, literal, proj
 from headrace.operators.changes import latest
 from headrace.operators.joins import matching
 from headrace.plans.spec import Mode, SourceTable
-from headrace.sinks.scratch import cached
+from headrace.storage.scratch import cached
 
 MAX_DESCRIBED_FIELDS = 100_000
 

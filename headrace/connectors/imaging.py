@@ -15,10 +15,10 @@ from headrace.operators.joins import enrich, lookup, matching
 from headrace.operators.reshape import shape
 from headrace.plans.spec import Batch, SourceTable
 from headrace.sinks.blobs import path_segment, write_files
-from headrace.sinks.scratch import materialize
 from headrace.sources.landing import API_RECORDS, EXPORT_FILES
 from headrace.sources.reader import Reader
 from headrace.sources.records import payload_records, readable, reject_unless
+from headrace.storage.scratch import materialize
 
 
 def tag_values(dataset: Json, tag: str) -> Json:

@@ -12,12 +12,12 @@ from headrace.functions.sql import aggregate, extend, is_in, literal, project, s
 from headrace.functions.times import compact_date
 from headrace.functions.variant import RECORD
 from headrace.operators.reshape import shape
+from headrace.plans.restating import restating
 from headrace.plans.spec import Mode, SourceTable
 from headrace.reports.web import EVENT_DIMENSIONS, PRESETS
 from headrace.sources.landing import API_PAGES, WEB_EVENTS
 from headrace.sources.reader import Reader
 from headrace.sources.records import child_records, page_bodies
-from headrace.streaming.aggregates import restating
 
 # Header types of metrics that hold whole numbers.
 WHOLE_METRIC_TYPES = ("TYPE_INTEGER", "TYPE_MILLISECONDS")

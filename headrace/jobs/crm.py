@@ -8,11 +8,11 @@ from pyspark.sql.types import StructType
 from headrace.columns import ARRIVAL, DELETED, SEQUENCE
 from headrace.connectors import crm, descriptors
 from headrace.functions.casts import typed_fields
+from headrace.functions.grid import Grid
 from headrace.functions.sql import aggregate, case, extend, literal, over, project, stack, struct_of
 from headrace.functions.times import utc_date
 from headrace.jobs.common import MID_PERIOD, PERIOD_END, PERIOD_START, load
 from headrace.operators.changes import current_state, latest
-from headrace.operators.timeseries import Grid
 from headrace.sources.landing import CRM_CHANGES, FIELD_DESCRIPTORS
 from headrace.sources.reader import Reader
 from headrace.sources.records import with_object

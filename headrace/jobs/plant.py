@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from headrace.connectors import historian
 from headrace.connectors.historian import assets
 from headrace.connectors.historian.series import SERIES, samples
+from headrace.functions.grid import Grid
 from headrace.functions.sql import aggregate, extend, project
 from headrace.jobs.common import MICRO_BATCHES, PERIOD_END, load
 from headrace.operators import intervals, timeseries
 from headrace.operators.joins import lookup
 from headrace.operators.ranking import number_rows
-from headrace.operators.timeseries import Grid
 from headrace.plans.spec import TableConfig
 from headrace.sources.landing import PLANT_OBJECTS, SENSOR_READINGS
 

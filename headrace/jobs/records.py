@@ -11,12 +11,12 @@ from headrace.functions.variant import RECORD, SPELLED_RECORD, Json
 from headrace.jobs.common import joined, load
 from headrace.operators import quality
 from headrace.operators.reshape import conform
-from headrace.sinks.scratch import cached
 from headrace.sinks.tables import visible
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import API_RECORDS, FIELD_DESCRIPTORS
 from headrace.sources.reader import Reader
 from headrace.sources.records import payload_records, readable
+from headrace.storage.scratch import cached
 
 
 def shop_orders_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

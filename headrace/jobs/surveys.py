@@ -9,10 +9,10 @@ from headrace.functions.variant import SPELLED_RECORD
 from headrace.jobs.common import load
 from headrace.operators.reshape import deepest_nesting, explode_leaves
 from headrace.reports.surveys import rollup
-from headrace.sinks.scratch import materialize
 from headrace.sources.landing import API_PAGES
 from headrace.sources.reader import Reader
 from headrace.sources.records import page_records, readable
+from headrace.storage.scratch import materialize
 
 
 def survey_exports_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from headrace.functions.sql import extend, ident, project, stack
 from headrace.operators.joins import lookup
-from headrace.sinks.scratch import materialize, observed
+from headrace.storage.scratch import materialize, observed
 
 
 def trace_lineage(nodes: DataFrame, id_column: str, parent_column: str, step: str | None = None) -> DataFrame:

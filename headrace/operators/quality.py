@@ -9,7 +9,7 @@ from headrace.functions.sql import aggregate, case, extend, ident, literal, matc
 from headrace.functions.variant import RECORD, Json, skeleton
 from headrace.operators.joins import flag_matches
 from headrace.operators.reshape import deepest_nesting, explode_leaves
-from headrace.sinks.scratch import materialize
+from headrace.storage.scratch import materialize
 
 
 def validate(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from headrace.functions.sql import UP_TO_HERE, aggregate, extend, ident, over, project
 from headrace.operators.joins import lookup
-from headrace.sinks.scratch import materialize
+from headrace.storage.scratch import materialize
 
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 

@@ -11,7 +11,7 @@ from headrace.functions.casts import ISO, Dialect, Schema, typed_fields
 from headrace.functions.names import snake_case
 from headrace.functions.sql import aggregate, case, extend, ident, is_in, literal, project
 from headrace.functions.variant import RECORD, Json, nesting_depth
-from headrace.sinks.scratch import materialize
+from headrace.storage.scratch import materialize
 
 _LEVELS_PER_STAGE = 8
 

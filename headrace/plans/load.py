@@ -28,11 +28,11 @@ from headrace.operators.snapshots import snapshot_history
 from headrace.plans.progress import Progress
 from headrace.plans.spec import Batch, Mode, TablePlan
 from headrace.session import run_together
-from headrace.sinks.scratch import cached, observed
 from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import LandedTable
 from headrace.sources.reader import Positions, Reader
+from headrace.storage.scratch import cached, observed
 from headrace.streaming.landed import LandedStreams, StreamReader, drain
 
 logger = logging.getLogger(__name__)
@@ -190,6 +190,8 @@ class TableLoad:
         return [(table(one), rows.where(f"{ident(self._table.split_by)} = {literal(one)}")) for one in members]
 
     def _write(self, destination: Table, rows: DataFrame, number: int) -> None:
+        if DELETED in rows.columns and not self._plan.merges:
+            rows = rows.where(f"NOT {DELETED}")
         if self._plan.keeps_history:
             self._write_history(destination, rows, number)
         elif self._plan.merges:

@@ -5,8 +5,8 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass, field
 
-from headrace.sinks.folders import Location
 from headrace.sources.reader import Options, Positions
+from headrace.storage.folders import Location
 
 
 @dataclass(frozen=True)

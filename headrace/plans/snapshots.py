@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from headrace.columns import CHANGE_TYPE, HIDDEN
 from headrace.functions.sql import aggregate, all_of, extend, ident, idents, project, stack
 from headrace.operators.snapshots import compare_snapshots, snapshot_history
-from headrace.sinks.scratch import cached
 from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
+from headrace.storage.scratch import cached
 
 logger = logging.getLogger(__name__)
 
@@ -37,7 +37,8 @@ class SnapshotSeries:
 def load_current(series: SnapshotSeries, warehouse: Warehouse, name: str) -> DataFrame:
     """Bring a table in step with each pending snapshot in turn.
 
-    Returns what every snapshot so far did to every key, as its number and a ``change_type``.
+    Returns what each snapshot did to each key, as its number and a ``change_type``, as far back as the table's
+    superseded folders have been kept.
     """
     table = warehouse.table(name)
 

@@ -9,9 +9,9 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL, DELETED
-from headrace.sinks.folders import Location
 from headrace.sinks.tables import Table
 from headrace.sources.reader import Options, Reader
+from headrace.storage.folders import Location
 
 
 class _Choice(StrEnum):
@@ -163,11 +163,12 @@ class TablePlan:
 
     @property
     def required(self) -> Sequence[str]:
-        if self.table.required is not None:
-            return self.table.required
-        if self.merges:
-            return (*self.table.keys, self.table.cursor)
-        return self.table.keys if self.table.mode == Mode.SNAPSHOT else ()
+        """The columns without which a decoded row is rejected."""
+        table = self.table
+        keys = () if table.mode == Mode.APPEND else table.keys
+        if table.required is None:
+            return (*keys, table.cursor) if self.merges else keys
+        return table.required if table.prepare else (*table.required, *keys)
 
     def _check(self) -> None:
         if self.keeps_history and self.table.mode == Mode.APPEND:

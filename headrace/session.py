@@ -16,6 +16,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Of a JSON key written twice the last stands; otherwise the whole record counts as malformed.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Every batch of every stream runs the same generated code, which these two let Spark compile only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1 +1 @@
-"""Destination tables and scratch space, as Parquet folders on any Hadoop-compatible file system."""
+"""Where loads put their results: Parquet tables, and files that belong to their rows."""

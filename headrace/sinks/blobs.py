@@ -10,7 +10,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 
 from headrace.session import ship_with_tasks
-from headrace.sinks.folders import Location
+from headrace.storage.folders import Location
 
 ship_with_tasks(__name__)
 

@@ -21,7 +21,7 @@ from headrace.columns import BOOKKEEPING, HIDDEN
 from headrace.functions.sql import aggregate, extend, idents, project, stack
 from headrace.operators.changes import latest
 from headrace.operators.joins import lookup, matching
-from headrace.sinks.folders import Location
+from headrace.storage.folders import Location
 
 REWRITE_BELOW_BYTES = 256 << 20
 MAX_PATCHES = 32

@@ -5,9 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import stack
-from headrace.sinks.folders import Location
-from headrace.sinks.scratch import fresh_folder
 from headrace.sinks.tables import REWRITE_BELOW_BYTES, Table
+from headrace.storage.folders import Location
+from headrace.storage.scratch import fresh_folder
 
 
 class Warehouse:

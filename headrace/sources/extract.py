@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from headrace.functions.grid import Grid
 from headrace.functions.sql import extend, ident, project
 from headrace.functions.times import micros
 from headrace.operators.incremental import with_saved_cursor
 from headrace.operators.ranking import number_rows
-from headrace.operators.timeseries import Grid
 from headrace.sources.landing import API_PAGES
 from headrace.sources.paging import PAGE_SCHEMA, Fetch, Paging, Retries, fetch_batches
 

@@ -8,8 +8,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.sinks.folders import Location
-from headrace.sinks.scratch import input_bytes
+from headrace.storage.folders import Location
+from headrace.storage.scratch import input_bytes
 
 _SMALLEST_SHARE_BYTES = 128 << 10
 _FULL_SPLIT_BYTES = 128 << 20

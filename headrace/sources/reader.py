@@ -7,9 +7,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import as_utc, is_in
-from headrace.sinks.scratch import input_bytes
 from headrace.sinks.tables import Table
 from headrace.sources.landing import LANDED_TABLES, LandedTable
+from headrace.storage.scratch import input_bytes
 
 Options = Mapping[str, str | None]
 Positions = dict[str, int | None]

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from headrace.functions.sql import ident
-from headrace.sinks.folders import Location
+from headrace.storage.folders import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

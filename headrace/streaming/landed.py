@@ -9,9 +9,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from headrace.sinks.folders import Location
 from headrace.sources.landing import LandedTable
 from headrace.sources.reader import Positions, Reader, of_feeds
+from headrace.storage.folders import Location
 
 MAX_BATCH_BYTES = 1 << 40
 _SMALLEST_PIECE_ROWS = 10_000

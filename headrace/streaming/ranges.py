@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import extend
 from headrace.functions.times import micros
-from headrace.sinks.folders import Location
 from headrace.sources.landing import LANDED_TABLES
+from headrace.storage.folders import Location
 from headrace.streaming.datasource import FetchRangeSource
 
 

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 
 from headrace import ingest
 from headrace.connectors import helpdesk
-from headrace.operators.timeseries import Grid
+from headrace.functions.grid import Grid
 from headrace.sources.extract import fetch_pages, land_pages, since_cursors, time_slices
 from headrace.sources.paging import AdvancingTimes, NextLinks, Offsets, PageNumbers, Response, Retries, Tokens, follow
 from tests.compare import assert_same_rows, rows_of

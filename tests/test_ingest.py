@@ -146,6 +146,13 @@ def test_a_scope_that_is_added_later_starts_from_its_own_position(landing, wareh
     assert (progress.accepted, progress.rejected) == (6, 3)
 
 
+def test_a_forced_append_takes_only_the_rows_of_its_own_table(landing, warehouse):
+    post = {"team_id": "t", "channel_id": "c", "message_id": "m"}
+    landing.add("chat_messages", [post, post, {**post, "parent_message_id": "p"}, {**post, "removed": True}])
+    ingest(chat.TABLES, [TableConfig("messages", scd_type="append_only")], landing.path, warehouse)
+    assert warehouse.read("messages").count() == 2
+
+
 def test_a_snapshot_table_can_keep_history_from_run_to_run(landing, warehouse):
     for number, names in enumerate([{"a": "Ann", "b": "Bo"}, {"a": "Ann"}, {"a": "Anna", "b": "Bo"}]):
         rows = [{"entity": "members", "entity_id": key, "display_name": name} for key, name in names.items()]

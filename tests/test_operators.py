@@ -7,11 +7,12 @@ from datetime import timedelta
 
 import pytest
 
+from headrace.functions.grid import Grid
 from headrace.operators.hierarchy import trace_lineage
 from headrace.operators.incremental import bounded_batch
 from headrace.operators.intervals import summarize_during
 from headrace.operators.ranking import describe, number_rows, top_k
-from headrace.operators.timeseries import Grid, interpolate, time_weighted
+from headrace.operators.timeseries import interpolate, time_weighted
 from tests.compare import assert_same_rows
 from tests.landing import utc
 

@@ -6,7 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from headrace import Warehouse
-from headrace.sinks.scratch import fresh_folder
+from headrace.storage.scratch import fresh_folder
 from tests.compare import assert_same_rows
 
 
