@@ -6,12 +6,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.connectors import chat, crm
-from headrace.functions.sql import aggregate, case, literal, over, project
+from headrace.functions.sql import aggregate, case, literal, over, project, stack
 from headrace.jobs.common import MID_PERIOD, PERIOD_END, PERIOD_START
 from headrace.operators import incremental
 from headrace.operators.joins import flag_matches, lookup
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import CHAT_MESSAGES, CRM_CHANGES, DIRECTORY_SNAPSHOTS, SENSOR_READINGS
+from headrace.storage.scratch import materialize
 
 STARTING_CURSORS = dict.fromkeys(("contacts", "deals"), datetime(2025, 3, 10, tzinfo=UTC))
 
@@ -67,25 +68,28 @@ def lookback_refresh(
     first_run: datetime = MID_PERIOD,
     lookback: timedelta = timedelta(hours=6),
 ) -> DataFrame:
-    """Load the CRM as it had landed at ``first_run``, then refresh it from ``lookback`` behind its cursors.
+    """Refresh the CRM objects from ``lookback`` behind each table's cursor, and tell the ``action`` on each.
 
-    ``action`` tells what the refresh did to each object. Late rows older than the overlap are missed, which
-    is the price of not reading everything again.
+    An empty warehouse is first loaded with what had landed at ``first_run``. Late rows older than the overlap
+    are missed, which is the price of not reading everything again.
     """
     name = "crm_refreshed"
     warehouse = Warehouse(spark, warehouse_dir)
     table, cursors = warehouse.table(name), warehouse.cursors(name)
     changes = _upserts(spark, landing_dir).where("record_id IS NOT NULL AND updated_at IS NOT NULL")
     columns = (*crm.KEYS, "change_no", "updated_at", "properties")
-    order = ("updated_at", "change_no")
+
+    def store(rows: DataFrame, run_time: datetime, batch: int) -> None:
+        table.upsert(rows.select(*columns), crm.KEYS, ("updated_at", "change_no"), batch)
+        cursors.replace(incremental.advance_cursors(cursors.stored(), rows, _TABLE, "updated_at", run_time), batch)
+
     if cursors.last_batch() is None:
-        loaded = changes.where(f"fetched_at <= {literal(first_run)}").select(*columns)
-        table.upsert(loaded, crm.KEYS, order, batch=0)
-        cursors.replace(incremental.advance_cursors(None, table.read(), _TABLE, "updated_at", cap=first_run))
-    overlap = incremental.lookback_slice(changes.select(*columns), cursors.read(), _TABLE, "updated_at", lookback)
-    table.upsert(overlap, crm.KEYS, order, batch=1)
+        store(changes.where(f"fetched_at <= {literal(first_run)}"), first_run, batch=0)
+    refresh = cursors.last_batch() + 1
+    overlap = incremental.lookback_slice(changes, cursors.read(), _TABLE, "updated_at", lookback)
+    store(overlap, datetime.now(UTC), refresh)
 
-    before = project(table.stored(before=1), *crm.KEYS, _before="change_no")
+    before = project(table.stored(before=refresh), *crm.KEYS, _before="change_no")
     action = case({"_before IS NULL": "'inserted'", "_before != change_no": "'updated'"}, otherwise="'kept'")
     return project(lookup(table.read(), before, crm.KEYS), *columns, action=action)
 
@@ -105,32 +109,47 @@ def windowed_catch_up(
 def scoped_cursors(
     spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, first_run: datetime = MID_PERIOD
 ) -> DataFrame:
-    """Move one cursor per chat channel on from where ``first_run`` left it.
+    """Move each chat channel's cursor on from where the last run, or else a run at ``first_run``, left it.
 
-    A channel that is no longer listed fails. It reads nothing and keeps its cursor; the others carry on.
+    A channel that is not listed fails. It reads nothing and keeps its place, while the others carry on.
     """
-    deliveries = CHAT_MESSAGES.read(spark, landing_dir).select("delivery_no", "fetched_at", *_CHANNEL, "modified_at")
-    was_read = f"fetched_at <= {literal(first_run)}"
-    old = aggregate(deliveries, _CHANNEL, cursor=f"max(modified_at) FILTER (WHERE {was_read})")
-    pending = deliveries.where(f"NOT {was_read}").drop("fetched_at").distinct()
-    read = incremental.lookback_slice(pending, old, _CHANNEL, "modified_at", lookback=timedelta(0))
-    listed = chat.newest_listing(DIRECTORY_SNAPSHOTS.read(spark, landing_dir)).where("entity = 'channels'")
-
-    channels = lookup(old, aggregate(read, _CHANNEL, _rows="count(*)", _newest="max(modified_at)"), _CHANNEL)
-    channels = flag_matches(channels, project(listed, channel_id="entity_id"), ["channel_id"], "_listed")
-    new_cursor = "IF(_listed, greatest(cursor, _newest), cursor)"
     table = Warehouse(spark, warehouse_dir).cursors("chat_channels")
+    deliveries = CHAT_MESSAGES.read(spark, landing_dir).select("delivery_no", "fetched_at", *_CHANNEL, "modified_at")
+    places = _channel_places(deliveries, table.stored(), first_run)
+    pending = lookup(deliveries, places.drop("cursor"), _CHANNEL).where("fetched_at > fetched_through").distinct()
+    read = aggregate(
+        incremental.lookback_slice(pending, places, _CHANNEL, "modified_at", lookback=timedelta(0)),
+        _CHANNEL,
+        _rows="count(*)",
+        _modified="max(modified_at)",
+        _fetched="max(fetched_at)",
+    )
+    listing = chat.newest_listing(DIRECTORY_SNAPSHOTS.read(spark, landing_dir))
+    listed = project(listing.where("entity = 'channels'"), channel_id="entity_id")
+    new_cursor = "IF(_listed, greatest(cursor, _modified), cursor)"
     table.replace(
         project(
-            channels,
+            flag_matches(lookup(places, read, _CHANNEL), listed, ["channel_id"], "_listed"),
             *_CHANNEL,
             old_cursor="cursor",
             new_cursor=new_cursor,
             row_count="IF(_listed, coalesce(_rows, 0), 0)",
             status=case({"NOT _listed": "'failed'", f"{new_cursor} <=> cursor": "'idle'"}, otherwise="'advanced'"),
+            fetched_through="IF(_listed, greatest(fetched_through, _fetched), fetched_through)",
         )
     )
-    return table.read()
+    return table.read().drop("fetched_through")
+
+
+def _channel_places(deliveries: DataFrame, saved: DataFrame | None, first_run: datetime) -> DataFrame:
+    """Each channel's ``cursor``, and the fetch time that it has read through."""
+    start = literal(first_run)
+    places = project(
+        deliveries, *_CHANNEL, cursor=f"IF(fetched_at <= {start}, modified_at, NULL)", fetched_through=start
+    )
+    if saved is not None:
+        places = stack([places, project(saved, *_CHANNEL, "fetched_through", cursor="new_cursor")])
+    return materialize(aggregate(places, _CHANNEL, cursor="max(cursor)", fetched_through="max(fetched_through)"))
 
 
 def _upserts(spark: SparkSession, landing_dir: str) -> DataFrame:

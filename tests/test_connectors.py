@@ -168,7 +168,20 @@ def test_an_empty_read_keeps_the_cursor(spark, landing, warehouse):
 
 def test_repeating_a_refresh_changes_no_row(spark, landed, warehouse):
     first, second = (rows_of(incremental.lookback_refresh(spark, landed.path, warehouse.root.path)) for _ in range(2))
-    assert first == second
+    assert second == [(*row[:-1], "kept") for row in first]
+
+
+def test_a_failed_channel_catches_up_once_it_is_listed_again(spark, landing, warehouse):
+    changed = utc("2025-03-20")
+    landing.add("chat_messages", [{"team_id": "t", "channel_id": channel, "modified_at": changed} for channel in "ab"])
+    for number, listed, wanted in (
+        (1, "a", [("a", None, changed, 1, "advanced"), ("b", None, None, 0, "failed")]),
+        (2, "ab", [("a", changed, changed, 0, "idle"), ("b", None, changed, 1, "advanced")]),
+    ):
+        landing.add(
+            "directory_snapshots", [{"snapshot_no": number, "entity": "channels", "entity_id": c} for c in listed]
+        )
+        assert_same_rows(incremental.scoped_cursors(spark, landing.path, warehouse.root.path).drop("team_id"), wanted)
 
 
 def test_null_and_repeated_snapshot_keys_are_reported(spark, landing, warehouse):
