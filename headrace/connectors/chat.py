@@ -55,7 +55,7 @@ def live_messages(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 
 def removals(reader: Reader) -> DataFrame:
-    markers = reader.new(CHAT_MESSAGES).where("removed")
+    markers = reader.new(CHAT_MESSAGES, where="removed")
     bookkeeping = {REMOVAL: "TRUE", ARRIVAL: "array(delivery_no)"}
     return project(markers, "message_id", "team_id", "channel_id", modified_at=_CHANGED_AT, **bookkeeping)
 
@@ -66,7 +66,7 @@ def _message_changes(reader: Reader, table: str) -> DataFrame:
     content = {name: name for name in ("importance", "subject", "sender", "body")}
     content["reactions"] = json_text("reactions")
     return project(
-        reader.new(CHAT_MESSAGES).where("removed IS NOT TRUE"),
+        reader.new(CHAT_MESSAGES, where="removed IS NOT TRUE"),
         "message_id",
         "team_id",
         "channel_id",

@@ -14,7 +14,7 @@ from headrace.operators.changes import latest
 from headrace.operators.joins import flag_matches
 from headrace.operators.reshape import shape
 from headrace.plans.spec import Mode, SourceTable
-from headrace.sources.landing import CRM_CHANGES
+from headrace.sources.landing import CRM_CHANGES, spread
 from headrace.sources.reader import Reader
 from headrace.sources.records import with_object
 
@@ -32,18 +32,18 @@ DEAL_ASSOCIATIONS = {"contact_ids": "contacts", "company_ids": "companies", "tic
 
 
 def upserts(reader: Reader, object_type: str | None = None) -> DataFrame:
-    rows = _changes(reader, object_type).where("archived IS NOT TRUE")
+    rows = _changes(reader, object_type, "archived IS NOT TRUE")
     return project(rows, *KEYS, "change_no", "created_at", "updated_at", "properties", "associations", **_ARRIVAL)
 
 
 def tombstones(reader: Reader, object_type: str | None = None) -> DataFrame:
     """Archived objects, sequenced by when they were archived rather than by their last update."""
-    rows = _changes(reader, object_type).where("archived")
+    rows = _changes(reader, object_type, "archived")
     return project(rows, *KEYS, "change_no", updated_at=_DELETED_AT, **_ARRIVAL)
 
 
-def _changes(reader: Reader, object_type: str | None) -> DataFrame:
-    rows = reader.new(CRM_CHANGES)
+def _changes(reader: Reader, object_type: str | None, kind: str) -> DataFrame:
+    rows = reader.new(CRM_CHANGES, where=kind)
     return rows if object_type is None else rows.where(f"object_type = {literal(object_type)}")
 
 
@@ -64,7 +64,7 @@ def typed_table(object_type: str, properties: Schema, associations: Mapping[str,
     """The objects of one type with their properties as a typed struct, and per association a column with its ids."""
 
     def decode(reader: Reader) -> DataFrame:
-        rows = with_object(upserts(reader, object_type), "properties", PROPERTIES)
+        rows = with_object(spread(upserts(reader, object_type), "change_no"), "properties", PROPERTIES)
         return shape(
             with_object(rows, "associations", _ASSOCIATIONS),
             *KEYS,
@@ -81,7 +81,7 @@ def typed_table(object_type: str, properties: Schema, associations: Mapping[str,
 def association_ids(links: Json) -> str:
     """The ids in ``{results: [{id}]}`` or in a plain list of ids or objects; null for an entry without one."""
     return first_of(
-        links["results"].map_entries(lambda link: link["id"].text),
+        links["results"].texts_of("id"),
         links.map_entries(lambda link: f"IF({link.is_object}, {link['id'].text}, {link.text})"),
         "array()",
     )

@@ -39,22 +39,18 @@ def decode_report_pages(pages: DataFrame, dimensions: Sequence[str]) -> DataFram
     Each named dimension becomes a column. ``metrics`` maps every metric of the page to its value as a
     ``whole`` or a ``number``; a metric whose header promises whole numbers has no other value.
     """
-
-    def texts(key: str, member: str) -> str:
-        return RECORD[key].map_entries(lambda entry: entry[member].text)
-
     bodies = shape(
         page_bodies(pages),
         "record",
         property_id="scope_id",
-        _dimensions=texts("dimensionHeaders", "name"),
-        _metrics=texts("metricHeaders", "name"),
-        _types=texts("metricHeaders", "type"),
+        _dimensions=RECORD["dimensionHeaders"].texts_of("name"),
+        _metrics=RECORD["metricHeaders"].texts_of("name"),
+        _types=RECORD["metricHeaders"].texts_of("type"),
     )
     rows = extend(
         child_records(bodies, RECORD["rows"], "position"),
-        _labels=texts("dimensionValues", "value"),
-        _figures=texts("metricValues", "value"),
+        _labels=RECORD["dimensionValues"].texts_of("value"),
+        _figures=RECORD["metricValues"].texts_of("value"),
     )
     columns = {name: _dimension(name) for name in dimensions}
     figure = "get(_figures, at)"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from headrace.functions.sql import literal
+from headrace.functions.sql import ident, literal
 
 # The first alternative is a shortcut for strings without escaped quotes, which Java scans much faster.
 _STRING = r'(?>"(?>[^"]*)(?<!\\)"|"(?:[^"\\]++|\\.)*+")'
@@ -135,6 +135,10 @@ class Json:
     def is_number(self) -> str:
         return f"coalesce(NOT {self.is_text} AND {self.text} RLIKE '^[-0-9]', FALSE)"
 
+    def texts_of(self, key: str) -> str:
+        """The text under one key of each list entry. Spark reads these without copying the entries out."""
+        return f"{self.cast(f'array<struct<{ident(key)}:string>>')}.{ident(key)}"
+
     def map_entries(self, read: Callable[[Json], str], *, wrap_single: bool = False) -> str:
         """An array of what ``read`` makes of each list entry; ``wrap_single`` takes a lone value as a list."""
         entries = self.entries

@@ -33,21 +33,21 @@ class LandedTable:
     def read(self, spark: SparkSession, landing_dir: str) -> DataFrame:
         """The rows, ready to be decoded."""
         rows = self.scan(spark, landing_dir)
-        return self.spread(rows, input_bytes(rows))
+        return spread(rows, self.number) if self.is_unparsed else rows
 
     def scan(self, spark: SparkSession, landing_dir: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(self.location(spark, landing_dir).path)
 
-    def spread(self, rows: DataFrame, stored_bytes: int) -> DataFrame:
-        """Deal unparsed rows out to all cores if their files are too small to give each core a split.
 
-        Compressed JSON is so dense that one row group can hold minutes of parsing. Large inputs are not shuffled.
-        """
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = min(cores, stored_bytes // _SMALLEST_SHARE_BYTES)
-        if self.is_unparsed and tasks > 1 and stored_bytes < cores * _FULL_SPLIT_BYTES:
-            return rows.repartition(tasks, self.number)
-        return rows
+def spread(rows: DataFrame, by: str, stored_bytes: int | None = None) -> DataFrame:
+    """Deal rows that are about to be parsed out to all cores, if their files cannot give each core a split.
+
+    Compressed JSON is so dense that one row group can hold minutes of parsing. Large inputs are not shuffled.
+    """
+    stored_bytes = input_bytes(rows) if stored_bytes is None else stored_bytes
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, stored_bytes // _SMALLEST_SHARE_BYTES)
+    return rows.repartition(tasks, by) if tasks > 1 and stored_bytes < cores * _FULL_SPLIT_BYTES else rows
 
 
 API_PAGES = LandedTable(

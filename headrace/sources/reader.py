@@ -6,10 +6,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.functions.sql import as_utc, is_in
+from headrace.functions.sql import all_of, as_utc, is_in
 from headrace.sinks.tables import Table
-from headrace.sources.landing import LANDED_TABLES, LandedTable
-from headrace.storage.scratch import input_bytes
+from headrace.sources.landing import LANDED_TABLES, LandedTable, spread
 
 Options = Mapping[str, str | None]
 Positions = dict[str, int | None]
@@ -38,15 +37,15 @@ class Reader:
     def is_first_run(self) -> bool:
         return not self.positions
 
-    def new(self, table: LandedTable, *feeds: str) -> DataFrame:
-        """The rows that have landed since the last run, of the named feeds if any are given."""
-        return self.whole(table, *feeds).where(self.is_new(table))
+    def new(self, table: LandedTable, *feeds: str, where: str = "TRUE") -> DataFrame:
+        """The rows that have landed since the last run and meet a condition, of the named feeds if any are given."""
+        return self.whole(table, *feeds).where(all_of([self.is_new(table), where]))
 
     def whole(self, table: LandedTable, *feeds: str) -> DataFrame:
         """All rows, old and new."""
         self._opened.update([f"{table.name}/{feed}" for feed in feeds] or [table.name])
-        rows = self._scan(table)
-        return table.spread(of_feeds(rows, feeds), input_bytes(rows))
+        rows = self._scan(table).where(is_of_feeds(feeds))
+        return spread(rows, table.number) if table.is_unparsed else rows
 
     def is_new(self, table: LandedTable, number: str | None = None) -> str:
         """The condition that a landing number, by default the row's own, lies past the read position."""
@@ -86,7 +85,7 @@ class Reader:
 
     def _unread(self, table: LandedTable, names: Sequence[str]) -> DataFrame:
         feeds = () if table.name in names else [name.partition("/")[2] for name in names]
-        return of_feeds(self._scan(table), feeds).where(self.is_new(table))
+        return self._scan(table).where(all_of([is_of_feeds(feeds), self.is_new(table)]))
 
 
 def _by_table(names: Iterable[str]) -> dict[LandedTable, list[str]]:
@@ -96,8 +95,8 @@ def _by_table(names: Iterable[str]) -> dict[LandedTable, list[str]]:
     return grouped
 
 
-def of_feeds(rows: DataFrame, feeds: Sequence[str]) -> DataFrame:
-    return rows.where(is_in("feed", feeds)) if feeds else rows
+def is_of_feeds(feeds: Sequence[str]) -> str:
+    return is_in("feed", feeds) if feeds else "TRUE"
 
 
 def comma_list(text: str | None) -> list[str]:

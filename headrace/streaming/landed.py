@@ -1,5 +1,6 @@
 """Landed tables as file streams."""
 
+import hashlib
 import math
 import uuid
 from collections.abc import Callable
@@ -9,8 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from headrace.sources.landing import LandedTable
-from headrace.sources.reader import Positions, Reader, of_feeds
+from headrace.functions.sql import all_of
+from headrace.sources.landing import LandedTable, spread
+from headrace.sources.reader import Positions, Reader, is_of_feeds
 from headrace.storage.folders import Location
 
 MAX_BATCH_BYTES = 1 << 40
@@ -24,10 +26,10 @@ class _Files(NamedTuple):
 
 
 class LandedStreams:
-    """Opens streams that deliver a landed table in about ``batches`` micro-batches, each of bounded size.
+    """Opens streams that deliver landed rows in about ``batches`` micro-batches, each of bounded size.
 
-    A folder of files is streamed where it lies. A table that is one bulk file is first cut into pieces in
-    ``inbox``, since a file stream neither reads less than a file at a time nor notices that one has grown.
+    A folder of files is streamed where it lies. From a table that is one bulk file, the wanted rows are first cut
+    into pieces in ``inbox``: a file stream neither reads less than a file at a time nor notices that one has grown.
     """
 
     def __init__(self, landing_dir: str, inbox: Location, batches: int):
@@ -38,37 +40,36 @@ class LandedStreams:
         self._landing_dir = landing_dir
         self._inbox = inbox
         self._batches = batches
-        self._sources: dict[LandedTable, _Files] = {}
+        self._located: dict[tuple[LandedTable, str], _Files] = {}
         self._lock = Lock()
 
-    def open(self, table: LandedTable) -> DataFrame:
+    def open(self, table: LandedTable, condition: str) -> DataFrame:
         """A new stream, with a position of its own in the checkpoint of the query that uses it."""
         with self._lock:
-            if table not in self._sources:
-                self._sources[table] = self._locate(table)
-        path, size, batch_limit = self._sources[table]
-        stream = self._spark.readStream.schema(table.schema).options(**batch_limit).parquet(path)
-        return table.spread(stream, size // self._batches)
+            if (table, condition) not in self._located:
+                self._located[table, condition] = self._locate(table, condition)
+        path, size, batch_limit = self._located[table, condition]
+        stream = self._spark.readStream.schema(table.schema).options(**batch_limit).parquet(path).where(condition)
+        return spread(stream, table.number, size // self._batches) if table.is_unparsed else stream
 
-    def _locate(self, table: LandedTable) -> _Files:
+    def _locate(self, table: LandedTable, condition: str) -> _Files:
         landed = table.location(self._spark, self._landing_dir)
         size = landed.size()
         if not landed.is_file():
-            batch_bytes = min(size // self._batches + 1, MAX_BATCH_BYTES)
-            return _Files(landed.path, size, {"maxBytesPerTrigger": batch_bytes})
-        pieces = self._inbox / table.name
-        batch_files = math.ceil(self._cut_new_rows(table, pieces) / self._batches) or self._cores
+            return _Files(landed.path, size, {"maxBytesPerTrigger": min(size // self._batches + 1, MAX_BATCH_BYTES)})
+        pieces = self._inbox / f"{table.name}-{hashlib.sha256(condition.encode()).hexdigest()[:16]}"
+        new_files = self._cut(table.scan(self._spark, self._landing_dir).where(condition), table.number, pieces)
+        batch_files = math.ceil(new_files / self._batches) or self._cores
         return _Files((pieces / "*").path, size, {"maxFilesPerTrigger": batch_files})
 
-    def _cut_new_rows(self, table: LandedTable, pieces: Location) -> int:
+    def _cut(self, rows: DataFrame, number: str, pieces: Location) -> int:
         """Add a folder, named for its highest landing number, with the rows that no earlier folder has.
 
         Returns the number of files in it. A large batch gets a file for each core.
         """
-        rows = table.scan(self._spark, self._landing_dir)
         if cut_through := [int(name) for name in pieces.names()]:
-            rows = rows.where(f"{table.number} > {max(cut_through)}")
-        count, highest = rows.selectExpr("count(*)", f"max({table.number})").first()
+            rows = rows.where(f"{number} > {max(cut_through)}")
+        count, highest = rows.selectExpr("count(*)", f"max({number})").first()
         if not count:
             return 0
         files = self._batches * min(self._cores, math.ceil(count / self._batches / _SMALLEST_PIECE_ROWS))
@@ -84,8 +85,8 @@ class StreamReader(Reader):
 
     streams: LandedStreams
 
-    def new(self, table: LandedTable, *feeds: str) -> DataFrame:
-        return of_feeds(self.streams.open(table), feeds)
+    def new(self, table: LandedTable, *feeds: str, where: str = "TRUE") -> DataFrame:
+        return self.streams.open(table, all_of([is_of_feeds(feeds), where]))
 
     def reached(self) -> Positions:
         return {}

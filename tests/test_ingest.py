@@ -8,6 +8,7 @@ import pytest
 from headrace import Mode, TableConfig, Warehouse, ingest
 from headrace.__main__ import main
 from headrace.connectors import chat, crm, experience, helpdesk, historian, hr, mail
+from headrace.connectors.registry import SOURCES
 from headrace.jobs import loading_sql, plant_sql
 from headrace.plans.spec import TablePlan
 from tests import expected
@@ -187,6 +188,16 @@ def test_mail_can_be_streamed_too(landed, warehouse):
     assert_same_rows(warehouse.read("threads"), expected.collaboration.mail_threads(landed))
 
 
+@pytest.mark.parametrize(
+    ("source", "table"),
+    [("crm", "typed_deals"), ("experience", "survey_responses"), ("attribution", "reports"), ("catalog", "resources")],
+)
+def test_a_stream_gives_the_same_table_as_one_batch(landed, warehouse, source, table):
+    ingest(SOURCES[source], [TableConfig(table, "at_once")], landed.path, warehouse)
+    ingest(SOURCES[source], [TableConfig(table, "streamed")], landed.path, warehouse, micro_batches=2)
+    assert rows_of(warehouse.read("streamed")) == rows_of(warehouse.read("at_once"))
+
+
 def test_a_stream_with_nothing_landed_leaves_an_empty_table(landing, warehouse):
     for rows in ([], [change("a", "01 10:00")]):
         landing.add("crm_changes", rows)
