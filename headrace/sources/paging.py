@@ -6,7 +6,7 @@ Transport and credentials are the caller's: it passes a ``fetch`` function from
 import json
 import re
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from itertools import islice
@@ -150,12 +150,18 @@ _PAGES_PER_BATCH = 32
 
 def fetch_batches(
     fetch: Fetch, paging: Mapping[str, Paging], retries: Retries, work: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """:func:`page_batches` for work that comes in Arrow batches."""
+    return page_batches(fetch, paging, retries, (row for batch in work for row in batch.to_pylist()))
+
+
+def page_batches(
+    fetch: Fetch, paging: Mapping[str, Paging], retries: Retries, work: Iterable[Mapping[str, Any]]
 ) -> Iterator[pa.RecordBatch]:
     """Every response for every row of work, failed attempts included. Only a few pages are held at a time."""
     pages = (
         dict(zip(PAGE_SCHEMA.names, (datetime.now(UTC), row["feed"], row.get("scope_id"), page.status, page.body)))
-        for batch in work
-        for row in batch.to_pylist()
+        for row in work
         for page in follow(fetch, paging[row["feed"]], retries, row)
     )
     while some := list(islice(pages, _PAGES_PER_BATCH)):

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from headrace import ingest
 from headrace.connectors import helpdesk
 from headrace.functions.grid import Grid
+from headrace.sources.api import api_source
 from headrace.sources.extract import fetch_pages, land_pages, since_cursors, time_slices
 from headrace.sources.paging import AdvancingTimes, NextLinks, Offsets, PageNumbers, Response, Retries, Tokens, follow
 from tests.compare import assert_same_rows, rows_of
@@ -99,3 +100,27 @@ def test_extract_land_and_load_then_continue_from_the_saved_cursor(spark, landin
     resumed = since_cursors(work, warehouse.cursors("tickets").read(), [], lookback=timedelta(minutes=5))
     assert run(resumed, tickets).accepted == 3 + 3
     assert rows_of(warehouse.read("tickets").select("id", "updated_at")) == sorted(tickets.items())
+
+
+def test_an_api_as_a_batch_and_a_streaming_source(spark, tmp_path):
+    def fetch(request):
+        covered = "{slice_start:%d %H}-{slice_end:%d %H}".format(**request.work)
+        return Response(200, json.dumps({"covered": covered}))
+
+    def covered(pages):
+        return rows_of(pages.selectExpr("scope_id || ' ' || get_json_object(body, '$.covered')"))
+
+    spark.dataSource.register(api_source("made_up_api", fetch, {"f": Tokens("next")}))
+    options = {"format": "made_up_api", "feed": "f", "start": "2025-03-01"}
+    batch = spark.read.load(**options, end="2025-03-02 06:00", scope_ids="a, b")
+    assert covered(batch) == [("a 01 00-02 00",), ("a 02 00-02 06",), ("b 01 00-02 00",), ("b 02 00-02 06",)]
+
+    for end in ("2025-03-01 10:00", "2025-03-01 12:00"):
+        writer = spark.readStream.load(**options, end=end, scope_ids="a").writeStream
+        query = writer.start(str(tmp_path / "pages"), checkpointLocation=str(tmp_path / "checkpoint"))
+        query.processAllAvailable()
+        query.stop()
+    assert covered(spark.read.parquet(str(tmp_path / "pages"))) == [("a 01 00-01 10",), ("a 01 10-01 12",)]
+
+    with pytest.raises(Exception, match="must be one of"):
+        spark.read.load(format="made_up_api", feed="other")
