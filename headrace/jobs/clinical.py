@@ -41,6 +41,7 @@ def clinical_resources_ingest(
 ) -> DataFrame:
     """Stream resources of any type, or of the listed ones, into a table per type that keeps each one whole."""
     config = TableConfig("resources", options={"resource_types": ",".join(resource_types)})
+    # Every batch merges into each type's table, so this stream takes fewer and larger batches than the others.
     [resources] = load(spark, landing_dir, warehouse_dir, clinical.TABLES, config, micro_batches=2)
     return resources
 

@@ -12,21 +12,31 @@ from headrace.streaming.landed import LandedStreams
 
 Configs = Iterable[TableConfig | Mapping[str, object] | str]
 
+MAX_BATCH_BYTES = 1 << 40
+
 
 def ingest(
-    source: Source, tables: Configs, landing_dir: str, warehouse: Warehouse, *, micro_batches: int | None = None
+    source: Source,
+    tables: Configs,
+    landing_dir: str,
+    warehouse: Warehouse,
+    *,
+    micro_batches: int | None = None,
+    max_batch_bytes: int = MAX_BATCH_BYTES,
 ) -> dict[str, Progress]:
     """Bring one destination per configured table up to date with what has landed.
 
     The whole configuration is checked before anything is written, and the tables then load side by side.
-    With ``micro_batches``, change feeds and appends run as Structured Streaming queries that take their
-    input in about that many batches. Without it, each takes all rows past its saved position in one batch.
-    Calling it again with the same warehouse continues where it ended or was stopped.
+    Change feeds and appends take the rows past their saved position, in batches of about ``max_batch_bytes`` of
+    landed data at most. With ``micro_batches`` they run as Structured Streaming queries instead, and cut even a
+    small backlog into about that many batches. Calling it again continues where it ended or was stopped.
     """
     plans = [TablePlan.resolve(source, TableConfig.of(entry)) for entry in tables]
     if repeated := [name for name, uses in Counter(plan.destination for plan in plans).items() if uses > 1]:
         raise ValueError(f"More than one table is configured for: {', '.join(repeated)}")
-    streams = None if micro_batches is None else LandedStreams(landing_dir, warehouse.root / "inbox", micro_batches)
-    run = Run(landing_dir, warehouse, streams)
+    streams = None
+    if micro_batches is not None:
+        streams = LandedStreams(landing_dir, warehouse.root / "inbox", micro_batches, max_batch_bytes)
+    run = Run(landing_dir, warehouse, streams, max_batch_bytes)
     loads = {plan.destination: TableLoad(plan, run) for plan in plans}
     return dict(zip(loads, run_together(warehouse.spark, (load.run for load in loads.values())), strict=True))

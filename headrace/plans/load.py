@@ -45,6 +45,7 @@ class Run:
     landing_dir: str
     warehouse: Warehouse
     streams: LandedStreams | None
+    max_batch_bytes: int
     scans: dict[LandedTable, DataFrame] = field(default_factory=dict)
 
 
@@ -75,7 +76,8 @@ class TableLoad:
         if self._is_stream:
             self._run_as_stream()
         else:
-            self._run_from_position()
+            while self._take_next_batch():
+                logger.info("%s has more backlog after %s", self._name, self._progress.positions)
         return self._progress
 
     def _layout(self) -> str:
@@ -92,12 +94,13 @@ class TableLoad:
             # Nothing has landed yet, but readers should find an empty table with the right columns.
             self._store_batch(reader, self._spark.createDataFrame([], stream.schema), -1)
 
-    def _run_from_position(self) -> None:
-        saved = self._progress
-        reader = self._reader(Reader, positions=saved.positions, previous_options=saved.options)
+    def _take_next_batch(self) -> bool:
+        """Load the rows past the saved position, as many as fit a batch, and tell whether more are waiting."""
+        saved, max_bytes = self._progress, self._run.max_batch_bytes
+        reader = self._reader(Reader, positions=saved.positions, previous_options=saved.options, max_bytes=max_bytes)
         reconfigured = not reader.is_first_run and saved.options != self._table.options
         if not (reconfigured or reader.has_new_rows()):
-            return
+            return False
         # Other options can bring in scopes whose earlier rows were passed over, so each starts where it stood.
         per_scope = reconfigured and self._table.cursor_scope and not self._is_snapshot
         if self._is_snapshot or per_scope:
@@ -105,6 +108,7 @@ class TableLoad:
         rows = self._decode(reader)
         number = 0 if saved.batch is None else saved.batch + 1
         self._store_batch(reader, self._unread_in_scope(rows) if per_scope else rows, number)
+        return reader.leaves_backlog
 
     def _reader(self, kind: type[Reader], **settings: object) -> Reader:
         shared = {"destination": self._warehouse.table(self._name), "scans": self._run.scans}

@@ -1,5 +1,6 @@
-"""One run's view of the landing zone."""
+"""One batch's view of the landing zone."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headrace.functions.sql import all_of, as_utc, is_in
 from headrace.sinks.tables import Table
 from headrace.sources.landing import LANDED_TABLES, LandedTable, spread
+from headrace.storage.scratch import input_bytes
 
 Options = Mapping[str, str | None]
 Positions = dict[str, int | None]
@@ -31,12 +33,19 @@ class Reader:
     destination: Table | None = None
     scans: dict[LandedTable, DataFrame] = field(default_factory=dict)
     """Each table's files are listed once, so that all readers that share this see the same ones."""
+    max_bytes: int | None = None
+    """About how much of each table's backlog to take. The rest is left for the next reader."""
     _opened: set[str] = field(default_factory=set, init=False)
+    _ceilings: dict[LandedTable, int | None] = field(default_factory=dict, init=False)
 
     @property
     def is_first_run(self) -> bool:
         return not self.positions
 
+    @property
+    def leaves_backlog(self) -> bool:
+        return any(ceiling is not None for ceiling in self._ceilings.values())
+
     def new(self, table: LandedTable, *feeds: str, where: str = "TRUE") -> DataFrame:
         """The rows that have landed since the last run and meet a condition, of the named feeds if any are given."""
         return self.whole(table, *feeds).where(all_of([self.is_new(table), where]))
@@ -45,6 +54,8 @@ class Reader:
         """All rows, old and new."""
         self._opened.update([f"{table.name}/{feed}" for feed in feeds] or [table.name])
         rows = self._scan(table).where(is_of_feeds(feeds))
+        if (ceiling := self._ceiling(table)) is not None:
+            rows = rows.where(f"{table.number} <= {ceiling}")
         return spread(rows, table.number) if table.is_unparsed else rows
 
     def is_new(self, table: LandedTable, number: str | None = None) -> str:
@@ -61,7 +72,9 @@ class Reader:
         """The read positions to save once everything this reader handed out has been stored."""
         positions = {}
         for table, names in _by_table({*self.positions, *self._opened}).items():
-            highest = self._unread(table, names).selectExpr(f"max({table.number})").first()[0]
+            highest = self._ceiling(table)
+            if highest is None:
+                highest = self._unread(table, names).selectExpr(f"max({table.number})").first()[0]
             positions |= dict.fromkeys(names, self._position(table) if highest is None else highest)
         return positions
 
@@ -83,6 +96,22 @@ class Reader:
         """The feeds of one table are read from one listing of its files, so they share a position."""
         return next((self.positions[name] for name in _by_table(self.positions).get(table, ())), None)
 
+    def _ceiling(self, table: LandedTable) -> int | None:
+        """The last landing number to take, if the backlog is too large to take whole."""
+        if table not in self._ceilings:
+            self._ceilings[table] = self._find_ceiling(table)
+        return self._ceilings[table]
+
+    def _find_ceiling(self, table: LandedTable) -> int | None:
+        rows = self._scan(table)
+        if not self.max_bytes or (size := input_bytes(rows)) <= self.max_bytes:
+            return None
+        backlog = rows.where(self.is_new(table))
+        batches = math.ceil(size / self.max_bytes * backlog.count() / max(rows.count(), 1))
+        if batches <= 1:
+            return None
+        return backlog.selectExpr(f"percentile_approx({table.number}, 1 / {batches})").first()[0]
+
     def _unread(self, table: LandedTable, names: Sequence[str]) -> DataFrame:
         feeds = () if table.name in names else [name.partition("/")[2] for name in names]
         return self._scan(table).where(all_of([is_of_feeds(feeds), self.is_new(table)]))

@@ -15,7 +15,6 @@ from headrace.sources.landing import LandedTable, spread
 from headrace.sources.reader import Positions, Reader, is_of_feeds
 from headrace.storage.folders import Location
 
-MAX_BATCH_BYTES = 1 << 40
 _SMALLEST_PIECE_ROWS = 10_000
 
 
@@ -32,7 +31,7 @@ class LandedStreams:
     into pieces in ``inbox``: a file stream neither reads less than a file at a time nor notices that one has grown.
     """
 
-    def __init__(self, landing_dir: str, inbox: Location, batches: int):
+    def __init__(self, landing_dir: str, inbox: Location, batches: int, max_batch_bytes: int):
         if batches < 1:
             raise ValueError("A stream needs at least one batch")
         self._spark = inbox.spark
@@ -40,6 +39,7 @@ class LandedStreams:
         self._landing_dir = landing_dir
         self._inbox = inbox
         self._batches = batches
+        self._max_batch_bytes = max_batch_bytes
         self._located: dict[tuple[LandedTable, str], _Files] = {}
         self._lock = Lock()
 
@@ -56,7 +56,8 @@ class LandedStreams:
         landed = table.location(self._spark, self._landing_dir)
         size = landed.size()
         if not landed.is_file():
-            return _Files(landed.path, size, {"maxBytesPerTrigger": min(size // self._batches + 1, MAX_BATCH_BYTES)})
+            batch_bytes = min(size // self._batches + 1, self._max_batch_bytes)
+            return _Files(landed.path, size, {"maxBytesPerTrigger": batch_bytes})
         pieces = self._inbox / f"{table.name}-{hashlib.sha256(condition.encode()).hexdigest()[:16]}"
         new_files = self._cut(table.scan(self._spark, self._landing_dir).where(condition), table.number, pieces)
         batch_files = math.ceil(new_files / self._batches) or self._cores

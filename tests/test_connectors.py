@@ -1,4 +1,4 @@
-"""What connectors store and accept beyond the columns that the jobs return."""
+"""What connectors store and accept beyond the columns that the jobs return. All rows here are made up."""
 
 import json
 from datetime import date

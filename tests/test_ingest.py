@@ -183,6 +183,18 @@ def test_patching_gives_the_same_table_as_rewriting(spark, landed, tmp_path, sou
     assert_same_rows(Warehouse(spark, str(tmp_path)).read(config.destination).select(*wanted[0]), wanted)
 
 
+@pytest.mark.parametrize(
+    ("source", "table", "landed_table"),
+    [("crm", "objects", "crm_changes"), ("code", "reviews", "api_pages"), ("imaging", "series", "api_records")],
+)
+def test_a_large_backlog_is_taken_in_bounded_batches(landed, warehouse, source, table, landed_table):
+    two_fifths = (landed.folder / f"{landed_table}.parquet").stat().st_size * 2 // 5
+    ingest(SOURCES[source], [TableConfig(table, "at_once")], landed.path, warehouse)
+    [progress] = ingest(SOURCES[source], [table], landed.path, warehouse, max_batch_bytes=two_fifths).values()
+    assert progress.batch == 2
+    assert rows_of(warehouse.read(table)) == rows_of(warehouse.read("at_once"))
+
+
 def test_mail_can_be_streamed_too(landed, warehouse):
     ingest(mail.TABLES, ["threads"], landed.path, warehouse, micro_batches=3)
     assert_same_rows(warehouse.read("threads"), expected.collaboration.mail_threads(landed))
