@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from headrace.functions.sql import extend, project
+from headrace.functions.sql import extend, once, project
 from headrace.functions.times import iso_instant
 from headrace.functions.variant import RECORD, Json
 from headrace.operators.incremental import audit_cursors
@@ -26,7 +26,7 @@ def audit(bundles: DataFrame) -> DataFrame:
     """Per bundle, whether the server honoured the cursor that it was sent, and the cursor to send next."""
     # Wrapped in a struct, the null time of an undated resource still counts as an entry.
     times = _per_entry(RECORD, lambda resource: f"struct({last_updated(resource)} AS time)")
-    dated = extend(bundles, _times=f"explode(array({times}.time))").where("_times IS NOT NULL")
+    dated = extend(bundles, _times=once(f"{times}.time")).where("_times IS NOT NULL")
     counted = project(dated, "bundle_no", "resource_type", "since", "_times", resource_count="array_size(_times)")
     return audit_cursors(counted, "since", "_times").drop("_times")
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from headrace.functions import scalars, times
 from headrace.functions.names import distinct_names
-from headrace.functions.sql import ident, struct_of
+from headrace.functions.sql import ident, let, struct_of
 from headrace.functions.variant import Json
 
 Schema = T.StructType | str
@@ -118,11 +118,10 @@ def _with_typed_keys(members: str, key_type: T.DataType, dialect: Dialect) -> st
 
 def map_of(pairs: str) -> str:
     """A map from an array of ``(key, value)`` structs. Null keys are skipped; of equal keys the last stands."""
-    return f"""transform(array({pairs}), _pairs -> transform(
-        array(array_sort(transform(_pairs, (_pair, _at) -> (_pair.key AS key, _at AS at)))),
-        _sorted -> map_from_entries(transform(
-            filter(_sorted, (_one, _at) -> _one.key IS NOT NULL AND NOT _one.key <=> get(_sorted, _at + 1).key),
-            _one -> _pairs[_one.at]))))[0][0]"""
+    by_key = "array_sort(transform(_pairs, (_pair, _at) -> (_pair.key AS key, _at AS at)))"
+    is_last = "_one.key IS NOT NULL AND _one.key IS DISTINCT FROM get(_sorted, _at + 1).key"
+    standing = f"transform(filter(_sorted, (_one, _at) -> {is_last}), _one -> _pairs[_one.at])"
+    return let("_pairs", pairs, let("_sorted", by_key, f"map_from_entries({standing})"))
 
 
 def comparable(expression: str, data_type: T.DataType, depth: int = 0) -> str:

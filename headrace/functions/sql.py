@@ -72,6 +72,16 @@ def struct_of(fields: Mapping[str, str]) -> str:
     return "named_struct(" + ", ".join(f"{literal(name)}, {value}" for name, value in fields.items()) + ")"
 
 
+def let(name: str, value: str, body: str) -> str:
+    """Compute a value once and refer to it by name in the body."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def once(expression: str) -> str:
+    """For a costly column. Spark copies a plain column's expression into every filter on it, but not a generator's."""
+    return f"explode(array({expression}))"
+
+
 def matches(text: str, pattern: str) -> str:
     """Whether the whole text fits a Java regular expression."""
     return f"regexp_like({text}, {_anchored(pattern)})"

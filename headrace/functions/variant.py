@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from headrace.functions.sql import ident, literal
+from headrace.functions.sql import ident, let, literal
 
 # The first alternative is a shortcut for strings without escaped quotes, which Java scans much faster.
 _STRING = r'(?>"(?>[^"]*)(?<!\\)"|"(?:[^"\\]++|\\.)*+")'
@@ -59,8 +59,7 @@ class Json:
         wrapped = f"concat('[', {text}, ',\"end\"]')"
         parsed = f"try_parse_json({_mark(wrapped) if self.spelled else wrapped})"
         pair = self._variable()
-        whole = f"IF({pair[1].cast('string')} = 'end', {pick(pair[0])}, NULL)"
-        return f"transform(array({parsed}), {pair.root} -> {whole})[0]"
+        return let(pair.root, parsed, f"IF({pair[1].cast('string')} = 'end', {pick(pair[0])}, NULL)")
 
     def cast(self, ddl: str) -> str:
         return f"try_variant_get({self.root}, {literal(self.path)}, {literal(ddl)})"

@@ -42,9 +42,10 @@ def catalog_packages_ingest(
     """Backfill the catalogue in daily slices up to the start of the run, keeping each package's newest version."""
     config = TableConfig("packages", options={"start_timestamp": start, "end_timestamp": run_start})
     [packages] = load(spark, landing_dir, warehouse_dir, catalog.TABLES, config)
+    plain = ("package_id", "fetch_no", "metadata_modified", "slice_start", "slice_end", "name", "title", "state")
     return project(
         packages,
-        *("package_id", "fetch_no", "metadata_modified", "slice_start", "slice_end", "name", "title", "state"),
+        *plain,
         organization_name="organization.name",
         resource_count=length_of("resources"),
         tag_count=length_of("tags"),

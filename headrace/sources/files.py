@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from headrace.columns import ARRIVAL, PROBLEM
 from headrace.functions.scalars import utf8_text
-from headrace.functions.sql import extend, literal
+from headrace.functions.sql import extend, literal, once
 from headrace.functions.variant import RECORD, Json
 from headrace.sources import archives
 from headrace.sources.records import NO_RECORD, Envelope, track, with_object
@@ -38,7 +38,7 @@ def csv_rows(files: DataFrame, columns: Iterable[str]) -> DataFrame:
         name: f"nullif(get(_cells, int(array_position(_header, {literal(name)})) - 1), '')" for name in columns
     }
     bookkeeping = {ARRIVAL: "array(file_no, line_no)", PROBLEM: "IF(_line IS NULL, 'failed_download', NULL)"}
-    rows = extend(extend(rows, _cells=f"explode(array({_csv_cells('_line')}))"), **cells, **bookkeeping)
+    rows = extend(extend(rows, _cells=once(_csv_cells("_line"))), **cells, **bookkeeping)
     return rows.drop("_header", "_line", "_cells")
 
 

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL, PROBLEM
-from headrace.functions.sql import extend, first_of, literal
+from headrace.functions.sql import extend, first_of, literal, once
 from headrace.functions.variant import RECORD, Json
 from headrace.operators.reshape import explode_children
 
@@ -35,7 +35,7 @@ def page_records(pages: DataFrame, records_in: Envelope, record: Json = RECORD)
 
 def page_bodies(pages: DataFrame, record: Json = RECORD) -> DataFrame:
     """One row per page, with its whole body as the record."""
-    body = f"explode(array(IF(http_status = 200, {record.parse('body')}, NULL)))"
+    body = once(f"IF(http_status = 200, {record.parse('body')}, NULL)")
     return track(extend(pages, record=body).drop("body"), ["page_no"], _PAGE_PROBLEM)
 
 
@@ -53,8 +53,7 @@ def payload_records(rows: DataFrame, record: Json = RECORD) -> DataFrame:
 def with_object(rows: DataFrame, json_column: str, target: Json) -> DataFrame:
     """Parse a text column into the column that ``target`` is rooted at; null unless it is a JSON object."""
     parsed = target.parse(json_column, lambda value: f"IF({value.is_object}, {value.value}, NULL)")
-    # As a generator's output the text is parsed once. A plain column would be inlined into every filter.
-    return extend(rows, **{target.root: f"explode(array({parsed}))"})
+    return extend(rows, **{target.root: once(parsed)})
 
 
 def track(rows: DataFrame, place: Sequence[str], problem: str) -> DataFrame:

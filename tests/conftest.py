@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
         # An awkward zone, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = session_builder("tests").master("local[*]").config(map=settings).getOrCreate()
+    session = session_builder("tests").master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

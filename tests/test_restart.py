@@ -1,8 +1,13 @@
 """Loads that are stopped midway start again without losing or doubling rows."""
 
+from dataclasses import replace
+
 import pytest
+from pyspark import TaskContext
 
-from headrace.jobs import collaboration, loading, plant, reading
+from headrace import TableConfig, ingest
+from headrace.connectors import crm
+from headrace.jobs import collaboration, loading, loading_sql, plant, reading
 from headrace.sinks.tables import Table
 from tests.compare import assert_same_rows
 from tests.expectations import expected_rows
@@ -43,3 +48,25 @@ def test_a_stop_between_a_write_and_saving_the_position(spark, landed, tmp_path,
 
     landing.add_all(landed, start=0.75)
     assert_same_rows(job(spark, landing.path, warehouse), expected_rows(job, landed))
+
+
+def test_failed_tasks_and_a_lost_cache_change_neither_rows_nor_counts(spark, landed, warehouse):
+    def fail_at_the_end_of_each_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of an executor")
+
+    def decode(reader):
+        rows = crm.upserts(reader)
+        return rows.mapInArrow(fail_at_the_end_of_each_first_attempt, rows.schema)
+
+    def lose_the_cache(rows, _):
+        spark.catalog.clearCache()
+        return rows
+
+    source = {"objects": replace(crm.TABLES["objects"], decode=decode, prepare=lose_the_cache)}
+    [progress] = ingest(source, [TableConfig("objects", scd_type="scd_type_2")], landed.path, warehouse).values()
+    wanted = landed.sql(loading_sql.OBJECT_HISTORY)
+    assert_same_rows(warehouse.read("objects").select(*wanted[0]), wanted)
+    assert progress.accepted + progress.rejected == landed.table("crm_changes").num_rows
+    assert progress.rejected == warehouse.rejects("objects").read().count()
