@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from headrace.connectors.clinical.bundles import last_updated, resources
 from headrace.connectors.clinical.profiles import UK_CORE, Profile
 from headrace.functions.sql import first_of, is_in, literal
-from headrace.functions.variant import RECORD, SPELLED_RECORD
+from headrace.functions.variant import RECORD, SPELLED_RECORD, Json
 from headrace.operators.reshape import shape
 from headrace.plans.spec import SourceTable
 from headrace.sources.landing import CLINICAL_BUNDLES
@@ -24,7 +24,6 @@ def _whole_resources(reader: Reader) -> DataFrame:
         bundles = bundles.where(is_in("resource_type", wanted))
     # Trailing zeros state a measurement's precision, so numbers keep their spelling.
     resource = SPELLED_RECORD
-    extensions = resource["extension"]
     return shape(
         resources(bundles, resource),
         table_name="resource_type",
@@ -32,8 +31,8 @@ def _whole_resources(reader: Reader) -> DataFrame:
         resource_type=first_of(resource["resourceType"].text, "resource_type"),
         last_updated=last_updated(resource),
         bundle_no="bundle_no",
-        extension_count=first_of(extensions.entry_count, "0"),
-        extension_json=f"IF({extensions.is_list}, {extensions.json}, NULL)",
+        extension_count=first_of(resource["extension"].entry_count, "0"),
+        extension_json=_extension_json(resource),
         raw_json=resource.json,
     )
 
@@ -43,10 +42,16 @@ def _nested_resources(reader: Reader, resource_type: str, profile: Profile) -> D
         resources(reader.new(CLINICAL_BUNDLES).where(f"resource_type = {literal(resource_type)}")),
         id=RECORD["id"].text,
         last_updated=last_updated(RECORD),
+        extension_json=_extension_json(RECORD),
         **profile.columns(resource_type, RECORD),
     )
 
 
+def _extension_json(resource: Json) -> str:
+    extensions = resource["extension"]
+    return f"IF({extensions.is_list}, {extensions.json}, NULL)"
+
+
 def nested_tables(profile: Profile) -> dict[str, SourceTable]:
     """One typed table per resource type of a profile, named after the type."""
     return {

@@ -21,9 +21,9 @@ ENVELOPE = envelope("result.elements")
 FREE_MAP_KEY = "embeddedData"
 
 CONTACT = f"""
-    contactId string, firstName string, lastName string, email string, phone string, language string,
-    creationDate bigint, listUnsubscribed boolean, SurveyID string, lastHTTPStatus int, address2Line string,
-    mailStats struct<sentCount: bigint, SMTPCode: string>,
+    contactId string, firstName string, LastName string, email string, creationDate bigint,
+    listUnsubscribed boolean, SurveyID string, lastHTTPStatus int, address2Line string, already_snake string,
+    mailStats struct<sentCount: bigint, lastBounce: struct<SMTPCode: int, isHard: boolean>>,
     inviteHistory array<struct<distributionID: string, Opened_At: date>>, {FREE_MAP_KEY} map<string,string>"""
 SURVEY = "id string, name string, ownerId string, isActive boolean, creationDate timestamp, lastModified timestamp"
 DEFINITION = "SurveyID string, SurveyName string, LastModified timestamp, Questions map<string,string>, Blocks string"

@@ -19,7 +19,7 @@ from headrace.sources.pages import read_records
 from headrace.sources.reader import Reader
 from tests import expected
 from tests.compare import assert_same_rows, rows_of
-from tests.expected.values import Number, instant
+from tests.expected.values import Number, at, instant, parse, text
 from tests.landing import utc
 from tests.odd_rows import bundle, change, page, reading, record
 
@@ -101,6 +101,20 @@ def test_a_sheet_as_a_table_with_its_own_columns(landing, warehouse):
     assert drive.sheet_as_table(warehouse.read("headless"), "s").columns[1:] == ["_col0", "_col1", "_col2", "_col3"]
 
 
+def test_the_contacts_table_holds_every_value_under_its_snake_case_path(landed, warehouse):
+    ingest(experience.TABLES, ["mailing_list_contacts"], landed.path, warehouse)
+    contacts = warehouse.read("mailing_list_contacts").selectExpr("to_json(struct(*))")
+    stored = {at(contact, "contact_id"): contact for contact in (parse(row) for [row] in rows_of(contacts))}
+    values = list(expected.surveys.contact_fields(landed))
+    newest = {value: (page_no, position) for page_no, position, _, path, value in values if path == "contact_id"}
+    owners = {place: contact_id for contact_id, place in newest.items() if contact_id is not None}
+    assert set(stored) == set(owners.values())
+    for page_no, position, _, path, value in values:
+        if (page_no, position) in owners:
+            steps = [int(step) if step.isdigit() else step for step in path.split(".")]
+            assert text(stored[owners[page_no, position]], *steps) == value, path
+
+
 def test_images_are_stored_per_study_and_series(spark, landed, warehouse):
     imaging.imaging_instances_ingest(spark, landed.path, warehouse.root.path)
     downloads = {file["scope_id"]: file["content"] for file in landed.rows("export_files", "imaging_files")}
