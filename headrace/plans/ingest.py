@@ -37,6 +37,6 @@ def ingest(
     streams = None
     if micro_batches is not None:
         streams = LandedStreams(landing_dir, warehouse.root / "inbox", micro_batches, max_batch_bytes)
-    run = Run(landing_dir, warehouse, streams, max_batch_bytes)
+    run = Run(landing_dir, warehouse, streams, max_batch_bytes, len(plans))
     loads = {plan.destination: TableLoad(plan, run) for plan in plans}
     return dict(zip(loads, run_together(warehouse.spark, (load.run for load in loads.values())), strict=True))

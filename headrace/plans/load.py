@@ -46,6 +46,7 @@ class Run:
     warehouse: Warehouse
     streams: LandedStreams | None
     max_batch_bytes: int
+    load_count: int
     scans: dict[LandedTable, DataFrame] = field(default_factory=dict)
 
 
@@ -111,8 +112,9 @@ class TableLoad:
         return reader.leaves_backlog
 
     def _reader(self, kind: type[Reader], **settings: object) -> Reader:
-        shared = {"destination": self._warehouse.table(self._name), "scans": self._run.scans}
-        return kind(self._spark, self._run.landing_dir, self._table.options, **shared, **settings)
+        run = self._run
+        shared = {"destination": self._warehouse.table(self._name), "scans": run.scans, "sharers": run.load_count}
+        return kind(self._spark, run.landing_dir, self._table.options, **shared, **settings)
 
     def _decode(self, reader: Reader) -> DataFrame:
         rows = self._table.decode(reader)

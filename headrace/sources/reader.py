@@ -35,6 +35,8 @@ class Reader:
     """Each table's files are listed once, so that all readers that share this see the same ones."""
     max_bytes: int | None = None
     """About how much of each table's backlog to take. The rest is left for the next reader."""
+    sharers: int = 1
+    """How many loads divide the landed rows, and the cores, among them."""
     _opened: set[str] = field(default_factory=set, init=False)
     _ceilings: dict[LandedTable, int | None] = field(default_factory=dict, init=False)
 
@@ -56,7 +58,7 @@ class Reader:
         rows = self._scan(table).where(is_of_feeds(feeds))
         if (ceiling := self._ceiling(table)) is not None:
             rows = rows.where(f"{table.number} <= {ceiling}")
-        return spread(rows, table.number) if table.is_unparsed else rows
+        return spread(rows, table.number, input_bytes(rows) // self.sharers) if table.is_unparsed else rows
 
     def is_new(self, table: LandedTable, number: str | None = None) -> str:
         """The condition that a landing number, by default the row's own, lies past the read position."""
