@@ -1,4 +1,4 @@
-"""The command line: ``python -m headrace``, or this file as the application of ``spark-submit``."""
+"""The command line: ``python -m headrace``."""
 
 import argparse
 import json
@@ -8,6 +8,7 @@ from pathlib import Path
 
 from headrace import Warehouse, ingest, session_builder
 from headrace.connectors.registry import SOURCES
+from headrace.jobs.registry import JOBS, stores_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -27,6 +28,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     loading.add_argument("--micro-batches", type=int, help="stream the backlog in about this many batches")
     loading.set_defaults(run=_ingest)
 
+    commands.add_parser("jobs", help="list the ready-made jobs and what each does").set_defaults(run=_list_jobs)
+
+    running = commands.add_parser("run", help="run a ready-made job and show or save its result")
+    running.add_argument("job", choices=JOBS, metavar="job")
+    running.add_argument("--landing", required=True, help="the folder of landed tables")
+    running.add_argument("--warehouse", help="where a job that stores tables keeps them; scratch space by default")
+    running.add_argument("--output", help="a new folder to write the result to as Parquet")
+    running.set_defaults(run=_run_job)
+
     options = parser.parse_args(arguments)
     options.run(options)
 
@@ -45,6 +55,21 @@ def _ingest(options: argparse.Namespace) -> None:
         print(json.dumps({"table": name, "accepted": progress.accepted, "rejected": progress.rejected}))
 
 
+def _list_jobs(_: argparse.Namespace) -> None:
+    for name, job in JOBS.items():
+        print(f"{name}: {job.__doc__.splitlines()[0]}")
+
+
+def _run_job(options: argparse.Namespace) -> None:
+    job = JOBS[options.job]
+    folders = (options.landing, options.warehouse) if stores_tables(job) else (options.landing,)
+    result = job(session_builder().getOrCreate(), *folders)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show()
+
+
 if __name__ == "__main__":
     logging.basicConfig()
     logging.getLogger("headrace").setLevel(logging.INFO)

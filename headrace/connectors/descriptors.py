@@ -1,8 +1,9 @@
 """Tables that are described by their source at run time, field by field."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from headrace.connectors import hr, sales
@@ -91,14 +92,19 @@ def discover(descriptors: DataFrame, pages: DataFrame) -> Mapping[str, SourceTab
     with cached(matching(descriptors, project(pages, table_name="feed"), ["table_name"])) as landed:
         described = schemas(standing_fields(landed, *CURSOR_FIELDS))
         entries = catalog(landed).take(len(described))
-    tables = {}
-    for source, name, _, keys, cursor, mode in entries:
-        records_in, dialect = _WIRE_FORMATS[source]
-        decode = from_pages(name, records_in, described[source, name], dialect)
-        if mode == Mode.CDC and not keys:
-            mode = Mode.APPEND
-        deletes = sales.deleted_records(name) if (source, mode, keys) == ("sales", Mode.CDC, ["id"]) else None
-        tables[f"{source}.{name}"] = SourceTable(
-            decode, tuple(keys), cursor, Mode.CDC_WITH_DELETES if deletes else Mode(mode), deletes
-        )
-    return tables
+    return {
+        f"{entry.source_name}.{entry.table_name}": _source_table(entry, described[entry.source_name, entry.table_name])
+        for entry in entries
+    }
+
+
+def _source_table(entry: Row, schema: StructType) -> SourceTable:
+    records_in, dialect = _WIRE_FORMATS[entry.source_name]
+    decode = from_pages(entry.table_name, records_in, schema, dialect)
+    table = SourceTable(decode, tuple(entry.primary_keys), entry.cursor_field, Mode(entry.ingestion_type))
+    if table.mode == Mode.CDC and not table.keys:
+        # Changes cannot be merged without a key, so all of them are kept.
+        return replace(table, mode=Mode.APPEND)
+    if table.mode == Mode.CDC and entry.source_name == "sales" and table.keys == ("id",):
+        return replace(table, mode=Mode.CDC_WITH_DELETES, deletes=sales.deleted_records(entry.table_name))
+    return table

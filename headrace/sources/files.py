@@ -1,8 +1,8 @@
 """Unpack downloaded exports into rows.
 
-``files`` has a ``file_no`` and the bytes in ``content``, as ``export_files`` does and as Spark's
-``binaryFile`` reader provides. Spark's own CSV and JSON readers take paths, not bytes in a column, and
-cannot tell where in its file a row stood, which decides between two deliveries of it.
+``files`` has a ``file_no`` and the bytes in ``content``, as ``export_files`` does. Spark's own CSV and JSON
+readers take paths, not bytes in a column, and cannot tell where in its file a row stood, which decides between
+two deliveries of it.
 """
 
 from collections.abc import Iterable

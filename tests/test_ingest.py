@@ -241,3 +241,11 @@ def test_the_command_line(landing, warehouse, tmp_path, capsys, setting):
         {"table": "log", "accepted": 2, "rejected": 0},
         {"table": "orders", "mode": "cdc_with_deletes", "keys": ["order_id"], "cursor": "updated_at", "options": {}},
     ]
+
+
+def test_jobs_can_be_listed_and_run_from_the_command_line(spark, landed, tmp_path, capsys, setting):
+    setting("spark.sql.session.timeZone", "UTC")
+    main(["jobs"])
+    assert "sensor_summary: Summarise every tag's whole series" in capsys.readouterr().out
+    main(["run", "point_type_catalog", "--landing", landed.path, "--output", str(tmp_path / "result")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), landed.sql(plant_sql.POINT_TYPES))

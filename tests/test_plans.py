@@ -1,16 +1,16 @@
 """The physical plans that keep the jobs workable on large and lopsided data."""
 
-import inspect
 import re
 
 import pytest
 
 from headrace.jobs import clinical, incremental, plant, web
+from headrace.jobs.registry import stores_tables
 from headrace.operators.joins import lookup
 from headrace.operators.ranking import top_k
 from tests.expectations import EXPECTATIONS
 
-_QUERIES = [job for job in EXPECTATIONS if "warehouse_dir" not in inspect.signature(job).parameters]
+_QUERIES = [job for job in EXPECTATIONS if not stores_tables(job)]
 
 
 @pytest.fixture
