@@ -1,50 +1,76 @@
-"""A stream of a landed table whose batches are fixed ranges of fetch time."""
+"""A stream of a landed table whose batches are fixed ranges of fetch time.
+
+The stream itself carries only offsets, one small file per batch, and Spark's Parquet reader fetches each batch's rows.
+An offset fixes the landing numbers as well as the times. A batch is therefore the same when it is replayed after more
+has landed, and rows that land late for a range already read come as a further batch of that range.
+"""
 
 import json
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import datetime, timedelta
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from headrace.functions.sql import extend
+from headrace.functions.sql import aggregate, extend, stack
 from headrace.functions.times import micros
 from headrace.sources.landing import LANDED_TABLES
 from headrace.storage.folders import Location
-from headrace.streaming.datasource import FetchRangeSource
-
-
-def read_ranges(
-    spark: SparkSession,
-    landing_dir: str,
-    table: str,
-    offsets_dir: str,
-    *,
-    origin: datetime,
-    width: timedelta,
-    min_parts: int = 2,
-) -> DataFrame:
-    """Stream what has landed by now, one batch per range ``(batch_start, batch_end]`` that has rows.
-
-    Ranges lie at whole multiples of ``width`` from ``origin``. Each is read in at least ``min_parts``
-    parallel parts. ``offsets_dir`` belongs with the checkpoint of the query that consumes the stream.
-    """
-    if table not in LANDED_TABLES or "fetched_at" not in LANDED_TABLES[table].schema:
-        raise ValueError(f"{table} is not a landed table with fetch times")
-    landed = LANDED_TABLES[table]
-    range_end = f"unix_micros(fetched_at) + pmod({micros(origin)} - unix_micros(fetched_at), {micros(width)})"
-    extent = landed.scan(spark, landing_dir).selectExpr(f"collect_set({range_end})", f"max({landed.number})")
-    range_ends, highest = extent.first()
-
-    spark.dataSource.register(FetchRangeSource)
-    settings = {
-        "table_uri": landed.location(spark, landing_dir).uri(),
-        "offsets_uri": Location(spark, offsets_dir).uri(),
-        "range_ends": sorted(range_ends),
-        "landed_through": highest,
-        "min_parts": min_parts,
-    }
-    stream = spark.readStream.format(FetchRangeSource.name()).schema(landed.schema)
-    return extend(
-        stream.option("settings", json.dumps(settings)).load(),
-        batch_start=f"timestamp_micros({range_end} - {micros(width)})",
-        batch_end=f"timestamp_micros({range_end})",
-    )
+from headrace.streaming.landed import drain
+
+_OFFSET = "range_end bigint, first_no bigint, last_no bigint"
+
+
+@dataclass(frozen=True)
+class RangeStream:
+    """Delivers a landed ``table`` in ranges ``(batch_start, batch_end]`` at multiples of ``width`` from ``origin``."""
+
+    landing_dir: str
+    table: str
+    state: Location
+    """The folder for the stream's offsets and checkpoint."""
+    origin: datetime
+    width: timedelta
+    min_parts: int = 4
+    """Each range is cut into this many scans, which Spark splits further by file."""
+
+    def __post_init__(self) -> None:
+        if self.table not in LANDED_TABLES or "fetched_at" not in LANDED_TABLES[self.table].schema:
+            raise ValueError(f"{self.table} is not a landed table with fetch times")
+
+    def deliver(self, handle: Callable[[DataFrame, int], None]) -> None:
+        """Pass each undelivered range that has rows to ``handle`` with its batch number, and stop when none is left."""
+        rows = LANDED_TABLES[self.table].scan(self.state.spark, self.landing_dir)
+        if not self._plan_offsets(rows):
+            return handle(self._read_range(rows, 0, 0, 0).limit(0), -1)
+        reader = self.state.spark.readStream.schema(_OFFSET).option("maxFilesPerTrigger", 1)
+        drain(
+            reader.json((self.state / "offsets" / "*").path),
+            self.state / "checkpoint",
+            lambda offset, batch: handle(self._read_range(rows, *offset.first()), batch),
+        )
+
+    def _plan_offsets(self, rows: DataFrame) -> bool:
+        """Publish, all at once, an offset for each range with new rows. Tells whether there are any offsets at all."""
+        number, folder = LANDED_TABLES[self.table].number, self.state / "offsets"
+        if planned := [int(name) for name in folder.names()]:
+            rows = rows.where(f"{number} > {max(planned)}")
+        fetched = "unix_micros(fetched_at)"
+        ranged = extend(rows, range_end=f"{fetched} + pmod({micros(self.origin)} - {fetched}, {micros(self.width)})")
+        offsets = aggregate(ranged, ["range_end"], first_no=f"min({number})", last_no=f"max({number})").collect()
+        if offsets:
+            draft = self.state / f"draft-{uuid.uuid4().hex}"
+            for index, offset in enumerate(sorted(offsets)):
+                (draft / f"{index:09}.json").create_text(json.dumps(offset.asDict()))
+            (folder / str(max(offset.last_no for offset in offsets))).publish(draft)
+        return bool(planned or offsets)
+
+    def _read_range(self, rows: DataFrame, range_end: int, first_no: int, last_no: int) -> DataFrame:
+        number = LANDED_TABLES[self.table].number
+        start, end = f"timestamp_micros({range_end - micros(self.width)})", f"timestamp_micros({range_end})"
+        in_range = rows.where(f"fetched_at > {start} AND fetched_at <= {end}")
+        cuts = {first_no + (last_no + 1 - first_no) * part // self.min_parts for part in range(self.min_parts + 1)}
+        parts = (in_range.where(f"{number} BETWEEN {low} AND {high - 1}") for low, high in pairwise(sorted(cuts)))
+        return extend(stack(parts), batch_start=start, batch_end=end)
