@@ -18,7 +18,7 @@ HIDDEN = "_hidden"
 REMOVAL = "_removal"
 """True for a real delete, in sources where moving to a sibling table also yields a tombstone."""
 
-CHANGE_TYPE = "_change_type"
-"""What the newest snapshot did to the row."""
+DAY = "_day"
+"""The number of the day that a row of a log is filed under."""
 
-BOOKKEEPING = (ARRIVAL, SEQUENCE, DELETED, PROBLEM, HIDDEN, REMOVAL, CHANGE_TYPE)
+BOOKKEEPING = (ARRIVAL, SEQUENCE, DELETED, PROBLEM, HIDDEN, REMOVAL, DAY)

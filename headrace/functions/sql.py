@@ -7,12 +7,14 @@ Wrap any of these expressions in ``pyspark.sql.functions.expr`` to get a ``Colum
 
 from collections.abc import Iterable, Mapping
 from datetime import UTC, date, datetime
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 UP_TO_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 BEFORE_HERE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+EVERY_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 Scalar = str | bool | int | datetime | date | None
 
@@ -96,6 +98,12 @@ def _anchored(pattern: str) -> str:
     return literal(rf"\A(?:{pattern})\z")
 
 
+def contains_text(text: str, wanted: str) -> str:
+    """Whether an expression holds some constant text anywhere, ignoring the case of A to Z."""
+    lowered = (f"translate({side}, '{ascii_uppercase}', '{ascii_lowercase}')" for side in (text, literal(wanted)))
+    return f"contains({', '.join(lowered)})"
+
+
 def length_of(collection: str) -> str:
     """The number of entries in an array, 0 for a null one."""
     return f"coalesce(array_size({collection}), 0)"

@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from headrace.columns import BOOKKEEPING, DELETED, HIDDEN, SEQUENCE
 from headrace.functions.casts import comparable
-from headrace.functions.sql import aggregate, all_of, extend, ident, idents, over, project, stack
+from headrace.functions.sql import EVERY_ROW, aggregate, all_of, extend, ident, idents, over, project, stack
 from headrace.functions.times import MICROS_PER_HOUR
 from headrace.operators.joins import lookup
 
@@ -90,45 +90,48 @@ def mark_versions(
     """Keep one change per key and sequence, give each its validity, and hide those that open no version.
 
     Hidden rows matter later: a late change can make an upsert that altered nothing the start of a version.
+    A change without a sequence comes before all others.
 
-    No window holds all changes of a key. The first pass works within slices of the sequence; the second
-    brings together only the two rows at the edges of each slice.
+    No window holds all changes of a key. Whole rows are ordered only within slices of the sequence, and the
+    slices of a key then meet as one short row each.
     """
     changes = latest(feed.drop(*VALIDITY, HIDDEN), [*keys, SEQUENCE], tie_break)
-    state = f"IF({DELETED}, NULL, {compared_values(changes, tracked)})"
-
-    in_slice = over([*keys, "_slice"], SEQUENCE)
-    rows = extend(changes, _slice=_sequence_slice(changes.schema[SEQUENCE].dataType))
-    rows = extend(rows, _first=f"row_number() {in_slice} = 1", _same=f"{state} <=> lag({state}) {in_slice}")
-    rows = extend(rows, _alters="_first OR NOT _same")
-    rows = extend(rows, _next=f"lead(IF(_alters, {SEQUENCE}, NULL)) IGNORE NULLS {in_slice}")
-
-    # Edge rows of all slices share the null group. The other rows are settled and only pass through.
-    across = over([*keys, "_group"], SEQUENCE)
-    rows = extend(rows, _group="IF(_first OR (_alters AND _next IS NULL), NULL, _slice)")
-    rows = extend(rows, _alters=f"IF(_first, NOT ({state} <=> lag({state}) {across}), _alters)")
-    rows = extend(rows, _next=f"coalesce(_next, lead(IF(_alters, {SEQUENCE}, _next)) IGNORE NULLS {across})")
-    return project(
+    rows = extend(
+        changes,
+        _slice=f"struct({idents(keys)}, {_sequence_slice(changes.schema[SEQUENCE].dataType)})",
+        _state=f"IF({DELETED}, NULL, {_digest(compared_values(changes, tracked))})",
+    )
+    # Spark sorts by the first bytes of the first column, and a struct has none to offer.
+    rows, same_slice = extend(rows, _hash="hash(_slice)"), ["_hash", "_slice"]
+    in_slice = over(same_slice, SEQUENCE)
+    rows = extend(rows, _first=f"row_number() {in_slice} = 1", _alters=f"NOT (_state <=> lag(_state) {in_slice})")
+    rows = extend(
         rows,
+        _next=f"lead(IF(_alters, {SEQUENCE}, NULL)) IGNORE NULLS {in_slice}",
+        _last_state=f"last(_state) {over(same_slice, SEQUENCE, EVERY_ROW)}",
+    )
+
+    across = over(keys, SEQUENCE)
+    slices = extend(rows.where("_first"), _opens=f"NOT (_state <=> lag(_last_state) {across})")
+    later = f"lead(IF(_opens, {SEQUENCE}, _next)) IGNORE NULLS {across}"
+    return project(
+        rows.join(project(slices, *same_slice, "_opens", _later=later), same_slice),
         *changes.columns,
         valid_from=SEQUENCE,
-        valid_to="_next",
-        is_current="_next IS NULL",
-        **{HIDDEN: f"{DELETED} OR NOT _alters"},
+        valid_to="coalesce(_next, _later)",
+        is_current="coalesce(_next, _later) IS NULL",
+        **{HIDDEN: f"{DELETED} OR NOT IF(_first, _opens, _alters)"},
     )
 
 
 def affected_history(marked: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows from :func:`mark_versions` that have to be marked again together with new changes.
 
-    Per changed key they begin at the last version opened before its earliest change, so that a key with a long
-    history costs only its recent part.
+    They are those still valid at their key's earliest change, so that a long history costs only its recent part.
     """
-    touched = lookup(marked, aggregate(changes, keys, _earliest=f"min({SEQUENCE})"), keys, "inner")
-    anchors = aggregate(
-        touched, keys, _anchor=f"max({SEQUENCE}) FILTER (WHERE NOT {HIDDEN} AND {SEQUENCE} < _earliest)"
-    )
-    return lookup(marked, anchors, keys, "inner").where(f"_anchor IS NULL OR {SEQUENCE} >= _anchor").drop("_anchor")
+    earliest_change = f"IF(count({SEQUENCE}) = count(*), min({SEQUENCE}), NULL)"
+    touched = lookup(marked, aggregate(changes, keys, _earliest=earliest_change), keys, "inner")
+    return touched.where("(valid_to < _earliest) IS NOT TRUE").drop("_earliest")
 
 
 def check_room_for_validity(rows: DataFrame) -> None:
@@ -164,6 +167,13 @@ def _by_content(rows: DataFrame) -> list[str]:
     return [f"xxhash64({compared_values(rows, rows.columns)})"]
 
 
+def _digest(values: str) -> str:
+    """A 128-bit hash of a struct, which tells nulls and microseconds apart."""
+    layout = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    options = f"map('timeZone', 'UTC', 'timestampFormat', '{layout}', 'timestampNTZFormat', '{layout}')"
+    return f"md5(to_json({values}, {options}))"
+
+
 def _sequence_slice(data_type: T.DataType) -> str:
     """A coarser sequence, such that each of its values covers an unbroken range of the real one."""
     match data_type:

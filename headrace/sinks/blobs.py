@@ -23,13 +23,14 @@ def path_segment(text: str) -> str:
     return f"IF(length({escaped}) BETWEEN 1 AND {_LONGEST_SEGMENT}, {escaped}, sha2({text}, 256))"
 
 
-def write_files(files: DataFrame, folder: Location) -> None:
-    """Store each row's ``content`` at its relative ``path``, built from :func:`path_segment` pieces.
+def write_files(files: DataFrame, folder: Location) -> DataFrame:
+    """Each row's ``path`` and ``file_size``. Computing them stores its ``content``, unless that is null.
 
-    A path has to identify its content, because a file that is already there is left as it is.
+    Paths are relative and built from :func:`path_segment` pieces. A path has to identify its content, because a file
+    that is already there is left as it is.
     """
-    written = files.select("path", "content").mapInArrow(partial(_write_batches, folder.uri()), "path string")
-    written.write.format("noop").mode("append").save()
+    sized = files.selectExpr("path", "bigint(length(content)) AS file_size", "content")
+    return sized.mapInArrow(partial(_write_batches, folder.uri()), "path string, file_size bigint")
 
 
 def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,7 +38,7 @@ def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterat
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
             target = posixpath.join(root, path)
-            if file_system.get_file_info(target).is_file:
+            if not content.is_valid or file_system.get_file_info(target).is_file:
                 continue
             file_system.create_dir(posixpath.dirname(target))
             # A task that is lost midway must not leave half a file under the final name.
@@ -45,4 +46,4 @@ def _write_batches(folder_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterat
             with file_system.open_output_stream(draft, compression=None) as stream:
                 stream.write(content.as_buffer())
             file_system.move(draft, target)
-        yield batch.select(["path"])
+        yield batch.select(["path", "file_size"])

@@ -9,25 +9,23 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from enum import StrEnum
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from headrace.columns import BOOKKEEPING, HIDDEN
-from headrace.functions.sql import aggregate, extend, idents, project, stack
+from headrace.functions.sql import all_of, extend, ident, idents, project
 from headrace.operators.changes import latest
-from headrace.operators.joins import lookup, matching
+from headrace.operators.joins import matching
 from headrace.storage.folders import Location
 
-REWRITE_BELOW_BYTES = 256 << 20
-MAX_PATCHES = 32
-MAX_PATCH_SHARE = 0.5
-
-Transform = Callable[[DataFrame], DataFrame]
+_PATCHES_BEFORE_COMPACTION = 8
+_PATCH = "_patch"
+_FOLDER = re.compile(r"batch_(-?\d+)_try_(\d+)_(full|added|patch)")
 
 
 class Holds(StrEnum):
@@ -49,15 +47,11 @@ class Write(NamedTuple):
         return f"batch_{self.batch}_try_{self.attempt}_{self.holds}"
 
 
-_FOLDER = re.compile(r"batch_(-?\d+)_try_(\d+)_(full|added|patch)")
-
-
 class Table:
     """A stored table. Its writes apply in the order of their batch numbers; leave one out to write the next."""
 
-    def __init__(self, location: Location, rewrite_below_bytes: int = REWRITE_BELOW_BYTES):
+    def __init__(self, location: Location):
         self.location = location
-        self._rewrite_below_bytes = rewrite_below_bytes
         self._schemas: dict[Write, StructType] = {}
 
     def last_batch(self) -> int | None:
@@ -73,54 +67,63 @@ class Table:
     def stored(self, before: int | None = None) -> DataFrame | None:
         """Everything stored, or everything stored ahead of a batch; None if nothing was written."""
         writes = self._in_effect(before)
-        if not writes:
-            return None
-        rows = self._scan([write for write in writes if write.holds != Holds.PATCH])
-        patches = [write for write in writes if write.holds == Holds.PATCH]
-        return self._patched(rows, patches) if patches else rows
-
-    def versions(self, batch_column: str) -> DataFrame:
-        """What each batch wrote, superseded batches included, labelled with the batch number."""
-        batch = r"bigint(regexp_extract(_metadata.file_path, r'.*/batch_(-?\d+)_try_', 1))"
-        return extend(self._scan(list(self._newest_first())), **{batch_column: batch})
+        scans = {layer: self._scan(folders, writes[0]) for layer, folders in _layers(writes).items()}
+        return self.location.spark.sql(self._query(writes), **scans) if "patches" in scans else scans.get("base")
+
+    def as_sql(self) -> str:
+        """A query over the present folders that gives what ``read`` gives, for a catalog to keep as a view."""
+        if self._columns((writes := self._in_effect())[0]) != self._columns(writes[-1]):
+            # SQL cannot ask a folder for columns that it lacks.
+            self.compact()
+            writes = self._in_effect()
+        scans = {
+            layer: "parquet." + ident(f"{self.location.qualified()}/{{{','.join(write.folder for write in folders)}}}")
+            for layer, folders in _layers(writes).items()
+        }
+        columns = self._columns(writes[0])
+        shown = idents(name for name in columns if name not in BOOKKEEPING)
+        condition = f"NOT {HIDDEN}" if HIDDEN in columns else "TRUE"
+        return f"SELECT {shown} FROM ({self._query(writes).format(**scans)}) WHERE {condition}"
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
-        self._write(rows, batch, Holds.ADDED)
+        self._write(rows, self._numbered(batch), Holds.ADDED)
 
     def replace(self, rows: DataFrame, batch: int | None = None) -> None:
         """Replace the rows and the schema."""
-        self._write(rows, batch, Holds.FULL)
-
-    def merge(
-        self,
-        changes: DataFrame,
-        keys: Sequence[str],
-        combine: Transform,
-        batch: int | None = None,
-        affected: Transform | None = None,
-    ) -> None:
-        """Merge changes in: ``combine`` turns stored and new rows into the rows to store. Keys must not be null.
-
-        A large table gets a patch, made from the changes and just the stored rows that they affect: those with
-        the same keys, unless ``affected`` picks others. It is rewritten once the patches have grown to a share
-        of its size, so the bytes written follow the changes and not the table.
-        """
-        affected = affected or partial(matching, table=changes, keys=keys)
-        self._merge(changes, keys, combine, lambda stored: combine(stack([changes, affected(stored)])), batch)
+        self._write(rows, self._numbered(batch), Holds.FULL)
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], order: Sequence[str], batch: int | None = None) -> None:
-        """A merge that keeps each key's last row by the ``order`` columns.
+    def patch(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
+        """Let ``rows`` replace all stored rows that have one of their keys; null equals null.
 
-        To make a patch it reads only the key and order columns of the table.
+        Only these rows are written, whatever the size of the table. Once several patches have grown to half of
+        that size, it is compacted.
         """
-        rank = f"struct({idents(order)})"
-        newest = partial(latest, keys=keys, order=[rank])
+        batch, key_file = self._numbered(batch), self.location / "keys.json"
+        if not (earlier := self._in_effect(batch)):
+            return self.replace(rows, batch)
+        if not key_file.exists():
+            key_file.create_text(json.dumps(list(keys)))
+        elif self._keys() != list(keys):
+            raise ValueError(f"The table at {self.location.path} is keyed by {self._keys()}, not {keys}")
+        self._write(extend(rows, **{_PATCH: f"{batch}L"}), batch, Holds.PATCH)
+        if len(earlier) % _PATCHES_BEFORE_COMPACTION == 0:
+            *patches, base = [(self.location / write.folder).size() for write in self._in_effect()]
+            if 2 * sum(patches) >= base:
+                self.compact()
 
-        def winners(stored: DataFrame) -> DataFrame:
-            ranks = project(matching(stored, changes, keys), *keys, _stored=rank)
-            return lookup(newest(changes), ranks, keys).where(f"_stored IS NULL OR {rank} > _stored").drop("_stored")
+    def upsert(self, changes: DataFrame, keys: Sequence[str], order: Sequence[str], batch: int | None = None) -> None:
+        """Keep each key's last row by the ``order`` columns. Of the table, only those and the keys are read."""
+        rank = f"struct({idents(order)})"
+        winners = latest(changes, keys, [rank])
+        if earlier := self._in_effect(batch):
+            key = f"struct({idents(keys)})"
+            rivals = project(matching(self._scan(earlier, earlier[0]), changes, keys), _key=key, _rank=rank)
+            winners = winners.join(rivals, F.expr(f"_key = {key} AND _rank > {rank}"), "left_anti")
+        self.patch(winners, keys, batch)
 
-        self._merge(changes, keys, newest, winners, batch)
+    def compact(self) -> None:
+        """Write the table out in one piece, which changes no row but makes it cheaper to read."""
+        self.replace(self.stored(), self.last_batch())
 
     def superseded_folders(self) -> list[str]:
         """Folders that neither readers nor a retry of the last batch need; for a retention job to remove."""
@@ -130,17 +133,26 @@ class Table:
         needed = {*self._in_effect(), *self._in_effect(before=last)}
         return [self._path(write) for write in self._begun() if write.batch < last and write not in needed]
 
-    def _merge(
-        self, changes: DataFrame, keys: Sequence[str], combine: Transform, patch_for: Transform, batch: int | None
-    ) -> None:
-        stored = self.stored(before=batch)
-        if stored is None:
-            self.replace(combine(changes), batch)
-        elif keys and self._worth_patching(batch):
-            self._record_keys(keys)
-            self._write(patch_for(stored), batch, Holds.PATCH)
-        else:
-            self.replace(combine(stack([changes, stored])), batch)
+    def _query(self, writes: Sequence[Write]) -> str:
+        """SQL for the stored rows, with ``{base}`` and ``{patches}`` in place of their scans."""
+        columns = _braces_escaped(idents(self._columns(writes[0])))
+        if "patches" not in _layers(writes):
+            return f"SELECT {columns} FROM {{base}}"
+        keys = {f"_key_{index}": _braces_escaped(ident(key)) for index, key in enumerate(self._keys())}
+        newest = f"(SELECT {', '.join(keys.values())}, max({_PATCH}) FROM {{patches}} GROUP BY ALL)"
+        on_keys = f"{newest} AS t({', '.join(keys)}, _newest) ON {all_of(map(' <=> '.join, keys.items()))}"
+        standing = f"SEMI JOIN {on_keys} AND {_PATCH} = _newest" if len(writes) > 2 else ""
+        patched = f"SELECT {columns} FROM {{patches}} {standing}"
+        return f"{patched} UNION ALL SELECT {columns} FROM {{base}} ANTI JOIN {on_keys}"
+
+    def _keys(self) -> list[str]:
+        return json.loads((self.location / "keys.json").read_text())
+
+    def _numbered(self, batch: int | None) -> int:
+        if batch is not None:
+            return batch
+        last = self.last_batch()
+        return 0 if last is None else last + 1
 
     def _begun(self) -> list[Write]:
         names = filter(None, map(_FOLDER.fullmatch, self.location.names()))
@@ -168,39 +180,19 @@ class Table:
     def _path(self, write: Write) -> str:
         return (self.location / write.folder).path
 
-    def _scan(self, writes: Sequence[Write]) -> DataFrame:
+    def _schema(self, write: Write) -> StructType:
+        if write not in self._schemas:
+            self._schemas[write] = self.location.spark.read.parquet(self._path(write)).schema
+        return self._schemas[write]
+
+    def _columns(self, write: Write) -> list[str]:
+        return [name for name in self._schema(write).names if name != _PATCH]
+
+    def _scan(self, writes: Sequence[Write], newest: Write) -> DataFrame:
         """Read folders under the schema of the newest, so that columns added over time are null in the rest."""
-        spark, newest = self.location.spark, max(writes)
-        if newest not in self._schemas:
-            self._schemas[newest] = spark.read.parquet(self._path(newest)).schema
-        return spark.read.schema(self._schemas[newest]).parquet(*map(self._path, writes))
-
-    def _patched(self, base: DataFrame, patches: Sequence[Write]) -> DataFrame:
-        keys = json.loads((self.location / "keys.json").read_text())
-        rows = stack(extend(self._scan([patch]), _patch=f"{patch.batch}L") for patch in patches)
-        newest = aggregate(rows, keys, _patch="max(_patch)")
-        patched = lookup(rows, newest, [*keys, "_patch"], "left_semi").drop("_patch")
-        return stack([patched, lookup(base, newest, keys, "left_anti")])
-
-    def _worth_patching(self, batch: int | None) -> bool:
-        *patches, base = [(self.location / write.folder).size() for write in self._in_effect(batch)]
-        return (
-            base >= self._rewrite_below_bytes
-            and len(patches) < MAX_PATCHES
-            and sum(patches) < base * MAX_PATCH_SHARE
-        )
-
-    def _record_keys(self, keys: Sequence[str]) -> None:
-        file = self.location / "keys.json"
-        if not file.exists():
-            file.create_text(json.dumps(list(keys)))
-        elif json.loads(file.read_text()) != list(keys):
-            raise ValueError(f"The table at {self.location.path} is keyed by {file.read_text()}, not {keys}")
-
-    def _write(self, rows: DataFrame, batch: int | None, holds: Holds) -> None:
-        if batch is None:
-            last = self.last_batch()
-            batch = 0 if last is None else last + 1
+        return self.location.spark.read.schema(self._schema(newest)).parquet(*map(self._path, writes))
+
+    def _write(self, rows: DataFrame, batch: int, holds: Holds) -> None:
         attempts = [write.attempt for write in self._begun() if write.batch == batch]
         write = Write(batch, max(attempts, default=0) + 1, holds)
         rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(write))
@@ -212,3 +204,14 @@ def visible(rows: DataFrame) -> DataFrame:
     if HIDDEN in rows.columns:
         rows = rows.where(f"NOT {HIDDEN}")
     return rows.drop(*(name for name in rows.columns if name in BOOKKEEPING))
+
+
+def _layers(writes: Sequence[Write]) -> dict[str, list[Write]]:
+    layers: dict[str, list[Write]] = {}
+    for write in writes:
+        layers.setdefault("patches" if write.holds == Holds.PATCH else "base", []).append(write)
+    return layers
+
+
+def _braces_escaped(text: str) -> str:
+    return text.replace("{", "{{").replace("}", "}}")

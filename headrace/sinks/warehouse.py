@@ -1,11 +1,12 @@
 """A folder of destination tables, together with what their loads need in order to resume."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.functions.sql import stack
-from headrace.sinks.tables import REWRITE_BELOW_BYTES, Table
+from headrace.functions.sql import ident, stack
+from headrace.sinks.tables import Table
 from headrace.storage.folders import Location
 from headrace.storage.scratch import fresh_folder
 
@@ -16,12 +17,9 @@ class Warehouse:
     Without a path it is a new folder in the session's scratch space, so every load starts from nothing.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str | None = None, rewrite_below_bytes: int = REWRITE_BELOW_BYTES
-    ):
+    def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.root = Location(spark, path) if path else fresh_folder(spark, "warehouse")
-        self._rewrite_below_bytes = rewrite_below_bytes
         self._tables: dict[str, Table] = {}
 
     def table(self, name: str, member: str | None = None) -> Table:
@@ -31,11 +29,15 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a destination; of a split one, the rows of all its members."""
-        tables = self.root / "tables"
-        members = [folder for folder in tables.names() if folder.startswith(f"{_folder_name(name)}~")]
-        if members:
-            return stack(self._table_at(tables / folder).read() for folder in members)
-        return self.table(name).read()
+        return stack(table.read() for table in self._members(name))
+
+    def publish(self, name: str, view_name: Sequence[str]) -> None:
+        """Make a destination's present rows a view in Spark's catalog, under a plain or a qualified name."""
+        *schema, _ = quoted = [ident(part) for part in view_name]
+        if schema:
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(schema)}")
+        query = " UNION ALL ".join(table.as_sql() for table in self._members(name))
+        self.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(quoted)} AS {query}")
 
     def files(self, name: str) -> Location:
         """The folder for files that belong to a destination's rows."""
@@ -56,8 +58,13 @@ class Warehouse:
         """How far each scope of a destination's source has been read."""
         return self.load_table(name, "cursors")
 
+    def _members(self, name: str) -> list[Table]:
+        tables = self.root / "tables"
+        members = [folder for folder in tables.names() if folder.startswith(f"{_folder_name(name)}~")]
+        return [self._table_at(tables / folder) for folder in members] or [self.table(name)]
+
     def _table_at(self, location: Location) -> Table:
-        return self._tables.setdefault(location.path, Table(location, self._rewrite_below_bytes))
+        return self._tables.setdefault(location.path, Table(location))
 
 
 def _folder_name(name: str) -> str:

@@ -28,6 +28,10 @@ class Location:
     def _file_system(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def qualified(self) -> str:
+        """The absolute path with its file system, which means the same in any session."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def uri(self) -> str:
         """The absolute address as PyArrow's file systems take it."""
         qualified = self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
