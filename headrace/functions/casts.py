@@ -26,6 +26,8 @@ class Dialect:
     absent_list_is_empty: bool = False
     is_placeholder: Callable[[Json], str] | None = None
     """Recognises objects that stand for no value; they are null in text and struct fields."""
+    tidy_json: Callable[[str], str] | None = None
+    """Rewrites the JSON text that an object or a list becomes in a text field."""
 
 
 def _instant_or_epoch(value: Json) -> str:
@@ -78,6 +80,8 @@ def _typed(value: Json, data_type: T.DataType, dialect: Dialect) -> str:
     text = value.text
     match data_type:
         case T.StringType():
+            if dialect.tidy_json:
+                text = f"IF({value.is_text}, {text}, {dialect.tidy_json(text)})"
             return f"nullif({text}, '')" if dialect.empty_text_is_null else text
         case T.BooleanType():
             flag = scalars.truthy(value)

@@ -21,6 +21,13 @@ _MARKED_NUMBER = f'"{_MARK}([^"]*)"'
 
 _NEXT_SCALAR = rf"\G((?:{_STRING}\s*+:|[\s,\[\]{{}}])*+)(?:{_STRING}|[^\s,\[\]{{}}]++)"
 
+# The plain parser refuses strings of over 20 million characters, so long text gets a second try without that limit.
+_NO_LIMIT = "map('maxStringLen', '2000000000', 'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_PARSED = f"""coalesce(
+    try_parse_json(_json),
+    IF(octet_length(_json) > 20000000, from_json(_json, 'variant', {_NO_LIMIT}), NULL),
+    IF(octet_length(_json) > {40 << 20}, raise_error('JSON of over 40 MiB is broken or too large'), NULL))"""
+
 
 @dataclass(frozen=True)
 class Json:
@@ -54,10 +61,13 @@ class Json:
         return replace(self, root=variant, path="$")
 
     def parse(self, text: str, pick: Callable[[Json], str] = lambda document: document.value) -> str:
-        """Parse JSON text once and return what ``pick`` reads from it; null unless the text is valid."""
+        """Parse JSON text once and return what ``pick`` reads from it; null unless the text is valid.
+
+        A VARIANT holds 128 MiB. Text that fails to parse and is long enough for that to be the cause fails the job.
+        """
         # Spark ignores whatever follows the first value. Inside a list, the value has to end at the sentinel.
         wrapped = f"concat('[', {text}, ',\"end\"]')"
-        parsed = f"try_parse_json({_mark(wrapped) if self.spelled else wrapped})"
+        parsed = let("_json", _mark(wrapped) if self.spelled else wrapped, _PARSED)
         pair = self._variable()
         return let(pair.root, parsed, f"IF({pair[1].cast('string')} = 'end', {pick(pair[0])}, NULL)")
 
@@ -176,6 +186,20 @@ def skeleton(json_text: str) -> str:
     return f"regexp_replace({json_text}, {literal(_NEXT_SCALAR)}, '$1 1')"
 
 
+def without_members(json_text: str, key_prefix: str, placeholder_key: str) -> str:
+    """Drop, at every depth of JSON without spaces, members with a key prefix and those that hold just a placeholder.
+
+    A member that goes may itself nest twelve levels deep.
+    """
+    inside = rf'(?:{_STRING}|[^"\[\]{{}}]++)*+'
+    for _ in range(12):
+        inside = rf'(?:{_STRING}|[^"\[\]{{}}]++|[\[{{]{inside}[\]}}])*+'
+    value = rf'(?:{_STRING}|[\[{{]{inside}[\]}}]|[^",\[\]{{}}]++)'
+    member = rf'(?:(?="\Q{key_prefix}\E){_STRING}:{value}|{_STRING}:\{{"\Q{placeholder_key}\E":{inside}\}})'
+    later_members_gone = f"regexp_replace({json_text}, {literal(f',{member}')}, '')"
+    return f"regexp_replace({later_members_gone}, {literal(rf'(?<=[{{]){member},?')}, '')"
+
+
 def nesting_depth(json_text: str) -> str:
     """How many objects and lists enclose the innermost value of valid JSON text."""
     not_a_bracket = literal(rf'{_STRING}|[^"\[\]{{}}]++')

@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+# Of a JSON key written twice the last stands; otherwise Spark takes the whole text for malformed.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 RECOMMENDED_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     # Split hot join keys even when the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Of a JSON key written twice the last stands; otherwise the whole record counts as malformed.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Every batch of every stream runs the same generated code, which these two let Spark compile only once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -32,6 +34,13 @@ def session_builder(app_name: str = "headrace") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
+def prepared(spark: SparkSession) -> SparkSession:
+    """Give any session the settings that results depend on. Reading a landed table does this by itself."""
+    for name, value in REQUIRED_SETTINGS.items():
+        spark.conf.set(name, value)
+    return spark
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at the same time and return their results in order.
 
