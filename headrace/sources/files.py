@@ -5,14 +5,15 @@ readers take paths, not bytes in a column, and cannot tell where in its file a r
 two deliveries of it.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headrace.columns import ARRIVAL, PROBLEM
+from headrace.functions.casts import map_of
 from headrace.functions.scalars import utf8_text
-from headrace.functions.sql import extend, literal, once
+from headrace.functions.sql import extend, is_in, literal, once
 from headrace.functions.variant import RECORD, Json
 from headrace.sources import archives
 from headrace.sources.records import NO_RECORD, Envelope, track, with_object
@@ -22,11 +23,12 @@ _CSV_CELL = r'(?:"(?:[^"]++|"")*+")?+[^,\r\n]*+'
 _CSV_LINE = rf"(?=[^\r\n]){_CSV_CELL}(?:,{_CSV_CELL})*+"
 
 
-def csv_rows(files: DataFrame, columns: Iterable[str]) -> DataFrame:
+def csv_rows(files: DataFrame, columns: Collection[str], others: str | None = None) -> DataFrame:
     """One row per data line, with the named text columns found by each file's own header.
 
     Headers are lower-cased and their spaces become underscores. Quoted cells may hold commas, doubled
-    quotes and line breaks. Empty cells and absent columns are null.
+    quotes and line breaks. Empty cells and absent columns are null. With ``others``, a map of that name holds
+    the filled cells under all other headers.
     """
     lines = extend(files, _lines=f"regexp_extract_all({_text('content')}, {literal(_CSV_LINE)}, 0)")
     header = f"transform({_csv_cells('get(_lines, 0)')}, name -> replace(lower(name), ' ', '_'))"
@@ -37,6 +39,9 @@ def csv_rows(files: DataFrame, columns: Iterable[str]) -> DataFrame:
     cells = {
         name: f"nullif(get(_cells, int(array_position(_header, {literal(name)})) - 1), '')" for name in columns
     }
+    if others:
+        named = "zip_with(_header, _cells, (name, cell) -> struct(name AS key, cell AS value))"
+        cells[others] = map_of(f"filter({named}, pair -> pair.value != '' AND NOT {is_in('pair.key', columns)})")
     bookkeeping = {ARRIVAL: "array(file_no, line_no)", PROBLEM: "IF(_line IS NULL, 'failed_download', NULL)"}
     rows = extend(extend(rows, _cells=once(_csv_cells("_line"))), **cells, **bookkeeping)
     return rows.drop("_header", "_line", "_cells")

@@ -1,13 +1,15 @@
 """The landing zone: raw API responses and exports, kept as Parquet before any typing or merging.
 
 Each landed table is a file or folder named ``<table>.parquet``. Its first column is a landing number,
-which is higher for what was delivered later. Landed tables only ever grow.
+which is higher for what was delivered later. Landed tables only ever grow: a folder by further files, and a file
+by being replaced with one that has more rows.
 """
 
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from headrace.session import prepared
 from headrace.storage.folders import Location
 from headrace.storage.scratch import input_bytes
 
@@ -21,6 +23,8 @@ class LandedTable:
     schema: str
     is_unparsed: bool = False
     """Whether rows hold whole responses or files, which cost far more to parse than to move."""
+    may_repeat: bool = False
+    """Whether a row may land again, under the same number."""
 
     @property
     def number(self) -> str:
@@ -36,7 +40,7 @@ class LandedTable:
         return spread(rows, self.number) if self.is_unparsed else rows
 
     def scan(self, spark: SparkSession, landing_dir: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.location(spark, landing_dir).path)
+        return prepared(spark).read.schema(self.schema).parquet(self.location(spark, landing_dir).path)
 
 
 def spread(rows: DataFrame, by: str, stored_bytes: int | None = None) -> DataFrame:
@@ -55,6 +59,12 @@ API_PAGES = LandedTable(
     "page_no bigint, fetched_at timestamp, feed string, scope_id string, http_status int, body string",
     is_unparsed=True,
 )
+API_EXCHANGES = LandedTable(
+    "api_exchanges",
+    """exchange_no bigint, fetched_at timestamp, feed string, scope_id string, sync_no int, paging string,
+    request string, page_size int, http_status int, headers array<struct<name: string, value: string>>, body string""",
+    is_unparsed=True,
+)
 API_RECORDS = LandedTable(
     "api_records",
     "record_no bigint, fetched_at timestamp, feed string, scope_id string, payload string",
@@ -79,6 +89,7 @@ CRM_CHANGES = LandedTable(
     "crm_changes",
     """change_no bigint, fetched_at timestamp, object_type string, record_id string, created_at timestamp,
     updated_at timestamp, archived boolean, archived_at timestamp, properties string, associations string""",
+    may_repeat=True,
 )
 DIRECTORY_SNAPSHOTS = LandedTable(
     "directory_snapshots",
@@ -92,6 +103,7 @@ CHAT_MESSAGES = LandedTable(
     importance string, subject string, sender struct<user_id: string, display_name: string>,
     body struct<content_type: string, content: string>,
     reactions array<struct<reaction_type: string, user_id: string>>""",
+    may_repeat=True,
 )
 CATALOG_PACKAGES = LandedTable(
     "catalog_packages",
@@ -103,11 +115,13 @@ CATALOG_PACKAGES = LandedTable(
     tags array<struct<id: string, name: string>>,
     package_groups array<struct<id: string, name: string, title: string>>,
     extras array<struct<key: string, value: string>>""",
+    may_repeat=True,
 )
 SENSOR_READINGS = LandedTable(
     "sensor_readings",
     """reading_no bigint, fetched_at timestamp, tag_webid string, sample_time timestamp, raw_value string,
     good boolean, questionable boolean, substituted boolean, annotated boolean, units string""",
+    may_repeat=True,
 )
 PLANT_OBJECTS = LandedTable(
     "plant_objects",
@@ -124,12 +138,14 @@ WEB_EVENTS = LandedTable(
     item_list array<struct<
         item_id: string, item_name: string, promotion_name: string, quantity: bigint, price: double>>,
     revenue double, ad_cost double""",
+    may_repeat=True,
 )
 
 LANDED_TABLES = {
     table.name: table
     for table in (
         API_PAGES,
+        API_EXCHANGES,
         API_RECORDS,
         EXPORT_FILES,
         CLINICAL_BUNDLES,

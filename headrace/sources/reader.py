@@ -1,15 +1,16 @@
 """One batch's view of the landing zone."""
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from headrace.functions.sql import all_of, as_utc, is_in
+from headrace.functions.sql import all_of, as_utc, is_in, stack
 from headrace.sinks.tables import Table
-from headrace.sources.landing import LANDED_TABLES, LandedTable, spread
+from headrace.sources.copies import inventory, late_copies
+from headrace.sources.landing import API_EXCHANGES, API_PAGES, LANDED_TABLES, LandedTable, spread
 from headrace.storage.scratch import input_bytes
 
 Options = Mapping[str, str | None]
@@ -37,6 +38,8 @@ class Reader:
     """About how much of each table's backlog to take. The rest is left for the next reader."""
     sharers: int = 1
     """How many loads divide the landed rows, and the cores, among them."""
+    earlier_inventory: Callable[[LandedTable], DataFrame | None] = lambda table: None
+    """Gives what ``inventories`` gave the last batch. With it, late copies of rows already read count as new."""
     _opened: set[str] = field(default_factory=set, init=False)
     _ceilings: dict[LandedTable, int | None] = field(default_factory=dict, init=False)
 
@@ -50,24 +53,35 @@ class Reader:
 
     def new(self, table: LandedTable, *feeds: str, where: str = "TRUE") -> DataFrame:
         """The rows that have landed since the last run and meet a condition, of the named feeds if any are given."""
-        return self.whole(table, *feeds).where(all_of([self.is_new(table), where]))
+        rows = stack([self._scan(table).where(self.is_new(table)), *self._late_copies(table)])
+        return self._open(table, feeds, rows).where(where)
+
+    def new_pages(self, *feeds: str) -> DataFrame:
+        """The new responses, numbered by ``page_no``, from ``api_pages`` or the table in the option ``landed_in``."""
+        table = LANDED_TABLES.get(self.options.get("landed_in") or API_PAGES.name)
+        if table not in (API_PAGES, API_EXCHANGES):
+            raise ValueError(f"landed_in must be {API_PAGES.name} or {API_EXCHANGES.name}")
+        return self.new(table, *feeds).withColumnRenamed(table.number, API_PAGES.number)
 
     def whole(self, table: LandedTable, *feeds: str) -> DataFrame:
-        """All rows, old and new."""
-        self._opened.update([f"{table.name}/{feed}" for feed in feeds] or [table.name])
-        rows = self._scan(table).where(is_of_feeds(feeds))
-        if (ceiling := self._ceiling(table)) is not None:
-            rows = rows.where(f"{table.number} <= {ceiling}")
-        return spread(rows, table.number, input_bytes(rows) // self.sharers) if table.is_unparsed else rows
+        """All rows: the old, the new, and those that a bounded batch leaves for later."""
+        return self._open(table, feeds, self._scan(table))
 
     def is_new(self, table: LandedTable, number: str | None = None) -> str:
-        """The condition that a landing number, by default the row's own, lies past the read position."""
-        position = self._position(table)
-        return "TRUE" if position is None else f"{number or table.number} > {position}"
+        """The condition that a landing number, by default the row's own, falls to this batch."""
+        bounds = {">": self._position(table), "<=": self._ceiling(table)}
+        return all_of(f"{number or table.number} {sign} {bound}" for sign, bound in bounds.items() if bound is not None)
+
+    def takes_all(self, table: LandedTable) -> bool:
+        return self._position(table) is None and self._ceiling(table) is None
 
     def has_new_rows(self) -> bool:
         """Whether anything has landed in the feeds that earlier runs have read."""
-        unread = (self._unread(table, names) for table, names in _by_table(self.positions).items())
+        unread = (
+            rows.where(_of_positions(table, names))
+            for table, names in _by_table(self.positions).items()
+            for rows in (self._backlog(table), *self._late_copies(table))
+        )
         return self.is_first_run or not all(rows.isEmpty() for rows in unread)
 
     def reached(self) -> Positions:
@@ -76,10 +90,19 @@ class Reader:
         for table, names in _by_table({*self.positions, *self._opened}).items():
             highest = self._ceiling(table)
             if highest is None:
-                highest = self._unread(table, names).selectExpr(f"max({table.number})").first()[0]
+                unread = self._backlog(table).where(_of_positions(table, names))
+                highest = unread.selectExpr(f"max({table.number})").first()[0]
             positions |= dict.fromkeys(names, self._position(table) if highest is None else highest)
         return positions
 
+    def inventories(self) -> dict[LandedTable, DataFrame]:
+        """What to remember of each table read, if its rows may land again."""
+        return {
+            table: inventory(self._scan(table), table.number, table.location(self.spark, self.landing_dir).is_file())
+            for table in _by_table(self._opened)
+            if table.may_repeat
+        }
+
     def flag(self, option: str) -> bool:
         return (self.options.get(option) or "").lower() == "true"
 
@@ -89,6 +112,20 @@ class Reader:
     def time(self, option: str) -> datetime | None:
         return iso_time(self.options.get(option))
 
+    def _open(self, table: LandedTable, feeds: Sequence[str], rows: DataFrame) -> DataFrame:
+        self._opened.update([f"{table.name}/{feed}" for feed in feeds] or [table.name])
+        rows = rows.where(is_of_feeds(feeds))
+        return spread(rows, table.number, input_bytes(rows) // self.sharers) if table.is_unparsed else rows
+
+    def _late_copies(self, table: LandedTable) -> list[DataFrame]:
+        position = self._position(table)
+        earlier = self.earlier_inventory(table) if table.may_repeat and position is not None else None
+        return [] if earlier is None else [late_copies(self._scan(table), table.number, position, earlier)]
+
+    def _backlog(self, table: LandedTable) -> DataFrame:
+        position = self._position(table)
+        return self._scan(table).where("TRUE" if position is None else f"{table.number} > {position}")
+
     def _scan(self, table: LandedTable) -> DataFrame:
         if table not in self.scans:
             self.scans.setdefault(table, table.scan(self.spark, self.landing_dir))
@@ -108,15 +145,15 @@ class Reader:
         rows = self._scan(table)
         if not self.max_bytes or (size := input_bytes(rows)) <= self.max_bytes:
             return None
-        backlog = rows.where(self.is_new(table))
+        backlog = self._backlog(table)
         batches = math.ceil(size / self.max_bytes * backlog.count() / max(rows.count(), 1))
         if batches <= 1:
             return None
         return backlog.selectExpr(f"percentile_approx({table.number}, 1 / {batches})").first()[0]
 
-    def _unread(self, table: LandedTable, names: Sequence[str]) -> DataFrame:
-        feeds = () if table.name in names else [name.partition("/")[2] for name in names]
-        return self._scan(table).where(all_of([is_of_feeds(feeds), self.is_new(table)]))
+
+def _of_positions(table: LandedTable, names: Sequence[str]) -> str:
+    return is_of_feeds(() if table.name in names else [name.partition("/")[2] for name in names])
 
 
 def _by_table(names: Iterable[str]) -> dict[LandedTable, list[str]]:

@@ -17,7 +17,7 @@ Envelope = Callable[[Json], str]
 """Finds the list of records in a response body."""
 
 NO_RECORD = "array(CAST(NULL AS VARIANT))"
-_PAGE_PROBLEM = "IF(http_status = 200, 'unreadable_body', 'failed_request')"
+PAGE_PROBLEM = "IF(http_status = 200, 'unreadable_body', 'failed_request')"
 
 
 def envelope(*paths: str) -> Envelope:
@@ -30,13 +30,13 @@ def page_records(pages: DataFrame, records_in: Envelope, record: Json = RECORD)
     listed = record.parse("body", lambda body: f"coalesce({records_in(body)}, array())")
     entries = f"coalesce(IF(http_status = 200, {listed}, NULL), {NO_RECORD})"
     rows = pages.selectExpr("* EXCEPT (body)", f"posexplode({entries}) AS (position, record)")
-    return track(rows.where(f"record IS NULL OR {record.is_object}"), ["page_no", "position"], _PAGE_PROBLEM)
+    return track(rows.where(f"record IS NULL OR {record.is_object}"), ["page_no", "position"], PAGE_PROBLEM)
 
 
 def page_bodies(pages: DataFrame, record: Json = RECORD) -> DataFrame:
     """One row per page, with its whole body as the record."""
     body = once(f"IF(http_status = 200, {record.parse('body')}, NULL)")
-    return track(extend(pages, record=body).drop("body"), ["page_no"], _PAGE_PROBLEM)
+    return track(extend(pages, record=body).drop("body"), ["page_no"], PAGE_PROBLEM)
 
 
 def child_records(records: DataFrame, children: Json, index: str) -> DataFrame:

@@ -10,7 +10,9 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from headrace.functions.sql import all_of
+from headrace.functions.sql import all_of, stack
+from headrace.session import prepared
+from headrace.sources.copies import late_copies
 from headrace.sources.landing import LandedTable, spread
 from headrace.sources.reader import Positions, Reader, is_of_feeds
 from headrace.storage.folders import Location
@@ -34,7 +36,7 @@ class LandedStreams:
     def __init__(self, landing_dir: str, inbox: Location, batches: int, max_batch_bytes: int):
         if batches < 1:
             raise ValueError("A stream needs at least one batch")
-        self._spark = inbox.spark
+        self._spark = prepared(inbox.spark)
         self._cores = inbox.spark.sparkContext.defaultParallelism
         self._landing_dir = landing_dir
         self._inbox = inbox
@@ -64,17 +66,19 @@ class LandedStreams:
         return _Files((pieces / "*").path, size, {"maxFilesPerTrigger": batch_files})
 
     def _cut(self, rows: DataFrame, number: str, pieces: Location) -> int:
-        """Add a folder, named for its highest landing number, with the rows that no earlier folder has.
+        """Add a folder with the rows, and the copies of rows, that no earlier folder has.
 
         Returns the number of files in it. A large batch gets a file for each core.
         """
-        if cut_through := [int(name) for name in pieces.names()]:
-            rows = rows.where(f"{number} > {max(cut_through)}")
-        count, highest = rows.selectExpr("count(*)", f"max({number})").first()
+        if earlier_cuts := len(pieces.names()):
+            taken = self._spark.read.schema(rows.schema).parquet((pieces / "*").path).select(number)
+            highest = taken.selectExpr(f"max({number})").first()[0]
+            rows = stack([rows.where(f"{number} > {highest}"), late_copies(rows, number, highest, taken)])
+        count = rows.count()
         if not count:
             return 0
         files = self._batches * min(self._cores, math.ceil(count / self._batches / _SMALLEST_PIECE_ROWS))
-        draft, folder = self._inbox / f"draft-{uuid.uuid4().hex}", pieces / str(highest)
+        draft, folder = self._inbox / f"draft-{uuid.uuid4().hex}", pieces / str(earlier_cuts)
         rows.write.option("maxRecordsPerFile", math.ceil(count / files)).parquet(draft.path)
         folder.publish(draft)
         return sum(name.endswith(".parquet") for name in folder.names())
