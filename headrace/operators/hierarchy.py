@@ -1,8 +1,8 @@
-"""Trees stored as one row per node with the id of its parent."""
+"""Trees and chains, stored as one row per node with the id of its parent or successor."""
 
 from pyspark.sql import DataFrame
 
-from headrace.functions.sql import extend, ident, project, stack
+from headrace.functions.sql import aggregate, extend, ident, project, stack
 from headrace.operators.joins import lookup
 from headrace.storage.scratch import materialize, observed
 
@@ -29,6 +29,27 @@ def trace_lineage(nodes: DataFrame, id_column: str, parent_column: str, step: st
     return stack(traced).drop("_above")
 
 
+def steps_from_start(nodes: DataFrame, id_column: str, next_column: str, start_column: str) -> DataFrame:
+    """The id of each node that following ``next_column`` from a start reaches, with the fewest ``steps`` to it.
+
+    Each pass doubles the length of every node's jump and lets the nodes reached so far jump, so a chain takes a
+    logarithmic number of passes. Chains may merge and may run into cycles.
+    """
+    known = project(nodes, _id=ident(id_column), _jump=ident(next_column), steps=f"IF({ident(start_column)}, 0L, NULL)")
+    reached, length = 0, 1
+    while True:
+        counting, counts = observed(known, reached="count(steps)")
+        known = materialize(counting)
+        if counts.get["reached"] == reached:
+            return project(known.where("steps IS NOT NULL"), "steps", **{id_column: "_id"})
+        jumping = known.where("steps IS NOT NULL AND _jump IS NOT NULL")
+        arrivals = project(jumping, _id="_jump", steps=f"steps + {length}")
+        further = lookup(known, project(known, _jump="_id", _further="_jump"), ["_jump"])
+        doubled = stack([project(further, "_id", "steps", _jump="_further"), arrivals])
+        known = aggregate(doubled, ["_id"], _jump="max(_jump)", steps="min(steps)")
+        reached, length = counts.get["reached"], 2 * length
+
+
 def _settle(nodes: DataFrame, traced: list[DataFrame]) -> tuple[DataFrame, int, int]:
     """Write one pass out, add its rooted nodes to ``traced``, and return the others with both counts."""
     counting, counts = observed(nodes, rooted="count_if(_above IS NULL)", pending="count(_above)")

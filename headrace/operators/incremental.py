@@ -47,9 +47,17 @@ def incremental_slice(
 def lookback_slice(
     rows: DataFrame, cursors: DataFrame, scope: Sequence[str], cursor: str, lookback: timedelta
 ) -> DataFrame:
-    """All rows but those more than ``lookback`` behind their scope's cursor. Undated rows pass."""
-    behind = f"unix_micros(_saved) - unix_micros({ident(cursor)}) > {micros(lookback)}"
-    return with_saved_cursor(rows, cursors, scope).where(f"({behind}) IS NOT TRUE").drop("_saved")
+    """All rows but those more than ``lookback`` behind their scope's cursor. Undated rows pass.
+
+    A bound that comes out of a join cannot reach the scan. So the scope columns alone are read first, to find the
+    lowest bound of any scope, and older rows are then skipped unread. A scope without a cursor has no bound.
+    """
+    position, bound = ident(cursor), f"timestamp_micros(unix_micros(_saved) - {micros(lookback)})"
+    scopes = with_saved_cursor(project(rows, *scope).distinct(), cursors, scope)
+    lowest = scopes.selectExpr(f"IF(count(_saved) = count(*), unix_micros(min({bound})), NULL)").first()[0]
+    if lowest is not None:
+        rows = rows.where(f"{position} IS NULL OR {position} >= timestamp_micros({lowest})")
+    return with_saved_cursor(rows, cursors, scope).where(f"({position} < {bound}) IS NOT TRUE").drop("_saved")
 
 
 def with_saved_cursor(rows: DataFrame, cursors: DataFrame, scope: Sequence[str]) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Joins of many rows to the one row that describes their key."""
+"""Joins that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headrace.functions.sql import all_of, extend, first_of, ident, idents, project
+from headrace.functions.sql import aggregate, all_of, extend, first_of, ident, idents, project, stack
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,6 +32,33 @@ def flag_matches(rows: DataFrame, table: DataFrame, keys: Sequence[str], flag: s
     return extend(lookup(rows, known, keys), **{flag: f"{ident(flag)} IS NOT NULL"})
 
 
+def pair_up(left: DataFrame, right: DataFrame, keys: Sequence[str], block_rows: int = 1000) -> DataFrame:
+    """A many-to-many inner join that cuts a crowded key into blocks of about ``block_rows`` rows from each side.
+
+    Spark splits only what is large going into a join, whereas this one is large coming out. Rows are dealt into
+    blocks by their hash, so they should be distinct.
+    """
+    sides = stack([project(left, *keys, _is_left="TRUE"), project(right, *keys, _is_left="FALSE")])
+    blocks = aggregate(
+        sides,
+        keys,
+        _left_blocks=f"ceil(count_if(_is_left) / {block_rows})",
+        _right_blocks=f"ceil(count_if(NOT _is_left) / {block_rows})",
+    ).where("_left_blocks * _right_blocks > 1")
+    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def in_blocks(rows: DataFrame, own: str, other: str) -> DataFrame:
+        dealt = extend(
+            lookup(rows, blocks, keys),
+            **{own: f"pmod(xxhash64({idents(rows.columns)}), coalesce({own}s, 1))"},
+            **{other: f"explode(sequence(0, coalesce({other}s, 1) - 1))"},
+        )
+        return dealt.drop(f"{own}s", f"{other}s").repartition(partitions, *keys, "_left_block", "_right_block")
+
+    block = ["_left_block", "_right_block"]
+    return in_blocks(left, *block).join(in_blocks(right, *block[::-1]), [*keys, *block]).drop(*block)
+
+
 def enrich(
     base: DataFrame, extra: DataFrame, keys: Sequence[str], flag: str, extra_wins: Sequence[str] = ()
 ) -> DataFrame:
