@@ -1,12 +1,12 @@
 """Changes and history for sources that only offer full listings. Keys are unique within a snapshot."""
 
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from headrace.functions.sql import case, extend, ident, idents, over, project, stack
 from headrace.operators.changes import compared_values, value_columns
+from headrace.operators.joins import lookup
 
 
 def compare_snapshots(
@@ -32,6 +32,15 @@ def compare_snapshots(
     return project(new.join(old, list(keys), "full_outer"), *keys, **kept, **{label: change})
 
 
+def snapshot_changes(
+    snapshots: DataFrame, keys: Sequence[str], number_column: str, numbers: Sequence[int], compared: Sequence[str]
+) -> DataFrame:
+    """:func:`compare_snapshots` for each of the rising ``numbers`` and the one before it, all in one join."""
+    carried = _with_following(snapshots, number_column, numbers).where("_until IS NOT NULL")
+    previous = extend(carried, **{number_column: "_until"}).drop("_until")
+    return compare_snapshots(previous, snapshots, [number_column, *keys], compared)
+
+
 def snapshot_history(
     snapshots: DataFrame,
     keys: Sequence[str],
@@ -43,14 +52,14 @@ def snapshot_history(
     """One row per run of consecutive snapshots in which a key is present with equal values.
 
     ``numbers`` lists the snapshots in rising order, empty ones too. ``history`` is an earlier result, which
-    they extend; whatever it says from their first on is replaced. A version carries its first row and is valid
-    over the snapshots ``[valid_from, valid_to)``. The window over a key holds one row per snapshot at most.
+    they continue: its versions that had closed before their first stay true, and the result replaces the rest.
+    A version carries its first row and is valid over the snapshots ``[valid_from, valid_to)``. The window over
+    a key holds one row per snapshot at most.
     """
     columns = [name for name in snapshots.columns if name != number_column]
     compared = value_columns(snapshots, [*keys, number_column]) if compared is None else compared
-    number = ident(number_column)
-    following = case({f"{number} = {this}": str(after) for this, after in pairwise(numbers)}, "int(NULL)")
-    spans = project(snapshots, *columns, valid_from=number, _until=following)
+    followed = _with_following(snapshots, number_column, numbers)
+    spans = project(followed, *columns, "_until", valid_from=ident(number_column))
     if history is not None:
         open_before = history.where(f"valid_from < {numbers[0]} AND (is_current OR valid_to >= {numbers[0]})")
         spans = stack([spans, extend(open_before.drop("valid_to", "is_current"), _until=str(numbers[0]))])
@@ -62,7 +71,11 @@ def snapshot_history(
     )
     spans = extend(spans, _end=f"IF(lead(_continues) {in_order}, NULL, struct(_until))")
     spans = extend(spans, valid_to=f"coalesce(_end, lead(_end) IGNORE NULLS {in_order})._until")
-    versions = project(
-        spans.where("NOT _continues"), *columns, "valid_from", "valid_to", is_current="valid_to IS NULL"
-    )
-    return versions if history is None else stack([versions, history.where(f"valid_to < {numbers[0]}")])
+    return project(spans.where("NOT _continues"), *columns, "valid_from", "valid_to", is_current="valid_to IS NULL")
+
+
+def _with_following(snapshots: DataFrame, number_column: str, numbers: Sequence[int]) -> DataFrame:
+    """Add ``_until``, the number of the next snapshot; null for the last."""
+    pairs = ", ".join(f"({this}, {following})" for this, following in zip(numbers, [*numbers[1:], "int(NULL)"]))
+    order = snapshots.sparkSession.sql(f"VALUES {pairs}").toDF(number_column, "_until")
+    return lookup(snapshots, order, [number_column])

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from headrace.plans.load import Run, TableLoad
 from headrace.plans.progress import Progress
@@ -12,7 +13,7 @@ from headrace.streaming.landed import LandedStreams
 
 Configs = Iterable[TableConfig | Mapping[str, object] | str]
 
-MAX_BATCH_BYTES = 1 << 40
+MAX_BATCH_BYTES = 64 << 30
 
 
 def ingest(
@@ -23,6 +24,7 @@ def ingest(
     *,
     micro_batches: int | None = None,
     max_batch_bytes: int = MAX_BATCH_BYTES,
+    publish: bool = True,
 ) -> dict[str, Progress]:
     """Bring one destination per configured table up to date with what has landed.
 
@@ -30,13 +32,24 @@ def ingest(
     Change feeds and appends take the rows past their saved position, in batches of about ``max_batch_bytes`` of
     landed data at most. With ``micro_batches`` they run as Structured Streaming queries instead, and cut even a
     small backlog into about that many batches. Calling it again continues where it ended or was stopped.
+
+    With ``publish``, each destination then becomes a view of its name in Spark's catalog, replacing any such view.
     """
-    plans = [TablePlan.resolve(source, TableConfig.of(entry)) for entry in tables]
-    if repeated := [name for name, uses in Counter(plan.destination for plan in plans).items() if uses > 1]:
+    configs = [TableConfig.of(entry) for entry in tables]
+    plans = [TablePlan.resolve(source, config) for config in configs]
+    names = Counter(".".join(config.view_name).lower() if publish else config.destination for config in configs)
+    if repeated := [name for name, uses in names.items() if uses > 1]:
         raise ValueError(f"More than one table is configured for: {', '.join(repeated)}")
     streams = None
     if micro_batches is not None:
         streams = LandedStreams(landing_dir, warehouse.root / "inbox", micro_batches, max_batch_bytes)
     run = Run(landing_dir, warehouse, streams, max_batch_bytes, len(plans))
-    loads = {plan.destination: TableLoad(plan, run) for plan in plans}
-    return dict(zip(loads, run_together(warehouse.spark, (load.run for load in loads.values())), strict=True))
+
+    def complete(load: TableLoad, config: TableConfig) -> Progress:
+        progress = load.run()
+        if publish:
+            warehouse.publish(config.destination, config.view_name)
+        return progress
+
+    loads = {plan.destination: partial(complete, TableLoad(plan, run), config) for plan, config in zip(plans, configs)}
+    return dict(zip(loads, run_together(warehouse.spark, loads.values()), strict=True))

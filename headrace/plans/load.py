@@ -1,7 +1,7 @@
 """Keep one destination in step with its source table, exactly once across stops and restarts."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 from functools import partial
@@ -10,9 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import TimestampType
 
-from headrace.columns import ARRIVAL, DELETED, HIDDEN, PROBLEM, SEQUENCE
-from headrace.functions.sql import aggregate, all_of, case, extend, first_of, ident, idents, literal, project
+from headrace.columns import ARRIVAL, BOOKKEEPING, DAY, DELETED, HIDDEN, PROBLEM, SEQUENCE
+from headrace.functions.sql import aggregate, all_of, case, extend, first_of, ident, idents, literal, project, stack
 from headrace.operators.changes import (
+    VALIDITY,
     affected_history,
     change_feed,
     check_room_for_validity,
@@ -24,8 +25,8 @@ from headrace.operators.changes import (
 from headrace.operators.incremental import capped
 from headrace.operators.joins import lookup
 from headrace.operators.reshape import json_text
-from headrace.operators.snapshots import snapshot_history
 from headrace.plans.progress import Progress
+from headrace.plans.snapshots import extend_history
 from headrace.plans.spec import Batch, Mode, TablePlan
 from headrace.session import run_together
 from headrace.sinks.tables import Table, visible
@@ -37,6 +38,8 @@ from headrace.streaming.landed import LandedStreams, StreamReader, drain
 
 logger = logging.getLogger(__name__)
 
+MAX_SPLIT_TABLES = 500
+
 
 @dataclass(frozen=True)
 class Run:
@@ -53,8 +56,6 @@ class Run:
 class _Tally(NamedTuple):
     accepted: int
     rejected: int = 0
-    members: Sequence[str] = ()
-    """The values of the column that the destination is split by."""
 
 
 class TableLoad:
@@ -67,7 +68,7 @@ class TableLoad:
     def __init__(self, plan: TablePlan, run: Run):
         self._plan, self._table, self._name = plan, plan.table, plan.destination
         self._run, self._warehouse, self._spark = run, run.warehouse, run.warehouse.spark
-        self._is_snapshot = plan.table.mode == Mode.SNAPSHOT
+        self._is_snapshot = plan.table.mode == Mode.SNAPSHOT and not plan.table.snapshot_scope
         self._is_stream = bool(run.streams) and plan.table.streams and not self._is_snapshot
         self._folder = run.warehouse.load_folder(self._name)
         self._progress = Progress.restore(self._folder / "progress", self._layout())
@@ -97,20 +98,34 @@ class TableLoad:
 
     def _take_next_batch(self) -> bool:
         """Load the rows past the saved position, as many as fit a batch, and tell whether more are waiting."""
-        saved, max_bytes = self._progress, self._run.max_batch_bytes
-        reader = self._reader(Reader, positions=saved.positions, previous_options=saved.options, max_bytes=max_bytes)
-        reconfigured = not reader.is_first_run and saved.options != self._table.options
-        if not (reconfigured or reader.has_new_rows()):
+        saved, table, max_bytes = self._progress, self._table, self._run.max_batch_bytes
+        number = 0 if saved.batch is None else saved.batch + 1
+        reader = self._reader(
+            Reader,
+            positions=saved.positions,
+            previous_options=saved.options,
+            max_bytes=max_bytes,
+            earlier_inventory=lambda landed: self._inventory(landed).stored(before=number),
+        )
+        if saved.options == table.options and not reader.has_new_rows():
             return False
-        # Other options can bring in scopes whose earlier rows were passed over, so each starts where it stood.
-        per_scope = reconfigured and self._table.cursor_scope and not self._is_snapshot
-        if self._is_snapshot or per_scope:
-            reader = self._reader(Reader)
+        # Other options can bring in rows that were passed over. A merge simply reads everything again. An append
+        # would then double rows, so it can only take in further scopes, each from where it stood.
+        changed = {name for name, value in table.options.items() if number and saved.options.get(name) != value}
+        reconfigured = bool(changed - set(table.advancing_options))
+        per_scope = reconfigured and table.mode == Mode.APPEND
+        if per_scope and not table.cursor_scope:
+            raise ValueError(f"{self._name} was appended to with other {sorted(changed)}; use a new destination")
+        if self._is_snapshot or reconfigured:
+            reader = self._reader(Reader, max_bytes=None if self._is_snapshot or per_scope else max_bytes)
         rows = self._decode(reader)
-        number = 0 if saved.batch is None else saved.batch + 1
-        self._store_batch(reader, self._unread_in_scope(rows) if per_scope else rows, number)
+        starts_over = self._is_snapshot or reconfigured and not per_scope
+        self._store_batch(reader, self._unread_in_scope(rows) if per_scope else rows, number, starts_over)
         return reader.leaves_backlog
 
+    def _inventory(self, landed: LandedTable) -> Table:
+        return self._warehouse.load_table(self._name, f"seen_{landed.name}")
+
     def _reader(self, kind: type[Reader], **settings: object) -> Reader:
         run = self._run
         shared = {"destination": self._warehouse.table(self._name), "scans": run.scans, "sharers": run.load_count}
@@ -132,14 +147,17 @@ class TableLoad:
         positions = project(self._warehouse.cursors(self._name).read(), *scope, _read="landed_through")
         return lookup(rows, positions, scope).where(f"_read IS NULL OR {ARRIVAL}[0] > _read").drop("_read")
 
-    def _store_batch(self, reader: Reader, decoded: DataFrame, number: int) -> None:
+    def _store_batch(self, reader: Reader, decoded: DataFrame, number: int, starts_over: bool = False) -> None:
+        """``starts_over`` says that the input is read from its beginning, so rejects and counts begin anew."""
         before = self._progress
         if before.batch is not None and number <= before.batch:
             return
-        store = self._check_and_store if PROBLEM in decoded.columns else self._copy
-        tally, positions = store(reader, decoded, number)
+        if PROBLEM in decoded.columns:
+            tally, positions = self._check_and_store(reader, decoded, number, starts_over)
+        else:
+            tally, positions = self._copy(reader, decoded, number)
         logger.info("%s batch %d: %d rows accepted, %d rejected", self._name, number, tally.accepted, tally.rejected)
-        if self._is_snapshot:
+        if starts_over:
             before = Progress(before.layout)
         totals = {"accepted": before.accepted + tally.accepted, "rejected": before.rejected + tally.rejected}
         self._progress = replace(before, batch=number, positions=positions, options=self._table.options, **totals)
@@ -148,25 +166,29 @@ class TableLoad:
     def _copy(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[_Tally, Positions]:
         """With nothing to check or track, a batch is written in one pass and needs no cache."""
         counted, tally = observed(decoded, accepted="count(*)")
-        self._write(self._warehouse.table(self._name), counted, number)
-        return _Tally(**tally.get), reader.reached()
+        positions = self._finish(reader, [partial(self._write, self._warehouse.table(self._name), counted)], number)
+        return _Tally(**tally.get), positions
 
-    def _check_and_store(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[_Tally, Positions]:
+    def _check_and_store(
+        self, reader: Reader, decoded: DataFrame, number: int, starts_over: bool
+    ) -> tuple[_Tally, Positions]:
         with cached(decoded) as rows:
-            tally = self._set_aside_rejects(rows, number)
-            changes = self._prepare(rows.where(f"{PROBLEM} IS NULL").drop(PROBLEM), reader, number)
-            writes = [partial(self._write, *part, number) for part in self._parts(changes, tally.members)]
+            tally = self._set_aside_rejects(rows, number, starts_over)
+            accepted = rows.where(f"{PROBLEM} IS NULL").drop(PROBLEM)
+            writes = [partial(self._write, *part) for part in self._parts(self._prepare(accepted, reader, number))]
             if self._table.cursor:
-                writes.append(partial(self._advance_cursors, rows, number))
-            positions, *_ = run_together(self._spark, [reader.reached, *writes])
-        return tally, positions
-
-    def _set_aside_rejects(self, rows: DataFrame, number: int) -> _Tally:
-        """Write the rejects; the same pass counts the batch and finds the tables that it is split into."""
-        tallies = {"accepted": f"count_if({PROBLEM} IS NULL)", "rejected": f"count({PROBLEM})"}
-        if self._table.split_by:
-            tallies["members"] = f"collect_set(IF({PROBLEM} IS NULL, {ident(self._table.split_by)}, NULL))"
-        counted, tally = observed(rows, **tallies)
+                writes.append(partial(self._advance_cursors, rows))
+            return tally, self._finish(reader, writes, number)
+
+    def _finish(self, reader: Reader, writes: list[Callable[[int], None]], number: int) -> Positions:
+        """Run a batch's writes side by side, and find out meanwhile how far it has read."""
+        if self._table.mode == Mode.APPEND:
+            writes += [partial(self._inventory(landed).replace, seen) for landed, seen in reader.inventories().items()]
+        return run_together(self._spark, [reader.reached, *(partial(write, number) for write in writes)])[0]
+
+    def _set_aside_rejects(self, rows: DataFrame, number: int, starts_over: bool) -> _Tally:
+        """Write the rejects; the same pass counts the batch."""
+        counted, tally = observed(rows, accepted=f"count_if({PROBLEM} IS NULL)", rejected=f"count({PROBLEM})")
         rejects = project(
             counted.where(f"{PROBLEM} IS NOT NULL"),
             problem=PROBLEM,
@@ -175,7 +197,7 @@ class TableLoad:
             decoded=json_text(f"struct({idents(value_columns(rows, []))})"),
         )
         table = self._warehouse.rejects(self._name)
-        (table.replace if self._is_snapshot else table.append)(rejects, number)
+        (table.replace if starts_over else table.append)(rejects, number)
         return _Tally(**tally.get)
 
     def _prepare(self, accepted: DataFrame, reader: Reader, number: int) -> DataFrame:
@@ -183,44 +205,62 @@ class TableLoad:
         if table.prepare:
             batch = Batch(number, reader, partial(warehouse.load_table, self._name), warehouse.files(self._name))
             rows = table.prepare(accepted, batch)
-            unsequenced = self._plan.merges and SEQUENCE not in rows.columns
-            return change_feed(rows, None, f"{number}L") if unsequenced else rows
+            if table.snapshot_scope:
+                # A tombstone without a key makes sure that a scope is replaced even if nothing is left of it.
+                return stack([rows, project(accepted, *table.snapshot_scope, **{DELETED: "TRUE"}).distinct()])
+            return rows
         if self._is_snapshot:
             return latest(accepted, table.keys, [ARRIVAL]) if table.keys else distinct_records(visible(accepted))
         return accepted
 
-    def _parts(self, rows: DataFrame, members: Sequence[str]) -> list[tuple[Table, DataFrame]]:
-        table = partial(self._warehouse.table, self._name)
-        if not members:
-            return [(table(), rows)]
-        return [(table(one), rows.where(f"{ident(self._table.split_by)} = {literal(one)}")) for one in members]
+    def _parts(self, rows: DataFrame) -> list[tuple[Table, DataFrame]]:
+        table, column = partial(self._warehouse.table, self._name), self._table.split_by
+        members = project(rows, column).distinct().take(MAX_SPLIT_TABLES + 1) if column else []
+        if len(members) > MAX_SPLIT_TABLES:
+            raise ValueError(f"{self._name} would be split into over {MAX_SPLIT_TABLES} tables by {column}")
+        parts = [(table(one), rows.where(f"{ident(column)} = {literal(one)}")) for (one,) in members if one is not None]
+        return parts or [(table(), rows)]
 
     def _write(self, destination: Table, rows: DataFrame, number: int) -> None:
-        if DELETED in rows.columns and not self._plan.merges:
-            rows = rows.where(f"NOT {DELETED}")
         if self._plan.keeps_history:
-            self._write_history(destination, rows, number)
+            check_room_for_validity(rows)
+        if self._table.snapshot_scope:
+            destination.patch(self._combined(rows), self._table.snapshot_scope, number)
         elif self._plan.merges:
-            # Tombstones stay, hidden, or an older upsert that arrives late would bring its key back.
-            order = [SEQUENCE, *self._table.tie_break]
-            destination.upsert(extend(rows, **{HIDDEN: DELETED}), self._table.keys, order, number)
-        elif self._is_snapshot:
-            destination.replace(visible(rows), number)
+            self._merge(destination, rows, number)
         else:
-            destination.append(visible(rows), number)
+            live = rows.where(f"NOT {DELETED}") if DELETED in rows.columns else rows
+            if self._plan.keeps_history:
+                snapshot, tracked = extend(visible(live), _snapshot=str(number)), self._tracked(live)
+                extend_history(destination, self._table.keys, "_snapshot", tracked, snapshot, [number], number)
+            elif self._is_snapshot:
+                destination.replace(visible(live), number)
+            else:
+                destination.append(live.drop(*set(BOOKKEEPING) - {DAY}), number)
 
-    def _write_history(self, destination: Table, rows: DataFrame, number: int) -> None:
-        check_room_for_validity(rows)
-        keys, tie_break = self._table.keys, self._table.tie_break
-        tracked = value_columns(rows, [*keys, self._table.cursor, *self._table.untracked])
-        if self._plan.merges:
-            mark = partial(mark_versions, keys=keys, tie_break=tie_break, tracked=tracked)
-            destination.merge(
-                rows, [*keys, SEQUENCE], mark, number, lambda stored: affected_history(stored, rows, keys)
-            )
+    def _merge(self, destination: Table, rows: DataFrame, number: int) -> None:
+        """Tombstones stay, hidden, or an older upsert that arrives late would bring its key back."""
+        keys, has_own_order = self._table.keys, SEQUENCE in rows.columns
+        changes = rows if has_own_order else change_feed(rows, None, f"{number}L")
+        if self._plan.keeps_history:
+            stored = destination.stored(before=number)
+            feed = changes if stored is None else stack([changes, affected_history(stored, changes, keys)])
+            destination.patch(self._combined(feed), [*keys, SEQUENCE], number)
+        elif has_own_order:
+            destination.upsert(extend(changes, **{HIDDEN: DELETED}), keys, [SEQUENCE, *self._table.tie_break], number)
         else:
-            snapshot, so_far = extend(visible(rows), _snapshot=str(number)), destination.stored(before=number)
-            destination.replace(snapshot_history(snapshot, keys, "_snapshot", [number], tracked, so_far), number)
+            destination.patch(self._combined(changes), keys, number)
+
+    def _combined(self, feed: DataFrame) -> DataFrame:
+        """The rows to store for a feed of changes: their versions, or the last of each key."""
+        table = self._table
+        keys = list(dict.fromkeys([*table.snapshot_scope, *table.keys]))
+        if self._plan.keeps_history:
+            return mark_versions(feed, keys, table.tie_break, self._tracked(feed.drop(*VALIDITY)))
+        return extend(latest(feed, keys, [SEQUENCE, *table.tie_break]), **{HIDDEN: DELETED})
+
+    def _tracked(self, rows: DataFrame) -> list[str]:
+        return value_columns(rows, [*self._table.keys, self._table.cursor, *self._table.untracked])
 
     def _advance_cursors(self, rows: DataFrame, number: int) -> None:
         """Save per scope the last landing number read, and the source's own cursor for the next extraction."""
@@ -228,9 +268,7 @@ class TableLoad:
         if rows.schema[self._table.cursor].dataType == TimestampType():
             cursor = capped(cursor, datetime.now(UTC))
         scoped = rows.where(all_of(f"{ident(column)} IS NOT NULL" for column in scope))
-        self._warehouse.cursors(self._name).merge(
-            project(scoped, *scope, cursor=cursor, landed_through=f"{ARRIVAL}[0]"),
-            scope,
-            lambda seen: aggregate(seen, scope, cursor="max(cursor)", landed_through="max(landed_through)"),
-            number,
-        )
+        cursors = self._warehouse.cursors(self._name)
+        seen = [project(scoped, *scope, cursor=cursor, landed_through=f"{ARRIVAL}[0]"), cursors.stored(before=number)]
+        furthest = {"cursor": "max(cursor)", "landed_through": "max(landed_through)"}
+        cursors.replace(aggregate(stack(filter(None, seen)), scope, **furthest), number)

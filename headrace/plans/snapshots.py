@@ -7,12 +7,13 @@ may be one that had only partly landed when it was first applied.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from headrace.columns import CHANGE_TYPE, HIDDEN
-from headrace.functions.sql import aggregate, all_of, extend, ident, idents, project, stack
-from headrace.operators.snapshots import compare_snapshots, snapshot_history
+from headrace.columns import HIDDEN
+from headrace.functions.sql import aggregate, all_of, extend, ident, idents, literal, project, stack
+from headrace.operators.snapshots import snapshot_changes, snapshot_history
 from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
 from headrace.storage.scratch import cached
@@ -35,42 +36,65 @@ class SnapshotSeries:
 
 
 def load_current(series: SnapshotSeries, warehouse: Warehouse, name: str) -> DataFrame:
-    """Bring a table in step with each pending snapshot in turn.
+    """Bring a table in step with the newest snapshot.
 
-    Returns what each snapshot did to each key, as its number and a ``change_type``, as far back as the table's
-    superseded folders have been kept.
+    Returns the load's log of what every snapshot did to each key, as its number and a ``change_type``.
     """
-    table = warehouse.table(name)
+    log, number = warehouse.load_table(name, "changes"), ident(series.number)
 
     def apply(rows: DataFrame, numbers: Sequence[int]) -> None:
-        for number in numbers:
-            stored = table.stored(before=number)
-            snapshot = rows.where(f"{ident(series.number)} = {number}").drop(series.number)
-            previous = None if stored is None else visible(stored)
-            changes = compare_snapshots(previous, snapshot, series.keys, series.compared, CHANGE_TYPE)
-            table.replace(extend(changes, **{HIDDEN: f"{CHANGE_TYPE} = 'deleted'"}), number)
+        compared, order = rows, numbers
+        if (logged := log.stored()) is not None:
+            # A snapshot that the log skips had no keys, so the last one logged ends with the same rows.
+            previous = logged.where(f"{number} < {numbers[0]}").selectExpr(f"max({number})").first()[0]
+            if previous is not None:
+                standing = logged.where(f"{number} = {previous} AND change_type != 'deleted'").drop("change_type")
+                compared, order = stack([rows, standing]), [previous, *numbers]
+        changes = snapshot_changes(compared, series.keys, series.number, order, series.compared)
+        _replace_groups(log, changes.where(f"{number} >= {numbers[0]}"), series.number, numbers)
+        warehouse.table(name).replace(rows.where(f"{number} = {numbers[-1]}").drop(series.number))
 
     _apply_pending(series, warehouse.rejects(name), apply)
-    log = extend(table.versions("_batch"), **{series.number: "int(_batch)"}, change_type=CHANGE_TYPE)
-    return log.drop("_batch", CHANGE_TYPE, HIDDEN)
+    return log.read()
 
 
 def load_history(series: SnapshotSeries, warehouse: Warehouse, name: str) -> DataFrame:
     """Extend a history table by all pending snapshots in one pass, and return it."""
     table = warehouse.table(name)
+    extend_by = partial(extend_history, table, series.keys, series.number, series.compared)
+    _apply_pending(series, warehouse.rejects(name), extend_by)
+    return table.read()
 
-    def apply(rows: DataFrame, numbers: Sequence[int]) -> None:
-        extended = snapshot_history(rows, series.keys, series.number, numbers, series.compared, table.stored())
-        table.replace(extended, numbers[-1])
 
-    _apply_pending(series, warehouse.rejects(name), apply)
-    return table.read()
+def extend_history(
+    table: Table,
+    keys: Sequence[str],
+    number_column: str,
+    compared: Sequence[str],
+    snapshots: DataFrame,
+    numbers: Sequence[int],
+    batch: int | None = None,
+) -> None:
+    """Write the versions that some snapshots close or leave open. Those closed earlier are not written again."""
+    stored = table.stored(before=batch)
+    versions = snapshot_history(snapshots, keys, number_column, numbers, compared, stored and visible(stored))
+    _replace_groups(table, versions, "valid_to", [*numbers, None], batch)
+
+
+def _replace_groups(
+    table: Table, rows: DataFrame, column: str, values: Sequence[int | None], batch: int | None = None
+) -> None:
+    """Replace the rows that have one of some values. A hidden row for each value does so even if no new row has it."""
+    listed = f"explode(array({', '.join(map(literal, values))})) AS {ident(column)}"
+    placeholders = rows.sparkSession.sql(f"SELECT {listed}, TRUE AS {HIDDEN}")
+    table.patch(stack([extend(rows, **{HIDDEN: "FALSE"}), placeholders]), [column], batch)
 
 
 def _apply_pending(series: SnapshotSeries, report: Table, apply: Callable[[DataFrame, Sequence[int]], None]) -> None:
     """Call ``apply`` with one row per pending snapshot and key, then report the null and repeated keys.
 
-    The report is written last and numbered by the highest arrival, so it is also the saved read position.
+    Only the numbers of the pending snapshots are collected. The report is written last and numbered by the highest
+    arrival, so it is also the saved read position.
     """
     number, arrival = ident(series.number), ident(series.arrival)
     pending, still_true = series.rows, []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
 from enum import StrEnum
@@ -72,7 +73,10 @@ class SourceTable:
         split_by: Rows go to one destination table per value of this column.
         prepare: Turns a batch's accepted rows into the rows to store. Unless it keeps their sequence,
             a later batch wins. For a snapshot it has to return one row per key.
+        snapshot_scope: The source lists each value of these columns on its own. ``prepare`` then gives all
+            changes of the scopes in a batch, and only those scopes are replaced.
         options: The options that the table accepts, with their defaults.
+        advancing_options: Options that may move from run to run, because ``decode`` itself catches up with them.
         streams: False if decoding has to look at rows of earlier runs, which a stream cannot.
     """
 
@@ -87,7 +91,9 @@ class SourceTable:
     cursor_scope: Sequence[str] = ()
     split_by: str | None = None
     prepare: Prepare | None = None
+    snapshot_scope: Sequence[str] = ()
     options: Options = field(default_factory=dict)
+    advancing_options: Sequence[str] = ()
     streams: bool = True
 
 
@@ -119,9 +125,19 @@ class TableConfig:
     @property
     def destination(self) -> str:
         """The destination's name, qualified only if both catalog and schema are set."""
+        return ".".join(self._name_parts)
+
+    @property
+    def view_name(self) -> tuple[str, ...]:
+        """The parts of that name in a catalog, which allows only letters, digits and '_' in the last."""
+        *qualifiers, name = self._name_parts
+        return (*qualifiers, re.sub("[^A-Za-z0-9]", "_", name))
+
+    @property
+    def _name_parts(self) -> tuple[str, ...]:
         name = self.destination_table or self.source_table
         qualifiers = (self.destination_catalog, self.destination_schema)
-        return ".".join((*qualifiers, name)) if all(qualifiers) else name
+        return (*qualifiers, name) if all(qualifiers) else (name,)
 
 
 @dataclass(frozen=True)
@@ -148,6 +164,8 @@ class TablePlan:
             cursor=config.sequence_by or offered.cursor,
             options={**offered.options, **chosen},
         )
+        if table.snapshot_scope and table.mode != Mode.SNAPSHOT:
+            table = replace(table, snapshot_scope=(), prepare=None)
         plan = cls(config.destination, table, keeps_history=scd_type == ScdType.HISTORY)
         plan._check()
         return plan
