@@ -12,13 +12,18 @@ from headrace.sources.files import csv_rows
 from headrace.sources.landing import EXPORT_FILES
 from headrace.sources.reader import Reader
 from headrace.sources.records import envelope
+from headrace.sources.walks import by_offsets
 
+PAGED = by_offsets(envelope("data", ""))
 APP = "id string, attributes struct<name: string, platform: string, currency: string, time_zone: string>"
 
-# The report's columns by their cleaned header, each with how its text is read.
+# The report's columns by their cleaned header, each with how its text is read. Any others go to a map.
 COLUMNS = {
     "tracker_id": "tracker_id",
-    "event_time": iso_instant(if_matches("event_time", r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d")),
+    **{
+        name: iso_instant(if_matches(name, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d"))
+        for name in ("event_time", "install_time", "attributed_touch_time")
+    },
     "event_name": "event_name",
     "event_revenue": to_double("event_revenue"),
     "event_value": "event_value",
@@ -37,11 +42,12 @@ def report_rows(reader: Reader) -> DataFrame:
         if wanted := reader.values(option):
             files = files.where(is_in(column, wanted))
     event_key = "IF(endswith(report, 'in_app_events'), event_name, '')"
-    return shape(csv_rows(files, COLUMNS), "app_id", "report", event_key=event_key, **COLUMNS)
+    rows = csv_rows(files, COLUMNS, others="other_columns")
+    return shape(rows, "app_id", "report", event_key=event_key, **COLUMNS, other_columns="other_columns")
 
 
 TABLES = {
-    "apps": listing("attribution_apps", envelope("data", ""), APP),
+    "apps": listing("attribution_apps", PAGED, APP),
     "reports": SourceTable(
         report_rows,
         keys=("app_id", "report", "tracker_id", "event_time", "event_key"),

@@ -1,14 +1,13 @@
 """An open-data catalogue: versions of data sets (packages) that embed their files, publisher, groups and tags."""
 
 from datetime import UTC, datetime, timedelta
-from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL
 from headrace.connectors.decoders import from_payloads
 from headrace.functions.grid import Grid
-from headrace.functions.sql import all_of, extend, literal, project
+from headrace.functions.sql import all_of, contains_text, extend, literal, project
 from headrace.operators.changes import earliest, latest
 from headrace.operators.reshape import explode_children, shape
 from headrace.plans.spec import Mode, SourceTable
@@ -48,17 +47,12 @@ def package_filter(options: Options) -> str:
         like = pattern.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_").replace("*", "%")
         conditions.append(f"name LIKE {literal(like)}")
     if text := options.get("q"):
-        title, notes, wanted = map(_ascii_lower, ("title", "notes", literal(text)))
-        conditions.append(f"contains({title}, {wanted}) OR contains({notes}, {wanted})")
+        conditions.append(f"{contains_text('title', text)} OR {contains_text('notes', text)}")
     if str(options.get("include_deleted")).lower() != "true":
         conditions.append("state IS DISTINCT FROM 'deleted'")
     return all_of(conditions)
 
 
-def _ascii_lower(text: str) -> str:
-    return f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
-
-
 def standing_packages(versions: DataFrame, /, *keep: str, **computed: str) -> DataFrame:
     """The chosen columns of each package's newest version, deleted or not."""
     dated = versions.where("package_id IS NOT NULL AND metadata_modified IS NOT NULL")
@@ -127,6 +121,7 @@ TABLES = {
             "end_timestamp": None,
             "window_seconds": "86400",
         },
+        advancing_options=("end_timestamp",),
         streams=False,
     ),
     "resources": SourceTable(resources, ("resource_id",), "package_metadata_modified", options=FILTER_OPTIONS),

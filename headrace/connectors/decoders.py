@@ -1,13 +1,19 @@
 """Decoders for the common case: the JSON records of one feed, typed against a declared schema."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
-from headrace.functions.casts import ISO, Dialect, Schema
-from headrace.functions.variant import RECORD, Json
-from headrace.operators.reshape import conform
+from pyspark.sql import DataFrame
+
+from headrace.columns import DELETED
+from headrace.functions.casts import ISO, Dialect, Schema, typed_fields
+from headrace.functions.variant import RECORD, SPELLED_RECORD, Json
+from headrace.operators.reshape import conform, shape
+from headrace.plans import listings
 from headrace.plans.spec import Decode, Mode, SourceTable
-from headrace.sources.landing import API_PAGES, API_RECORDS
-from headrace.sources.records import Envelope, page_records, payload_records
+from headrace.sources.landing import API_EXCHANGES, API_RECORDS, LandedTable
+from headrace.sources.reader import Reader
+from headrace.sources.records import Envelope, page_records, payload_records, reject_unless
+from headrace.sources.walks import PagedList
 
 
 def from_pages(
@@ -20,9 +26,9 @@ def from_pages(
     paths: Mapping[str, str] | None = None,
     stamps: Mapping[str, str] | None = None,
 ) -> Decode:
-    """Decode a feed of ``api_pages``. See :func:`headrace.operators.reshape.conform` for the arguments."""
+    """Decode a feed of response pages. See :func:`headrace.operators.reshape.conform` for the arguments."""
     return lambda reader: conform(
-        page_records(reader.new(API_PAGES, feed), records_in, record),
+        page_records(reader.new_pages(feed), records_in, record),
         schema,
         dialect,
         record=record,
@@ -51,19 +57,65 @@ def from_payloads(
     )
 
 
-def listing(
+def keeping_whole(
+    feed: str, records_in: Envelope, schema: str, dialect: Dialect = ISO, *, stamps: Mapping[str, str] | None = None
+) -> Decode:
+    """Like ``from_pages``, with the whole record in ``raw_json`` so that no undeclared field is lost."""
+    return lambda reader: _typed_and_whole(
+        page_records(reader.new_pages(feed), records_in, SPELLED_RECORD), schema, dialect, stamps or {}
+    )
+
+
+def changing_list(
     feed: str,
     records_in: Envelope,
     schema: str,
+    cursor: str,
     dialect: Dialect = ISO,
     *,
-    keys: Sequence[str] | None = None,
-    cursor: str | None = None,
     stamps: Mapping[str, str] | None = None,
+    landed_in: LandedTable = API_EXCHANGES,
+) -> SourceTable:
+    """Entities that are delivered again when they change, keyed by their first field.
+
+    The ``stamps`` name their parent, and each parent has a cursor of its own.
+    """
+    return SourceTable(
+        keeping_whole(feed, records_in, schema, dialect, stamps=stamps),
+        keys=schema.split()[:1],
+        cursor=cursor,
+        untracked=("raw_json",),
+        cursor_scope=tuple(stamps or ()),
+        options={"landed_in": landed_in.name},
+    )
+
+
+def listing(
+    feed: str, paged: PagedList, schema: str, dialect: Dialect = ISO, *, stamps: Mapping[str, str] | None = None
 ) -> SourceTable:
-    """A plain list of entities: typed columns for its main fields, and the whole record in ``raw_json``.
+    """Entities that ``api_exchanges`` lists in full for each scope, as :mod:`headrace.plans.listings` describes.
 
-    The key is the first field unless given. With a cursor it is merged; without, it is a snapshot.
+    Within its scope an entity is known by ``record_key``, the exact text of its first field.
     """
-    decode = from_pages(feed, records_in, f"{schema}, raw_json string", dialect, paths={"raw_json": ""}, stamps=stamps)
-    return SourceTable(decode, keys or schema.split()[:1], cursor, Mode.CDC if cursor else Mode.SNAPSHOT)
+    record_key = f"nullif({SPELLED_RECORD[dialect.key(schema.split()[0])].text}, '')"
+    leading = {**{name: name for name in listings.PAGE_COLUMNS}, "record_key": record_key, **(stamps or {})}
+
+    def decode(reader: Reader) -> DataFrame:
+        exchanges = reader.new(API_EXCHANGES, feed).withColumnRenamed("exchange_no", "page_no")
+        rows = _typed_and_whole(listings.listed_records(exchanges, paged), schema, dialect, leading)
+        return reject_unless(rows, f"record_key IS NOT NULL OR {DELETED}", "missing_record_key")
+
+    return SourceTable(
+        decode,
+        keys=(*listings.SCOPE, "record_key"),
+        mode=Mode.SNAPSHOT,
+        required=listings.WALK,
+        tie_break=listings.TIE_BREAK,
+        untracked=("sync_no", "page_no"),
+        prepare=listings.listing_changes,
+        snapshot_scope=listings.SCOPE,
+    )
+
+
+def _typed_and_whole(records: DataFrame, schema: str, dialect: Dialect, leading: Mapping[str, str]) -> DataFrame:
+    return shape(records, **leading, **typed_fields(SPELLED_RECORD, schema, dialect), raw_json=SPELLED_RECORD.json)

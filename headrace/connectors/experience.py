@@ -4,7 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from headrace.connectors.decoders import listing
+from headrace.connectors.decoders import changing_list, keeping_whole, listing
 from headrace.functions.names import snake_case
 from headrace.functions.scalars import to_double, to_truncated
 from headrace.functions.sql import case, first_of, is_in, struct_of
@@ -16,8 +16,10 @@ from headrace.sources.files import zipped_records
 from headrace.sources.landing import EXPORT_FILES
 from headrace.sources.reader import Reader
 from headrace.sources.records import Envelope, envelope
+from headrace.sources.walks import by_tokens
 
 ENVELOPE = envelope("result.elements")
+PAGED = by_tokens(ENVELOPE, "result.nextPage")
 FREE_MAP_KEY = "embeddedData"
 
 CONTACT = f"""
@@ -27,7 +29,11 @@ CONTACT = f"""
     inviteHistory array<struct<distributionID: string, Opened_At: date>>, {FREE_MAP_KEY} map<string,string>"""
 SURVEY = "id string, name string, ownerId string, isActive boolean, creationDate timestamp, lastModified timestamp"
 DEFINITION = "SurveyID string, SurveyName string, LastModified timestamp, Questions map<string,string>, Blocks string"
-DISTRIBUTION = "id string, requestType string, sendDate timestamp, modifiedDate timestamp, stats map<string,bigint>"
+DISTRIBUTION = """
+    id string, requestType string, requestStatus string, sendDate timestamp, createdDate timestamp,
+    modifiedDate timestamp, headers struct<fromEmail: string, fromName: string, subject: string>,
+    recipients struct<mailingListId: string, contactId: string>,
+    stats struct<sent: bigint, failed: bigint, bounced: bigint, opened: bigint, started: bigint, finished: bigint>"""
 
 
 def _finished(text: str) -> str:
@@ -83,13 +89,23 @@ def _answer(value: Json) -> str:
     return struct_of({**choice, "text_entry": _entered_text(value)})
 
 
-def _snake_cased(feed: str, schema: str, cursor: str | None = None, records_in: Envelope = ENVELOPE) -> SourceTable:
-    """A listing that is declared in the source's spelling and stored in snake case."""
-    table = listing(feed, records_in, schema, cursor=cursor, stamps={"parent_id": "scope_id"})
+def _snake_cased(table: SourceTable) -> SourceTable:
+    """A table that is declared in the source's spelling and stored in snake case."""
     keys = [snake_case(key) for key in table.keys]
     return replace(table, decode=lambda reader: snake_case_columns(table.decode(reader)), keys=keys)
 
 
+def _changing(name: str, schema: str, cursor: str, records_in: Envelope = ENVELOPE, **stamps: str) -> SourceTable:
+    return _snake_cased(changing_list(f"experience_{name}", records_in, schema, cursor, stamps=stamps))
+
+
+def _listing(name: str, schema: str) -> SourceTable:
+    return _snake_cased(listing(f"experience_{name}", PAGED, schema))
+
+
+# These pages land without an extraction number, so all of them together are one listing.
+_list_contacts = keeping_whole("survey_contacts", ENVELOPE, CONTACT, stamps={"parent_id": "scope_id"})
+
 TABLES = {
     "survey_responses": SourceTable(
         responses,
@@ -99,14 +115,14 @@ TABLES = {
         cursor_scope=("survey_id",),
         options={"survey_ids": None},
     ),
-    "surveys": _snake_cased("experience_surveys", SURVEY, "last_modified"),
-    "survey_definitions": _snake_cased(
-        "experience_definitions", DEFINITION, "last_modified", lambda body: f"array({body['result'].value})"
+    "surveys": _changing("surveys", SURVEY, "last_modified"),
+    "survey_definitions": _changing(
+        "definitions", DEFINITION, "last_modified", lambda body: f"array({body['result'].value})"
     ),
-    "distributions": _snake_cased("experience_distributions", DISTRIBUTION, "modified_date"),
-    "mailing_lists": _snake_cased("experience_mailing_lists", "mailingListId string, name string, contactCount bigint"),
-    "mailing_list_contacts": _snake_cased("survey_contacts", CONTACT),
-    "directories": _snake_cased("experience_directories", "directoryId string, name string, isDefault boolean"),
-    "directory_contacts": _snake_cased("experience_directory_contacts", CONTACT),
-    "users": _snake_cased("experience_users", "id string, username string, email string, accountStatus string"),
+    "distributions": _changing("distributions", DISTRIBUTION, "modified_date", survey_id="scope_id"),
+    "mailing_lists": _listing("mailing_lists", "mailingListId string, name string, contactCount bigint"),
+    "mailing_list_contacts": _snake_cased(SourceTable(_list_contacts, ("contactId",), mode=Mode.SNAPSHOT)),
+    "directories": _listing("directories", "directoryId string, name string, isDefault boolean"),
+    "directory_contacts": _listing("directory_contacts", CONTACT),
+    "users": _listing("users", "id string, username string, email string, accountStatus string"),
 }

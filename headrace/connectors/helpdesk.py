@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from headrace.connectors.decoders import from_pages, listing
+from headrace.connectors.decoders import changing_list
 from headrace.functions.casts import typed_fields
 from headrace.functions.sql import struct_of
 from headrace.functions.variant import RECORD
@@ -11,15 +11,20 @@ from headrace.plans.spec import SourceTable
 from headrace.sources.landing import API_PAGES
 from headrace.sources.reader import Reader
 from headrace.sources.records import child_records, envelope, page_records
+from headrace.sources.walks import by_times
 
 TICKET = """
     id bigint, updated_at timestamp, created_at timestamp, subject string, description string, status string,
     priority string, requester_id bigint, assignee_id bigint, organization_id bigint, group_id bigint,
-    via struct<channel: string>, tags array<string>"""
+    via struct<channel: string>, tags array<string>, type string, due_at timestamp, submitter_id bigint,
+    brand_id bigint, ticket_form_id bigint, problem_id bigint, external_id string, recipient string,
+    is_public boolean, collaborator_ids array<bigint>, follower_ids array<bigint>,
+    custom_fields array<struct<id: bigint, value: string>>,
+    satisfaction_rating struct<score: string, comment: string>"""
 
 # The other exports, each with the fields that it has besides an id and its times.
 _EXPORTS = {
-    "organizations": "name string, domain_names array<string>, tags array<string>",
+    "organizations": "name string, domain_names array<string>, shared_tickets boolean, tags array<string>",
     "users": "name string, email string, role string, active boolean, organization_id bigint",
     "articles": "title string, body string, author_id bigint, section_id bigint, draft boolean",
     "brands": "name string, subdomain string, active boolean",
@@ -28,6 +33,8 @@ _EXPORTS = {
 }
 _TIMES = "created_at timestamp, updated_at timestamp"
 
+PAGED = by_times(envelope("tickets", "ticket_events", *_EXPORTS), "end_time", "end_of_stream")
+
 _FROM_EVENT = "id bigint, ticket_id bigint, created_at timestamp"
 _COMMENT = "author_id bigint, public boolean, body string"
 
@@ -48,11 +55,11 @@ def comments(reader: Reader) -> DataFrame:
 
 
 TABLES = {
-    "tickets": SourceTable(from_pages("helpdesk_tickets", envelope("tickets"), TICKET), ("id",), "updated_at"),
+    "tickets": changing_list("helpdesk_tickets", envelope("tickets"), TICKET, "updated_at", landed_in=API_PAGES),
     # A redacted comment keeps its time, so the last delivery decides.
     "ticket_comments": SourceTable(comments, keys=("id",), cursor="page_no"),
     **{
-        name: listing(f"helpdesk_{name}", envelope(name), f"id bigint, {fields}, {_TIMES}", cursor="updated_at")
+        name: changing_list(f"helpdesk_{name}", envelope(name), f"id bigint, {fields}, {_TIMES}", "updated_at")
         for name, fields in _EXPORTS.items()
     },
 }

@@ -1,18 +1,22 @@
 """A DICOMweb archive: studies, their series, and the images (instances) of those.
 
 Children are listed per parent and often leave out its ids and date, which they then inherit. A later run
-walks again through every study for which anything new has landed, so the order of landing does not matter.
+walks again through every study for which anything new has landed, and its children replace those that it had
+before. Neither the order of landing nor the cut into batches changes the result.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
-from headrace.columns import ARRIVAL, SEQUENCE
+from headrace.columns import ARRIVAL, DELETED, PROBLEM
 from headrace.functions.scalars import piece, to_truncated, to_whole
-from headrace.functions.sql import extend, first_of, project, stack
+from headrace.functions.sql import extend, first_of, literal, project, stack
 from headrace.functions.variant import RECORD, Json
 from headrace.operators.changes import latest
 from headrace.operators.joins import enrich, lookup, matching
 from headrace.operators.reshape import shape
+from headrace.plans.children import standing_children
 from headrace.plans.spec import Batch, SourceTable
 from headrace.sinks.blobs import path_segment, write_files
 from headrace.sources.landing import API_RECORDS, EXPORT_FILES
@@ -106,16 +110,16 @@ def _listed_studies(reader: Reader) -> DataFrame:
 
 def _active_studies(reader: Reader) -> DataFrame | None:
     """The studies that anything has landed for since the last run; None if all have to be walked."""
-    if reader.is_first_run or reader.options != reader.previous_options:
+    if reader.takes_all(API_RECORDS):
         return None
     active = [
         project(_studies(reader.new(API_RECORDS, "imaging_studies")), _study="study_uid"),
         project(reader.new(API_RECORDS, *_CHILD_FEEDS), _study=piece("scope_id", 0)),
     ]
-    if reader.flag("fetch_files"):
+    if reader.flag("fetch_files") and not reader.is_first_run:
         downloaded = project(reader.new(EXPORT_FILES, "imaging_files"), instance_uid="scope_id")
         stored = matching(reader.destination.read(), downloaded, ["instance_uid"])
-        active.append(project(stored, _study=piece("scope_id", 0)))
+        active.append(project(stored, _study="listed_under"))
     return stack(active)
 
 
@@ -127,7 +131,7 @@ def _children(reader: Reader, feed: str, studies: DataFrame | None) -> DataFrame
 def series(reader: Reader) -> DataFrame:
     records = _children(reader, "imaging_series", _active_studies(reader))
     own = shape(records, **_columns(SERIES_TAGS), _study="scope_id")
-    return _inherit(own, _listed_studies(reader), "_study").drop("_study")
+    return _inherit(reader, own, _listed_studies(reader), "_study")
 
 
 def instances(reader: Reader) -> DataFrame:
@@ -142,12 +146,8 @@ def instances(reader: Reader) -> DataFrame:
         "study_date",
         scope_id="concat(study_uid, '/', series_uid)",
     )
-    own = shape(_children(reader, "imaging_instances", studies), **_columns(INSTANCE_TAGS), scope_id="scope_id")
-    rows = _inherit(own, parents, "scope_id")
-    if not reader.flag("fetch_metadata"):
-        return rows
-    keys = ["scope_id", "instance_uid"]
-    return lookup(rows, newest_metadata(_children(reader, "imaging_metadata", studies), "scope_id"), keys)
+    own = shape(_children(reader, "imaging_instances", studies), "scope_id", "_study", **_columns(INSTANCE_TAGS))
+    return _inherit(reader, own, parents, "scope_id")
 
 
 def newest_metadata(records: DataFrame, *within: str) -> DataFrame:
@@ -157,36 +157,65 @@ def newest_metadata(records: DataFrame, *within: str) -> DataFrame:
     return latest(identified, [*within, "instance_uid"], ["record_no"]).drop("record_no")
 
 
-def _inherit(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    return reject_unless(enrich(children, parents, [key], "_listed"), "_listed", "unlisted_parent").drop("_listed")
+def _inherit(reader: Reader, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """A child that is walked again and still cannot be loaded was already set aside when it was new."""
+    rows = reject_unless(enrich(children, parents, [key], "_listed"), "_listed", "unlisted_parent")
+    uid = "instance_uid" if "instance_uid" in rows.columns else "series_uid"
+    is_loadable = f"{PROBLEM} IS NULL AND {uid} IS NOT NULL AND study_date IS NOT NULL"
+    due = rows.where(f"{is_loadable} OR {reader.is_new(API_RECORDS, f'{ARRIVAL}[0]')}")
+    return due.drop("_listed").withColumnRenamed("_study", "listed_under")
+
+
+def _standing(walked: DataFrame, batch: Batch, uid: str) -> DataFrame:
+    """Per uid the record with the greatest study date as it is now inherited, and then the last delivered."""
+    studies = _active_studies(batch.reader)
+    parents = studies and project(studies, listed_under="_study")
+    return standing_children(walked, parents, batch, parent="listed_under", key=uid, order=["study_date", ARRIVAL])
+
 
+def standing_instances(walked: DataFrame, batch: Batch) -> DataFrame:
+    images, reader = _standing(walked, batch, "instance_uid"), batch.reader
+    if reader.flag("fetch_files"):
+        images = _with_files(images, batch)
+    if reader.flag("fetch_metadata"):
+        studies = None if reader.takes_all(API_RECORDS) else project(images, _study="listed_under")
+        described = newest_metadata(_children(reader, "imaging_metadata", studies), "scope_id")
+        images = lookup(images, described, ["scope_id", "instance_uid"])
+    return images
+
+
+def _with_files(images: DataFrame, batch: Batch) -> DataFrame:
+    """Store each image's newest download under ``<study>/<series>/``. A failed one leaves its columns null.
 
-def attach_files(changes: DataFrame, batch: Batch) -> DataFrame:
-    """Store each image's newest download under ``<study>/<series>/``. A failed one leaves its columns null."""
-    # A row that is read again may have gained a file or metadata, so of two equal ones the later batch wins.
-    rows = extend(changes, **{ARRIVAL: f"concat({ARRIVAL}, array({batch.number}L))"})
-    if not batch.reader.flag("fetch_files"):
-        return rows
-    downloads = batch.reader.whole(EXPORT_FILES, "imaging_files")
-    sizes = project(downloads, "file_no", "file_path", instance_uid="scope_id", file_size="bigint(length(content))")
-    newest = latest(sizes, ["instance_uid"], ["file_no"]).where("file_size IS NOT NULL")
-    images = lookup(latest(rows, ["instance_uid"], [SEQUENCE, ARRIVAL]), newest, ["instance_uid"])
+    Downloads are chosen by number alone. Content is read only from the first one that is not stored yet.
+    """
+    downloads, sizes = batch.reader.whole(EXPORT_FILES, "imaging_files"), batch.state("file_sizes")
+    newest = latest(project(downloads, "file_no", "file_path", instance_uid="scope_id"), ["instance_uid"], ["file_no"])
     stem = " || '/' || ".join(map(path_segment, ("study_uid", "series_uid", "instance_uid")))
-    placed = materialize(extend(images, stored_path=f"{stem} || '-' || file_no || '.dcm'"))
-    write_files(lookup(downloads, project(placed, "file_no", path="stored_path"), ["file_no"], "inner"), batch.files)
-    return placed.drop("file_no")
+    path = f"IF({DELETED}, NULL, {stem} || '-' || file_no || '.dcm')"
+    placed = materialize(extend(lookup(images, newest, ["instance_uid"]), path=path))
+
+    wanted, known = placed.where("path IS NOT NULL").select("file_no", "path"), sizes.stored(before=batch.number)
+    missing = wanted if known is None else lookup(wanted, known, ["path"], "left_anti")
+    recent = downloads.where(f"file_no >= {literal(missing.selectExpr('min(file_no)').first()[0])}")
+    sizes.append(write_files(lookup(recent, missing, ["file_no"], "inner"), batch.files), batch.number)
+    if_stored = "IF(file_size IS NULL, NULL, {})".format
+    stored = lookup(placed, sizes.stored(), ["path"])
+    return extend(stored, file_path=if_stored("file_path"), stored_path=if_stored("path")).drop("file_no", "path")
 
 
 TABLES = {
     "studies": SourceTable(
         lambda reader: _studies(reader.new(API_RECORDS, "imaging_studies")), ("study_uid",), "study_date"
     ),
-    "series": SourceTable(series, ("series_uid",), "study_date", streams=False),
+    "series": SourceTable(
+        series, ("series_uid",), "study_date", prepare=partial(_standing, uid="series_uid"), streams=False
+    ),
     "instances": SourceTable(
         instances,
         keys=("instance_uid",),
         cursor="study_date",
-        prepare=attach_files,
+        prepare=standing_instances,
         options={"fetch_metadata": "false", "fetch_files": "false"},
         streams=False,
     ),

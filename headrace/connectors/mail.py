@@ -7,12 +7,13 @@ messages and their threads from them.
 
 from pyspark.sql import DataFrame
 
-from headrace.columns import ARRIVAL, DELETED
+from headrace.columns import ARRIVAL, DELETED, PROBLEM
 from headrace.connectors.decoders import from_payloads
-from headrace.functions.casts import Dialect, typed_fields
+from headrace.connectors.mail_search import SEARCH_OPTIONS, message_filter
+from headrace.functions.casts import Dialect, as_struct, typed_fields
 from headrace.functions.names import camel_case
 from headrace.functions.scalars import to_whole
-from headrace.functions.sql import aggregate, extend, project, stack, struct_of
+from headrace.functions.sql import aggregate, extend, idents, project, stack, struct_of
 from headrace.functions.times import epoch_millis
 from headrace.functions.variant import RECORD
 from headrace.operators.changes import latest
@@ -58,15 +59,25 @@ def facts(reader: Reader) -> DataFrame:
     return stack([_copies(reader), _log_entries(reader)])
 
 
+def first_load(reader: Reader) -> DataFrame:
+    """The newest copy of each message in the first load, with the columns that a search looks at."""
+    usable = _typed_messages(reader, "mail_first_load").dropna(subset=[*_MESSAGE_KEYS, "history_id"])
+    searched = ("thread_id", "internal_date", "label_ids", "snippet")
+    copies = project(usable, *_MESSAGE_KEYS, "history_id", "record_no", *searched, payload="struct(payload.headers)")
+    return latest(copies, _MESSAGE_KEYS, ["history_id", "record_no"])
+
+
+def _typed_messages(reader: Reader, *feeds: str) -> DataFrame:
+    fields = {"history_id": to_whole(RECORD["historyId"].text), **typed_fields(RECORD, MESSAGE, DIALECT)}
+    records = payload_records(reader.new(API_RECORDS, *feeds))
+    return shape(records, "feed", "record_no", **_MAILBOX, id=RECORD["id"].text, **fields)
+
+
 def _copies(reader: Reader) -> DataFrame:
-    history_id = to_whole(RECORD["historyId"].text)
-    copy = {"history_id": history_id, "record_no": "record_no", **typed_fields(RECORD, MESSAGE, DIALECT)}
-    records = payload_records(reader.new(API_RECORDS, "mail_first_load", "mail_messages"))
-    if not reader.flag("include_spam_trash"):
-        labels = RECORD["labelIds"].map_entries(lambda label: label.text, wrap_single=True)
-        is_junk = f"feed = 'mail_first_load' AND arrays_overlap({labels}, array('SPAM', 'TRASH'))"
-        records = records.where(f"({is_junk}) IS NOT TRUE")
-    copies = shape(records, "feed", **_MAILBOX, id=RECORD["id"].text, _copy=struct_of(copy))
+    messages = _typed_messages(reader, "mail_first_load", "mail_messages")
+    chosen = messages.where(f"feed = 'mail_messages' OR {PROBLEM} IS NOT NULL OR {message_filter(reader.options)}")
+    copy = f"struct(history_id, record_no, {idents(as_struct(MESSAGE).names)})"
+    copies = shape(chosen, "feed", *_MESSAGE_KEYS, _copy=copy)
     return shape(
         reject_unless(copies, "id IS NOT NULL AND _copy.history_id IS NOT NULL", "missing_id_or_history_id"),
         *_MESSAGE_KEYS,
@@ -107,7 +118,9 @@ def _learn(news: DataFrame, batch: Batch) -> tuple[DataFrame | None, DataFrame]:
     """Merge a batch's facts into the stored ones; return all that was known before, and all known now."""
     known = batch.state("facts")
     before = known.stored(before=batch.number)
-    known.merge(news.where("id IS NOT NULL"), _MESSAGE_KEYS, _combine, batch.number)
+    named = news.where("id IS NOT NULL")
+    together = named if before is None else stack([named, matching(before, named, _MESSAGE_KEYS)])
+    known.patch(_combine(together), _MESSAGE_KEYS, batch.number)
     return before, known.stored()
 
 
@@ -168,7 +181,7 @@ def _from_history(keys: tuple[str, ...], changes: Prepare) -> SourceTable:
         tie_break=(),
         cursor_scope=("mailbox",),
         prepare=changes,
-        options={"include_spam_trash": "false"},
+        options=SEARCH_OPTIONS,
     )
 
 

@@ -2,17 +2,22 @@
 
 from pyspark.sql import DataFrame
 
-from headrace.connectors.decoders import from_pages, listing
+from headrace.columns import ARRIVAL, DELETED, SEQUENCE
+from headrace.connectors.decoders import changing_list, from_pages, listing
 from headrace.functions.casts import Schema
 from headrace.functions.sql import extend, literal, project
 from headrace.functions.variant import RECORD, SPELLED_RECORD
-from headrace.operators.joins import flag_matches
-from headrace.plans.spec import Decode, Mode, SourceTable
-from headrace.sources.landing import API_PAGES
+from headrace.operators.joins import flag_matches, matching
+from headrace.operators.reshape import explode_children
+from headrace.plans.children import standing_children
+from headrace.plans.spec import Batch, Decode, Mode, SourceTable
+from headrace.sources.landing import API_EXCHANGES, API_PAGES
 from headrace.sources.reader import Reader
 from headrace.sources.records import envelope, page_records, reject_unless
+from headrace.sources.walks import by_page_numbers
 
 ENVELOPE = envelope("data")
+PAGED = by_page_numbers(envelope("data", "users", "roles", "profiles"), "info.more_records")
 CURSOR = "Modified_Time"
 LOOKUP = "struct<id: string, name: string, email: string>"
 
@@ -20,7 +25,10 @@ LEAD = f"""
     id string, Last_Name string, Email string, Lead_Status string, Annual_Revenue double,
     No_of_Employees bigint, Converted boolean, Owner {LOOKUP}, Interests array<string>, Grade string,
     Modified_Time timestamp"""
-_USER = f"id string, full_name string, email string, status string, role {LOOKUP}, {CURSOR} timestamp"
+LINE_ITEM = f"""
+    id string, Sequence_Number bigint, Product_Name {LOOKUP}, Quantity double, List_Price double, Discount double,
+    Tax double, Total double, Net_Total double, Description string"""
+_USER = f"id string, name string, email string, status string, confirm boolean, role {LOOKUP}, {CURSOR} timestamp"
 _PERSON = "id string, First_Name string, Last_Name string, Email string, Phone string"
 
 
@@ -54,6 +62,30 @@ def junction_table(parent_module: str, related_feed: str, schema: Schema) -> Sou
     return SourceTable(decode, keys=("parent_id", "id"), mode=Mode.SNAPSHOT, streams=False)
 
 
+def subform_table(feed: str, parent_module: str, subform: str, item_schema: str = LINE_ITEM) -> SourceTable:
+    """The entries with an id in one subform field of a module's current records. Dropped entries are deleted."""
+    order = [CURSOR, ARRIVAL]
+
+    def current_items(versions: DataFrame, batch: Batch) -> DataFrame:
+        parents = batch.state("parents")
+        parents.upsert(versions.drop(SEQUENCE, DELETED), ["id"], order, batch.number)
+        entries = explode_children(matching(parents.stored(), versions, ["id"]), "items", "item", "position")
+        items = entries.where("item.id IS NOT NULL").selectExpr(
+            f"{literal(parent_module)} AS parent_module", "id AS parent_id", "item.*", *order
+        )
+        changed = project(versions, parent_id="id")
+        return standing_children(items, changed, batch, parent="parent_id", key="id", order=order)
+
+    schema = f"id string, {CURSOR} timestamp, items array<struct<{item_schema}>>"
+    return SourceTable(
+        from_pages(feed, ENVELOPE, schema, record=SPELLED_RECORD, paths={"items": subform}),
+        keys=("id",),
+        cursor=CURSOR,
+        prepare=current_items,
+        options={"landed_in": API_EXCHANGES.name},
+    )
+
+
 TABLES = {
     "leads": module_table("sales_leads", LEAD),
     "campaign_leads": junction_table(
@@ -63,7 +95,9 @@ TABLES = {
     "deal_contacts": junction_table(
         "Deals", "sales_deal_contacts", "id string, name string, Email string, Contact_Role string"
     ),
-    "users": listing("sales_users", envelope("users", "data"), _USER, cursor=CURSOR),
-    "roles": listing("sales_roles", envelope("roles", "data"), f"id string, name string, reporting_to {LOOKUP}"),
-    "profiles": listing("sales_profiles", envelope("profiles", "data"), "id string, name string, description string"),
+    "quoted_items": subform_table("sales_quotes", "Quotes", "Quoted_Items"),
+    "ordered_items": subform_table("sales_orders", "Sales_Orders", "Ordered_Items"),
+    "users": changing_list("sales_users", PAGED.records_in, _USER, CURSOR),
+    "roles": listing("sales_roles", PAGED, f"id string, name string, reporting_to {LOOKUP}"),
+    "profiles": listing("sales_profiles", PAGED, "id string, name string, description string"),
 }

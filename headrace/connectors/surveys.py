@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL
-from headrace.connectors.decoders import from_payloads, listing
+from headrace.connectors.decoders import changing_list, from_payloads, listing
 from headrace.functions.casts import Dialect
 from headrace.operators.changes import latest
 from headrace.plans.spec import Batch, Mode, Prepare, SourceTable
 from headrace.sources.reader import Reader
 from headrace.sources.records import envelope
+from headrace.sources.walks import by_page_numbers
 
+PAGED = by_page_numbers(envelope("data"), "links.next")
 DIALECT = Dialect(is_placeholder=lambda value: f"{value.member_count} = 0")
 
 _QUESTION = """struct<
@@ -23,8 +25,8 @@ RESPONSE = """
     id string, date_modified timestamp, response_status string, collector_id string,
     pages array<struct<id: string, questions: array<struct<
         id: string, answers: array<struct<choice_id: string, row_id: string, text: string>>>>>>"""
+COLLECTOR = "id string, name string, type string, status string, response_count bigint"
 
-_DATES = "date_created timestamp, date_modified timestamp"
 _NAMED = "id string, name string"
 _LISTINGS = {
     "contact_lists": _NAMED,
@@ -78,14 +80,18 @@ def _from_definitions(keys: tuple[str, ...], derive: Prepare) -> SourceTable:
     return SourceTable(_definitions, keys, mode=Mode.SNAPSHOT, required=("id",), prepare=derive)
 
 
-def _listing(name: str, schema: str, cursor: str | None = None) -> SourceTable:
-    feed = f"survey_{name.removeprefix('survey_')}"
-    return listing(feed, envelope("data"), schema, DIALECT, cursor=cursor, stamps={"parent_id": "scope_id"})
+def _listing(name: str, schema: str) -> SourceTable:
+    return listing(f"survey_{name.removeprefix('survey_')}", PAGED, schema, DIALECT)
+
+
+def _changing(name: str, schema: str, **stamps: str) -> SourceTable:
+    dated = f"{schema}, date_created timestamp, date_modified timestamp"
+    return changing_list(f"survey_{name}", PAGED.records_in, dated, "date_modified", DIALECT, stamps=stamps)
 
 
 TABLES = {
-    "surveys": _listing("surveys", f"id string, title string, response_count bigint, {_DATES}", "date_modified"),
-    "collectors": _listing("collectors", f"{_NAMED}, type string, status string, {_DATES}", "date_modified"),
+    "surveys": _changing("surveys", "id string, title string, response_count bigint"),
+    "collectors": _changing("collectors", COLLECTOR, survey_id="scope_id"),
     "survey_pages": _from_definitions(("survey_id", "page_index"), _pages),
     "survey_questions": _from_definitions(("survey_id", "page_index", "question_index"), _questions),
     "survey_responses": SourceTable(

@@ -7,6 +7,7 @@ from headrace.functions.sql import project, stack
 from headrace.operators.reshape import shape
 from headrace.plans.spec import Batch, Mode, SourceTable
 from headrace.sources.reader import Reader
+from headrace.storage.days import by_day, on_days_of
 
 COLUMNS = ("source_table", "record_id", "deleted_at")
 
@@ -27,7 +28,9 @@ def markers(reader: Reader) -> DataFrame:
 def _not_yet_stored(found: DataFrame, batch: Batch) -> DataFrame:
     tombstones = project(found, *COLUMNS).distinct()
     stored = batch.reader.destination.stored(before=batch.number)
-    return tombstones if stored is None else tombstones.join(stored, list(COLUMNS), "left_anti")
+    if stored is not None:
+        tombstones = tombstones.join(on_days_of(stored, found, "deleted_at"), list(COLUMNS), "left_anti")
+    return by_day(tombstones, "deleted_at")
 
 
 TABLES = {"tombstones": SourceTable(markers, mode=Mode.APPEND, required=COLUMNS, prepare=_not_yet_stored)}
