@@ -8,7 +8,7 @@ from pathlib import Path
 
 from headrace import Warehouse, ingest, session_builder
 from headrace.connectors.registry import SOURCES
-from headrace.jobs.registry import JOBS, stores_tables
+from headrace.jobs.registry import JOBS, parse_settings, stores_tables
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -35,6 +35,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     running.add_argument("--landing", required=True, help="the folder of landed tables")
     running.add_argument("--warehouse", help="where a job that stores tables keeps them; scratch space by default")
     running.add_argument("--output", help="a new folder to write the result to as Parquet")
+    running.add_argument(
+        "--set", nargs="+", action="extend", default=[], metavar="NAME=VALUE", help="the job's dates and other settings"
+    )
     running.set_defaults(run=_run_job)
 
     options = parser.parse_args(arguments)
@@ -63,7 +66,11 @@ def _list_jobs(_: argparse.Namespace) -> None:
 def _run_job(options: argparse.Namespace) -> None:
     job = JOBS[options.job]
     folders = (options.landing, options.warehouse) if stores_tables(job) else (options.landing,)
-    result = job(session_builder().getOrCreate(), *folders)
+    try:
+        settings = parse_settings(job, dict(setting.partition("=")[::2] for setting in options.set))
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
+    result = job(session_builder().getOrCreate(), *folders, **settings)
     if options.output:
         result.write.parquet(options.output)
     else:

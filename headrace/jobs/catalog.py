@@ -2,13 +2,13 @@
 
 import logging
 from collections.abc import Mapping
-from datetime import datetime, timedelta
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.connectors import catalog
 from headrace.functions.sql import extend, length_of, literal, project, stack
-from headrace.jobs.common import PERIOD_END, PERIOD_START, load
+from headrace.jobs.common import load
 from headrace.operators.joins import enrich
 from headrace.operators.reshape import facet_counts
 from headrace.plans.ingest import ingest
@@ -36,8 +36,8 @@ def catalog_packages_ingest(
     landing_dir: str,
     warehouse_dir: str | None = None,
     *,
-    start: datetime = PERIOD_START,
-    run_start: datetime = PERIOD_END + timedelta(hours=6),
+    start: datetime,
+    run_start: datetime,
 ) -> DataFrame:
     """Backfill the catalogue in daily slices up to the start of the run, keeping each package's newest version."""
     config = TableConfig("packages", options={"start_timestamp": start, "end_timestamp": run_start})

@@ -1,17 +1,23 @@
 """Jobs for the code host, mailboxes and the drive."""
 
+from collections.abc import Mapping
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.connectors import code, drive, mail
-from headrace.functions.sql import project, stack
-from headrace.jobs.common import joined, load
+from headrace.connectors.mail_search import header, message_filter
+from headrace.functions.sql import extend, literal, project, stack
+from headrace.jobs.common import field_names, joined, load
 from headrace.plans.spec import TableConfig
+from headrace.sources.landing import API_EXCHANGES
+from headrace.sources.reader import Options, Reader
 
 
 def code_issues_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the current issues, pull requests and comments of all repositories, each into its own table."""
-    tables = load(spark, landing_dir, warehouse_dir, code.TABLES, "issues", "pull_requests", "comments")
-    return stack(tables).selectExpr(
+    tables = load(spark, landing_dir, warehouse_dir, code.TABLES, *code.FEEDS)
+    return stack(extend(table, feed=literal(feed)) for table, feed in zip(tables, code.FEEDS.values())).selectExpr(
         "feed",
         "id",
         *code.REPOSITORY,
@@ -26,10 +32,35 @@ def code_issues_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str
     )
 
 
+def code_pull_requests_ingest(
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, repository: str | None = None
+) -> DataFrame:
+    """Load pull requests whole into two tables: one of all of them, and one of each one's last closed version."""
+    states, options = ("all", "closed"), {"landed_in": API_EXCHANGES.name, "repository": repository}
+    configs = [TableConfig("pull_requests", f"pulls_{state}", options={**options, "state": state}) for state in states]
+    tables = load(spark, landing_dir, warehouse_dir, code.TABLES, *configs)
+    return stack(extend(table, destination=literal(state)) for table, state in zip(tables, states)).selectExpr(
+        "destination",
+        "id",
+        *code.REPOSITORY,
+        "number",
+        "state",
+        "title",
+        "draft",
+        "user.login AS user_login",
+        "base.ref AS base_ref",
+        "head.ref AS head_ref",
+        "head.sha AS head_sha",
+        "merge_commit_sha",
+        *(f"{event}_at" for event in ("created", "updated", "closed", "merged")),
+        f"{field_names('raw_json')} AS field_names",
+    )
+
+
 def code_commits_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append flattened commits, stamped with their repository. A commit delivered twice appears twice."""
     [commits] = load(spark, landing_dir, warehouse_dir, code.TABLES, "commits")
-    return commits
+    return commits.drop("raw_json")
 
 
 def code_reviews_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -55,6 +86,25 @@ def mail_messages_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: s
     )
 
 
+def mail_search_messages(
+    spark: SparkSession, landing_dir: str, *, searches: Mapping[str, Options], run_time: datetime
+) -> DataFrame:
+    """List the messages of each mailbox's first load that pass each named set of options, all in one pass."""
+    verdicts = (
+        f"IF({message_filter({'run_time': str(run_time), **options})}, {literal(name)}, NULL)"
+        for name, options in searches.items()
+    )
+    return mail.first_load(Reader(spark, landing_dir)).selectExpr(
+        f"explode(array_compact(array({', '.join(verdicts)}))) AS search_name",
+        "mailbox",
+        "id",
+        "thread_id",
+        "internal_date",
+        f"{header('From')} AS sender",
+        f"{header('Subject')} AS subject",
+    )
+
+
 def mail_threads_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Keep mail threads current. A thread disappears only with its last message."""
     [threads] = load(spark, landing_dir, warehouse_dir, mail.TABLES, "threads")

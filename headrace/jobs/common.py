@@ -1,7 +1,5 @@
 """What the jobs share."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import literal
@@ -12,11 +10,6 @@ from headrace.sinks.warehouse import Warehouse
 MICRO_BATCHES = 3
 """How many batches a streaming job cuts its backlog into."""
 
-# The month that jobs with a time range cover unless they are given another.
-PERIOD_START = datetime(2025, 3, 1, tzinfo=UTC)
-MID_PERIOD = datetime(2025, 3, 16, tzinfo=UTC)
-PERIOD_END = datetime(2025, 3, 31, tzinfo=UTC)
-
 
 def load(
     spark: SparkSession,
@@ -28,10 +21,15 @@ def load(
 ) -> list[DataFrame]:
     """Ingest some tables of a source and return their destinations, in the order given."""
     warehouse = Warehouse(spark, warehouse_dir)
-    loaded = ingest(source, tables, landing_dir, warehouse, micro_batches=micro_batches)
+    loaded = ingest(source, tables, landing_dir, warehouse, micro_batches=micro_batches, publish=False)
     return [warehouse.read(name) for name in loaded]
 
 
+def field_names(json_text: str) -> str:
+    """The keys of a JSON object as one text, in order."""
+    return joined(f"array_sort(json_object_keys({json_text}))")
+
+
 def joined(entries: str, separator: str = "|") -> str:
     """A list as one text, skipping nulls."""
     return f"array_join({entries}, {literal(separator)})"

@@ -11,8 +11,9 @@ from headrace.functions.casts import typed_fields
 from headrace.functions.grid import Grid
 from headrace.functions.sql import aggregate, case, extend, literal, over, project, stack, struct_of
 from headrace.functions.times import utc_date
-from headrace.jobs.common import MID_PERIOD, PERIOD_END, PERIOD_START, load
+from headrace.jobs.common import load
 from headrace.operators.changes import current_state, latest
+from headrace.operators.reshape import json_text
 from headrace.sources.landing import CRM_CHANGES, FIELD_DESCRIPTORS
 from headrace.sources.reader import Reader
 from headrace.sources.records import with_object
@@ -35,12 +36,13 @@ def crm_deals_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str |
 def crm_described_objects_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load every object type that the CRM describes, custom ones too, into its own table with typed properties.
 
-    The tables differ in their columns, so the result lists just the live objects that they hold.
+    The tables differ in their columns, so the result lists each live object with its typed properties as JSON.
     """
     source = {name: crm.typed_table(name, schema, {}) for name, schema in _described(spark, landing_dir).items()}
     tables = load(spark, landing_dir, warehouse_dir, source, *source)
-    listings = [table.select(*crm.KEYS, "change_no", "updated_at") for table in tables]
-    columns = "object_type string, record_id string, change_no bigint, updated_at timestamp"
+    shown = (*crm.KEYS, "change_no", "updated_at")
+    listings = [project(table, *shown, properties_json=json_text("properties")) for table in tables]
+    columns = "object_type string, record_id string, change_no bigint, updated_at timestamp, properties_json string"
     return stack(listings) if listings else spark.createDataFrame([], columns)
 
 
@@ -79,16 +81,14 @@ def crm_association_links(spark: SparkSession, landing_dir: str) -> DataFrame:
     return crm.association_links(CRM_CHANGES.read(spark, landing_dir))
 
 
-def crm_objects_as_of(spark: SparkSession, landing_dir: str, *, moment: datetime = MID_PERIOD) -> DataFrame:
+def crm_objects_as_of(spark: SparkSession, landing_dir: str, *, moment: datetime) -> DataFrame:
     """The CRM objects that were live just before a moment, straight from the two feeds, whenever those landed."""
     reader = Reader(spark, landing_dir)
     upserts, deletes = (feed(reader).where(f"updated_at < {literal(moment)}") for feed in (crm.upserts, crm.tombstones))
     return current_state(upserts, crm.KEYS, "updated_at", deletes=deletes, tie_break=["change_no"]).drop(ARRIVAL)
 
 
-def crm_deal_stages_as_of(
-    spark: SparkSession, landing_dir: str, *, start: datetime = PERIOD_START, end: datetime = PERIOD_END
-) -> DataFrame:
+def crm_deal_stages_as_of(spark: SparkSession, landing_dir: str, *, start: datetime, end: datetime) -> DataFrame:
     """How many deals stood in each stage, and for what amount, at the end of each day.
 
     A deal's changes are first reduced to one per day. Equal spans of days are then added up before they are

@@ -16,10 +16,6 @@ OBJECTS_AT_MID_MONTH = f"""
 SELECT object_type, record_id, change_no, created_at, updated_at, properties, associations
 FROM {SEQUENCED_CHANGES} WHERE seq < TIMESTAMPTZ '2025-03-16 00:00:00+00' QUALIFY {_IS_LIVE}"""
 
-DESCRIBED_OBJECTS = f"""
-SELECT object_type, record_id, change_no, updated_at FROM {LIVE_OBJECTS}
-WHERE object_type IN (SELECT table_name FROM field_descriptors WHERE source_name = 'crm')"""
-
 
 def _property(name: str) -> str:
     return f"nullif(try_cast(properties AS JSON) ->> {name}, '')"
@@ -69,6 +65,18 @@ SELECT * EXCLUDE (cell),
        CASE value_type WHEN 'boolean' THEN {_flag("cell")} END AS bool_value
 FROM cells"""
 
+DESCRIBED_OBJECTS = f"""
+WITH spellings AS (
+    SELECT table_name AS object_type, field_name,
+           row_number() OVER (PARTITION BY table_name, lower(field_name) ORDER BY max(descriptor_no)) AS spelling
+    FROM field_descriptors WHERE source_name = 'crm' GROUP BY table_name, field_name)
+SELECT object_type, record_id, change_no, updated_at, json_group_object(
+    concat(field_name, '_' || nullif(spelling, 1)),
+    coalesce(to_json(text_value), to_json(number_value), to_json(bool_value)))::VARCHAR AS properties_json
+FROM {LIVE_OBJECTS} JOIN ({TYPED_PROPERTIES}) USING (object_type, record_id, change_no)
+JOIN spellings USING (object_type, field_name)
+GROUP BY object_type, record_id, change_no, updated_at"""
+
 ASSOCIATION_LINKS = f"""
 WITH live AS {LIVE_OBJECTS},
 kinds AS (SELECT *, unnest(json_keys(try_cast(associations AS JSON))) AS target_type FROM live),

@@ -7,15 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.connectors import chat, crm
 from headrace.functions.sql import aggregate, case, literal, over, project, stack
-from headrace.jobs.common import MID_PERIOD, PERIOD_END, PERIOD_START
 from headrace.operators import incremental
 from headrace.operators.joins import flag_matches, lookup
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import CHAT_MESSAGES, CRM_CHANGES, DIRECTORY_SNAPSHOTS, SENSOR_READINGS
 from headrace.storage.scratch import materialize
 
-STARTING_CURSORS = dict.fromkeys(("contacts", "deals"), datetime(2025, 3, 10, tzinfo=UTC))
-
 _TABLE = ("object_type",)
 _CHANNEL = ("team_id", "channel_id")
 
@@ -25,9 +22,9 @@ def incremental_slice(
     landing_dir: str,
     warehouse_dir: str | None = None,
     *,
-    starting_cursors: Mapping[str, datetime] = STARTING_CURSORS,
-    start: datetime = PERIOD_START,
-    run_start: datetime = PERIOD_END,
+    start: datetime,
+    run_start: datetime,
+    starting_cursors: Mapping[str, datetime] | None = None,
 ) -> DataFrame:
     """Read what changed in each CRM table between its cursor and the start of the run, and move the cursor.
 
@@ -39,7 +36,7 @@ def incremental_slice(
     table, saved = warehouse.table(name), warehouse.cursors(name)
     cursors = saved.stored()
     if cursors is None:
-        pairs = ", ".join(f"{literal(name)}, {literal(time)}" for name, time in starting_cursors.items())
+        pairs = ", ".join(f"{literal(name)}, {literal(time)}" for name, time in (starting_cursors or {}).items())
         cursors = spark.sql(f"SELECT explode(CAST(map({pairs}) AS MAP<STRING, TIMESTAMP>)) AS (object_type, cursor)")
     changes = _upserts(spark, landing_dir).select("change_no", *crm.KEYS, "updated_at", "properties")
     table.replace(incremental.incremental_slice(changes, cursors, _TABLE, "updated_at", start, run_start).distinct())
@@ -47,13 +44,7 @@ def incremental_slice(
     return lookup(table.read(), project(saved.read(), *_TABLE, next_cursor="cursor"), _TABLE)
 
 
-def bounded_batch(
-    spark: SparkSession,
-    landing_dir: str,
-    *,
-    cursor: datetime = datetime(2025, 3, 29, 6, tzinfo=UTC),
-    max_records: int = 200,
-) -> DataFrame:
+def bounded_batch(spark: SparkSession, landing_dir: str, *, cursor: datetime, max_records: int = 200) -> DataFrame:
     """Take each tag's oldest pending readings up to a limit, without splitting those that share a time."""
     readings = SENSOR_READINGS.read(spark, landing_dir).select("reading_no", "tag_webid", "sample_time", "raw_value")
     pending = readings.where(f"tag_webid IS NOT NULL AND sample_time > {literal(cursor)}").distinct()
@@ -65,7 +56,7 @@ def lookback_refresh(
     landing_dir: str,
     warehouse_dir: str | None = None,
     *,
-    first_run: datetime = MID_PERIOD,
+    first_run: datetime,
     lookback: timedelta = timedelta(hours=6),
 ) -> DataFrame:
     """Refresh the CRM objects from ``lookback`` behind each table's cursor, and tell the ``action`` on each.
@@ -95,7 +86,7 @@ def lookback_refresh(
 
 
 def windowed_catch_up(
-    spark: SparkSession, landing_dir: str, *, width: timedelta = timedelta(hours=1), run_start: datetime = PERIOD_END
+    spark: SparkSession, landing_dir: str, *, run_start: datetime, width: timedelta = timedelta(hours=1)
 ) -> DataFrame:
     """Cut each CRM table's backlog into numbered batches of fixed duration, stepping over empty ones."""
     changes = _upserts(spark, landing_dir).select("change_no", *crm.KEYS, "updated_at")
@@ -107,7 +98,7 @@ def windowed_catch_up(
 
 
 def scoped_cursors(
-    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, first_run: datetime = MID_PERIOD
+    spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None, *, first_run: datetime
 ) -> DataFrame:
     """Move each chat channel's cursor on from where the last run, or else a run at ``first_run``, left it.
 
@@ -115,14 +106,19 @@ def scoped_cursors(
     """
     table = Warehouse(spark, warehouse_dir).cursors("chat_channels")
     deliveries = CHAT_MESSAGES.read(spark, landing_dir).select("delivery_no", "fetched_at", *_CHANNEL, "modified_at")
-    places = _channel_places(deliveries, table.stored(), first_run)
-    pending = lookup(deliveries, places.drop("cursor"), _CHANNEL).where("fetched_at > fetched_through").distinct()
+    saved, first = table.stored(), literal(first_run)
+    if saved is None:
+        earlier = deliveries.where(f"fetched_at <= {first}")
+        saved = materialize(aggregate(earlier, _CHANNEL, new_cursor="max(modified_at)", fetched_through=first))
+    # Only what was fetched after the place of the channel that lags most is read.
+    start = _time_of(saved, "min(fetched_through)", first)
+    recent = deliveries.where(f"fetched_at > {start}")
+    places, end = _channel_places(recent, saved, start), _time_of(recent, "max(fetched_at)", start)
     read = aggregate(
-        incremental.lookback_slice(pending, places, _CHANNEL, "modified_at", lookback=timedelta(0)),
+        lookup(recent, places, _CHANNEL).where("fetched_at > fetched_through AND (modified_at < cursor) IS NOT TRUE"),
         _CHANNEL,
         _rows="count(*)",
         _modified="max(modified_at)",
-        _fetched="max(fetched_at)",
     )
     listing = chat.newest_listing(DIRECTORY_SNAPSHOTS.read(spark, landing_dir))
     listed = project(listing.where("entity = 'channels'"), channel_id="entity_id")
@@ -135,22 +131,23 @@ def scoped_cursors(
             new_cursor=new_cursor,
             row_count="IF(_listed, coalesce(_rows, 0), 0)",
             status=case({"NOT _listed": "'failed'", f"{new_cursor} <=> cursor": "'idle'"}, otherwise="'advanced'"),
-            fetched_through="IF(_listed, greatest(fetched_through, _fetched), fetched_through)",
+            fetched_through=f"IF(_listed, greatest(fetched_through, {end}), fetched_through)",
         )
     )
     return table.read().drop("fetched_through")
 
 
-def _channel_places(deliveries: DataFrame, saved: DataFrame | None, first_run: datetime) -> DataFrame:
-    """Each channel's ``cursor``, and the fetch time that it has read through."""
-    start = literal(first_run)
-    places = project(
-        deliveries, *_CHANNEL, cursor=f"IF(fetched_at <= {start}, modified_at, NULL)", fetched_through=start
-    )
-    if saved is not None:
-        places = stack([places, project(saved, *_CHANNEL, "fetched_through", cursor="new_cursor")])
+def _channel_places(recent: DataFrame, saved: DataFrame, start: str) -> DataFrame:
+    """Each channel's ``cursor``, and the fetch time that it has read through. A new channel begins at ``start``."""
+    known = project(saved, *_CHANNEL, "fetched_through", cursor="new_cursor")
+    places = stack([known, project(recent, *_CHANNEL, fetched_through=start)])
     return materialize(aggregate(places, _CHANNEL, cursor="max(cursor)", fetched_through="max(fetched_through)"))
 
 
+def _time_of(rows: DataFrame, aggregated: str, otherwise: str) -> str:
+    """An aggregate over times as a constant, which can reach a scan."""
+    return f"timestamp_micros({rows.selectExpr(f'unix_micros(nvl({aggregated}, {otherwise}))').first()[0]})"
+
+
 def _upserts(spark: SparkSession, landing_dir: str) -> DataFrame:
     return CRM_CHANGES.read(spark, landing_dir).where("archived IS NOT TRUE")

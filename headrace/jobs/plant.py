@@ -4,7 +4,7 @@ A sample is the last delivered reading of a tag at a time, if that is a number o
 """
 
 from collections.abc import Sequence
-from datetime import UTC, datetime, timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,18 +12,15 @@ from headrace.connectors import historian
 from headrace.connectors.historian import assets
 from headrace.connectors.historian.series import SERIES, samples
 from headrace.functions.grid import Grid
-from headrace.functions.sql import aggregate, extend, project
-from headrace.jobs.common import MICRO_BATCHES, PERIOD_END, load
+from headrace.functions.sql import aggregate, extend, literal, project
+from headrace.jobs.common import MICRO_BATCHES, load
 from headrace.operators import intervals, timeseries
+from headrace.operators.intervals import SearchMode
 from headrace.operators.joins import lookup
 from headrace.operators.ranking import number_rows
 from headrace.plans.spec import TableConfig
 from headrace.sources.landing import PLANT_OBJECTS, SENSOR_READINGS
-
-RANGE_START = datetime(2025, 3, 29, tzinfo=UTC)
-MINUTES = Grid(RANGE_START, PERIOD_END, timedelta(minutes=1))
-HOURS = Grid(RANGE_START, PERIOD_END, timedelta(hours=1))
-PLOT_BUCKETS = Grid(RANGE_START, PERIOD_END, (PERIOD_END - RANGE_START) / 300)
+from headrace.storage.scratch import materialize
 
 
 def sensor_readings_ingest(
@@ -55,14 +52,18 @@ def sensor_minute_averages_stream(
     return table
 
 
-def sensor_interpolated(spark: SparkSession, landing_dir: str, *, grid: Grid = MINUTES) -> DataFrame:
+def sensor_interpolated(
+    spark: SparkSession, landing_dir: str, *, start: datetime, end: datetime, step: timedelta = timedelta(minutes=1)
+) -> DataFrame:
     """Resample every tag's uneven samples onto a regular grid."""
-    return timeseries.interpolate(_samples(spark, landing_dir), SERIES, grid)
+    return timeseries.interpolate(_samples(spark, landing_dir), SERIES, Grid(start, end, step))
 
 
-def sensor_plot_points(spark: SparkSession, landing_dir: str, *, buckets: Grid = PLOT_BUCKETS) -> DataFrame:
+def sensor_plot_points(
+    spark: SparkSession, landing_dir: str, *, start: datetime, end: datetime, buckets: int = 300
+) -> DataFrame:
     """Thin every tag's series for plotting while keeping each peak and trough."""
-    points = timeseries.plot_points(_samples(spark, landing_dir), SERIES, buckets)
+    points = timeseries.plot_points(_samples(spark, landing_dir), SERIES, Grid(start, end, (end - start) / buckets))
     return points.select(*SERIES, "sample_time", "bucket", "value")
 
 
@@ -79,9 +80,11 @@ def sensor_interval_statistics(
     return timeseries.summarize_intervals(_samples(spark, landing_dir), SERIES, interval, **columns)
 
 
-def sensor_hourly_time_weighted(spark: SparkSession, landing_dir: str, *, periods: Grid = HOURS) -> DataFrame:
+def sensor_hourly_time_weighted(
+    spark: SparkSession, landing_dir: str, *, start: datetime, end: datetime, step: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Give time-weighted totals and averages per tag and period, splitting held values at the edges."""
-    return timeseries.time_weighted(_samples(spark, landing_dir), SERIES, periods)
+    return timeseries.time_weighted(_samples(spark, landing_dir), SERIES, Grid(start, end, step))
 
 
 def sensor_value_at_time(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -97,14 +100,34 @@ def event_frames_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: st
     return references
 
 
-def event_frames_in_ranges(spark: SparkSession, landing_dir: str, *, ranges: Grid = HOURS) -> DataFrame:
+def event_frames_in_ranges(
+    spark: SparkSession, landing_dir: str, *, start: datetime, end: datetime, step: timedelta = timedelta(hours=1)
+) -> DataFrame:
     """Find the event frames that overlap, start in or end in each of many time ranges."""
     shown = ("template_name", "start_time", "end_time")
     frames = assets.standing_objects(PLANT_OBJECTS.read(spark, landing_dir), "event_frame", *shown)
-    found = intervals.intervals_in_ranges(frames, ranges)
+    found = intervals.intervals_in_ranges(frames, Grid(start, end, step))
     return found.selectExpr("webid AS frame_webid", "range_start", "overlapped", "starts_inside", "ends_inside", *shown)
 
 
+def event_frames_during_downtimes(
+    spark: SparkSession, landing_dir: str, *, template: str = "Downtime", modes: Sequence[str] = tuple(SearchMode)
+) -> DataFrame:
+    """Find the events that overlapped, started or ended on an asset during each of its downtimes."""
+    shown, objects = ("template_name", "start_time", "end_time"), PLANT_OBJECTS.read(spark, landing_dir)
+    frames = materialize(assets.standing_objects(objects, "event_frame", "parent_webid", "referenced_webids", *shown))
+    ranges = project(
+        frames.where(f"template_name = {literal(template)} AND parent_webid != ''"),
+        range_webid="webid",
+        element_webid="parent_webid",
+        range_start="start_time",
+        range_end="end_time",
+    )
+    found = intervals.search_intervals(assets.frames_by_element(frames, *shown), ranges, ["element_webid"], modes)
+    identity = ("range_webid", "frame_webid", "search_mode")
+    return found.select(*identity, "element_webid", "range_start", "range_end", *shown)
+
+
 def event_frame_sensor_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Summarise what each sensor of an asset measured during each of its batches, downtimes and other events."""
     pairs = assets.frame_points(PLANT_OBJECTS.read(spark, landing_dir))

@@ -1,4 +1,4 @@
-"""DuckDB SQL over the landed tables that states what the historian jobs return with their default arguments."""
+"""DuckDB SQL over the landed tables that states what the historian jobs return for 29 and 30 March 2025."""
 
 _START = "TIMESTAMPTZ '2025-03-29 00:00:00+00'"
 _END = "TIMESTAMPTZ '2025-03-31 00:00:00+00'"
@@ -108,6 +108,23 @@ SELECT webid AS frame_webid, opens AS range_start,
 FROM {_OBJECTS} JOIN {_HOURS} ON least(start_time, end_time) <= closes
 WHERE kind = 'event_frame' AND (overlapped OR starts_inside OR ends_inside)"""
 
+FRAMES_DURING_DOWNTIMES = f"""
+WITH frames AS (SELECT * FROM {_OBJECTS} WHERE kind = 'event_frame'),
+ranges AS (
+    SELECT webid AS range_webid, parent_webid AS element_webid, start_time AS range_start, end_time AS range_end,
+           coalesce(end_time, TIMESTAMPTZ 'infinity') AS closes
+    FROM frames WHERE template_name = 'Downtime' AND start_time IS NOT NULL AND parent_webid != ''),
+candidates AS (
+    SELECT *, unnest(list_distinct(list_append(referenced_webids, parent_webid))) AS element_webid FROM frames)
+SELECT range_webid, webid AS frame_webid, search_mode, element_webid, range_start, range_end,
+       template_name, start_time, end_time
+FROM ranges JOIN candidates USING (element_webid),
+     (VALUES ('Overlapped'), ('StartInclusive'), ('EndInclusive')) modes(search_mode)
+WHERE CASE search_mode
+    WHEN 'Overlapped' THEN start_time < closes AND (end_time IS NULL OR end_time > range_start)
+    WHEN 'StartInclusive' THEN start_time >= range_start AND start_time < closes
+    ELSE end_time > range_start AND end_time <= closes END"""
+
 FRAME_REFERENCES = """
 WITH frames AS (SELECT * FROM plant_objects WHERE kind = 'event_frame' AND webid != ''),
 named AS (

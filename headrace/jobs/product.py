@@ -13,8 +13,8 @@ _CUSTOM_PROPERTIES = """coalesce(array_join(transform(
 def attribution_reports_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load overlapping CSV reports into one keyed table per report; the last delivery of a row stands."""
     [rows] = load(spark, landing_dir, warehouse_dir, attribution.TABLES, "reports")
-    keys = attribution.TABLES["reports"].keys
-    return rows.select(*keys, *(name for name in attribution.COLUMNS if name not in keys))
+    event, origin = ("event_name", "event_revenue", "event_value"), ("media_source", "campaign", "country_code")
+    return rows.select(*attribution.TABLES["reports"].keys, *event, *origin, "is_retargeting")
 
 
 def product_events_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -1,14 +1,15 @@
 """Read sources without typing them: as a batch of records, as a stream, or as a stream of deletes."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from headrace.connectors import tombstones
-from headrace.jobs.common import MICRO_BATCHES, PERIOD_START, load
+from headrace.connectors import paged_feeds, tombstones
+from headrace.jobs.common import MICRO_BATCHES, load
 from headrace.sinks.warehouse import Warehouse
+from headrace.sources.landing import API_EXCHANGES
 from headrace.sources.pages import ENVELOPES, read_records
-from headrace.streaming.ranges import read_ranges
+from headrace.streaming.ranges import RangeStream
 
 
 def source_batch_read(spark: SparkSession, landing_dir: str, counts: Observation | str = "pages") -> DataFrame:
@@ -16,20 +17,29 @@ def source_batch_read(spark: SparkSession, landing_dir: str, counts: Observation
     return read_records(spark, landing_dir, *ENVELOPES, counts=counts)
 
 
-def source_stream_read(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Deliver the landed records week by week, each exactly once, until the offset stops advancing."""
+def paged_api_extract(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Retrace every recorded walk through a paged API, and list the pages on its way with whether it is complete.
+
+    Page numbers, offsets, tokens, next links and advancing times are followed for all parents and time slices at once.
+    """
+    pages = paged_feeds.walked_pages(API_EXCHANGES.read(spark, landing_dir)).withColumnRenamed("page_no", "exchange_no")
+    shown = ("place", "exchange_no", "request", "next_request", "entry_count", "is_complete")
+    return pages.select(*paged_feeds.WALK, *shown)
+
+
+def source_stream_read(
+    spark: SparkSession,
+    landing_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    origin: datetime,
+    width: timedelta = timedelta(days=7),
+) -> DataFrame:
+    """Deliver the landed records in ranges of fetch time, each exactly once, until the offset stops advancing."""
     name = "delivered_records"
     warehouse = Warehouse(spark, warehouse_dir)
-    folder, table = warehouse.load_folder(name), warehouse.table(name)
-    records = read_ranges(
-        spark, landing_dir, "api_records", (folder / "offsets").path, origin=PERIOD_START, width=timedelta(days=7)
-    )
-    writer = records.writeStream.option("checkpointLocation", (folder / "checkpoint").path)
-    query = writer.foreachBatch(table.append).start()
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    table = warehouse.table(name)
+    RangeStream(landing_dir, "api_records", warehouse.load_folder(name), origin, width).deliver(table.append)
     return table.read().select("record_no", "batch_start", "batch_end", "feed", "scope_id", "payload")
 
 

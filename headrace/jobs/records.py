@@ -25,15 +25,14 @@ def shop_orders_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str
     return _flattened(orders)
 
 
-def typed_orders(spark: SparkSession, landing_dir: str, schema: Schema = shop.ORDER) -> DataFrame:
-    """Every landed order, repeats included, typed against a schema."""
-    orders = _orders(spark, landing_dir, SPELLED_RECORD)
-    return visible(conform(orders, schema, LENIENT, record=SPELLED_RECORD, stamps={"record_no": "record_no"}))
+def conform_records(spark: SparkSession, landing_dir: str, *, schema: Schema | None = None) -> DataFrame:
+    """Type every landed order, repeats included, against a schema of scalars, structs, lists and maps.
 
-
-def conform_records(spark: SparkSession, landing_dir: str, *, schema: Schema = shop.ORDER) -> DataFrame:
-    """Type every order against a schema of scalars, structs, lists and maps, and show its main fields."""
-    return _flattened(typed_orders(spark, landing_dir, schema), "record_no")
+    The result has ``record_no`` and the schema's fields. Without one, the shop's own is used and shown flat.
+    """
+    orders, stamps = _orders(spark, landing_dir, SPELLED_RECORD), {"record_no": "record_no"}
+    typed = visible(conform(orders, schema or shop.ORDER, LENIENT, record=SPELLED_RECORD, stamps=stamps))
+    return typed if schema else _flattened(typed, "record_no")
 
 
 def validate_records(

@@ -1,7 +1,12 @@
 """The ready-made jobs by name."""
 
 import inspect
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import is_dataclass
+from datetime import date, datetime, timedelta
+from types import NoneType, UnionType
+from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +27,7 @@ from headrace.jobs import (
     surveys,
     web,
 )
+from headrace.sources.reader import comma_list, iso_time
 
 _GENERAL = (loading, reading, incremental, records)
 _PER_SOURCE = (crm, business, collaboration, chat, product, surveys, catalog, imaging, clinical, plant, web)
@@ -36,3 +42,28 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 
 def stores_tables(job: Callable[..., DataFrame]) -> bool:
     return "warehouse_dir" in inspect.signature(job).parameters
+
+
+def parse_settings(job: Callable[..., DataFrame], written: Mapping[str, str]) -> dict[str, object]:
+    """A job's keyword arguments from text: ISO times, seconds, comma lists, and JSON for numbers and mappings."""
+    parameters = inspect.signature(job).parameters.values()
+    known = {parameter.name: parameter for parameter in parameters if parameter.kind == parameter.KEYWORD_ONLY}
+    needed = [name for name, parameter in known.items() if parameter.default is parameter.empty]
+    if not set(needed) <= set(written) <= set(known):
+        raise ValueError(f"{job.__name__} needs the settings {needed} and accepts {list(known)}")
+    return {name: _typed(text, known[name].annotation) for name, text in written.items()}
+
+
+def _typed(value: object, kind: type) -> object:
+    origin, arguments = get_origin(kind), get_args(kind)
+    if origin is UnionType:
+        return _typed(value, [option for option in arguments if option is not NoneType][-1])
+    if kind in (str, datetime, date):
+        return {str: str, datetime: iso_time, date: date.fromisoformat}[kind](value)
+    if isinstance(value, str):
+        value = comma_list(value) if origin is Sequence else json.loads(value)
+    if origin is Mapping:
+        return {name: _typed(member, arguments[1]) for name, member in value.items()}
+    if is_dataclass(kind):
+        return kind(**{name: _typed(member, get_type_hints(kind)[name]) for name, member in value.items()})
+    return timedelta(seconds=value) if kind is timedelta else value

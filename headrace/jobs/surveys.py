@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.connectors import experience, surveys
 from headrace.functions.names import snake_case_sql
-from headrace.functions.sql import extend, length_of, literal, project
+from headrace.functions.sql import extend, length_of, literal, project, stack
 from headrace.functions.variant import SPELLED_RECORD
 from headrace.jobs.common import load
 from headrace.operators.reshape import deepest_nesting, explode_leaves
@@ -23,6 +23,34 @@ def survey_exports_ingest(spark: SparkSession, landing_dir: str, warehouse_dir:
     return answers.selectExpr("file_no", "position", "coalesce(question_id, '') AS question_id", *metadata, "answer.*")
 
 
+def survey_outreach_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep the collectors and the mail distributions of all surveys current, and list them side by side."""
+    source = {"collectors": surveys.TABLES["collectors"], "distributions": experience.TABLES["distributions"]}
+    collectors, distributions = load(spark, landing_dir, warehouse_dir, source, *source)
+    collected = collectors.selectExpr(
+        "'survey_collectors' AS feed",
+        "id",
+        "survey_id",
+        "date_modified AS modified_at",
+        "type AS kind",
+        "name AS title",
+        "status",
+        "response_count",
+    )
+    mailed = distributions.selectExpr(
+        "'experience_distributions' AS feed",
+        "id",
+        "survey_id",
+        "modified_date AS modified_at",
+        "request_type AS kind",
+        "headers.subject AS title",
+        "request_status AS status",
+        "recipients.mailing_list_id",
+        *(f"stats.{count}" for count in ("sent", "bounced", "opened", "finished")),
+    )
+    return stack([collected, mailed])
+
+
 def survey_questions_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Derive the pages and questions tables from each survey's newest definition, and list the questions."""
     questions, _ = load(spark, landing_dir, warehouse_dir, surveys.TABLES, "survey_questions", "survey_pages")

@@ -1,7 +1,5 @@
 """Web analytics jobs. :mod:`headrace.reports.web` defines sessions, dimensions and metrics."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.connectors import web
@@ -10,15 +8,6 @@ from headrace.jobs.common import MICRO_BATCHES, load
 from headrace.reports.web import Report, estimate_active_users, preset_report, run_report, stacked_presets
 from headrace.sources.landing import WEB_EVENTS
 
-SHOPPING_BY_DEVICE = Report(
-    dimensions=("report_date", "country", "device_category"),
-    metrics=("event_count", "page_views", "active_users", "total_revenue"),
-    start_date=date(2025, 3, 1),
-    end_date=date(2025, 3, 30),
-    dimension_filter="event_name IN ('page_view', 'view_item', 'purchase') AND page_path NOT ILIKE '/help%'",
-    metric_filter="event_count >= 2",
-)
-
 _STACKED = ("report", "property_id", "report_date")
 
 
@@ -43,7 +32,7 @@ def web_events_summary_stream(spark: SparkSession, landing_dir: str, warehouse_d
     return summary
 
 
-def web_custom_report(spark: SparkSession, landing_dir: str, *, report: Report = SHOPPING_BY_DEVICE) -> DataFrame:
+def web_custom_report(spark: SparkSession, landing_dir: str, *, report: Report) -> DataFrame:
     """Run a report defined by dimensions, metrics, dates, a filter before grouping and a filter after it."""
     return run_report(WEB_EVENTS.read(spark, landing_dir), report)
 
