@@ -30,10 +30,17 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def landed(spark, request, tmp_path_factory):
+def sample_tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001, sf0.01 and sf0.1")
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def landed(spark, sample_tables, request, tmp_path_factory):
     """The sample tables, followed by the hand-made odd rows."""
     landing = Landing(tmp_path_factory.mktemp("landing"))
-    landing.add_all(Landing(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables")))
+    landing.add_all(Landing(sample_tables / request.config.getoption("--tables")))
     for table, rows in ODD_ROWS.items():
         landing.add(table, rows)
     return landing

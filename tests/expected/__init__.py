@@ -1,5 +1,27 @@
 """Brute-force versions of the jobs that SQL cannot state: plain Python over the landed rows, one at a time."""
 
-from tests.expected import business, clinical, collaboration, imaging, plant, product, reading, records, surveys
+from tests.expected import (
+    business,
+    clinical,
+    collaboration,
+    exchanges,
+    imaging,
+    plant,
+    product,
+    reading,
+    records,
+    surveys,
+)
 
-__all__ = ["business", "clinical", "collaboration", "imaging", "plant", "product", "reading", "records", "surveys"]
+__all__ = [
+    "business",
+    "clinical",
+    "collaboration",
+    "exchanges",
+    "imaging",
+    "plant",
+    "product",
+    "reading",
+    "records",
+    "surveys",
+]

@@ -70,6 +70,21 @@ def mail_messages(landing):
         )
 
 
+def searched_mail(landing):
+    copies = [((row["scope_id"], text(r, "id")), r) for row, r in payloads(landing, "mail_first_load")]
+    for key, r in standing(copies, lambda copy: copy[0], lambda copy: digits(copy[1], "historyId")).values():
+        headers = {(text(h, "name") or "").lower(): text(h, "value") for h in entries(r, "payload", "headers")[::-1]}
+        labels, sent = (joined(at(r, "labelIds")) or "").split("|"), since_epoch(digits(r, "internalDate"), 1000)
+        sender, subject, is_wanted = headers.get("from"), headers.get("subject"), not {"SPAM", "TRASH"} & {*labels}
+        searches = {
+            "inbox": is_wanted and "INBOX" in labels,
+            "recent_unread": is_wanted and "UNREAD" in labels and sent and sent > instant("2025-03-02"),
+            "sender": is_wanted and re.search("mir", sender or "", re.ASCII | re.IGNORECASE),
+            "subject_anywhere": re.search("el", subject or "", re.ASCII | re.IGNORECASE),
+        }
+        yield from ((name, *key, text(r, "threadId"), sent, sender, subject) for name in searches if searches[name])
+
+
 def mail_threads(landing):
     threads = defaultdict(list)
     for (mailbox, key), r in _live_mail(landing).items():

@@ -16,6 +16,12 @@ def page(feed, body, scope=None, status=200):
     return {"feed": feed, "scope_id": scope, "http_status": status, "body": as_json(body)}
 
 
+def exchange(feed, body, scope="odd", sync=1, *, request=None, leads_to=None, status=200):
+    headers = [{"name": "LINK", "value": f'<a>; rel="first", <{leads_to}>; rel="next"'}] if leads_to else None
+    paging = {"sync_no": sync, "paging": "link", "request": request, "page_size": 2, "headers": headers}
+    return {**page(feed, body, scope, status), **paging}
+
+
 def record(feed, payload, scope=None):
     return {"feed": feed, "scope_id": scope, "payload": as_json(payload)}
 
@@ -368,6 +374,21 @@ ODD_ROWS = {
             "odd",
         ),
     ],
+    "api_exchanges": [
+        exchange("code_branches", [{"name": "a"}, None, {"name": ""}], leads_to="u"),
+        exchange("code_branches", [{"name": "abandoned"}], request="u", leads_to="v"),
+        exchange("code_branches", [{"name": "off the way"}], request="v"),
+        exchange("code_branches", [{"name": "b"}, {"name": "a", "commit": {"sha": 1}}], request="u", leads_to="u"),
+        exchange("code_branches", {"message": "no list"}, request="u"),
+        exchange("code_branches", [], sync=2, leads_to="missing"),
+        exchange("code_branches", [], sync=3, status=500),
+        exchange("code_branches", [{"name": "b"}], sync=4),
+        exchange("code_repositories", '[{"id": 1.50}, {"id": "x"}]'),
+        exchange("plant_analyses", {"Items": [None, {"WebId": "w"}]}),
+        exchange("plant_analyses", {"Items": []}, request="2"),
+        exchange("plant_analyses", {"Items": [None, None]}, sync=2),
+        exchange("helpdesk_tickets", {"tickets": [{"id": "-1", "updated_at": "2025-03-01", "É": None, "Z": {}}]}),
+    ],
     "export_files": [
         file(
             "attribution_reports",

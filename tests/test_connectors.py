@@ -6,14 +6,17 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import Observation
+from pyspark.sql.types import TimestampType
 
 from headrace import TableConfig, ingest
-from headrace.connectors import attribution, code, drive, experience, helpdesk, historian, mail, sales, surveys, web
+from headrace.connectors import attribution, code, drive, experience, helpdesk, historian, hr, mail, sales, surveys, web
 from headrace.connectors.clinical.profiles import BASE, UK_CORE, Profile
 from headrace.connectors.clinical.tables import nested_tables
 from headrace.connectors.registry import SOURCES
+from headrace.functions.casts import as_type, typed
 from headrace.functions.names import snake_case
-from headrace.jobs import business, catalog, clinical, imaging, incremental, loading, plant, plant_sql, records
+from headrace.functions.variant import Json
+from headrace.jobs import business, catalog, clinical, imaging, loading, march_2025, plant, plant_sql, records
 from headrace.plans.spec import TablePlan
 from headrace.sources.pages import read_records
 from headrace.sources.reader import Reader
@@ -21,7 +24,7 @@ from tests import expected
 from tests.compare import assert_same_rows, rows_of
 from tests.expected.values import Number, at, instant, parse, text
 from tests.landing import utc
-from tests.odd_rows import bundle, change, page, reading, record
+from tests.odd_rows import bundle, change, exchange, file, page, reading, record
 
 NOON = "2025-03-05T12:00:00Z"
 
@@ -42,7 +45,7 @@ def test_every_table_decodes_to_the_columns_that_its_load_needs(spark, landed, s
         (sales, "roles", page("sales_roles", {"roles": [{"id": 1, "x": [2]}]}), {"raw_json": {"id": 1, "x": [2]}}),
         (attribution, "apps", page("attribution_apps", [{"id": "a", "attributes": {}}]), {"attributes": None}),
         (surveys, "survey_folders", page("survey_folders", {"data": [{"id": 1, "title": {}}]}), {"title": None}),
-        (historian, "analyses", page("plant_analyses", {"Items": [{"WebId": "w"}]}, "db"), {"parent_webid": "db"}),
+        (historian, "analyses", page("plant_analyses", {"Items": [{"WebId": "w"}]}, "db"), {"scope_id": "db"}),
         (
             experience,
             "survey_definitions",
@@ -66,7 +69,9 @@ def test_every_table_decodes_to_the_columns_that_its_load_needs(spark, landed, s
     ids=lambda value: value if isinstance(value, str) else "",
 )
 def test_plain_listings(landing, warehouse, source, table, landed_page, wanted):
-    landing.add("api_pages", [landed_page, landed_page])
+    landing.add("api_pages", [landed_page] * 2)
+    scope = landed_page["scope_id"] or ""
+    landing.add("api_exchanges", [exchange(landed_page["feed"], landed_page["body"], scope)] * 2)
     ingest(source.TABLES, [table], landing.path, warehouse)
     assert rows_of(warehouse.read(table).select(*wanted)) == [tuple(wanted.values())]
 
@@ -117,12 +122,12 @@ def test_the_contacts_table_holds_every_value_under_its_snake_case_path(landed,
 
 def test_images_are_stored_per_study_and_series(spark, landed, warehouse):
     imaging.imaging_instances_ingest(spark, landed.path, warehouse.root.path)
-    downloads = {file["scope_id"]: file["content"] for file in landed.rows("export_files", "imaging_files")}
+    downloads = {row["scope_id"]: row["content"] for row in landed.rows("export_files", "imaging_files")}
     folder = Path(warehouse.files("instances").path)
     instances = warehouse.read("instances")
     stored = rows_of(instances.where("file_size IS NOT NULL").select("stored_path", "instance_uid"))
     assert {
-        file: file.read_bytes() for file in folder.glob("*/*/*")
+        image: image.read_bytes() for image in folder.glob("*/*/*")
     } == {folder / p: downloads[uid] for p, uid in stored}
     described = instances.where("metadata IS NOT NULL")
     assert described.count() == described.where(
@@ -136,7 +141,7 @@ def test_a_later_backfill_picks_up_what_lay_beyond_the_last_one(spark, landing,
     )
     for run_start, count in ((utc("2025-03-20"), 1), (utc("2025-03-21"), 2)):
         assert catalog.catalog_packages_ingest(
-            spark, landing.path, warehouse.root.path, run_start=run_start
+            spark, landing.path, warehouse.root.path, start=utc("2025-03-01"), run_start=run_start
         ).count() == count
 
 
@@ -175,13 +180,13 @@ def test_calculated_and_as_of_tables_take_options(landing, warehouse):
 def test_an_empty_read_keeps_the_cursor(spark, landing, warehouse):
     landing.add("crm_changes", [change("a", "09 00:00"), change("a", "12 00:00")])
     for count in (1, 0):
-        assert incremental.incremental_slice(spark, landing.path, warehouse.root.path).count() == count
+        assert march_2025.incremental_slice(spark, landing.path, warehouse.root.path).count() == count
         wanted = [("contacts", utc("2025-03-10")), ("deals", utc("2025-03-12"))]
         assert_same_rows(warehouse.cursors("crm_slice").read(), wanted)
 
 
 def test_repeating_a_refresh_changes_no_row(spark, landed, warehouse):
-    first, second = (rows_of(incremental.lookback_refresh(spark, landed.path, warehouse.root.path)) for _ in range(2))
+    first, second = (rows_of(march_2025.lookback_refresh(spark, landed.path, warehouse.root.path)) for _ in range(2))
     assert second == [(*row[:-1], "kept") for row in first]
 
 
@@ -195,7 +200,7 @@ def test_a_failed_channel_catches_up_once_it_is_listed_again(spark, landing, war
         landing.add(
             "directory_snapshots", [{"snapshot_no": number, "entity": "channels", "entity_id": c} for c in listed]
         )
-        assert_same_rows(incremental.scoped_cursors(spark, landing.path, warehouse.root.path).drop("team_id"), wanted)
+        assert_same_rows(march_2025.scoped_cursors(spark, landing.path, warehouse.root.path).drop("team_id"), wanted)
 
 
 def test_null_and_repeated_snapshot_keys_are_reported(spark, landing, warehouse):
@@ -227,31 +232,33 @@ def test_discovered_tables_equal_the_declared_ones(spark, landed, warehouse):
     assert_same_rows(pay, [(row[0], row[3], row[4], row[8]) for row in expected.business.pay(landed)])
 
 
-def _assert_holds(stored, sent):
+def _assert_holds(stored, sent, data_type):
     """Every value that was sent under a declared field is stored there."""
     if isinstance(sent, dict) and sent:
         for key in (key for key in sent if snake_case(key) in stored):
-            _assert_holds(stored[snake_case(key)], sent[key])
+            _assert_holds(stored[snake_case(key)], sent[key], data_type[snake_case(key)].dataType)
     elif isinstance(sent, list):
         for stored_entry, entry in zip(stored, sent, strict=True):
-            _assert_holds(stored_entry, entry)
+            _assert_holds(stored_entry, entry, data_type.elementType)
     elif isinstance(sent, Number):
         assert float(stored) == float(sent)
     elif sent in (None, {}):
         assert stored in (None, [])
-    elif stored != sent:
-        assert stored == float(sent) if isinstance(stored, float) else instant(stored) == instant(sent)
+    elif data_type == TimestampType():
+        assert instant(stored) == instant(sent)
         assert stored is not None or len(sent) <= len("2025-03")
+    else:
+        assert stored == (float(sent) if isinstance(stored, float) else sent)
 
 
-def test_nested_clinical_tables_hold_what_was_sent(spark, landed):
+def test_nested_clinical_tables_hold_what_was_sent(spark, landed, warehouse):
     sent = {key: r for key, (_, r) in expected.clinical.current(landed).items() if key[0] in BASE.resources}
-    stored = {
-        (table, key): row for table, key, _, row in rows_of(clinical.clinical_nested_tables_ingest(spark, landed.path))
-    }
+    listed = clinical.clinical_nested_tables_ingest(spark, landed.path, warehouse.root.path)
+    stored = {(table, key): row for table, key, _, row in rows_of(listed)}
+    schemas = {table: warehouse.read(table).schema for table in BASE.resources}
     assert stored.keys() == sent.keys()
     for key, resource in sent.items():
-        _assert_holds(stored[key], resource)
+        _assert_holds(stored[key], resource, schemas[key[0]])
     assert stored["Patient", "2"]["name"] == []
 
 
@@ -278,3 +285,77 @@ def test_only_listed_resource_types_get_a_table(spark, landing, warehouse):
     assert warehouse.table("resources", "Device").stored() is None
     cursors = warehouse.cursors("resources").read().select("table_name", "cursor")
     assert_same_rows(cursors, [("Goal", None), ("Patient", utc("2025-03-05 12:00"))])
+
+
+def test_summary_types_and_bases_can_be_chosen(landing, warehouse):
+    samples = (("09:00", "7"), ("10:15", "1"), ("10:45", "5"))
+    landing.add("sensor_readings", [reading("a", f"2025-03-01 {time}", value) for time, value in samples])
+    hour = {"start_time": "2025-03-01 10:00", "end_time": "2025-03-01 11:00"}
+    tables = [
+        TableConfig("summary", options={**hour, "summary_type": "Total,Count", "calculation_basis": "EventWeighted"}),
+        TableConfig("period_summary", options={**hour, "summary_type": "Average"}),
+    ]
+    ingest(historian.TABLES, tables, landing.path, warehouse)
+    assert_same_rows(warehouse.read("summary").select("summary_type", "value"), [("Total", 6), ("Count", 2)])
+    by_basis = warehouse.read("period_summary").select("basis", "value")
+    assert_same_rows(by_basis, [("EventWeighted", 3), ("TimeWeighted", 3.5)])
+
+
+def test_event_frames_can_be_searched_by_range_and_mode(landing, warehouse):
+    days = {"ends": (1, 3), "starts": (3, 5), "spans": (1, 5), "after": (4, 5)}
+    times = {name: [utc(f"2025-03-0{day}") for day in pair] for name, pair in days.items()}
+    frames = [{"webid": name, "start_time": start, "end_time": end} for name, (start, end) in times.items()]
+    landing.add("plant_objects", [{**frame, "kind": "event_frame"} for frame in frames])
+    wanted = {"Overlapped": ["ends", "spans", "starts"], "StartInclusive": ["starts"], "EndInclusive": ["ends"]}
+    options = {"start_time": "2025-03-02", "end_time": "2025-03-04"}
+    tables = [TableConfig("event_frames", mode, options={**options, "search_mode": mode}) for mode in wanted]
+    ingest(historian.TABLES, tables, landing.path, warehouse)
+    assert {mode: [key for [key] in rows_of(warehouse.read(mode).select("frame_webid"))] for mode in wanted} == wanted
+
+
+def test_issues_are_chosen_by_state_and_repository_and_kept_whole(landing, warehouse):
+    issues = [{"id": key, "state": "open" if key else "closed", "updated_at": NOON, "new": [1]} for key in range(4)]
+    scopes = ("a/x", "a/x", "a/y", "b/z")
+    landing.add("api_pages", [page("code_issues", [issue], scope) for issue, scope in zip(issues, scopes)])
+    config = TableConfig("issues", options={"state": "open", "repository": "a/x, b"})
+    ingest(code.TABLES, [config], landing.path, warehouse)
+    assert rows_of(warehouse.read("issues").select("id", "raw_json")) == [(1, issues[1]), (3, issues[3])]
+
+
+def test_a_report_keeps_the_columns_that_it_does_not_declare(landing, warehouse):
+    report = "Tracker ID,Event Time,Ad Set,Blank\nt,2025-03-01 10:00:00,spring,"
+    landing.add("export_files", [file("attribution_reports", report, "app/installs")])
+    ingest(attribution.TABLES, ["reports"], landing.path, warehouse)
+    assert warehouse.read("reports").first().other_columns == {"ad_set": "spring"}
+
+
+def test_orders_conform_to_any_schema(spark, landing):
+    landing.add("api_records", [record("shop_orders", {"order_id": 7, "quantity": "2.9", "fees": {"tip": "1"}})])
+    conformed = records.conform_records(spark, landing.path, schema="quantity bigint, fees map<string,int>")
+    assert conformed.first().asDict() == {"record_no": 1, "quantity": 2, "fees": {"tip": 1}}
+
+
+def test_protocol_keys_leave_a_child_kept_as_text_at_every_depth(spark):
+    metadata, deferred = {"uri": '"}', "more": [{"a": {}}]}, {"__deferred": {"uri": "u"}}
+    child = {"A": deferred, "__count": 1, "__metadata": metadata, "note": ',"__x":1', "z": deferred}
+    child["nav"] = {"results": [{"__metadata": metadata}, {"B": 1, "__metadata": metadata, "up": deferred}]}
+    rows = spark.createDataFrame([(json.dumps(child),), (json.dumps('{"__a":1}'),)], "child string")
+    as_text = typed(Json("parse_json(child)"), as_type("string"), hr.DIALECT)
+    wanted = {"nav": {"results": [{}, {"B": 1}]}, "note": ',"__x":1'}
+    assert rows_of(rows.selectExpr(f"{as_text} AS child_json")) == [({"__a": 1},), (wanted,)]
+
+
+def test_a_repeated_key_costs_no_record_in_a_plain_session(spark, landing, setting):
+    setting("spark.sql.variant.allowDuplicateKeys", "false")
+    landing.add("api_pages", [page("code_issues", '[{"id": 1, "id": 2}, {"id": 3}]')])
+    assert_same_rows(read_records(spark, landing.path, "code_issues").select("record_id"), [("2",), ("3",)])
+
+
+def test_a_huge_attachment_costs_no_resource_and_what_cannot_be_parsed_fails_loudly(spark, landing):
+    def document(size):
+        return {"id": "huge", "content": [{"attachment": {"data": "A" * size}}]}
+
+    landing.add("clinical_bundles", [bundle("DocumentReference", document(25_000_000), {"id": "small"})])
+    assert_same_rows(clinical.clinical_document_references(spark, landing.path).select("id"), [("huge",), ("small",)])
+    with pytest.raises(Exception, match="broken or too large"):
+        spark.range(1).selectExpr(Json("_").parse("""concat('"', repeat('A', 42000000 + int(id)))""")).collect()

@@ -1,6 +1,7 @@
 """The ingest entry point: configuration, rejects, cursors and modes."""
 
 import json
+from dataclasses import asdict
 from datetime import UTC, datetime
 
 import pytest
@@ -9,7 +10,8 @@ from headrace import Mode, TableConfig, Warehouse, ingest
 from headrace.__main__ import main
 from headrace.connectors import chat, crm, experience, helpdesk, historian, hr, mail
 from headrace.connectors.registry import SOURCES
-from headrace.jobs import loading_sql, plant_sql
+from headrace.jobs import loading_sql, march_2025, plant_sql
+from headrace.jobs.registry import JOBS, parse_settings
 from headrace.plans.spec import TablePlan
 from tests import expected
 from tests.compare import assert_same_rows, rows_of
@@ -97,8 +99,7 @@ def test_pages_of_other_feeds_do_not_start_a_batch(landing, warehouse):
         assert ingest(hr.TABLES, ["ratings"], landing.path, warehouse)["ratings"].batch == batch
 
 
-def test_a_patch_to_a_long_history_holds_only_its_tail(spark, landing, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), rewrite_below_bytes=0)
+def test_a_patch_to_a_long_history_holds_only_its_tail(spark, landing, warehouse):
     for times in ([f"{day:02} 10:00" for day in range(1, 21)], ["19 12:00"]):
         landing.add("crm_changes", [change("a", time, {"at": time}) for time in times])
         ingest(crm.TABLES, [TableConfig("deals", scd_type="scd_type_2")], landing.path, warehouse)
@@ -174,8 +175,8 @@ def test_a_snapshot_table_can_keep_history_from_run_to_run(landing, warehouse):
     ],
     ids=["current", "history", "aggregate"],
 )
-def test_patching_gives_the_same_table_as_rewriting(spark, landed, tmp_path, source, config, statement):
-    warehouse = Warehouse(spark, str(tmp_path), rewrite_below_bytes=0)
+def test_many_patches_give_the_same_table_as_one_batch(spark, landed, tmp_path, source, config, statement):
+    warehouse = Warehouse(spark, str(tmp_path))
     [progress] = ingest(source, [config], landed.path, warehouse, micro_batches=5).values()
     wanted = landed.sql(statement)
     assert progress.batch == 4
@@ -189,9 +190,9 @@ def test_patching_gives_the_same_table_as_rewriting(spark, landed, tmp_path, sou
 )
 def test_a_large_backlog_is_taken_in_bounded_batches(landed, warehouse, source, table, landed_table):
     two_fifths = (landed.folder / f"{landed_table}.parquet").stat().st_size * 2 // 5
-    ingest(SOURCES[source], [TableConfig(table, "at_once")], landed.path, warehouse)
+    [at_once] = ingest(SOURCES[source], [TableConfig(table, "at_once")], landed.path, warehouse).values()
     [progress] = ingest(SOURCES[source], [table], landed.path, warehouse, max_batch_bytes=two_fifths).values()
-    assert progress.batch == 2
+    assert (progress.batch, progress.rejected) == (2, at_once.rejected)
     assert rows_of(warehouse.read(table)) == rows_of(warehouse.read("at_once"))
 
 
@@ -247,5 +248,17 @@ def test_jobs_can_be_listed_and_run_from_the_command_line(spark, landed, tmp_pat
     setting("spark.sql.session.timeZone", "UTC")
     main(["jobs"])
     assert "sensor_summary: Summarise every tag's whole series" in capsys.readouterr().out
-    main(["run", "point_type_catalog", "--landing", landed.path, "--output", str(tmp_path / "result")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), landed.sql(plant_sql.POINT_TYPES))
+    command = ["run", "sensor_hourly_time_weighted", "--landing", landed.path, "--output", str(tmp_path / "result")]
+    with pytest.raises(SystemExit, match="needs the settings .'start', 'end'"):
+        main(command)
+    main([*command, "--set", "start=2025-03-29", "end=2025-03-31T01:00+01:00", "step=3600"])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "result")), landed.sql(plant_sql.HOURLY_TIME_WEIGHTED))
+
+
+def test_settings_with_structure_are_written_as_json():
+    report = json.dumps(asdict(march_2025.SHOPPING_BY_DEVICE), default=str)
+    parsed = parse_settings(JOBS["web_custom_report"], {"report": report})["report"]
+    assert parsed.end_date == march_2025.SHOPPING_BY_DEVICE.end_date and "country" in parsed.dimensions
+    written = {"searches": json.dumps(march_2025.MAIL_SEARCHES), "run_time": "2025-03-09"}
+    wanted = {"searches": march_2025.MAIL_SEARCHES, "run_time": utc("2025-03-09")}
+    assert parse_settings(JOBS["mail_search_messages"], written) == wanted

@@ -4,10 +4,12 @@ import re
 
 import pytest
 
-from headrace.jobs import clinical, incremental, plant, web
+from headrace.jobs import clinical, loading, march_2025, plant
 from headrace.jobs.registry import stores_tables
-from headrace.operators.joins import lookup
+from headrace.operators.changes import history
+from headrace.operators.joins import lookup, pair_up
 from headrace.operators.ranking import top_k
+from headrace.sinks.tables import Table
 from tests.expectations import EXPECTATIONS
 
 _QUERIES = [job for job in EXPECTATIONS if not stores_tables(job)]
@@ -31,14 +33,14 @@ def test_no_query_pairs_all_rows_or_calls_python(spark, landed, plan_of, setting
 
 def test_filters_and_columns_reach_the_scan(spark, landed, plan_of):
     assert "EqualTo(resource_type,Goal)" in plan_of(clinical.clinical_goals(spark, landed.path))
-    assert "GreaterThan(sample_time," in plan_of(incremental.bounded_batch(spark, landed.path))
-    report = plan_of(web.web_custom_report(spark, landed.path))
+    assert "GreaterThan(sample_time," in plan_of(march_2025.bounded_batch(spark, landed.path))
+    report = plan_of(march_2025.web_custom_report(spark, landed.path))
     assert "GreaterThanOrEqual(event_time," in report
     assert "item_list" not in report
 
 
 def test_samples_are_deduplicated_without_sorting(spark, landed, plan_of):
-    assert "SortAggregate" not in plan_of(plant.sensor_interpolated(spark, landed.path))
+    assert "SortAggregate" not in plan_of(march_2025.sensor_interpolated(spark, landed.path))
 
 
 def test_top_k_cuts_before_the_shuffle(spark, plan_of):
@@ -56,3 +58,46 @@ def test_a_lookup_splits_a_hot_key_even_against_an_aggregate(spark, plan_of, set
     joined = lookup(rows, rows.groupBy("key").count(), ["key"])
     assert joined.toArrow().num_rows == 90_000
     assert "skew=true" in plan_of(joined, "simple")
+
+
+@pytest.mark.parametrize(
+    "job",
+    [loading.ingest_multi_table, loading.ingest_cdc_history_with_deletes, plant.sensor_minute_averages_stream],
+    ids=lambda job: job.__name__,
+)
+def test_no_write_of_a_load_pairs_all_rows_gathers_them_or_calls_python(spark, landed, monkeypatch, setting, job):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    write, plans = Table._write, []
+
+    def note_plan(table, rows, *arguments):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "_write", note_plan)
+    job(spark, landed.path)
+    gathers_rows = r"Exchange SinglePartition.*\n(?!.*partial_)"
+    assert plans and not re.search(f"CartesianProduct|Broadcast|EvalPython|MapInArrow|{gathers_rows}", "".join(plans))
+
+
+def test_the_payload_of_a_history_crosses_two_shuffles(spark, plan_of):
+    changes = spark.range(0, 99, 1, 3).selectExpr("id % 7 AS key", "id", "md5(string(id)) AS payload")
+    versions = history(changes, ["key"], "id")
+    versions.collect()
+    plan = plan_of(versions)
+    executed = re.findall(r" Exchange \((\d+)\)", plan.split("Initial Plan")[0])
+    shuffled = [re.search(rf"\({number}\) Exchange\nInput.*", plan)[0] for number in executed]
+    assert sum(bool(re.search("payload|valueWithExtremumOrdering", columns)) for columns in shuffled) == 2
+    assert "ReusedExchange" in plan
+
+
+def test_frames_meet_their_points_once_and_samples_are_read_once(spark, landed, plan_of):
+    plan = plan_of(plant.event_frame_sensor_summary(spark, landed.path))
+    assert len(re.findall(r"Left keys.*_left_block", plan)) == len(re.findall("ReadSchema.*raw_value", plan)) == 1
+
+
+def test_the_pairs_of_a_crowded_key_are_spread_over_tasks(spark, setting):
+    setting("spark.sql.shuffle.partitions", "16")
+    left, right = (spark.range(300).selectExpr("IF(id < 200, 0, id) AS key", f"id AS {side}") for side in "ab")
+    pairs = pair_up(left, right, ["key"], block_rows=20).selectExpr("a", "b", "spark_partition_id() AS task").toPandas()
+    assert len(pairs) == len(pairs.drop_duplicates(["a", "b"])) == 200 * 200 + 100
+    assert pairs.task.value_counts().max() < len(pairs) / 5

@@ -7,7 +7,7 @@ from pyspark import TaskContext
 
 from headrace import TableConfig, ingest
 from headrace.connectors import crm
-from headrace.jobs import collaboration, loading, loading_sql, plant, reading
+from headrace.jobs import collaboration, loading, loading_sql, march_2025, plant, reading
 from headrace.sinks.tables import Table
 from tests.compare import assert_same_rows
 from tests.expectations import expected_rows
@@ -21,7 +21,7 @@ from tests.landing import Landing
         (loading.ingest_cdc_history_with_deletes, 2),
         (loading.ingest_snapshot_current, 3),
         (loading.ingest_multi_table, 3),
-        (reading.source_stream_read, 2),
+        (march_2025.source_stream_read, 2),
         (reading.source_delete_stream, 2),
         (plant.sensor_minute_averages_stream, 2),
         (collaboration.code_commits_ingest, 1),

@@ -40,26 +40,22 @@ def test_replacing_changes_the_schema_and_merging_adds_to_it(spark, warehouse):
     table.replace(_rows(spark, (1, 1)))
     table.upsert(_rows(spark, (2, 1)).selectExpr("*", "'new' AS note"), ["key"], ["version"])
     assert_same_rows(table.read(), [(1, 1, None), (2, 1, "new")])
+    assert_same_rows(spark.sql(table.as_sql()), [(1, 1, None), (2, 1, "new")])
 
 
-def test_a_large_table_is_patched_until_a_rewrite_pays(spark, tmp_path):
-    table = Warehouse(spark, str(tmp_path), rewrite_below_bytes=0).table("t")
-    everything = spark.range(20_000).selectExpr("hash(id) AS key", "5 AS version").union(_rows(spark, (1, 5), (2, 5)))
-    for changes in (everything, _rows(spark, (1, 6), (2, 4), (3, 1)), _rows(spark, (1, 7), (3, 0))):
+def test_a_table_is_patched_until_compacting_pays(spark, warehouse):
+    table = warehouse.table("t")
+    for changes in (_rows(spark, (1, 5), (2, 5)), _rows(spark, (1, 6), (2, 4), (3, 1)), _rows(spark, (1, 7), (3, 0))):
         table.upsert(changes, ["key"], ["version"])
     wanted = [(1, 7), (2, 5), (3, 1)]
     assert _folders(table) == ["batch_0_try_1_full", "batch_1_try_1_patch", "batch_2_try_1_patch"]
-    assert_same_rows(Warehouse(spark, str(tmp_path)).read("t").where("key IN (1, 2, 3)"), wanted)
+    assert_same_rows(Warehouse(spark, warehouse.root.path).read("t"), wanted)
 
-    for changes in (
-        everything.where("key NOT IN (1, 2)").selectExpr("key", "6 AS version"),
-        _rows(spark),
-        _rows(spark),
-    ):
-        table.upsert(changes, ["key"], ["version"])
-    assert _folders(table)[4:] == ["batch_4_try_1_full", "batch_5_try_1_patch"]
-    assert_same_rows(table.read().where("key IN (1, 2, 3)"), wanted)
-    assert [Path(path).name for path in table.superseded_folders()] == _folders(table)[:4]
+    for version in range(7):
+        table.patch(spark.sql(f"SELECT int(NULL) AS key, {version} AS version"), ["key"])
+    assert _folders(table)[8:] == ["batch_8_try_1_patch", "batch_8_try_2_full", "batch_9_try_1_patch"]
+    assert_same_rows(table.read(), [*wanted, (None, 6)])
+    assert [Path(path).name for path in table.superseded_folders()] == _folders(table)[:9]
 
 
 def test_names_from_data_stay_inside_the_warehouse(spark, warehouse):
