@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from headrace.functions.sql import aggregate, extend, literal, over, project
 from headrace.llm.documents import DOCUMENT, boxed
+from headrace.operators.joins import lookup
 from headrace.storage.scratch import materialize
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -55,7 +56,7 @@ def find_contamination(
     occurrences = _verified(sightings, _prefix_tokens(tokens, sightings, min_containment))
     everything = scanned.where("opens_document").select("document", "n_words")
     return project(
-        everything.join(_hits_per_document(occurrences, windows), "document", "left"),
+        lookup(everything, _hits_per_document(occurrences, windows), ["document"]),
         doc_id="document.doc_id",
         document="document",
         n_words="bigint(n_words)",
@@ -68,7 +69,8 @@ def find_contamination(
 
 def drop_contaminated(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """The rows of ``docs`` that ``find_contamination`` did not flag."""
-    return boxed(docs).join(findings.where("contaminated"), "document", "left_anti").select("row.*")
+    flagged = materialize(findings.where("contaminated").select("document").distinct())
+    return lookup(boxed(docs), flagged, ["document"], "left_anti").select("row.*")
 
 
 def _exact(share: float) -> str:

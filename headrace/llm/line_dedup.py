@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from headrace.functions.sql import aggregate, extend, let, over, project
 from headrace.llm.documents import DOCUMENT, annotate, boxed
+from headrace.operators.joins import lookup
 from headrace.storage.scratch import materialize
 
 _HASH = ("high", "low")
@@ -63,7 +64,7 @@ def drop_lines(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
 def _applied(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     kept_lines = "flatten(transform(keep_runs, run -> slice(lines, run.start + 1, run.length)))"
     rewritten = let("lines", r"split(row.text, '\n')", rf"array_join({kept_lines}, '\n')")
-    return extend(boxed(docs).join(bitmaps, "document", "left"), text=f"IF(n_dropped > 0, {rewritten}, row.text)")
+    return extend(lookup(boxed(docs), bitmaps, ["document"]), text=f"IF(n_dropped > 0, {rewritten}, row.text)")
 
 
 def _hash_lines(min_length: int, texts: pa.Array) -> Iterator[tuple]:

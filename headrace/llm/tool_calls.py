@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from headrace.functions.sql import aggregate, case, extend, idents, project, stack, struct_of
 from headrace.llm.documents import annotate
 from headrace.llm.json_values import Schema, canonical, check_supported, parse, violations
+from headrace.operators.joins import lookup
 from headrace.operators.ranking import number_rows
 from headrace.storage.scratch import materialize
 
@@ -69,7 +70,7 @@ def _linked(entries: DataFrame) -> DataFrame:
             "kind = 'dependency' AND (call IS NULL OR call.place > place)": "'unmet_dependency'",
         }
     )
-    joined = extend(entries.join(links, keys, "left"), is_linked=f"kind = 'result' AND result <=> {here}")
+    joined = extend(lookup(entries, links, keys), is_linked=f"kind = 'result' AND result <=> {here}")
     return extend(
         joined,
         place="IF(is_linked, call.place, place)",
@@ -82,8 +83,8 @@ def _with_parts(entries: DataFrame, turns_per_part: int) -> DataFrame:
     """Add ``part``. The turns of long conversations are numbered by a distributed sort of their places alone."""
     turns = entries.select("conversation", "place").distinct()
     long_ones = turns.groupBy("conversation").count().where(f"count > {turns_per_part}")
-    numbered = number_rows(turns.join(long_ones, "conversation", "left_semi"), "conversation, place", "number")
-    counted = numbered.join(aggregate(numbered, ["conversation"], first="min(number)"), "conversation")
+    numbered = number_rows(lookup(turns, long_ones, ["conversation"], "left_semi"), "conversation, place", "number")
+    counted = lookup(numbered, aggregate(numbered, ["conversation"], first="min(number)"), ["conversation"])
     parts = materialize(project(counted, "conversation", "place", part=f"int((number - first) DIV {turns_per_part})"))
     return extend(entries.join(parts, ["conversation", "place"], "left"), part="coalesce(part, 0)")
 
