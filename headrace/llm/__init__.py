@@ -1,6 +1,6 @@
 """Operators that prepare a text corpus for training language models.
 
-They take DataFrames with the columns ``doc_id`` and ``text``, and share these rules:
+They take DataFrames with an integer ``doc_id`` and a ``text``, and share these rules:
 
 - A document is its id together with its text. A row that is repeated is one document, and each of its copies
   gets that document's result. A null id is an id like any other.

@@ -12,6 +12,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from headrace.functions.sql import aggregate, extend, ident, project
+from headrace.sources.landing import spread
+from headrace.storage.folders import Location
 
 DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
 """The key on which results are joined back to their documents. It is never null."""
@@ -22,7 +24,13 @@ _SLICE_BYTES = 1 << 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet((Location(spark, str(folder)) / f"{name}.parquet").path)
+
+
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The folder's ``documents``. One small file is dealt out to all cores, since it cannot be split among them."""
+    docs = read_table(spark, folder, "documents")
+    return spread(docs, "doc_id") if (Location(spark, str(folder)) / "documents.parquet").is_file() else docs
 
 
 def boxed(docs: DataFrame, *keep: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import is_in, project
 from headrace.llm.decontamination import find_contamination
-from headrace.llm.documents import read_table
+from headrace.llm.documents import read_documents, read_table
 from headrace.llm.language_id import fit_languages, identify_languages
 from headrace.llm.license_scan import scan_licenses
 from headrace.llm.license_texts import COMMON_NAMES
@@ -20,14 +20,14 @@ BOILERPLATE = {"min_documents": 10, "keep_first": False}
 
 def line_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Remove boilerplate lines, and report per document how many went and the SHA-256 of what is left."""
-    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, corpus_dir).select("doc_id", "text")
     kept = kept_texts(docs, keep_bitmaps(docs, **BOILERPLATE))
     return project(kept, "doc_id", "n_lines", "n_dropped", kept_sha256="sha2(coalesce(text, ''), 256)")
 
 
 def benchmark_decontamination(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Report per document how many words lie in 13-word passages of ``benchmark``, and of which items."""
-    docs, benchmark = read_table(spark, corpus_dir, "documents"), read_table(spark, corpus_dir, "benchmark")
+    docs, benchmark = read_documents(spark, corpus_dir), read_table(spark, corpus_dir, "benchmark")
     return project(
         find_contamination(docs, benchmark),
         "doc_id",
@@ -41,7 +41,7 @@ def benchmark_decontamination(spark: SparkSession, corpus_dir: str) -> DataFrame
 
 def sequence_packing(spark: SparkSession, corpus_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report where each piece goes."""
-    return packing_manifest(read_table(spark, corpus_dir, "documents"), tokenizer_path)
+    return packing_manifest(read_documents(spark, corpus_dir), tokenizer_path)
 
 
 def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
@@ -52,7 +52,7 @@ def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> Data
 
 def language_identification(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Predict every document's language. A quarter of the ids is ``held_out`` of training, to measure accuracy."""
-    docs = read_table(spark, corpus_dir, "documents")
+    docs = read_documents(spark, corpus_dir)
     docs = project(docs, "doc_id", "text", "lang", held_out="crc32(string(doc_id)) % 4 <=> 2")
     identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
     return identified.select("doc_id", "held_out", "lang_pred", "score", "ambiguous")
@@ -60,7 +60,7 @@ def language_identification(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Report each document's licence labels, and where it names one of the three most common licences."""
-    scanned = scan_licenses(read_table(spark, corpus_dir, "documents"))
+    scanned = scan_licenses(read_documents(spark, corpus_dir))
     common = f"filter(mentions, mention -> {is_in('mention.name', COMMON_NAMES)})"
     return project(
         project(scanned, "doc_id", "n_words", "labels", "score", base=common),
@@ -77,7 +77,7 @@ def license_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Report where each document holds secrets, with counts and a digest of those of a known shape."""
-    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, corpus_dir).select("doc_id", "text")
     found = find_secrets(docs, fit_randomness(labelled_samples(docs)))
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')".format
     of_kind = "filter(secrets, span -> span.kind {} '{}')".format
@@ -92,11 +92,11 @@ def secret_scan(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def simhash_near_dedup(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Report each document's SimHash and the smallest id among its near duplicates."""
-    groups = near_duplicate_groups(read_table(spark, corpus_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, corpus_dir))
     return project(groups, "doc_id", fingerprint="lpad(lower(hex(fingerprint)), 16, '0')", component_id="component_id")
 
 
 def language_model_scoring(spark: SparkSession, corpus_dir: str) -> DataFrame:
     """Train a masked language model on all documents, and report how well it predicts each of them."""
-    docs = read_table(spark, corpus_dir, "documents").select("doc_id", "text")
+    docs = read_documents(spark, corpus_dir).select("doc_id", "text")
     return score_documents(docs, train_language_model(docs)).drop("text")

@@ -1,7 +1,8 @@
 """Score documents by pseudo-log-likelihood under a masked language model that is trained on the whole corpus.
 
 Each token in turn is hidden and predicted from both sides, and the log-probabilities are summed, as in Salazar et al.,
-"Masked language model scoring" (2020). Fluent text scores high; shuffled words and junk score low.
+"Masked language model scoring" (2020). Shuffled words and unknown strings score worse than fluent text, and
+repetitive junk scores far better, so a filter should look at both tails.
 """
 
 from collections import defaultdict
@@ -23,7 +24,7 @@ from headrace.storage.scratch import materialize
 _OWN_CELLS = CELLS * 3 // 4
 _UNLISTED_CELL = CELLS - 1
 _BYTES_PER_COUNT = 8 << 20
-_WEIGHT_BLOCKS = 16
+_WEIGHT_BLOCKS = 256
 _WEIGHT_SUMS = "block bigint, steps bigint, total binary"
 _BLANK, _WORD, _SYMBOL = range(3)
 _KINDS = bytes(

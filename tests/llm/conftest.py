@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,8 +9,8 @@ CLASHING_NAMES = """document row lines words position length rank score labels f
 
 
 @pytest.fixture(scope="session")
-def corpus_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def corpus_dir(sample_tables):
+    return str(sample_tables / "sf0.01")
 
 
 @pytest.fixture(scope="session")

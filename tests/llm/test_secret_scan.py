@@ -19,7 +19,8 @@ SHAPES = [
 ]
 IDENTIFIERS = """getElementsByClassName ArrayIndexOutOfBoundsException MAX_RETRY_ATTEMPTS_ALLOWED internationalization
     usr/local/share/documents content-security-policy calculate_monthly_payment 4111111111111111
-    2025-03-01-weekly-report ReadOnlyCollectionBuilder convertUtf16ToLatin1 Donaudampfschifffahrtsgesellschaft""".split()
+    2025-03-01-weekly-report ReadOnlyCollectionBuilder convertUtf16ToLatin1
+    Donaudampfschifffahrtsgesellschaft""".split()
 
 
 def known_spans(text):
