@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import extend
 from headrace.llm.decontamination import drop_contaminated, find_contamination
-from headrace.llm.documents import read_table
+from headrace.llm.documents import read_documents, read_table
 from headrace.llm.jobs import BOILERPLATE, packing_manifest
 from headrace.llm.language_id import drop_unidentified, fit_languages
 from headrace.llm.line_dedup import drop_lines, keep_bitmaps
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``. Each result is written to the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
