@@ -32,7 +32,7 @@ def imaging_studies_ingest(spark: SparkSession, landing_dir: str, warehouse_dir:
 def imaging_series_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Load the series of every listed study, taking missing dates and ids from the study."""
     [series] = load(spark, landing_dir, warehouse_dir, imaging.TABLES, "series")
-    return series.drop("series_description", "series_date")
+    return series.drop("series_description", "series_date", "listed_under")
 
 
 def imaging_instances_ingest(spark: SparkSession, landing_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 ``files`` has a ``file_no`` and the bytes in ``content``, as ``export_files`` does. Spark's own CSV and JSON
 readers take paths, not bytes in a column, and cannot tell where in its file a row stood, which decides between
-two deliveries of it.
+two deliveries of it. The lines are dealt out again before they are typed, as a few exports may hold most of them.
 """
 
 from collections.abc import Collection
@@ -16,6 +16,7 @@ from headrace.functions.scalars import utf8_text
 from headrace.functions.sql import extend, is_in, literal, once
 from headrace.functions.variant import RECORD, Json
 from headrace.sources import archives
+from headrace.sources.landing import spread
 from headrace.sources.records import NO_RECORD, Envelope, track, with_object
 
 _BYTE_ORDER_MARK = "\ufeff"
@@ -43,7 +44,7 @@ def csv_rows(files: DataFrame, columns: Collection[str], others: str | None = No
         named = "zip_with(_header, _cells, (name, cell) -> struct(name AS key, cell AS value))"
         cells[others] = map_of(f"filter({named}, pair -> pair.value != '' AND NOT {is_in('pair.key', columns)})")
     bookkeeping = {ARRIVAL: "array(file_no, line_no)", PROBLEM: "IF(_line IS NULL, 'failed_download', NULL)"}
-    rows = extend(extend(rows, _cells=once(_csv_cells("_line"))), **cells, **bookkeeping)
+    rows = extend(extend(spread(rows, "file_no", "line_no"), _cells=once(_csv_cells("_line"))), **cells, **bookkeeping)
     return rows.drop("_header", "_line", "_cells")
 
 
@@ -59,7 +60,7 @@ def json_lines(files: DataFrame, record: Json = RECORD) -> DataFrame:
     lines = files.selectExpr("* EXCEPT (content)", f"posexplode({split}) AS (line_no, line)")
     filled = lines.where(r"line IS NULL OR line RLIKE r'\S'")
     problem = "IF(line IS NULL, 'failed_download', 'malformed')"
-    return track(with_object(filled, "line", record), ["file_no", "line_no"], problem)
+    return track(with_object(spread(filled, "file_no", "line_no"), "line", record), ["file_no", "line_no"], problem)
 
 
 def zipped_records(files: DataFrame, records_in: Envelope, record: Json = RECORD) -> DataFrame:
@@ -71,7 +72,7 @@ def zipped_records(files: DataFrame, records_in: Envelope, record: Json = RECORD
         "* EXCEPT (content)", f"posexplode(coalesce({listed}, {NO_RECORD})) AS (position, record)"
     )
     objects = rows.where(f"record IS NULL OR {record.is_object}")
-    return track(objects, ["file_no", "position"], "'unreadable_archive'")
+    return track(spread(objects, "file_no", "position"), ["file_no", "position"], "'unreadable_archive'")
 
 
 def _text(content: str) -> str:

@@ -43,7 +43,7 @@ class LandedTable:
         return prepared(spark).read.schema(self.schema).parquet(self.location(spark, landing_dir).path)
 
 
-def spread(rows: DataFrame, by: str, stored_bytes: int | None = None) -> DataFrame:
+def spread(rows: DataFrame, *by: str, stored_bytes: int | None = None) -> DataFrame:
     """Deal rows that are about to be parsed out to all cores, if their files cannot give each core a split.
 
     Compressed JSON is so dense that one row group can hold minutes of parsing. Large inputs are not shuffled.
@@ -51,7 +51,7 @@ def spread(rows: DataFrame, by: str, stored_bytes: int | None = None) -> DataFra
     stored_bytes = input_bytes(rows) if stored_bytes is None else stored_bytes
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, stored_bytes // _SMALLEST_SHARE_BYTES)
-    return rows.repartition(tasks, by) if tasks > 1 and stored_bytes < cores * _FULL_SPLIT_BYTES else rows
+    return rows.repartition(tasks, *by) if tasks > 1 and stored_bytes < cores * _FULL_SPLIT_BYTES else rows
 
 
 API_PAGES = LandedTable(

@@ -115,7 +115,7 @@ class Reader:
     def _open(self, table: LandedTable, feeds: Sequence[str], rows: DataFrame) -> DataFrame:
         self._opened.update([f"{table.name}/{feed}" for feed in feeds] or [table.name])
         rows = rows.where(is_of_feeds(feeds))
-        return spread(rows, table.number, input_bytes(rows) // self.sharers) if table.is_unparsed else rows
+        return spread(rows, table.number, stored_bytes=input_bytes(rows) // self.sharers) if table.is_unparsed else rows
 
     def _late_copies(self, table: LandedTable) -> list[DataFrame]:
         position = self._position(table)

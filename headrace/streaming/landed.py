@@ -52,7 +52,7 @@ class LandedStreams:
                 self._located[table, condition] = self._locate(table, condition)
         path, size, batch_limit = self._located[table, condition]
         stream = self._spark.readStream.schema(table.schema).options(**batch_limit).parquet(path).where(condition)
-        return spread(stream, table.number, size // self._batches) if table.is_unparsed else stream
+        return spread(stream, table.number, stored_bytes=size // self._batches) if table.is_unparsed else stream
 
     def _locate(self, table: LandedTable, condition: str) -> _Files:
         landed = table.location(self._spark, self._landing_dir)

@@ -126,6 +126,12 @@ def line_items(landing):
     return standing(rows, lambda row: row[:2]).values()
 
 
+def sales_users(landing):
+    for key, (r, _, rank) in _current(landing, "sales_users", text, "Modified_Time").items():
+        described = text(r, "name"), text(r, "email"), text(r, "status"), flag(r, "confirm")
+        yield key, *described, text(r, "role", "id"), text(r, "role", "name"), rank[0]
+
+
 def outreach(landing):
     for key, (r, survey, rank) in _current(landing, "survey_collectors", text, "date_modified").items():
         described = text(r, "type"), text(r, "name"), text(r, "status"), long(r, "response_count")

@@ -19,7 +19,7 @@ from tests.landing import Landing
     [
         (loading.ingest_append_only, 2),
         (loading.ingest_cdc_history_with_deletes, 2),
-        (loading.ingest_snapshot_current, 3),
+        (loading.ingest_snapshot_current, 1),
         (loading.ingest_multi_table, 3),
         (march_2025.source_stream_read, 2),
         (reading.source_delete_stream, 2),
