@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from headrace.functions.sql import aggregate, project
+from headrace.operators.joins import lookup
 from headrace.storage.scratch import input_bytes, materialize
 
 _BYTES_PER_FILE = 16 << 20
@@ -26,14 +27,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
-    joined = links.join(aggregate(links, ["node"], smallest="min(root)"), "node")
+    joined = lookup(links, aggregate(links, ["node"], smallest="min(root)"), ["node"])
     return project(joined, node="IF(root = smallest, node, root)", root="smallest").distinct()
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to its smallest one, or to itself if it has no smaller."""
     smallest = aggregate(project(links, root="node", above="root"), ["root"], smallest="min(above)")
-    return project(links.join(smallest, "root", "left"), "node", root="coalesce(smallest, root)")
+    return project(lookup(links, smallest, ["root"]), "node", root="coalesce(smallest, root)")
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

@@ -42,14 +42,15 @@ def spanning_links(
     if not (max_distance >= 0 and key_blocks >= 1 and max_distance + key_blocks <= 64):
         raise ValueError("Need max_distance >= 0 and key_blocks >= 1, together at most 64")
     masks = key_masks(max_distance, key_blocks)
-    counting, counts = observed(_pages(fingerprints, masks, page_size), last="coalesce(max(page), 0)", all="count(*)")
-    pages = materialize(counting)
-    pairs = _close_page_pairs(pages, counts.get["last"], max_distance)
+    pages, extent = observed(_pages(fingerprints, masks, page_size), last="coalesce(max(page), 0)")
+    pages = materialize(pages)
+    pairs, tally = observed(_close_page_pairs(pages, extent.get["last"], max_distance), pairs="count(*)")
+    pairs = materialize(pairs)
     for side in ("left", "right"):
         contents = project(pages, "ordering", **{side: "page", f"{side}_page": "fingerprints"})
         pairs = pairs.join(contents, ["ordering", side])
     work = project(pairs, "ordering", "left", "right", "left_page", right_page="IF(left = right, NULL, right_page)")
-    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, counts.get["all"] // _PAGE_PAIRS_PER_TASK)
+    tasks = max(fingerprints.sparkSession.sparkContext.defaultParallelism, tally.get["pairs"] // _PAGE_PAIRS_PER_TASK)
     return work.repartition(tasks).mapInArrow(partial(_link_pages, masks, max_distance), "a bigint, b bigint")
 
 

@@ -13,6 +13,7 @@ from headrace.functions.sql import aggregate, extend, over, project
 from headrace.llm.components import connected_components
 from headrace.llm.documents import DOCUMENT, annotate, boxed
 from headrace.llm.gray_index import PAGE_SIZE, spanning_links
+from headrace.operators.joins import lookup
 from headrace.storage.scratch import materialize
 
 HASH_SEED = 42
@@ -45,10 +46,10 @@ def near_duplicate_groups(
     distinct = prints.select("fingerprint").distinct()
     links = spanning_links(distinct, max_distance, key_blocks=key_blocks, page_size=page_size)
     roots = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = extend(prints.join(roots, "fingerprint", "left"), root="coalesce(root, fingerprint)")
+    members = extend(lookup(prints, roots, ["fingerprint"]), root="coalesce(root, fingerprint)")
     smallest = "min(struct(document.doc_id IS NULL, document)).document"
     firsts = aggregate(members, ["root"], first=smallest, rows="count(*)")
-    grouped = extend(members.join(firsts.where("rows > 1"), "root", "left"), first="coalesce(first, document)")
+    grouped = extend(lookup(members, firsts.where("rows > 1"), ["root"]), first="coalesce(first, document)")
     return project(
         grouped,
         doc_id="document.doc_id",
@@ -62,7 +63,8 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of its ``near_duplicate_groups``, even if the representative's row is repeated."""
     copies = extend(boxed(docs), copy=f"row_number() {over(['document'], 'xxhash64(string(row))')}")
-    return copies.where("copy = 1").join(groups.where("is_representative"), "document", "left_semi").select("row.*")
+    representatives = groups.where("is_representative").select("document").distinct()
+    return copies.where("copy = 1").join(representatives, "document", "left_semi").select("row.*")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Iterator[tuple]:
