@@ -1,4 +1,4 @@
-"""The few file system calls that Spark's readers and writers do not cover. Nothing here deletes."""
+"""The few file system calls that Spark's readers and writers do not cover."""
 
 from __future__ import annotations
 
@@ -70,6 +70,10 @@ class Location:
             stream.close()
         self.publish(draft)
 
+    def remove_at_exit(self) -> None:
+        """Only for a scratch folder that this run has just made under a name of its own."""
+        self._file_system.deleteOnExit(self._hadoop_path)
+
     def publish(self, draft: Location) -> None:
         """Give a finished draft this name, which must be free."""
         self._file_system.mkdirs(self._hadoop_path.getParent())

@@ -33,12 +33,16 @@ def fresh_folder(spark: SparkSession, label: str) -> Location:
     return Location(spark, shared) / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write a DataFrame to scratch space and read it back, which fixes its rows and cuts its lineage."""
+def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
+    """Write a DataFrame to scratch space and read it back, which fixes its rows and cuts its lineage.
+
+    The new folder is removed when the application ends.
+    """
     spark = df.sparkSession
-    path = fresh_folder(spark, "step").path
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = fresh_folder(spark, "step")
+    df.write.parquet(folder.path, compression=compression)
+    folder.remove_at_exit()
+    return spark.read.schema(df.schema).parquet(folder.path)
 
 
 @contextmanager
