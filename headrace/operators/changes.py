@@ -96,26 +96,22 @@ def mark_versions(
     slices of a key then meet as one short row each.
     """
     changes = latest(feed.drop(*VALIDITY, HIDDEN), [*keys, SEQUENCE], tie_break)
-    rows = extend(
-        changes,
-        _slice=f"struct({idents(keys)}, {_sequence_slice(changes.schema[SEQUENCE].dataType)})",
-        _state=f"IF({DELETED}, NULL, {_digest(compared_values(changes, tracked))})",
-    )
+    same_slice = f"struct({idents(keys)}, {_sequence_slice(changes.schema[SEQUENCE].dataType)})"
+    state = f"IF({DELETED}, NULL, {_digest(compared_values(changes, tracked))})"
     # Spark sorts by the first bytes of the first column, and a struct has none to offer.
-    rows, same_slice = extend(rows, _hash="hash(_slice)"), ["_hash", "_slice"]
-    in_slice = over(same_slice, SEQUENCE)
-    rows = extend(rows, _first=f"row_number() {in_slice} = 1", _alters=f"NOT (_state <=> lag(_state) {in_slice})")
-    rows = extend(
-        rows,
-        _next=f"lead(IF(_alters, {SEQUENCE}, NULL)) IGNORE NULLS {in_slice}",
-        _last_state=f"last(_state) {over(same_slice, SEQUENCE, EVERY_ROW)}",
+    sliced = project(changes, *changes.columns, _hash=f"hash({same_slice})", _slice=same_slice, _state=state)
+    in_slice, across = over(["_hash", "_slice"], SEQUENCE), over(keys, SEQUENCE)
+    rows = sliced.selectExpr(
+        "*", f"row_number() {in_slice} = 1 AS _first", f"NOT (_state <=> lag(_state) {in_slice}) AS _alters"
+    ).selectExpr(
+        "*",
+        f"lead(IF(_alters, {SEQUENCE}, NULL)) IGNORE NULLS {in_slice} AS _next",
+        f"last(_state) {over(['_hash', '_slice'], SEQUENCE, EVERY_ROW)} AS _last_state",
     )
-
-    across = over(keys, SEQUENCE)
     slices = extend(rows.where("_first"), _opens=f"NOT (_state <=> lag(_last_state) {across})")
     later = f"lead(IF(_opens, {SEQUENCE}, _next)) IGNORE NULLS {across}"
     return project(
-        rows.join(project(slices, *same_slice, "_opens", _later=later), same_slice),
+        rows.join(project(slices, "_hash", "_slice", "_opens", _later=later), ["_hash", "_slice"]),
         *changes.columns,
         valid_from=SEQUENCE,
         valid_to="coalesce(_next, _later)",
@@ -127,11 +123,12 @@ def mark_versions(
 def affected_history(marked: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows from :func:`mark_versions` that have to be marked again together with new changes.
 
-    They are those still valid at their key's earliest change, so that a long history costs only its recent part.
+    Per changed key these are the version that was valid at its earliest change and all rows from there on, so that
+    a long history costs only its recent part.
     """
     earliest_change = f"IF(count({SEQUENCE}) = count(*), min({SEQUENCE}), NULL)"
     touched = lookup(marked, aggregate(changes, keys, _earliest=earliest_change), keys, "inner")
-    return touched.where("(valid_to < _earliest) IS NOT TRUE").drop("_earliest")
+    return touched.where(f"(IF({HIDDEN}, {SEQUENCE}, valid_to) < _earliest) IS NOT TRUE").drop("_earliest")
 
 
 def check_room_for_validity(rows: DataFrame) -> None:

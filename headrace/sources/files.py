@@ -2,7 +2,7 @@
 
 ``files`` has a ``file_no`` and the bytes in ``content``, as ``export_files`` does. Spark's own CSV and JSON
 readers take paths, not bytes in a column, and cannot tell where in its file a row stood, which decides between
-two deliveries of it. The lines are dealt out again before they are typed, as a few exports may hold most of them.
+two deliveries of it. The lines are dealt out before they are typed, as a few exports may hold most of them.
 """
 
 from collections.abc import Collection

@@ -22,7 +22,7 @@ class LandedTable:
     name: str
     schema: str
     is_unparsed: bool = False
-    """Whether rows hold whole responses or files, which cost far more to parse than to move."""
+    """Whether rows hold whole responses, which cost far more to parse than to move."""
     may_repeat: bool = False
     """Whether a row may land again, under the same number."""
 
@@ -73,7 +73,6 @@ API_RECORDS = LandedTable(
 EXPORT_FILES = LandedTable(
     "export_files",
     "file_no bigint, fetched_at timestamp, feed string, scope_id string, file_path string, content binary",
-    is_unparsed=True,
 )
 CLINICAL_BUNDLES = LandedTable(
     "clinical_bundles",
