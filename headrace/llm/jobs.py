@@ -41,12 +41,7 @@ def benchmark_decontamination(spark: SparkSession, corpus_dir: str) -> DataFrame
 
 def sequence_packing(spark: SparkSession, corpus_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens, and report where each piece goes."""
-    return packing_manifest(read_documents(spark, corpus_dir), tokenizer_path)
-
-
-def packing_manifest(docs: DataFrame, tokenizer_path: str | None = None) -> DataFrame:
-    """The packed pieces of some documents, with a checksum in place of their token ids."""
-    pieces = cut_pieces(docs, tokenizer_path)
+    pieces = cut_pieces(read_documents(spark, corpus_dir), tokenizer_path)
     return pack_pieces(project(pieces, "doc_id", "piece", "start", "length", ids_crc32="crc32(token_ids)"))
 
 

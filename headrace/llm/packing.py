@@ -55,7 +55,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame
     Repeated rows each get a place. A length that is null or not from 1 to ``capacity`` is refused.
     """
     numbered = project(pieces, length="bigint(length)", number="monotonically_increasing_id()", row="struct(*)")
-    stored = materialize(numbered)
+    stored = materialize(numbered, compression="zstd")
     checked = project(stored, length=f"IF(length BETWEEN 1 AND {capacity}, length, NULL)")
     histogram = dict(checked.groupBy("length").count().collect())
     if None in histogram:
