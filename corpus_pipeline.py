@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from headrace.functions.sql import extend
 from headrace.llm.decontamination import drop_contaminated, find_contamination
 from headrace.llm.documents import read_documents, read_table
-from headrace.llm.jobs import BOILERPLATE, packing_manifest
+from headrace.llm.jobs import BOILERPLATE
 from headrace.llm.language_id import drop_unidentified, fit_languages
 from headrace.llm.line_dedup import drop_lines, keep_bitmaps
+from headrace.llm.packing import cut_pieces, pack_pieces
 from headrace.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from headrace.storage.scratch import materialize
 
@@ -42,8 +43,11 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a sequence of 2,048 tokens. A null text is the end token alone."""
-    return packing_manifest(docs)
+    """Cut every row into pieces, each with its token ids, their checksum and its place in a sequence of 2,048 tokens.
+
+    A null text is the end token alone.
+    """
+    return extend(pack_pieces(cut_pieces(docs)), ids_crc32="crc32(token_ids)")
 
 
 STAGES = [
