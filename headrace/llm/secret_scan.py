@@ -11,13 +11,13 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import DataFrame
 
-from headrace.functions.sql import aggregate, extend, let, literal, project
+from headrace.functions.sql import aggregate, extend, let, literal, project, struct_of
 from headrace.llm.documents import sample_texts
 
 
 @dataclass(frozen=True)
 class Shape:
-    """A kind of secret. It is the pattern's ``group``, which ends its match, if that has ``min_length`` characters."""
+    """A kind of secret. Its value is the pattern's ``group``, which ends the match and needs ``min_length``."""
 
     kind: str
     pattern: str
@@ -66,9 +66,10 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: the ``start``, ``end`` and ``kind`` of each find, by start and then in the order of the shapes.
 
-    Positions count code points from 0, and ends are exclusive. Each shape is searched on its own, leftmost first and
-    without overlaps. Any other run of at least ``min_length`` letters, digits and ``+/_-`` is of kind ``random`` if
-    its log-likelihood ratio reaches ``min_log_ratio`` nats.
+    Positions count code points from 0, and ends are exclusive. A find such as ``token=...`` includes its name, and
+    ``value_start`` is where the secret itself begins. Each shape is searched on its own, leftmost first and without
+    overlaps. Any other run of at least ``min_length`` letters, digits and ``+/_-`` is of kind ``random`` if its
+    log-likelihood ratio reaches ``min_log_ratio`` nats.
 
     Every row is scanned on its own, without a shuffle. A null or empty text has no secrets.
     """
@@ -76,11 +77,13 @@ def find_secrets(
     any_string = Shape(RANDOM_KIND, f"{_STRING}{{{min_length},}}", min_length)
     random = _spans(any_string, len(shapes), f"{_log_ratio('found', 'ratios')} >= {min_log_ratio}")
     is_news = f"""span.kind != '{RANDOM_KIND}' OR place = 0
-        OR span.start != spans[place - 1].start OR span.end > spans[place - 1].end"""
+        OR span.value_start != spans[place - 1].value_start OR span.end > spans[place - 1].end"""
     ratios = f"CAST(split('{','.join(f'{ratio:.2f}' for ratio in model.log_ratios)}', ',') AS ARRAY<DOUBLE>)"
     spans = f"sort_array(concat({', '.join([*known, let('ratios', ratios, random)])}))"
     distinct = let("spans", spans, f"filter(spans, (span, place) -> {is_news})")
-    return extend(docs, secrets=f"transform({distinct}, span -> struct(span.start, span.end, span.kind))")
+    shown = "struct(span.start, span.end, span.kind, span.value_start) AS shown"
+    by_start = f"sort_array(transform({distinct}, span -> struct(span.start, span.order, {shown})))"
+    return extend(docs, secrets=f"{by_start}.shown")
 
 
 def fit_randomness(samples: DataFrame) -> RandomnessModel:
@@ -158,11 +161,18 @@ def _spans(shape: Shape, order: int, condition: str) -> str:
     matches, and are worked out only for a text that holds a secret.
     """
     text, pattern = "coalesce(text, '')", literal(shape.pattern)
-    steps = f"""zip_with(split({text}, {pattern}), regexp_extract_all({text}, {pattern}, 0),
-        (gap, matched) -> length(gap) + coalesce(length(matched), 0))"""
-    span = f"named_struct('start', stop - length(found), 'order', {order}, 'end', stop, 'kind', {literal(shape.kind)})"
-    located = f"""zip_with(strings, {_running_sums(steps)},
-        (found, stop) -> IF(found IS NOT NULL AND {condition}, {span}, NULL))"""
+    steps = f"zip_with(split({text}, {pattern}), matches, (gap, matched) -> length(gap) + coalesce(length(matched), 0))"
+    span = struct_of(
+        {
+            "value_start": "ends[at] - length(found)",
+            "order": str(order),
+            "start": "ends[at] - length(matches[at])",
+            "end": "ends[at]",
+            "kind": literal(shape.kind),
+        }
+    )
+    located = let("ends", _running_sums(steps), f"transform(strings, (found, at) -> IF({condition}, {span}, NULL))")
+    located = let("matches", f"regexp_extract_all({text}, {pattern}, 0)", located)
     strings = f"regexp_extract_all({text}, {pattern}, {shape.group})"
     return let("strings", strings, f"IF(exists(strings, found -> {condition}), array_compact({located}), array())")
 

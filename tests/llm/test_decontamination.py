@@ -1,11 +1,13 @@
 import random
+import re
 
 import pytest
 
-from headrace.llm import jobs, jobs_sql
+from headrace.llm import decontamination, jobs, jobs_sql
 from headrace.llm.decontamination import drop_contaminated, find_contamination
+from headrace.storage.scratch import materialize
 from tests.compare import assert_same_rows
-from tests.llm.plain import words_of
+from tests.llm.plain import plan_of, words_of
 
 ITEMS = "item_id bigint, text string"
 REPORTED = ("doc_id", "n_words", "n_hit", "item_ids", "contaminated")
@@ -65,5 +67,15 @@ def test_either_table_may_be_empty(spark, documents, rows, items):
     assert_same_rows(findings.select(*REPORTED), brute_force(rows, items, 1))
 
 
+def test_the_corpus_is_read_once_without_python_and_is_not_shuffled(spark, corpus_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(decontamination, "materialize", lambda df: plans.append(plan_of(df)) or materialize(df))
+    docs, benchmark = (spark.read.parquet(f"{corpus_dir}/{name}.parquet") for name in ("documents", "benchmark"))
+    plans.append(plan_of(find_contamination(docs, benchmark)))
+    [reading] = [plan for plan in plans if "struct<doc_id:bigint,text:string>" in plan]
+    assert "Exchange hashpartitioning" not in reading.split("BroadcastExchange")[0]
+    assert not re.search("Python|Arrow|Cartesian|NestedLoop", "".join(plans))
+
+
 def test_the_job_matches_its_sql(spark, corpus_dir, run_sql):
     assert_same_rows(jobs.benchmark_decontamination(spark, corpus_dir), run_sql(jobs_sql.BENCHMARK_OVERLAPS))

@@ -25,12 +25,12 @@ IDENTIFIERS = """getElementsByClassName ArrayIndexOutOfBoundsException MAX_RETRY
 
 def known_spans(text):
     found = [
-        (match.start(group), order, match.end(group), kind)
+        (match.start(), order, match.end(), kind, match.start(group))
         for order, (kind, pattern, group, shortest) in enumerate(SHAPES)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
     ]
-    return [(start, end, kind) for start, _, end, kind in sorted(found)]
+    return [(start, *rest) for start, _, *rest in sorted(found)]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +57,7 @@ def test_unseen_random_strings_are_found_and_identifiers_are_not(documents, mode
     alphabets = [ascii_letters + "+/", ascii_letters, ascii_uppercase, ascii_lowercase]
     keys = ["".join(draw.choices(alphabet + digits, k=32)) for alphabet in alphabets for _ in range(100)]
     rows = find_secrets(documents([(n, f"é: {text}.") for n, text in enumerate(keys + IDENTIFIERS)]), model).collect()
-    assert sum(row.secrets == [(3, 35, "random")] for row in rows[: len(keys)]) >= 0.95 * len(keys)
+    assert sum(row.secrets == [(3, 35, "random", 3)] for row in rows[: len(keys)]) >= 0.95 * len(keys)
     assert [row.text for row in rows[len(keys) :] if row.secrets] == []
 
 
@@ -80,6 +80,6 @@ def test_the_job_reports_known_shapes_and_leaves_prose_alone(spark, corpus_dir,
     rows = {row.doc_id: row for row in jobs.secret_scan(spark, corpus_dir).collect()}
     for document in corpus:
         spans = known_spans(document["text"])
-        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, end, kind, _ in spans)
         counts = (sum(span[2] == kind for span in spans) for kind, *_ in SHAPES)
         assert rows[document["doc_id"]][1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
