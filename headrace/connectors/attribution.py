@@ -55,5 +55,6 @@ TABLES = {
         cursor_scope=("app_id", "report"),
         split_by="report",
         options={"app_ids": None, "reports": None},
+        scope_options=("app_ids", "reports"),
     ),
 }

@@ -75,6 +75,7 @@ TABLES = {
         cursor_scope=("table_name",),
         split_by="table_name",
         options={"resource_types": None},
+        scope_options=("resource_types",),
     ),
     **nested_tables(UK_CORE),
 }

@@ -113,7 +113,7 @@ def listing(
         tie_break=listings.TIE_BREAK,
         untracked=("sync_no", "page_no"),
         prepare=listings.listing_changes,
-        snapshot_scope=listings.SCOPE,
+        restated_by=listings.SCOPE,
     )
 
 

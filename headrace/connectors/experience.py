@@ -114,6 +114,7 @@ TABLES = {
         mode=Mode.APPEND,
         cursor_scope=("survey_id",),
         options={"survey_ids": None},
+        scope_options=("survey_ids",),
     ),
     "surveys": _changing("surveys", SURVEY, "last_modified"),
     "survey_definitions": _changing(

@@ -9,14 +9,14 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from headrace.columns import ARRIVAL, DELETED, PROBLEM
+from headrace.columns import ARRIVAL, PROBLEM
 from headrace.functions.scalars import piece, to_truncated, to_whole
 from headrace.functions.sql import extend, first_of, literal, project, stack
 from headrace.functions.variant import RECORD, Json
 from headrace.operators.changes import latest
 from headrace.operators.joins import enrich, lookup, matching
 from headrace.operators.reshape import shape
-from headrace.plans.children import standing_children
+from headrace.plans.children import replaced_children
 from headrace.plans.spec import Batch, SourceTable
 from headrace.sinks.blobs import path_segment, write_files
 from headrace.sources.landing import API_RECORDS, EXPORT_FILES
@@ -131,7 +131,7 @@ def _children(reader: Reader, feed: str, studies: DataFrame | None) -> DataFrame
 def series(reader: Reader) -> DataFrame:
     records = _children(reader, "imaging_series", _active_studies(reader))
     own = shape(records, **_columns(SERIES_TAGS), _study="scope_id")
-    return _inherit(reader, own, _listed_studies(reader), "_study")
+    return _inherit(reader, own, "series_uid", _listed_studies(reader), "_study")
 
 
 def instances(reader: Reader) -> DataFrame:
@@ -147,7 +147,7 @@ def instances(reader: Reader) -> DataFrame:
         scope_id="concat(study_uid, '/', series_uid)",
     )
     own = shape(_children(reader, "imaging_instances", studies), "scope_id", "_study", **_columns(INSTANCE_TAGS))
-    return _inherit(reader, own, parents, "scope_id")
+    return _inherit(reader, own, "instance_uid", parents, "scope_id")
 
 
 def newest_metadata(records: DataFrame, *within: str) -> DataFrame:
@@ -157,26 +157,25 @@ def newest_metadata(records: DataFrame, *within: str) -> DataFrame:
     return latest(identified, [*within, "instance_uid"], ["record_no"]).drop("record_no")
 
 
-def _inherit(reader: Reader, children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+def _inherit(reader: Reader, children: DataFrame, uid: str, parents: DataFrame, key: str) -> DataFrame:
     """A child that is walked again and still cannot be loaded was already set aside when it was new."""
     rows = reject_unless(enrich(children, parents, [key], "_listed"), "_listed", "unlisted_parent")
-    uid = "instance_uid" if "instance_uid" in rows.columns else "series_uid"
     is_loadable = f"{PROBLEM} IS NULL AND {uid} IS NOT NULL AND study_date IS NOT NULL"
     due = rows.where(f"{is_loadable} OR {reader.is_new(API_RECORDS, f'{ARRIVAL}[0]')}")
     return due.drop("_listed").withColumnRenamed("_study", "listed_under")
 
 
-def _standing(walked: DataFrame, batch: Batch, uid: str) -> DataFrame:
-    """Per uid the record with the greatest study date as it is now inherited, and then the last delivered."""
+def _replaced(walked: DataFrame, batch: Batch, uid: str) -> DataFrame:
     studies = _active_studies(batch.reader)
-    parents = studies and project(studies, listed_under="_study")
-    return standing_children(walked, parents, batch, parent="listed_under", key=uid, order=["study_date", ARRIVAL])
+    parents = None if studies is None else project(studies, listed_under="_study")
+    return replaced_children(walked, parents, batch, "listed_under", uid)
 
 
-def standing_instances(walked: DataFrame, batch: Batch) -> DataFrame:
-    images, reader = _standing(walked, batch, "instance_uid"), batch.reader
+def _completed_instances(walked: DataFrame, batch: Batch) -> DataFrame:
+    images, reader = _replaced(walked, batch, "instance_uid"), batch.reader
     if reader.flag("fetch_files"):
-        images = _with_files(images, batch)
+        standing = latest(images.where("study_uid IS NOT NULL"), ["instance_uid"], ["study_date", ARRIVAL])
+        images = lookup(images, _stored_files(standing, batch), ["instance_uid"])
     if reader.flag("fetch_metadata"):
         studies = None if reader.takes_all(API_RECORDS) else project(images, _study="listed_under")
         described = newest_metadata(_children(reader, "imaging_metadata", studies), "scope_id")
@@ -184,24 +183,23 @@ def standing_instances(walked: DataFrame, batch: Batch) -> DataFrame:
     return images
 
 
-def _with_files(images: DataFrame, batch: Batch) -> DataFrame:
-    """Store each image's newest download under ``<study>/<series>/``. A failed one leaves its columns null.
+def _stored_files(images: DataFrame, batch: Batch) -> DataFrame:
+    """Store each image's newest download under ``<study>/<series>/``, and describe it unless it failed.
 
     Downloads are chosen by number alone. Content is read only from the first one that is not stored yet.
     """
     downloads, sizes = batch.reader.whole(EXPORT_FILES, "imaging_files"), batch.state("file_sizes")
     newest = latest(project(downloads, "file_no", "file_path", instance_uid="scope_id"), ["instance_uid"], ["file_no"])
     stem = " || '/' || ".join(map(path_segment, ("study_uid", "series_uid", "instance_uid")))
-    path = f"IF({DELETED}, NULL, {stem} || '-' || file_no || '.dcm')"
-    placed = materialize(extend(lookup(images, newest, ["instance_uid"]), path=path))
+    downloaded = lookup(images, newest, ["instance_uid"], "inner")
+    placed = materialize(project(downloaded, *newest.columns, path=f"{stem} || '-' || file_no || '.dcm'"))
 
-    wanted, known = placed.where("path IS NOT NULL").select("file_no", "path"), sizes.stored(before=batch.number)
+    wanted, known = placed.select("file_no", "path"), sizes.stored(before=batch.number)
     missing = wanted if known is None else lookup(wanted, known, ["path"], "left_anti")
     recent = downloads.where(f"file_no >= {literal(missing.selectExpr('min(file_no)').first()[0])}")
     sizes.append(write_files(lookup(recent, missing, ["file_no"], "inner"), batch.files), batch.number)
-    if_stored = "IF(file_size IS NULL, NULL, {})".format
-    stored = lookup(placed, sizes.stored(), ["path"])
-    return extend(stored, file_path=if_stored("file_path"), stored_path=if_stored("path")).drop("file_no", "path")
+    stored = lookup(placed, sizes.stored(), ["path"]).where("file_size IS NOT NULL")
+    return project(stored, "instance_uid", "file_path", "file_size", stored_path="path")
 
 
 TABLES = {
@@ -209,13 +207,19 @@ TABLES = {
         lambda reader: _studies(reader.new(API_RECORDS, "imaging_studies")), ("study_uid",), "study_date"
     ),
     "series": SourceTable(
-        series, ("series_uid",), "study_date", prepare=partial(_standing, uid="series_uid"), streams=False
+        series,
+        keys=("series_uid",),
+        cursor="study_date",
+        prepare=partial(_replaced, uid="series_uid"),
+        restated_by=("series_uid",),
+        streams=False,
     ),
     "instances": SourceTable(
         instances,
         keys=("instance_uid",),
         cursor="study_date",
-        prepare=standing_instances,
+        prepare=_completed_instances,
+        restated_by=("instance_uid",),
         options={"fetch_metadata": "false", "fetch_files": "false"},
         streams=False,
     ),

@@ -7,9 +7,10 @@ from headrace.connectors.decoders import changing_list, from_pages, listing
 from headrace.functions.casts import Schema
 from headrace.functions.sql import extend, literal, project
 from headrace.functions.variant import RECORD, SPELLED_RECORD
+from headrace.operators.changes import change_feed, latest
 from headrace.operators.joins import flag_matches, matching
 from headrace.operators.reshape import explode_children
-from headrace.plans.children import standing_children
+from headrace.plans.children import replaced_children
 from headrace.plans.spec import Batch, Decode, Mode, SourceTable
 from headrace.sources.landing import API_EXCHANGES, API_PAGES
 from headrace.sources.reader import Reader
@@ -74,7 +75,8 @@ def subform_table(feed: str, parent_module: str, subform: str, item_schema: str
             f"{literal(parent_module)} AS parent_module", "id AS parent_id", "item.*", *order
         )
         changed = project(versions, parent_id="id")
-        return standing_children(items, changed, batch, parent="parent_id", key="id", order=order)
+        claims = replaced_children(change_feed(items, None, CURSOR), changed, batch, "parent_id", "id")
+        return latest(claims, ["id"], [SEQUENCE, ARRIVAL]).drop(SEQUENCE)
 
     schema = f"id string, {CURSOR} timestamp, items array<struct<{item_schema}>>"
     return SourceTable(

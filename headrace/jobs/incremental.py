@@ -114,12 +114,9 @@ def scoped_cursors(
     start = _time_of(saved, "min(fetched_through)", first)
     recent = deliveries.where(f"fetched_at > {start}")
     places, end = _channel_places(recent, saved, start), _time_of(recent, "max(fetched_at)", start)
-    read = aggregate(
-        lookup(recent, places, _CHANNEL).where("fetched_at > fetched_through AND (modified_at < cursor) IS NOT TRUE"),
-        _CHANNEL,
-        _rows="count(*)",
-        _modified="max(modified_at)",
-    )
+    is_pending = "fetched_at > fetched_through AND (modified_at < cursor) IS NOT TRUE"
+    pending = lookup(recent, places, _CHANNEL).where(is_pending).distinct()
+    read = aggregate(pending, _CHANNEL, _rows="count(*)", _modified="max(modified_at)")
     listing = chat.newest_listing(DIRECTORY_SNAPSHOTS.read(spark, landing_dir))
     listed = project(listing.where("entity = 'channels'"), channel_id="entity_id")
     new_cursor = "IF(_listed, greatest(cursor, _modified), cursor)"

@@ -1,28 +1,28 @@
 """Child tables in which a parent that is read again replaces all its children."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
-from headrace.columns import DELETED, SEQUENCE
+from headrace.columns import ARRIVAL, DELETED, SEQUENCE
 from headrace.functions.sql import extend, project, stack
 from headrace.operators.changes import latest
 from headrace.operators.joins import matching
 from headrace.plans.spec import Batch
 
 
-def standing_children(
-    children: DataFrame, parents: DataFrame | None, batch: Batch, *, parent: str, key: str, order: Sequence[str]
-) -> DataFrame:
-    """The standing row, or a tombstone, for every key that the ``parents`` have or had; None stands for all parents.
+def replaced_children(children: DataFrame, parents: DataFrame | None, batch: Batch, parent: str, key: str) -> DataFrame:
+    """All changes that still count, for every key that the ``parents`` have or had; None stands for all parents.
 
-    ``children`` are all that those parents have now. A key may be listed under several parents, and the last by
-    ``order`` stands. Each parent's claim is therefore kept, so that the next best can step in when one is withdrawn.
+    ``children`` are all the changes that those parents list now. A key may be listed under several parents, so
+    each parent's claims are kept, and the next best can step in when one is withdrawn. A withdrawn claim comes back as
+    a tombstone without a sequence, which stands only if its key has nothing else. An append, whose rows have no
+    sequence, withdraws nothing.
     """
-    claims, claim, rank = batch.state("claims"), [parent, key], [f"NOT {DELETED}", *order]
-    news = extend(children.drop(SEQUENCE), **{DELETED: "FALSE"})
+    if SEQUENCE not in children.columns:
+        return children
+    claims, claim, news = batch.state("claims"), [parent, key, SEQUENCE], children
     if (before := claims.stored(before=batch.number)) is not None:
         withdrawn = before if parents is None else matching(before, parents, [parent])
-        news = stack([news, project(withdrawn.where(f"NOT {DELETED}"), *claim, **{DELETED: "TRUE"})])
-    claims.patch(latest(news, claim, rank), claim, batch.number)
-    return latest(claims.stored() if before is None else matching(claims.stored(), news, [key]), [key], rank)
+        news = stack([children, project(withdrawn.where(f"NOT {DELETED}"), *claim, **{DELETED: "TRUE"})])
+    claims.patch(latest(news, claim, [f"NOT {DELETED}", ARRIVAL]), claim, batch.number)
+    touched = claims.stored() if before is None else matching(claims.stored(), news, [key])
+    return extend(touched, **{SEQUENCE: f"IF({DELETED}, NULL, {SEQUENCE})"})

@@ -9,7 +9,7 @@ import logging
 from pyspark.sql import DataFrame
 
 from headrace.columns import ARRIVAL, DELETED, PROBLEM, SEQUENCE
-from headrace.functions.sql import aggregate, extend, once, over, project
+from headrace.functions.sql import aggregate, extend, once, over, project, stack
 from headrace.functions.variant import SPELLED_RECORD
 from headrace.operators.joins import lookup, matching
 from headrace.plans.spec import Batch
@@ -57,4 +57,6 @@ def listing_changes(rows: DataFrame, batch: Batch) -> DataFrame:
     entries = lookup(matching(known.where(f"NOT {DELETED}"), counted, ["page_no"]), complete, WALK)
     changes = extend(entries, **{DELETED: "explode(IF(_following IS NULL, array(FALSE), array(FALSE, TRUE)))"})
     changes = extend(changes, **{SEQUENCE: f"IF({DELETED}, _following, sync_no)"})
-    return changes.drop("_following", "is_page", "request", "next_request")
+    # A tombstone without a key makes sure that a scope is replaced even if nothing is left of it.
+    scopes = project(rows, *SCOPE, **{DELETED: "TRUE"}).distinct()
+    return stack([changes.drop("_following", "is_page", "request", "next_request"), scopes])

@@ -68,7 +68,7 @@ class TableLoad:
     def __init__(self, plan: TablePlan, run: Run):
         self._plan, self._table, self._name = plan, plan.table, plan.destination
         self._run, self._warehouse, self._spark = run, run.warehouse, run.warehouse.spark
-        self._is_snapshot = plan.table.mode == Mode.SNAPSHOT and not plan.table.snapshot_scope
+        self._is_snapshot = plan.table.mode == Mode.SNAPSHOT and not plan.table.restated_by
         self._is_stream = bool(run.streams) and plan.table.streams and not self._is_snapshot
         self._folder = run.warehouse.load_folder(self._name)
         self._progress = Progress.restore(self._folder / "progress", self._layout())
@@ -114,7 +114,7 @@ class TableLoad:
         changed = {name for name, value in table.options.items() if number and saved.options.get(name) != value}
         reconfigured = bool(changed - set(table.advancing_options))
         per_scope = reconfigured and table.mode == Mode.APPEND
-        if per_scope and not table.cursor_scope:
+        if per_scope and not changed <= set(table.scope_options):
             raise ValueError(f"{self._name} was appended to with other {sorted(changed)}; use a new destination")
         if self._is_snapshot or reconfigured:
             reader = self._reader(Reader, max_bytes=None if self._is_snapshot or per_scope else max_bytes)
@@ -204,11 +204,7 @@ class TableLoad:
         table, warehouse = self._table, self._warehouse
         if table.prepare:
             batch = Batch(number, reader, partial(warehouse.load_table, self._name), warehouse.files(self._name))
-            rows = table.prepare(accepted, batch)
-            if table.snapshot_scope:
-                # A tombstone without a key makes sure that a scope is replaced even if nothing is left of it.
-                return stack([rows, project(accepted, *table.snapshot_scope, **{DELETED: "TRUE"}).distinct()])
-            return rows
+            return table.prepare(accepted, batch)
         if self._is_snapshot:
             return latest(accepted, table.keys, [ARRIVAL]) if table.keys else distinct_records(visible(accepted))
         return accepted
@@ -224,8 +220,8 @@ class TableLoad:
     def _write(self, destination: Table, rows: DataFrame, number: int) -> None:
         if self._plan.keeps_history:
             check_room_for_validity(rows)
-        if self._table.snapshot_scope:
-            destination.patch(self._combined(rows), self._table.snapshot_scope, number)
+        if self._table.restated_by:
+            destination.patch(self._combined(rows), self._table.restated_by, number)
         elif self._plan.merges:
             self._merge(destination, rows, number)
         else:
@@ -254,7 +250,7 @@ class TableLoad:
     def _combined(self, feed: DataFrame) -> DataFrame:
         """The rows to store for a feed of changes: their versions, or the last of each key."""
         table = self._table
-        keys = list(dict.fromkeys([*table.snapshot_scope, *table.keys]))
+        keys = list(dict.fromkeys([*table.restated_by, *table.keys]))
         if self._plan.keeps_history:
             return mark_versions(feed, keys, table.tie_break, self._tracked(feed.drop(*VALIDITY)))
         return extend(latest(feed, keys, [SEQUENCE, *table.tie_break]), **{HIDDEN: DELETED})

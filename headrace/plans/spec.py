@@ -73,9 +73,10 @@ class SourceTable:
         split_by: Rows go to one destination table per value of this column.
         prepare: Turns a batch's accepted rows into the rows to store. Unless it keeps their sequence,
             a later batch wins. For a snapshot it has to return one row per key.
-        snapshot_scope: The source lists each value of these columns on its own. ``prepare`` then gives all
-            changes of the scopes in a batch, and only those scopes are replaced.
+        restated_by: ``prepare`` gives all changes, old and new, for each value of these columns that it gives
+            any for. They replace what the destination holds for those values.
         options: The options that the table accepts, with their defaults.
+        scope_options: Options that only choose among the values of ``cursor_scope``.
         advancing_options: Options that may move from run to run, because ``decode`` itself catches up with them.
         streams: False if decoding has to look at rows of earlier runs, which a stream cannot.
     """
@@ -91,8 +92,9 @@ class SourceTable:
     cursor_scope: Sequence[str] = ()
     split_by: str | None = None
     prepare: Prepare | None = None
-    snapshot_scope: Sequence[str] = ()
+    restated_by: Sequence[str] = ()
     options: Options = field(default_factory=dict)
+    scope_options: Sequence[str] = ()
     advancing_options: Sequence[str] = ()
     streams: bool = True
 
@@ -164,8 +166,10 @@ class TablePlan:
             cursor=config.sequence_by or offered.cursor,
             options={**offered.options, **chosen},
         )
-        if table.snapshot_scope and table.mode != Mode.SNAPSHOT:
-            table = replace(table, snapshot_scope=(), prepare=None)
+        if table.restated_by and table.mode != offered.mode:
+            if table.mode != Mode.APPEND:
+                raise ValueError(f"The mode of {config.source_table} must be {offered.mode} or {Mode.APPEND}")
+            table = replace(table, restated_by=(), prepare=None if offered.mode == Mode.SNAPSHOT else table.prepare)
         plan = cls(config.destination, table, keeps_history=scd_type == ScdType.HISTORY)
         plan._check()
         return plan

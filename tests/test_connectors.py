@@ -193,6 +193,7 @@ def test_repeating_a_refresh_changes_no_row(spark, landed, warehouse):
 def test_a_failed_channel_catches_up_once_it_is_listed_again(spark, landing, warehouse):
     changed = utc("2025-03-20")
     landing.add("chat_messages", [{"team_id": "t", "channel_id": channel, "modified_at": changed} for channel in "ab"])
+    landing.add_table("chat_messages", landing.table("chat_messages"))
     for number, listed, wanted in (
         (1, "a", [("a", None, changed, 1, "advanced"), ("b", None, None, 0, "failed")]),
         (2, "ab", [("a", changed, changed, 0, "idle"), ("b", None, changed, 1, "advanced")]),

@@ -40,8 +40,10 @@ def test_children_follow_a_study_that_is_listed_again_with_an_earlier_date(landi
         ([study("s", "")], [("b", "05")], []),
     ):
         landing.add("api_records", rows)
-        ingest(imaging.TABLES, ["series", "instances"], landing.path, warehouse)
-        assert_same_rows(warehouse.read("series").selectExpr("series_uid", "right(study_date, 2)"), series)
+        tables = ["series", "instances", TableConfig("series", "versions", scd_type="scd_type_2")]
+        ingest(imaging.TABLES, tables, landing.path, warehouse)
+        for current in (warehouse.read("series"), warehouse.read("versions").where("is_current")):
+            assert_same_rows(current.selectExpr("series_uid", "right(study_date, 2)"), series)
         assert_same_rows(warehouse.read("instances").selectExpr("right(study_date, 2)"), instances)
 
 

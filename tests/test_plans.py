@@ -80,8 +80,8 @@ def test_no_write_of_a_load_pairs_all_rows_gathers_them_or_calls_python(spark, l
 
 
 def test_the_payload_of_a_history_crosses_two_shuffles(spark, plan_of):
-    changes = spark.range(0, 99, 1, 3).selectExpr("id % 7 AS key", "id", "md5(string(id)) AS payload")
-    versions = history(changes, ["key"], "id")
+    changes = spark.range(0, 99, 1, 3).selectExpr("id % 7 AS key", "id % 50 AS at", "md5(string(id)) AS payload")
+    versions = history(changes, ["key"], "at")
     versions.collect()
     plan = plan_of(versions)
     executed = re.findall(r" Exchange \((\d+)\)", plan.split("Initial Plan")[0])
