@@ -15,8 +15,8 @@ from headrace.functions.sql import aggregate, extend, ident, project
 from headrace.sources.landing import spread
 from headrace.storage.folders import Location
 
-DOCUMENT = "named_struct('doc_id', doc_id, 'text_hash', xxhash64(text))"
-"""The key on which results are joined back to their documents. It is never null."""
+DOCUMENT = "CAST(struct(doc_id, xxhash64(text)) AS STRUCT<doc_id: BIGINT, text_hash: BIGINT>)"
+"""The key on which results are joined back to their documents. It is never null, and keeps its type when stored."""
 
 UTF8 = "CAST(coalesce(text, '') AS BINARY)"
 

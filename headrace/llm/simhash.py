@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """One row of ``docs`` for each of its ``near_duplicate_groups``, even if the representative's row is repeated."""
     copies = extend(boxed(docs), copy=f"row_number() {over(['document'], 'xxhash64(string(row))')}")
     representatives = groups.where("is_representative").select("document").distinct()
-    return copies.where("copy = 1").join(representatives, "document", "left_semi").select("row.*")
+    return copies.where("copy = 1").join(representatives, "document").select("row.*")
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> Iterator[tuple]:
