@@ -21,6 +21,7 @@ DOCUMENT = "CAST(struct(doc_id, xxhash64(text)) AS STRUCT<doc_id: BIGINT, text_h
 UTF8 = "CAST(coalesce(text, '') AS BINARY)"
 
 _SLICE_BYTES = 1 << 20
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -55,17 +56,28 @@ def annotate(rows: DataFrame, schema: str, compute: Callable[..., Iterable[tuple
     replaced = {name.lower() for name in added.names}
     kept = [ident(name) for name in rows.columns if name.lower() not in replaced]
     # A generator is evaluated once, whereas Spark would repeat a plain column's function in each filter on it.
-    return rows.select(*kept, F.inline(F.array(annotations(*map(F.expr, inputs or [UTF8])))))
+    return for_python(rows).select(*kept, F.inline(F.array(annotations(*map(F.expr, inputs or [UTF8])))))
+
+
+def for_python(rows: DataFrame) -> DataFrame:
+    """Have the session send texts to Python in small batches, unless it already sets their size.
+
+    Each batch is held several times over outside the JVM's heap.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_BYTES_SETTING, settings.get(_BATCH_BYTES_SETTING, _BATCH_BYTES))
+    return rows
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that a slice holds at most ``size`` bytes of text, plus one row."""
+    """Cut batches between rows into even slices of about ``size`` bytes of text, give or take a row."""
     for batch in filter(len, batches):
         sizes = np.full(len(batch), 64)
         for column in batch.columns:
             if column.type in (pa.binary(), pa.large_binary(), pa.string(), pa.large_string()):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // size)) + 1
+        slices = max(round(sizes.sum() / size), 1)
+        cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - 1) * slices // sizes.sum())) + 1
         for start, end in pairwise([0, *cuts, len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headrace.functions.sql import aggregate, extend, project
-from headrace.llm.documents import UTF8, annotate, cut_bytes, in_slices, offsets_of
+from headrace.llm.documents import UTF8, annotate, cut_bytes, for_python, in_slices, offsets_of
 from headrace.llm.window_network import CELLS, WindowNetwork, initial_weights, lay_out
 from headrace.storage.scratch import materialize
 
@@ -60,7 +60,7 @@ def train_language_model(
 
     Null and empty texts teach nothing, and repeated rows count each time. Equally frequent tokens rank by their bytes.
     """
-    texts = project(docs, text=UTF8)
+    texts = for_python(project(docs, text=UTF8))
     model = _unigram_model(texts, vocabulary_size)
     for turn in range(rounds * epochs):
         share = texts.where(f"pmod(xxhash64(text), {rounds}) = {turn % rounds}")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from headrace.functions.sql import BEFORE_HERE, aggregate, extend, over, project
-from headrace.llm.documents import UTF8, in_slices
+from headrace.llm.documents import UTF8, for_python, in_slices
 from headrace.llm.patterns import Pattern, plan_patterns
 from headrace.llm.tokenizing import TOKEN, Encoder, read_vocabulary
 from headrace.storage.scratch import materialize
@@ -42,7 +42,7 @@ def cut_pieces(
     """
     texts = project(docs, doc_id="bigint(doc_id)", text=UTF8)
     cut = partial(_cut_batches, read_vocabulary(tokenizer_path), capacity, end_token)
-    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
+    return for_python(texts).mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -92,6 +92,7 @@ def _cut_batches(
             cuts = pairwise([0, *range((len(ids) - 1) % capacity + 1, len(ids) + 1, capacity)])
             rows += [(doc_id, n, start, end - start, ids[start:end].tobytes()) for n, (start, end) in enumerate(cuts)]
         yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(_PIECES)))
+        pa.default_memory_pool().release_unused()
 
 
 def _slot_runs(plan: Counter[Pattern]) -> pa.Table:
