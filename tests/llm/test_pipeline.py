@@ -1,7 +1,10 @@
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from headrace.functions.sql import extend
+from headrace.llm.tokenizing import read_vocabulary
 from headrace.storage.scratch import materialize
 
 
@@ -37,6 +40,12 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, documents, co
     assert ids["simhash_near_dedup"] == {*range(40), None, 54, 55} and len(results["simhash_near_dedup"]) == 43
     assert ids["benchmark_decontamination"] == ids["best_fit_packing"] == {*range(40), None, 55}
 
+    tokenizer = Tokenizer.from_str(read_vocabulary())
+    pieces = sorted(results["best_fit_packing"], key=lambda piece: piece.start)
+    for row in results["benchmark_decontamination"]:
+        packed = b"".join(piece.token_ids for piece in pieces if piece.doc_id == row.doc_id)
+        assert tokenizer.decode(np.frombuffer(packed, "<u4")[:-1].tolist()) == row.text
+
 
 def test_an_empty_table_passes_through_every_stage(spark, documents, corpus_dir):
     assert not any(run_stages(spark, documents([], lang=[]), corpus_dir).values())
