@@ -141,9 +141,8 @@ class Table:
         keys = {f"_key_{index}": _braces_escaped(ident(key)) for index, key in enumerate(self._keys())}
         newest = f"(SELECT {', '.join(keys.values())}, max({_PATCH}) FROM {{patches}} GROUP BY ALL)"
         on_keys = f"{newest} AS t({', '.join(keys)}, _newest) ON {all_of(map(' <=> '.join, keys.items()))}"
-        standing = f"SEMI JOIN {on_keys} AND {_PATCH} = _newest" if len(writes) > 2 else ""
-        patched = f"SELECT {columns} FROM {{patches}} {standing}"
-        return f"{patched} UNION ALL SELECT {columns} FROM {{base}} ANTI JOIN {on_keys}"
+        layered = f"SELECT {columns}, {_PATCH} FROM {{patches}} UNION ALL SELECT {columns}, NULL FROM {{base}}"
+        return f"SELECT {columns} FROM ({layered}) ANTI JOIN {on_keys} AND NOT ({_PATCH} <=> _newest)"
 
     def _keys(self) -> list[str]:
         return json.loads((self.location / "keys.json").read_text())
