@@ -33,7 +33,7 @@ from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import LandedTable
 from headrace.sources.reader import Positions, Reader
-from headrace.storage.scratch import cached, observed
+from headrace.storage.scratch import observed, staged
 from headrace.streaming.landed import LandedStreams, StreamReader, drain
 
 logger = logging.getLogger(__name__)
@@ -164,7 +164,7 @@ class TableLoad:
         self._progress.save(self._folder / "progress")
 
     def _copy(self, reader: Reader, decoded: DataFrame, number: int) -> tuple[_Tally, Positions]:
-        """With nothing to check or track, a batch is written in one pass and needs no cache."""
+        """With nothing to check or track, a batch is written in one pass and need not be staged."""
         counted, tally = observed(decoded, accepted="count(*)")
         positions = self._finish(reader, [partial(self._write, self._warehouse.table(self._name), counted)], number)
         return _Tally(**tally.get), positions
@@ -172,13 +172,15 @@ class TableLoad:
     def _check_and_store(
         self, reader: Reader, decoded: DataFrame, number: int, starts_over: bool
     ) -> tuple[_Tally, Positions]:
-        with cached(decoded) as rows:
-            tally = self._set_aside_rejects(rows, number, starts_over)
+        """Decode a batch once, and store its accepted rows, its rejects and its cursors."""
+        counted, tally = observed(decoded, accepted=f"count_if({PROBLEM} IS NULL)", rejected=f"count({PROBLEM})")
+        with staged(counted) as rows:
             accepted = rows.where(f"{PROBLEM} IS NULL").drop(PROBLEM)
             writes = [partial(self._write, *part) for part in self._parts(self._prepare(accepted, reader, number))]
+            writes.append(partial(self._set_aside_rejects, rows, starts_over))
             if self._table.cursor:
                 writes.append(partial(self._advance_cursors, rows))
-            return tally, self._finish(reader, writes, number)
+            return _Tally(**tally.get), self._finish(reader, writes, number)
 
     def _finish(self, reader: Reader, writes: list[Callable[[int], None]], number: int) -> Positions:
         """Run a batch's writes side by side, and find out meanwhile how far it has read."""
@@ -186,11 +188,9 @@ class TableLoad:
             writes += [partial(self._inventory(landed).replace, seen) for landed, seen in reader.inventories().items()]
         return run_together(self._spark, [reader.reached, *(partial(write, number) for write in writes)])[0]
 
-    def _set_aside_rejects(self, rows: DataFrame, number: int, starts_over: bool) -> _Tally:
-        """Write the rejects; the same pass counts the batch."""
-        counted, tally = observed(rows, accepted=f"count_if({PROBLEM} IS NULL)", rejected=f"count({PROBLEM})")
+    def _set_aside_rejects(self, rows: DataFrame, starts_over: bool, number: int) -> None:
         rejects = project(
-            counted.where(f"{PROBLEM} IS NOT NULL"),
+            rows.where(f"{PROBLEM} IS NOT NULL"),
             problem=PROBLEM,
             landing_no=f"{ARRIVAL}[0]",
             place=f"slice({ARRIVAL}, 2, array_size({ARRIVAL}))",
@@ -198,7 +198,6 @@ class TableLoad:
         )
         table = self._warehouse.rejects(self._name)
         (table.replace if starts_over else table.append)(rejects, number)
-        return _Tally(**tally.get)
 
     def _prepare(self, accepted: DataFrame, reader: Reader, number: int) -> DataFrame:
         table, warehouse = self._table, self._warehouse

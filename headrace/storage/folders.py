@@ -70,6 +70,10 @@ class Location:
             stream.close()
         self.publish(draft)
 
+    def remove(self) -> None:
+        """Only for a scratch folder that this run has made under a name of its own."""
+        self._file_system.delete(self._hadoop_path, True)
+
     def remove_at_exit(self) -> None:
         """Only for a scratch folder that this run has just made under a name of its own."""
         self._file_system.deleteOnExit(self._hadoop_path)

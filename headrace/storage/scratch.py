@@ -45,6 +45,22 @@ def materialize(df: DataFrame, compression: str | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(folder.path)
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame in a new scratch folder for the length of a block.
+
+    Unlike a cache it takes no room on the executors and outlives them, and a shuffle of it that a query needs
+    twice runs once.
+    """
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "batch")
+    try:
+        df.write.parquet(folder.path)
+        yield spark.read.schema(df.schema).parquet(folder.path)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache a DataFrame for the length of a block. Its lineage stays, so lost blocks are recomputed.

@@ -90,6 +90,19 @@ def test_the_payload_of_a_history_crosses_two_shuffles(spark, plan_of):
     assert "ReusedExchange" in plan
 
 
+def test_a_history_load_shuffles_each_batch_of_changes_once(spark, landed, monkeypatch):
+    patch, plans = Table.patch, []
+
+    def note_plan(table, rows, *arguments):
+        rows.collect()
+        plans.append(rows._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan")[0])
+        patch(table, rows, *arguments)
+
+    monkeypatch.setattr(Table, "patch", note_plan)
+    loading.ingest_cdc_history_with_deletes(spark, landed.path)
+    assert len(plans) > 1 and {plan.count("partial_max_by") for plan in plans} == {1}
+
+
 def test_frames_meet_their_points_once_and_samples_are_read_once(spark, landed, plan_of):
     plan = plan_of(plant.event_frame_sensor_summary(spark, landed.path))
     assert len(re.findall(r"Left keys.*_left_block", plan)) == len(re.findall("ReadSchema.*raw_value", plan)) == 1
