@@ -16,16 +16,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headrace.functions.sql import aggregate, extend, project
-from headrace.llm.documents import UTF8, annotate, cut_bytes, for_python, in_slices, offsets_of
+from headrace.functions.sql import aggregate, extend, project, stack
+from headrace.llm.documents import DOCUMENT, UTF8, boxed, cut_bytes, for_python, in_slices, offsets_of
 from headrace.llm.window_network import CELLS, WindowNetwork, initial_weights, lay_out
 from headrace.storage.scratch import materialize
 
 _OWN_CELLS = CELLS * 3 // 4
 _UNLISTED_CELL = CELLS - 1
-_BYTES_PER_COUNT = 8 << 20
+_BYTES_PER_COUNT = _BYTES_PER_LOOKUP = 8 << 20
 _WEIGHT_BLOCKS = 256
 _WEIGHT_SUMS = "block bigint, steps bigint, total binary"
+_PARTIAL_SCORES = (
+    "document struct<doc_id: bigint, text_hash: bigint>, n_tokens bigint, nats double, "
+    "unlisted array<struct<token: binary, times: bigint>>"
+)
 _BLANK, _WORD, _SYMBOL = range(3)
 _KINDS = bytes(
     _BLANK if byte <= 0x20 else _WORD if byte > 0x7F or chr(byte).isalnum() else _SYMBOL for byte in range(256)
@@ -37,16 +41,21 @@ class MaskedLanguageModel:
     """The network predicts a token's cell. Common tokens have their own; rarer ones share one by their frequency."""
 
     tokens: pa.Array
-    """The listed tokens, most frequent first. The next two arrays have one more entry, for all other tokens."""
+    """The listed tokens, most frequent first. The next two arrays have one more entry, for another token seen once."""
     cells: np.ndarray
     log_shares: np.ndarray
     cell_counts: np.ndarray
     weights: np.ndarray
+    counts: DataFrame | None
+    """Every ``token`` of the corpus with its count ``n``. The table stays in Spark, until the application ends."""
+
+    def ranks(self, tokens: pa.ChunkedArray) -> np.ndarray:
+        """Each token's place in the list, or the length of the list if it has none."""
+        return pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
 
-    def ranks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's place in the list, and the bounds of each text's tokens."""
-        tokens, bounds = tokenize(texts)
-        return pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy(), bounds
+    def for_tasks(self) -> "MaskedLanguageModel":
+        """The model without its table, which cannot be sent to executors."""
+        return replace(self, counts=None)
 
 
 def train_language_model(
@@ -56,7 +65,8 @@ def train_language_model(
 
     Each epoch deals the documents into ``rounds``. In a round every task trains a copy of the network on its own
     documents, and Spark averages the copies. Only the ``vocabulary_size`` most frequent tokens and one set of
-    weights are collected. The weights depend a little on how the corpus is partitioned.
+    weights are collected. The other tokens share one cell of the network, and each keeps its own count in Spark.
+    The weights depend a little on how the corpus is partitioned.
 
     Null and empty texts teach nothing, and repeated rows count each time. Equally frequent tokens rank by their bytes.
     """
@@ -64,7 +74,7 @@ def train_language_model(
     model = _unigram_model(texts, vocabulary_size)
     for turn in range(rounds * epochs):
         share = texts.where(f"pmod(xxhash64(text), {rounds}) = {turn % rounds}")
-        copies = share.mapInArrow(partial(_train_copy, model), _WEIGHT_SUMS)
+        copies = share.mapInArrow(partial(_train_copy, model.for_tasks()), _WEIGHT_SUMS)
         blocks = sorted(copies.repartition("block").mapInArrow(_add_copies, _WEIGHT_SUMS).collect())
         if blocks:
             means = [np.frombuffer(total, np.float32) / steps for _, steps, total in blocks]
@@ -75,9 +85,19 @@ def train_language_model(
 def score_documents(docs: DataFrame, model: MaskedLanguageModel) -> DataFrame:
     """Add ``n_tokens``, their summed ``pseudo_log_likelihood`` in nats, and the ``pseudo_perplexity`` per token.
 
-    Every row is scored on its own, without a shuffle. A null or blank text has no tokens, the sum 0 and no perplexity.
+    A token's probability is that of its cell times its own share of the cell's count, however rare it is. A token
+    that the model never saw counts as seen once. A null or blank text has no tokens, the sum 0 and no perplexity.
     """
-    scored = annotate(docs, "n_tokens bigint, pseudo_log_likelihood double", partial(_scores, model))
+    texts = for_python(project(docs, document=DOCUMENT, text=UTF8))
+    partials = materialize(texts.mapInArrow(partial(_partial_scores, model.for_tasks()), _PARTIAL_SCORES))
+    # Unlisted tokens were scored as if seen once, so only those seen more often have anything to add.
+    counted = partials.selectExpr("document", "inline(unlisted)").join(model.counts.where("n > 1"), "token")
+    terms = stack([partials.drop("unlisted"), project(counted, "document", nats="times * ln(n)")])
+    # Each copy of a repeated row brings all of its terms, and one n_tokens.
+    sums = {"n_tokens": "max(n_tokens)", "pseudo_log_likelihood": "sum(nats) / count(n_tokens)"}
+    # Stored, the scores have a known size, so Spark shuffles no text if it can broadcast them.
+    scores = materialize(aggregate(terms, ["document"], **sums))
+    scored = boxed(docs.drop(*sums)).join(scores, "document", "left").select("row.*", *sums)
     return extend(scored, pseudo_perplexity="exp(try_divide(-pseudo_log_likelihood, n_tokens))")
 
 
@@ -95,7 +115,7 @@ def tokenize(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _unigram_model(texts: DataFrame, vocabulary_size: int) -> MaskedLanguageModel:
     counts = materialize(aggregate(texts.mapInArrow(_count_tokens, "token binary, n bigint"), ["token"], n="sum(n)"))
-    distinct, total = project(counts, distinct="count(*)", total="coalesce(sum(n), 0)").first()
+    total = project(counts, total="coalesce(sum(n), 0)").first().total
     listed = counts.orderBy(F.desc("n"), "token").limit(vocabulary_size).toArrow()
     ranks = np.arange(len(listed))
     shared_cells = _OWN_CELLS + (ranks - _OWN_CELLS) % (_UNLISTED_CELL - _OWN_CELLS)
@@ -104,9 +124,9 @@ def _unigram_model(texts: DataFrame, vocabulary_size: int) -> MaskedLanguageMode
     frequencies = np.append(listed["n"].to_numpy(), total - listed["n"].to_numpy().sum() + 1)
     cell_counts = np.bincount(cells, frequencies, CELLS)
     log_shares = np.log(frequencies / cell_counts[cells])
-    log_shares[-1] = -np.log(distinct - len(listed) + 1)
+    log_shares[-1] = -np.log(cell_counts[_UNLISTED_CELL])
     tokens = pa.array(listed["token"].to_pylist(), pa.large_binary())
-    return MaskedLanguageModel(tokens, cells.astype(np.int16), log_shares, cell_counts, initial_weights())
+    return MaskedLanguageModel(tokens, cells.astype(np.int16), log_shares, cell_counts, initial_weights(), counts)
 
 
 def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,11 +135,21 @@ def _count_tokens(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_struct_array(tokens.value_counts()).rename_columns(["token", "n"])
 
 
+def _ranked_slices(model: MaskedLanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    """Each slice with its tokens, their ranks, and the bounds of each text's tokens."""
+    # Arrow hashes the whole list anew for every lookup, so several slices share one.
+    for batch in in_slices(batches, _BYTES_PER_LOOKUP):
+        parts = list(in_slices([batch]))
+        tokens, bounds = zip(*(tokenize(part["text"]) for part in parts))
+        ranks = np.split(model.ranks(pa.chunked_array(tokens)), offsets_of(map(len, tokens))[1:-1])
+        yield from zip(parts, tokens, ranks, bounds)
+
+
 def _train_copy(model: MaskedLanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One task's weights in blocks, multiplied by the steps that it took."""
     network = WindowNetwork(model.weights, model.cell_counts)
-    encoded = (model.ranks(batch["text"]) for batch in in_slices(batches))
-    if steps := network.train(lay_out(model.cells[ranks], bounds)[0] for ranks, bounds in encoded):
+    encoded = _ranked_slices(model, batches)
+    if steps := network.train(lay_out(model.cells[ranks], bounds)[0] for *_, ranks, bounds in encoded):
         totals = [part.tobytes() for part in np.array_split(network.weights * steps, _WEIGHT_BLOCKS)]
         yield pa.record_batch({"block": range(_WEIGHT_BLOCKS), "steps": [steps] * _WEIGHT_BLOCKS, "total": totals})
 
@@ -135,9 +165,29 @@ def _add_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"block": [block], "steps": [steps[block]], "total": [packed]})
 
 
-def _scores(model: MaskedLanguageModel, texts: pa.Array) -> Iterator[tuple]:
-    ranks, bounds = model.ranks(texts)
-    stream, places = lay_out(model.cells[ranks], bounds)
-    of_cells = WindowNetwork(model.weights, model.cell_counts).log_probabilities(stream)[places]
-    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
-    return zip(np.diff(bounds).tolist(), np.bincount(owners, of_cells + model.log_shares[ranks], len(texts)).tolist())
+def _partial_scores(model: MaskedLanguageModel, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each row's score if every unlisted token had been seen once, and those tokens."""
+    network = WindowNetwork(model.weights, model.cell_counts)
+    for batch, tokens, ranks, bounds in _ranked_slices(model, batches):
+        stream, places = lay_out(model.cells[ranks], bounds)
+        nats = network.log_probabilities(stream)[places] + model.log_shares[ranks]
+        owners = np.repeat(np.arange(len(batch)), np.diff(bounds))
+        unlisted = ranks == len(model.tokens)
+        yield pa.record_batch(
+            {
+                "document": batch["document"],
+                "n_tokens": np.diff(bounds),
+                "nats": np.bincount(owners, nats, len(batch)).astype(np.float64),
+                "unlisted": _tallies(tokens.filter(unlisted), owners[unlisted], len(batch)),
+            }
+        )
+
+
+def _tallies(tokens: pa.Array, owners: np.ndarray, rows: int) -> pa.Array:
+    """For each row, its distinct tokens and the times that each stands in it."""
+    encoded = tokens.dictionary_encode()
+    distinct = encoded.dictionary.cast(pa.binary())
+    pairs, times = np.unique(owners * len(distinct) + encoded.indices.to_numpy(), return_counts=True)
+    pair_owners, indexes = np.divmod(pairs, len(distinct))
+    entries = pa.StructArray.from_arrays([distinct.take(indexes), pa.array(times)], ["token", "times"])
+    return pa.ListArray.from_arrays(np.searchsorted(pair_owners, np.arange(rows + 1)), entries)

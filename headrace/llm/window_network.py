@@ -103,7 +103,8 @@ class WindowNetwork:
         np.exp(odds.clip(-_LARGEST_LOGIT, _LARGEST_LOGIT, out=odds), out=odds)
         odds *= self._priors.take(targets % len(self._priors), axis=0)
         chosen = _PATHS.take(targets, axis=0) + np.arange(0, odds.size, odds.shape[1])[:, None]
-        return _Pass(inputs, hidden, odds, odds @ _LEVEL_OF_LOGIT, chosen)
+        totals = odds.reshape(-1, BRANCHES) @ np.ones(BRANCHES, np.float32)
+        return _Pass(inputs, hidden, odds, totals.reshape(-1, LEVELS), chosen)
 
 
 def _layers(weights: np.ndarray) -> list[np.ndarray]:

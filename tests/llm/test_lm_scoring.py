@@ -41,6 +41,17 @@ def model(documents, training_texts):
     return train_language_model(documents([(None, text) for text in training_texts]).coalesce(2), rounds=2)
 
 
+@pytest.fixture(scope="module")
+def wordy_texts():
+    """Made-up words, more of them than a model lists, and three that are rarer than all the others."""
+    return [*[" ".join(f"word{n}" for n in range(70_000))] * 4, "thrice twice once thrice", "thrice twice"]
+
+
+@pytest.fixture(scope="module")
+def wordy_model(documents, wordy_texts):
+    return train_language_model(documents([*enumerate(wordy_texts)]).coalesce(2))
+
+
 @settings(deadline=None)
 @given(st.lists(st.text(" \n\0aZé9.,$😀"), min_size=1, max_size=5))
 def test_tokens_are_runs_of_word_characters_or_symbols(texts):
@@ -81,6 +92,32 @@ def test_unseen_fluent_text_is_predicted_from_both_sides(documents, model):
     assert score_documents(docs, untrained).first().pseudo_perplexity == pytest.approx(60, rel=0.02)
 
 
+def test_unlisted_tokens_in_one_context_differ_by_their_counts(documents, wordy_model):
+    words = ["thrice", "twice", "once", "never"]
+    assert not {word.encode() for word in words} & set(wordy_model.tokens.to_pylist())
+    docs = documents([(n, f"word1 {word} word2") for n, word in enumerate(words)])
+    scores = np.array([row.pseudo_log_likelihood for row in sorted(score_documents(docs, wordy_model).collect())])
+    assert scores - scores[-1] == pytest.approx(np.log([3, 2, 1, 1]), abs=1e-4)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_untrained_scores_are_the_frequencies_of_all_tokens(
+    documents, setting, wordy_model, wordy_texts, broadcast_bytes
+):
+    setting("spark.sql.autoBroadcastJoinThreshold", broadcast_bytes)
+    counts = Counter(token for text in wordy_texts for token in tokens_of(text))
+    total = counts.total() + 1
+    assert len(counts) > len(wordy_model.tokens)
+    repeated = [(None, "thrice word1 thrice never"), (0, "twice"), (0, "word1"), (None, None), (None, "")] * 2
+    rows = [*enumerate(wordy_texts), *repeated]
+    scored = score_documents(documents(rows), replace(wordy_model, weights=initial_weights())).collect()
+    assert Counter((row.doc_id, row.text) for row in scored) == Counter(rows)
+    for row in scored:
+        terms = [math.log(counts.get(token, 1) / total) for token in tokens_of(row.text)]
+        assert row.n_tokens == len(terms)
+        assert row.pseudo_log_likelihood == pytest.approx(sum(terms), rel=1e-6)
+
+
 def test_odd_rows(documents, model):
     text = "open1 close1 "
     rows = [(1, None), (2, " "), (None, text), (None, text), *((n, text * n * 100_000) for n in (1, 2))]
