@@ -71,6 +71,31 @@ def test_interval_summaries_over_months_equal_a_scan(spark):
     assert_same_rows(found.drop("tag", "start_time", "end_time"), wanted)
 
 
+@pytest.mark.parametrize("block_seconds", [(1, 120, 3600), (2, 60)])
+def test_interval_summaries_of_dense_and_sparse_stretches_equal_a_scan(spark, block_seconds):
+    pick = random.Random(5)
+    samples = {
+        _at(2 * stretch) + timedelta(milliseconds=100 * tick): pick.uniform(-9, 9)
+        for stretch, count in enumerate([1, 900, 119, 120, 0, 121, 7, 1200])
+        for tick in pick.sample(range(1200), count)
+    }
+    edges = sorted([*samples, *map(_at, range(17))])
+    intervals, wanted = [], []
+    for number, start in enumerate(pick.sample(edges, 400)):
+        end = pick.choice([pick.choice(edges), start + timedelta(milliseconds=pick.randrange(1500)), None])
+        inside = [value for time, value in samples.items() if time >= start and (end is None or time < end)]
+        summary = (min(inside), max(inside), statistics.fmean(inside)) if inside else (None, None, None)
+        intervals.append((number, "t", start, end))
+        wanted.append((number, len(inside), *summary))
+    found = summarize_during(
+        spark.createDataFrame(intervals, "id int, tag string, start_time timestamp, end_time timestamp"),
+        spark.createDataFrame([("t", *sample) for sample in samples.items()], SAMPLES),
+        ["tag"],
+        [timedelta(seconds=seconds) for seconds in block_seconds],
+    )
+    assert_same_rows(found.drop("tag", "start_time", "end_time"), wanted)
+
+
 def test_a_grid_that_does_not_follow_the_clock(spark):
     grid = Grid(_at(10), _at(220), timedelta(minutes=90))
     samples = spark.createDataFrame([("t", _at(40), 2.0), ("t", _at(70), 4.0), ("t", _at(130), 1.0)], SAMPLES)

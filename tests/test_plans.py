@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from headrace.functions.times import micros
 from headrace.jobs import clinical, loading, march_2025, plant
 from headrace.jobs.registry import stores_tables
 from headrace.operators.changes import history
+from headrace.operators.intervals import BLOCK_SIZES, _blocks
 from headrace.operators.joins import lookup, pair_up
 from headrace.operators.ranking import top_k
 from headrace.sinks.tables import Table
@@ -108,6 +110,25 @@ def test_frames_meet_their_points_once_and_samples_are_read_once(spark, landed,
     assert len(re.findall(r"Left keys.*_left_block", plan)) == len(re.findall("ReadSchema.*raw_value", plan)) == 1
 
 
+def test_more_samples_of_a_series_do_not_give_a_task_more_blocks(spark, setting, tmp_path):
+    setting("spark.sql.shuffle.partitions", "2")
+
+    def most_blocks_in_a_task(count):
+        path = str(tmp_path / str(count))
+        columns = ("'t' AS tag", "timestamp_millis(id * 2500) AS sample_time", "rand(1) AS value")
+        spark.range(0, count, 1, 4).selectExpr(*columns).write.parquet(path)
+        blocks = _blocks(spark.read.parquet(path), ["tag"], [1, *map(micros, BLOCK_SIZES)])
+        per_task = blocks.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+        return max(row["count"] for row in per_task.collect())
+
+    assert most_blocks_in_a_task(1_200_000) < 1.5 * most_blocks_in_a_task(300_000)
+
+
+def test_blocks_are_joined_in_the_tasks_that_add_them_up(spark, landed, plan_of):
+    plan = plan_of(plant.event_frame_sensor_summary(spark, landed.path))
+    assert len(re.findall(r"\) Exchange\nInput.*_block_start", plan)) == 1
+
+
 def test_the_pairs_of_a_crowded_key_are_spread_over_tasks(spark, setting):
     setting("spark.sql.shuffle.partitions", "16")
     left, right = (spark.range(300).selectExpr("IF(id < 200, 0, id) AS key", f"id AS {side}") for side in "ab")
