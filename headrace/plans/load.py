clinical_resources_ingest: handle all resource types in one plan

Symptom: Every resource type scanned the whole decoded batch again and ran its own joins and broadcasts, so a load cost types times rows and could run Spark's driver out of memory.
Evidence: At sf0.1 the load read 354,106 rows in 131 scans with 82 exchanges. At ten times that size it was stopped at 1,512 MB of driver memory, after 2,136,211 rows.
Fix: Choose the winners of all types from their keys in one plan, write them once and hand each type's table its folder. Small types also share one join when the destination is read. There is still a table per type.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 624 -> 572 s, shuffle 0.60 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.42 -> 0.87 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 69 -> 71 MB; at 6 GB of input CPU 1660 -> 1523 s, shuffle 4.42 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 25.43 -> 4.96 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 319 -> 386 MB; with hot keys, at 1 GB of input CPU 644 -> 543 s, shuffle 0.60 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 4.43 -> 0.87 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 69 -> 71 MB.

@@ -29,6 +29,7 @@ from headrace.plans.progress import Progress
 from headrace.plans.snapshots import extend_history
 from headrace.plans.spec import Batch, Mode, TablePlan
 from headrace.session import run_together
+from headrace.sinks.split import Member, SplitTable
 from headrace.sinks.tables import Table, visible
 from headrace.sinks.warehouse import Warehouse
 from headrace.sources.landing import LandedTable
@@ -210,10 +211,13 @@ class TableLoad:
 
     def _parts(self, rows: DataFrame) -> list[tuple[Table, DataFrame]]:
         table, column = partial(self._warehouse.table, self._name), self._table.split_by
-        members = project(rows, column).distinct().take(MAX_SPLIT_TABLES + 1) if column else []
-        if len(members) > MAX_SPLIT_TABLES:
+        counts = aggregate(rows, [column], _count="count(*)").take(MAX_SPLIT_TABLES + 1) if column else []
+        if len(counts) > MAX_SPLIT_TABLES:
             raise ValueError(f"{self._name} would be split into over {MAX_SPLIT_TABLES} tables by {column}")
-        parts = [(table(one), rows.where(f"{ident(column)} = {literal(one)}")) for (one,) in members if one is not None]
+        members = [Member(value, table(value), count) for value, count in counts if value is not None]
+        if len(members) > 1 and self._plan.only_upserts:
+            return [(SplitTable(self._folder, column, members), rows)]
+        parts = [(member.table, rows.where(f"{ident(column)} = {literal(member.value)}")) for member in members]
         return parts or [(table(), rows)]
 
     def _write(self, destination: Table, rows: DataFrame, number: int) -> None:

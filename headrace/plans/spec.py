@@ -183,6 +183,10 @@ class TablePlan:
         table = self.table
         return table.mode == Mode.APPEND and not (table.required or table.cursor or table.prepare or table.split_by)
 
+    @property
+    def only_upserts(self) -> bool:
+        return self.merges and not (self.keeps_history or self.table.prepare or self.table.restated_by)
+
     @property
     def required(self) -> Sequence[str]:
         """The columns without which a decoded row is rejected."""

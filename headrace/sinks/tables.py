@@ -1,7 +1,7 @@
 """Destination tables: one Parquet folder per write, so that a batch can safely be written again.
 
 A folder is named for its batch, its attempt and what it holds, as in ``batch_7_try_1_full``, and counts
-once Spark has put ``_SUCCESS`` in it. A later attempt at a batch supersedes the earlier one. No write
+once it has ``_SUCCESS`` in it. A later attempt at a batch supersedes the earlier one. No write
 touches an existing folder, so readers never see a half-written table. A table has one writer at a time.
 """
 
@@ -47,6 +47,13 @@ class Write(NamedTuple):
         return f"batch_{self.batch}_try_{self.attempt}_{self.holds}"
 
 
+class Draft(NamedTuple):
+    """Rows that are already written, with their patch number, in a folder for a table to take over."""
+
+    folder: Location
+    schema: StructType
+
+
 class Table:
     """A stored table. Its writes apply in the order of their batch numbers; leave one out to write the next."""
 
@@ -68,7 +75,9 @@ class Table:
         """Everything stored, or everything stored ahead of a batch; None if nothing was written."""
         writes = self._in_effect(before)
         scans = {layer: self._scan(folders, writes[0]) for layer, folders in _layers(writes).items()}
-        return self.location.spark.sql(self._query(writes), **scans) if "patches" in scans else scans.get("base")
+        if "patches" in scans:
+            return self.location.spark.sql(self._query(writes), **scans)
+        return scans["base"].drop(_PATCH) if scans else None
 
     def as_sql(self) -> str:
         """A query over the present folders that gives what ``read`` gives, for a catalog to keep as a view."""
@@ -88,11 +97,11 @@ class Table:
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         self._write(rows, self._numbered(batch), Holds.ADDED)
 
-    def replace(self, rows: DataFrame, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame | Draft, batch: int | None = None) -> None:
         """Replace the rows and the schema."""
         self._write(rows, self._numbered(batch), Holds.FULL)
 
-    def patch(self, rows: DataFrame, keys: Sequence[str], batch: int | None = None) -> None:
+    def patch(self, rows: DataFrame | Draft, keys: Sequence[str], batch: int | None = None) -> None:
         """Let ``rows`` replace all stored rows that have one of their keys; null equals null.
 
         Only these rows are written, whatever the size of the table. Once several patches have grown to half of
@@ -105,7 +114,7 @@ class Table:
             key_file.create_text(json.dumps(list(keys)))
         elif self._keys() != list(keys):
             raise ValueError(f"The table at {self.location.path} is keyed by {self._keys()}, not {keys}")
-        self._write(extend(rows, **{_PATCH: f"{batch}L"}), batch, Holds.PATCH)
+        self._write(rows if isinstance(rows, Draft) else as_patch(rows, batch), batch, Holds.PATCH)
         if len(earlier) % _PATCHES_BEFORE_COMPACTION == 0:
             *patches, base = [(self.location / write.folder).size() for write in self._in_effect()]
             if 2 * sum(patches) >= base:
@@ -113,13 +122,7 @@ class Table:
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], order: Sequence[str], batch: int | None = None) -> None:
         """Keep each key's last row by the ``order`` columns. Of the table, only those and the keys are read."""
-        rank = f"struct({idents(order)})"
-        winners = latest(changes, keys, [rank])
-        if earlier := self._in_effect(batch):
-            key = f"struct({idents(keys)})"
-            rivals = project(matching(self._scan(earlier, earlier[0]), changes, keys), _key=key, _rank=rank)
-            winners = winners.join(rivals, F.expr(f"_key = {key} AND _rank > {rank}"), "left_anti")
-        self.patch(winners, keys, batch)
+        self.patch(self._winners(changes, keys, order, batch), keys, batch)
 
     def compact(self) -> None:
         """Write the table out in one piece, which changes no row but makes it cheaper to read."""
@@ -133,6 +136,16 @@ class Table:
         needed = {*self._in_effect(), *self._in_effect(before=last)}
         return [self._path(write) for write in self._begun() if write.batch < last and write not in needed]
 
+    def _winners(self, changes: DataFrame, keys: Sequence[str], order: Sequence[str], batch: int | None) -> DataFrame:
+        """Each key's last change, unless a stored row comes after it."""
+        rank = f"struct({idents(order)})"
+        winners = latest(changes, keys, [rank])
+        if earlier := self._in_effect(batch):
+            key = f"struct({idents(keys)})"
+            rivals = project(matching(self._scan(earlier, earlier[0]), changes, keys), _key=key, _rank=rank)
+            winners = winners.join(rivals, F.expr(f"_key = {key} AND _rank > {rank}"), "left_anti")
+        return winners
+
     def _query(self, writes: Sequence[Write]) -> str:
         """SQL for the stored rows, with ``{base}`` and ``{patches}`` in place of their scans."""
         columns = _braces_escaped(idents(self._columns(writes[0])))
@@ -191,10 +204,15 @@ class Table:
         """Read folders under the schema of the newest, so that columns added over time are null in the rest."""
         return self.location.spark.read.schema(self._schema(newest)).parquet(*map(self._path, writes))
 
-    def _write(self, rows: DataFrame, batch: int, holds: Holds) -> None:
+    def _write(self, rows: DataFrame | Draft, batch: int, holds: Holds) -> None:
         attempts = [write.attempt for write in self._begun() if write.batch == batch]
         write = Write(batch, max(attempts, default=0) + 1, holds)
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(write))
+        if isinstance(rows, Draft):
+            # The marker comes last, as an object store moves a folder file by file.
+            (self.location / write.folder).publish(rows.folder)
+            (self.location / write.folder / "_SUCCESS").create_text("")
+        else:
+            rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self._path(write))
         self._schemas[write] = rows.schema
 
 
@@ -205,6 +223,11 @@ def visible(rows: DataFrame) -> DataFrame:
     return rows.drop(*(name for name in rows.columns if name in BOOKKEEPING))
 
 
+def as_patch(rows: DataFrame, batch: int) -> DataFrame:
+    """Add the number by which a later patch replaces an earlier one."""
+    return extend(rows, **{_PATCH: f"{batch}L"})
+
+
 def _layers(writes: Sequence[Write]) -> dict[str, list[Write]]:
     layers: dict[str, list[Write]] = {}
     for write in writes:

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from headrace.functions.sql import ident, stack
+from headrace.sinks.split import in_groups
 from headrace.sinks.tables import Table
 from headrace.storage.folders import Location
 from headrace.storage.scratch import fresh_folder
@@ -29,7 +30,7 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a destination; of a split one, the rows of all its members."""
-        return stack(table.read() for table in self._members(name))
+        return stack(table.read() for table in in_groups(self.load_folder(name), self._members(name)))
 
     def publish(self, name: str, view_name: Sequence[str]) -> None:
         """Make a destination's present rows a view in Spark's catalog, under a plain or a qualified name."""

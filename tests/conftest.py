@@ -69,6 +69,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture
+def jobs_begun(spark):
+    """Gives the number of Spark jobs that the session has begun so far."""
+    return spark.sparkContext._jsc.sc().dagScheduler().numTotalJobs
+
+
 @pytest.fixture
 def setting(spark):
     """Changes a session setting for one test."""
