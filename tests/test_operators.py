@@ -96,6 +96,26 @@ def test_interval_summaries_of_dense_and_sparse_stretches_equal_a_scan(spark, bl
     assert_same_rows(found.drop("tag", "start_time", "end_time"), wanted)
 
 
+def test_interval_summaries_with_nulls_repeats_and_exact_fits(spark):
+    minutes = [*(tick / 2 for tick in range(240)), 60, 60, 130, 1440, 1500]
+    samples = [("t", _at(minute), float(minute)) for minute in minutes]
+    odd_samples = [(None, _at(1), 1.0), ("t", None, 1.0), ("no value", _at(1), None)]
+    spans = [(0, 60), (60, 120), (120, 180), (0, 1440), (-1, 1441), (59, 61), (60, 62), (60, 60), (120, 0), (0.5, 60)]
+    intervals, wanted = [], []
+    for number, (start, end) in enumerate(spans):
+        inside = [float(minute) for minute in minutes if start <= minute < end]
+        summary = (min(inside), max(inside), statistics.fmean(inside)) if inside else (None, None, None)
+        intervals.append((number, "t", _at(start), _at(end)))
+        wanted.append((number, len(inside), *summary))
+    intervals += [(-1, None, _at(0), None), (-2, "t", None, _at(9)), (-3, "no value", _at(0), None)]
+    wanted += [(-1, 0, None, None, None), (-2, 0, None, None, None), (-3, 1, None, None, None)]
+    frames = spark.createDataFrame(intervals, "id int, tag string, start_time timestamp, end_time timestamp")
+    found = summarize_during(frames, spark.createDataFrame(samples + odd_samples, SAMPLES), ["tag"])
+    assert_same_rows(found.drop("tag", "start_time", "end_time"), wanted)
+    without_samples = summarize_during(frames, spark.createDataFrame([], SAMPLES), ["tag"])
+    assert_same_rows(without_samples.select("sample_count"), [(0,)] * len(intervals))
+
+
 def test_a_grid_that_does_not_follow_the_clock(spark):
     grid = Grid(_at(10), _at(220), timedelta(minutes=90))
     samples = spark.createDataFrame([("t", _at(40), 2.0), ("t", _at(70), 4.0), ("t", _at(130), 1.0)], SAMPLES)

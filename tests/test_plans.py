@@ -8,7 +8,7 @@ from headrace.functions.times import micros
 from headrace.jobs import clinical, loading, march_2025, plant
 from headrace.jobs.registry import stores_tables
 from headrace.operators.changes import history
-from headrace.operators.intervals import BLOCK_SIZES, _blocks
+from headrace.operators.intervals import BLOCK_SIZES, _block_parts, _blocks, _cut_blocks
 from headrace.operators.joins import lookup, pair_up
 from headrace.operators.ranking import top_k
 from headrace.sinks.tables import Table
@@ -124,6 +124,21 @@ def test_more_samples_of_a_series_do_not_give_a_task_more_blocks(spark, setting,
     assert most_blocks_in_a_task(1_200_000) < 1.5 * most_blocks_in_a_task(300_000)
 
 
+def test_large_blocks_are_fed_one_summary_per_hour(spark):
+    columns = ("id % 2 AS tag", "timestamp_seconds(id * 30) AS sample_time", "double(id) AS value")
+    parts = _block_parts(spark.range(2880).selectExpr(*columns), ["tag"], [1, *map(micros, BLOCK_SIZES)])
+    rows_by_size = dict(parts.groupBy("_size").count().collect())
+    assert [rows_by_size[micros(size)] for size in BLOCK_SIZES[2:]] == [48, 48, 48]
+    plan = parts._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Sort ") == 1
+
+
+def test_a_short_interval_does_not_ask_for_blocks_longer_than_itself(spark):
+    interval = spark.sql("SELECT timestamp_seconds(3500) AS start_time, timestamp_seconds(3700) AS end_time")
+    cuts = _cut_blocks(interval, [1, *map(micros, BLOCK_SIZES)])
+    assert max(cut["_parent_size"] for cut in cuts.collect()) == micros(BLOCK_SIZES[2])
+
+
 def test_blocks_are_joined_in_the_tasks_that_add_them_up(spark, landed, plan_of):
     plan = plan_of(plant.event_frame_sensor_summary(spark, landed.path))
     assert len(re.findall(r"\) Exchange\nInput.*_block_start", plan)) == 1
